@@ -67,7 +67,7 @@ def gradient_boosting(
         maxIter=num_trees,
         stepSize=0.1,
         maxBins=max(max_bins, most_categories(encoded)),
-        checkpointInterval=int(__import__("os").environ.get("CPI", 1)),
+        checkpointInterval=2,
         seed=SEED,
     ).fit(encoded)
 

@@ -23,7 +23,7 @@ FOLD = "_fold"
 # Encoders and models hold every category, so a column with more than this is taken for an id.
 MAX_CATEGORIES = 100_000
 
-_ROWS_WORTH_A_HISTOGRAM = int(__import__("os").environ.get("RWH", 25_000))
+_ROWS_WORTH_A_HISTOGRAM = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -90,7 +90,7 @@ def tasks_per_fit(n_rows: int) -> int:
     of the rows, until partitions would become too large for an executor.
     """
     balanced = math.sqrt(n_rows / _ROWS_WORTH_A_HISTOGRAM)
-    return math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK, 1))
+    return math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK, 2))
 
 
 @dataclass(frozen=True)
