@@ -5,6 +5,7 @@ and sometimes with a retried task. A hash of the key does not: a flight falls in
 split and fold wherever and however often it is computed.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,13 +21,18 @@ def draw(key: Column, purpose: str, seed: int = SEED) -> Column:
 
     Draws for different purposes are independent of each other.
     """
-    digest = F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(2**32)
+    return F.conv(F.substring(_digest(key, purpose, seed), 1, 8), 16, 10).cast("bigint") / float(2**32)
+
+
+def draws_below(key: Column, purpose: str, share: float, seed: int = SEED) -> Column:
+    """Whether `draw` is below the share. Comparing the hex digits saves converting them."""
+    bound = math.ceil(share * 2**32)
+    return _digest(key, purpose, seed) < f"{max(bound, 0):08x}" if bound < 2**32 else key.isNotNull()
 
 
 def in_sample(key: Column, fraction: float, seed: int = SEED) -> Column:
     """Whether the row is in the sample of this size. Smaller samples lie within larger ones."""
-    return draw(key, "sample", seed) < fraction
+    return draws_below(key, "sample", fraction, seed)
 
 
 def smallest_sample(key: Column, pcts: Sequence[int] = SAMPLE_PCTS, seed: int = SEED) -> Column:
@@ -38,7 +44,7 @@ def smallest_sample(key: Column, pcts: Sequence[int] = SAMPLE_PCTS, seed: int =
 
 def in_training(key: Column, share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """Whether the row belongs to the training set and not to the test set."""
-    return draw(key, "split", seed) < share
+    return draws_below(key, "split", share, seed)
 
 
 def split_name(key: Column, share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
@@ -49,3 +55,7 @@ def split_name(key: Column, share: float = TRAIN_SHARE, seed: int = SEED) -> Col
 def fold_number(key: Column, folds: int, seed: int = SEED) -> Column:
     """The row's cross-validation fold, counted from 0."""
     return F.floor(draw(key, "fold", seed) * folds).cast("int")
+
+
+def _digest(key: Column, purpose: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), key.cast("string")))

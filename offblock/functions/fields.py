@@ -1,6 +1,9 @@
 """Splitting lines of CSV text into fields, and reading typed values from those fields."""
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A comma and the field after it. The group is the field without its enclosing quotes. All repeats
@@ -44,6 +47,24 @@ def parse_field(text: Column, kind: str) -> Column:
     return F.when(numeric, text.try_cast(kind))
 
 
+@contextmanager
+def parsing_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Turn whole-stage code generation off for jobs that apply `parse_field` to dozens of columns.
+
+    It would put them all in one method, too long for the JVM to compile to machine code. Without
+    it Spark generates short methods, and parsing takes about half the time.
+    """
+    setting = "spark.sql.codegen.wholeStage"
+    was_on = spark.conf.get(setting).lower() == "true"
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        # Of two jobs that overlap, only the one that found it on turns it on again.
+        if was_on:
+            spark.conf.set(setting, "true")
+
+
 def value_kind(text: Column) -> Column:
     """Which of `VALUE_KINDS` an untrimmed field is written as; null if it is empty.
 

@@ -78,14 +78,12 @@ def null_report(df: DataFrame) -> DataFrame:
     return null_counts(df).where(F.col("null_count") > 0).withColumn("null_pct", percentage)
 
 
-def drop_sparse_columns(
-    df: DataFrame, threshold: float = SPARSE_SHARE, profile: NullProfile | None = None
-) -> DataFrame:
+def drop_sparse_columns(df: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
     """Drop the columns that are null in strictly more than `threshold` of the rows.
 
-    The schema depends on the data, so this runs a job unless a profile is passed in.
+    The schema depends on the data, so this runs a job.
     """
-    return df.drop(*(profile or NullProfile.of(df)).sparse_columns(threshold))
+    return df.drop(*NullProfile.of(df).sparse_columns(threshold))
 
 
 def drop_incomplete_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

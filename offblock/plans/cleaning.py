@@ -1,7 +1,7 @@
 """Stage one: from raw flight records to the cleaned table.
 
-The raw data is read twice and never shuffled: once to measure its nulls, which decide the columns
-that stay, and once to write. Every figure in the stage's report comes from those two passes.
+The raw data is never shuffled, and as a rule it is read once: every figure in the stage's report
+is gathered while the rows pass on their way to the cleaned table.
 """
 
 import logging
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offblock.flights import with_airline
 from offblock.functions.clock import hhmm_hour, hhmm_to_clock, time_of_day
+from offblock.functions.fields import parsing_wide_rows
 from offblock.operators.columns import conform, drop_columns, normalize_names, present
 from offblock.operators.nulls import NullProfile, drop_incomplete_rows, drop_sparse_columns
 from offblock.schema import (
@@ -21,6 +22,7 @@ from offblock.schema import (
     CLOCK_COLUMNS,
     FLIGHT_ID,
     FLIGHT_TYPES,
+    RARE_COLUMNS,
     REDUNDANT_COLUMNS,
 )
 from offblock.sources.csv_files import read_lookup_csv
@@ -51,41 +53,31 @@ def with_readable_times(flights: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, airlines: DataFrame, profile: NullProfile | None = None) -> DataFrame:
+def clean(raw: DataFrame, airlines: DataFrame) -> DataFrame:
     """Name the airlines, drop sparse and unneeded columns, drop incomplete rows, format times.
 
     The order matters: were rows dropped first, the sparse columns would take nearly all of them.
-    `profile` is that of the rows after the join, and is measured if it is not given.
     """
-    dense = drop_sparse_columns(with_airline(raw, airlines), profile=profile)
-    return with_readable_times(drop_incomplete_rows(drop_columns(dense, REDUNDANT_COLUMNS + CAUSE_COLUMNS)))
+    return _complete_rows(drop_sparse_columns(_named_flights(normalize_names(raw, FLIGHT_TYPES), airlines)))
 
 
 def store_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame) -> dict:
-    """Replace the cleaned table, and report its shape and the nulls before and after."""
-    raw = normalize_names(raw, known=FLIGHT_TYPES)
-    profile = NullProfile.of(with_airline(raw, airlines))
-    sparse = profile.sparse_columns()
-    read, written = Observation(), Observation()
-    cleaned = clean(raw.observe(read, F.count("*").alias("n_rows")), airlines, profile)
-    write_parquet(cleaned.observe(written, *NullProfile.aggregates(cleaned.columns)), workspace.cleaned)
-    after = NullProfile.from_aggregates(cleaned.columns, written.get)
+    """Replace the cleaned table with the rows of `clean`, and report its shape and nulls.
 
-    assessed = [name for name in profile.nulls if name not in (*sparse, *REDUNDANT_COLUMNS)]
-    report = {
-        "n_raw": read.get["n_rows"],
-        "n_joined": profile.n_rows,
-        "sparse_columns": sparse,
-        "n_dense_columns": len(profile.nulls) - len(sparse),
-        "null_pct_before": profile.percentages(assessed),
-        "n_clean": after.n_rows,
-        "n_clean_columns": len(cleaned.columns),
-        "null_pct_after": after.percentages(cleaned.columns),
-    }
-    log.info("Read %(n_raw)d rows; %(n_dense_columns)d columns remain without the sparse ones", report)
+    Which columns are sparse is known only once all rows are read, but it is nearly always the rare
+    ones. So the table is written on that assumption while the nulls are counted, and is written a
+    second time only if the counts prove it wrong.
+    """
+    raw = normalize_names(raw, FLIGHT_TYPES)
+    assumed = present(raw, RARE_COLUMNS)
+    report = _write_cleaned(workspace, raw, airlines, assumed)
+    if set(report["sparse_columns"]).difference(CAUSE_COLUMNS) != set(assumed):
+        log.info("The sparse columns are %s and not the usual ones; writing again", report["sparse_columns"])
+        report = _write_cleaned(workspace, raw, airlines, report["sparse_columns"])
+    log.info("Read %(n_raw)d rows, and dropped the sparse columns %(sparse_columns)s", report)
     _log_nulls("before", report["null_pct_before"])
     _log_nulls("after", report["null_pct_after"])
-    log.info("Wrote %(n_clean)d cleaned rows of %(n_clean_columns)d columns", report)
+    log.info("Wrote %(n_clean)d cleaned rows; %(n_columns)d columns remain", report)
     return report
 
 
@@ -118,8 +110,8 @@ def clean_csv_stage(
     def work() -> dict:
         airlines = read_lookup_csv(spark, join(data_dir, LOOKUP_FILE))
         found, skipped = find_deliveries(spark, data_dir, names, skip_unreadable)
-        report = store_cleaned(workspace, read_deliveries(spark, found), airlines)
-        return report | {"skipped_files": skipped}
+        with parsing_wide_rows(spark):
+            return store_cleaned(workspace, read_deliveries(spark, found), airlines) | {"skipped_files": skipped}
 
     return _run(workspace, [join(data_dir, name) for name in (*names, LOOKUP_FILE)], "csv", work, resume)
 
@@ -142,7 +134,8 @@ def clean_inferred_stage(workspace: Workspace, data_dir: str, resume: bool = Fal
         # Carrier codes are compared with the lookup's as text, even if they are all digits.
         types = reconcile_types(kinds) | {"Operating_Airline": "string"}
         raw = read_deliveries(spark, found, types, allow_missing=True)
-        return store_cleaned(workspace, raw, airlines) | {"skipped_files": skipped, "types": types}
+        with parsing_wide_rows(spark):
+            return store_cleaned(workspace, raw, airlines) | {"skipped_files": skipped, "types": types}
 
     inputs = [join(data_dir, name) for name in (*names, LOOKUP_FILE)]
     return _run(workspace, inputs, "inferred", work, resume)
@@ -174,6 +167,34 @@ def clean_monthly_files(spark: SparkSession, data_dir: str, root: str | None = N
     return conform(read_cleaned(workspace), CLEANED_TYPES)
 
 
+def _named_flights(raw: DataFrame, airlines: DataFrame) -> DataFrame:
+    return drop_columns(with_airline(raw, airlines), REDUNDANT_COLUMNS)
+
+
+def _complete_rows(dense: DataFrame) -> DataFrame:
+    return with_readable_times(drop_incomplete_rows(drop_columns(dense, CAUSE_COLUMNS)))
+
+
+def _write_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame, without: Sequence[str]) -> dict:
+    read, joined, written = Observation(), Observation(), Observation()
+    named = _named_flights(raw.observe(read, F.count("*").alias("n_rows")), airlines)
+    cleaned = _complete_rows(named.observe(joined, *NullProfile.aggregates(named.columns)).drop(*without))
+    write_parquet(cleaned.observe(written, *NullProfile.aggregates(cleaned.columns)), workspace.cleaned)
+
+    before = NullProfile.from_aggregates(named.columns, joined.get)
+    after = NullProfile.from_aggregates(cleaned.columns, written.get)
+    sparse = before.sparse_columns()
+    return {
+        "n_raw": read.get["n_rows"],
+        "n_joined": before.n_rows,
+        "n_clean": after.n_rows,
+        "n_columns": len(cleaned.columns),
+        "sparse_columns": sparse,
+        "null_pct_before": before.percentages([name for name in named.columns if name not in sparse]),
+        "null_pct_after": after.percentages(cleaned.columns),
+    }
+
+
 def _run(
     workspace: Workspace, inputs: Sequence[str], source: str, work: Callable[[], dict], resume: bool
 ) -> dict:

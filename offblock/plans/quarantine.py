@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
 from offblock.functions.clock import is_invalid_hhmm
+from offblock.functions.fields import parsing_wide_rows
 from offblock.schema import CLOCK_COLUMNS, FLIGHT_ID, LABEL, RECORD_TYPES
 from offblock.sources.csv_files import FILE_NAME
 from offblock.sources.deliveries import DeliveryLines, field_place, raw_field, typed_field
@@ -58,7 +59,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, root: str | None =
     The lines are checked once and both tables are cut from that result, so each is in exactly one.
     """
     workspace = Workspace.at(spark, root)
-    checked = materialize(check_lines(DeliveryLines.from_tables(spark, data_dir)))
+    with parsing_wide_rows(spark):
+        checked = materialize(check_lines(DeliveryLines.from_tables(spark, data_dir)))
     is_bad = F.col("reason").isNotNull()
     tables = (
         (checked.where(is_bad).drop(*RECORD_TYPES), workspace.path("quarantine", "lines")),

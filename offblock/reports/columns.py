@@ -46,21 +46,19 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     Only one fixed-size sketch per column and task is shuffled.
     """
     flights = read_table(spark, data_dir, "flights")
-
-    def estimate(name: str) -> Column:
-        # Sketches take few types and skip empty text, so they are given the values' hashes.
-        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LOG_BUCKETS))
-
+    # Sketches take few types and skip empty text, so they are given the values' hashes.
+    hashes = flights.withColumns(
+        {name: F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in flights.columns}
+    )
     per_column = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(named(name)).alias("n_present"),
-            estimate(name).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(named(name), SKETCH_LOG_BUCKETS)).alias("approx_distinct"),
         )
         for name in flights.columns
     )
-    return flights.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    return hashes.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +86,14 @@ def approx_feature_bin_edges(spark: SparkSession, data_dir: str, bins: int = 400
     """Estimate the edges that cut each continuous feature into bins of equal frequency."""
     flights = with_schedule_features(read_table(spark, data_dir, "flights"))
     quantiles = [k / bins for k in range(1, bins)]
-    per_feature = []
-    for name in SCHEDULE_ROLES.continuous:
+
+    def sketch(name: str) -> Column:
         value = F.when(is_finite(F.col(name)), F.col(name))
         edges = F.percentile_approx(value, quantiles, QUANTILE_ACCURACY)
-        per_feature.append(F.struct(F.lit(name).alias("feature"), F.count(value).alias("n_values"), edges.alias("edges")))
+        return F.struct(F.lit(name).alias("feature"), F.count(value).alias("n_values"), edges.alias("edges"))
+
     return (
-        flights.agg(F.array(*per_feature).alias("features"))
+        flights.agg(F.array(*map(sketch, SCHEDULE_ROLES.continuous)).alias("features"))
         .select(F.inline("features"))
         .select("feature", "n_values", F.posexplode("edges").alias("place", "edge"))
         .select("feature", (F.col("place") + 1).alias("k"), "n_values", "edge")

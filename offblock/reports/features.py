@@ -89,16 +89,20 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-hot vector of every flight's categories, as its width and the positions of its ones."""
+    """The one-hot vector of every flight's categories, as its width and the positions of its ones.
+
+    A position is the category's index plus its block's offset, so no vectors are built to find it.
+    """
+    names = SCHEDULE_ROLES.categorical
     flights = with_schedule_features(read_table(spark, data_dir, "flights"))
-    encoder = encoding.one_hot(SCHEDULE_ROLES.categorical).fit(flights.where(trains()))
-    blocks = [encoding.one_hot_column(name) for name in SCHEDULE_ROLES.categorical]
-    encoded = encoding.assemble_vector(blocks).transform(encoder.transform(flights))
-    return encoded.select(
-        FLIGHT_ID,
-        split(),
-        F.lit(encoding.vector_width(encoded)).alias("width"),
-        nonzero_entries(F.col(FEATURES))["position"].alias("ones"),
+    indexer = encoding.index_categories(names).fit(flights.where(trains()))
+    ones, width = [], 0
+    for name, categories in zip(names, indexer.labelsArray):
+        index = F.col(encoding.index_column(name)).cast("int")
+        ones.append(F.when(index < len(categories), index + width))
+        width += len(categories)
+    return indexer.transform(flights).select(
+        FLIGHT_ID, split(), F.lit(width).alias("width"), F.array_compact(F.array(*ones)).alias("ones")
     )
 
 

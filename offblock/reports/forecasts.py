@@ -29,8 +29,8 @@ def forecast_pairs(forecasts: DataFrame, flights: DataFrame, details: Sequence[s
     is there one for a flight that is unknown or has no usable label.
     """
     latest = latest_per_key(forecasts, [FLIGHT_ID, "model"], ["scored_at", "forecast_id"])
-    outcomes = flights.where(has_usable_label()).select(FLIGHT_ID, LABEL, *details)
-    return latest.where(is_finite(F.col("prediction"))).select(FLIGHT_ID, "model", "prediction").join(outcomes, FLIGHT_ID)
+    predicted = latest.where(is_finite(F.col("prediction"))).select(FLIGHT_ID, "model", "prediction")
+    return predicted.join(flights.where(has_usable_label()).select(FLIGHT_ID, LABEL, *details), FLIGHT_ID)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,13 +65,13 @@ def format_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that were delivered more than once; `n_versions` above 1 means the copies conflict.
 
-    Versions are told apart by 128 bits of hash, so the wide rows are never shuffled.
+    Versions are told apart by 96 bits of hash, so the wide rows are never shuffled.
     """
     flights = read_table(spark, data_dir, "flights")
     details = [named(name) for name in flights.columns if name not in (FLIGHT_ID, *FLIGHT_IDENTITY)]
-    # The hash passes over nulls, so it is also told which values are null.
-    content = [*details, *(value.isNull() for value in details)]
-    versions = flights.groupBy(*FLIGHT_IDENTITY, *(F.xxhash64(F.lit(seed), *content) for seed in (1, 2))).agg(
+    # Hashes pass over nulls, so which values are null is hashed too.
+    fingerprint = (F.xxhash64(*details), F.hash(*details), F.xxhash64(*(value.isNull() for value in details)))
+    versions = flights.groupBy(*FLIGHT_IDENTITY, *fingerprint).agg(
         F.min(FLIGHT_ID).alias("first"), F.max(FLIGHT_ID).alias("last"), F.count("*").alias("n")
     )
     return (

@@ -314,7 +314,8 @@ UNSEEN_CATEGORIES = "WITH planned AS (SELECT DISTINCT * FROM flight_schedule) "
 
 GROUP_MEAN_BASELINE = f"""
 WITH used AS (SELECT *, CRSDepTime // 100 AS hour, {TRAINS} AS trains FROM flights WHERE {USABLE}),
-means AS (SELECT Operating_Airline, hour, avg(DepDelayMinutes) AS mean, count(*) AS n FROM used WHERE trains GROUP BY ALL)
+means AS (
+    SELECT Operating_Airline, hour, avg(DepDelayMinutes) AS mean, count(*) AS n FROM used WHERE trains GROUP BY ALL)
 SELECT flight_id, DepDelayMinutes, coalesce(mean, (SELECT avg(DepDelayMinutes) FROM used WHERE trains)) AS prediction,
     CASE WHEN n IS NULL THEN 'overall' ELSE 'airline_hour' END AS basis,
     coalesce(n, (SELECT count(*) FROM used WHERE trains)) AS n_basis

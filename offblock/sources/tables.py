@@ -46,15 +46,10 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None) -> DataF
 def write_partitions(df: DataFrame, path: str, by: Sequence[str], keep_others: bool) -> None:
     """Write a table divided by some columns, replacing all of it or only the partitions in `df`.
 
-    Rebalancing gives each partition few files, and still spreads a large one over many tasks.
+    There is no shuffle: each task writes a file to every partition that it has rows for.
     """
-    (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    mode = "dynamic" if keep_others else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
 from offblock.flights import has_usable_label, is_cancelled, is_outlier, with_airline
+from offblock.functions.fields import parsing_wide_rows
 from offblock.functions.values import ddl
 from offblock.operators.columns import conform
 from offblock.operators.joins import upsert
@@ -19,7 +20,7 @@ from offblock.sources import files
 from offblock.sources.csv_files import CsvFile, read_lookup_csv
 from offblock.sources.deliveries import LOOKUP_FILE, YEARS, expected_files, read_deliveries
 from offblock.sources.tables import read_or_empty, write_parquet
-from offblock.streaming.running import FILES_PER_BATCH, read_table_stream, run_stream
+from offblock.streaming.running import ANY_FILE_AGE, FILES_PER_BATCH, read_table_stream, run_stream
 from offblock.streaming.sinks import BATCH, MergedTable, calendar_part
 from offblock.workspace import Workspace
 
@@ -59,11 +60,18 @@ def stream_clean_monthly_files(
         if loadable := [file for file in arrived if not file.is_empty]:
             raw = conform(read_deliveries(spark, loadable, allow_missing=True), RECORD_TYPES)
             complete = drop_incomplete_rows(with_airline(raw, airlines).select(*CORE_COLUMNS, "Airline"))
-            write_parquet(with_readable_times(complete), join(workspace.cleaned, f"{BATCH}={batch_id}"))
-
-    listing = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    arrivals = listing.option("maxFileAge", "36500d").load(join(data_dir, "{" + ",".join(expected) + "}"))
-    run_stream(arrivals.select("path"), process, workspace.path("checkpoints", "cleaned_data"), every=every)
+            with parsing_wide_rows(spark):
+                write_parquet(with_readable_times(complete), join(workspace.cleaned, f"{BATCH}={batch_id}"))
+
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema(_LISTING_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_FILE_AGE)
+        .load(join(data_dir, "{" + ",".join(expected) + "}"))
+        .select("path")
+    )
+    run_stream(arrivals, process, workspace.path("checkpoints", "cleaned_data"), every=every)
     return read_or_empty(spark, workspace.cleaned, ddl(CLEANED_TYPES)).select(*CLEANED_TYPES)
 
 
@@ -90,7 +98,8 @@ def stream_null_profile(
         for name, kind in FLIGHT_TYPES.items()
     )
     flights = read_table_stream(spark, data_dir, "flights", FLIGHT_TYPES, files_per_batch)
-    profile = flights.agg(F.array(*counters).alias("columns")).select(F.inline("columns")).withColumn("sparse", is_sparse())
+    totals = flights.agg(F.array(*counters).alias("columns"))
+    profile = totals.select(F.inline("columns")).withColumn("sparse", is_sparse())
 
     def process(current: DataFrame, _batch_id: int) -> None:
         write_parquet(current, table)

@@ -128,7 +128,8 @@ def _add_forecasts(stored: DataFrame, forecasts: DataFrame, flights: DataFrame)
         flights.where(has_usable_label())
         .select(FLIGHT_ID, LABEL)
         .join(broadcast_if_small(predicted), FLIGHT_ID)
-        .select(*_MODEL_DAY, F.lit(1).alias("n_pairs"), F.abs(error).alias("absolute_error"), (error * error).alias("squared_error"))
+        .withColumns({"n_pairs": F.lit(1), "absolute_error": F.abs(error), "squared_error": error * error})
+        .drop(FLIGHT_ID, LABEL, PREDICTION)
     )
     return (
         union_by_name([stored, counted, paired], allow_missing=True)

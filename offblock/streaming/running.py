@@ -10,6 +10,9 @@ from offblock.sources import files
 from offblock.sources.tables import table_path
 
 FILES_PER_BATCH = 1000
+# By default a file stream passes over files that are a week older than its newest. A late file
+# that was moved into place keeps its old time, and must still be taken.
+ANY_FILE_AGE = "36500d"
 
 
 def read_table_stream(
@@ -22,7 +25,8 @@ def read_table_stream(
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = join(dirname(path), f"{{{basename(path)}}}")
-    return spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(ddl(types))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def run_stream(

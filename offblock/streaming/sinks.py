@@ -61,7 +61,7 @@ class MergedTable(_PartitionedTable):
             write_parquet(self._with_part(combine(stored, changes)), staged_rows)
             files.write_text(self.spark, staged_batch, str(batch_id))
         staged = self.spark.read.schema(ddl({**self.types, PART: "string"})).parquet(staged_rows)
-        write_partitions(staged, self.path, [PART], keep_others=True)
+        _write_few_files(staged, self.path, keep_others=True)
 
 
 @dataclass(frozen=True)
@@ -82,5 +82,10 @@ class DistinctLog(_PartitionedTable):
         )
         new = self._with_part(batch).distinct().join(earlier.select(self.key), self.key, "left_anti")
         folder = join(self.path, f"{BATCH}={batch_id}")
-        write_partitions(new, folder, [PART], keep_others=False)
+        _write_few_files(new, folder, keep_others=False)
         return self.spark.read.schema(ddl(self.types)).parquet(folder).drop(PART)
+
+
+def _write_few_files(rows: DataFrame, path: str, keep_others: bool) -> None:
+    # Rebalancing gathers each small partition in one file, and still spreads a large one over tasks.
+    write_partitions(rows.hint("rebalance", PART), path, [PART], keep_others=keep_others)

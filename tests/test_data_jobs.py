@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from offblock.plans import cleaning, preparation, quarantine, updates
 from offblock.plans import sql as plan_sql
-from offblock.schema import CORE_COLUMNS, FLIGHT_TYPES, MODELLING_TYPES
+from offblock.schema import CAUSE_COLUMNS, CORE_COLUMNS, FLIGHT_TYPES, MODELLING_TYPES, RARE_COLUMNS
 from offblock.sources.tables import read_table
-from offblock.sql import DELIVERED_LINES
+from offblock.sql import DELIVERED_LINES, USABLE
 from offblock.workspace import Workspace
 from tests.tables import (
     AIRLINE_TYPES,
@@ -38,7 +38,8 @@ def test_cleaning_reports_its_figures(spark, tmp_path, root, caplog):
     folder = write_deliveries(tmp_path / "data", {"Flights_2021_1.csv": delivery(records), "Flights_2021_2.csv": []})
     with caplog.at_level(logging.INFO, "offblock"):
         report = cleaning.clean_csv_stage(Workspace(spark, root), folder, years=[2021])
-    assert (report["n_raw"], report["n_clean"], report["n_dense_columns"], report["n_clean_columns"]) == (4, 2, 62, 33)
+    assert (report["n_raw"], report["n_joined"], report["n_clean"], report["n_columns"]) == (4, 4, 2, 33)
+    assert set(report["sparse_columns"]) == {*RARE_COLUMNS, *CAUSE_COLUMNS} - {"CarrierDelay"}
     assert report["null_pct_before"] == {"TaxiIn": 25, "CarrierDelay": 75, "Airline": 25}
     assert report["null_pct_after"] == {}
     assert report["skipped_files"]["Flights_2021_2.csv"] == "empty" and len(report["skipped_files"]) == 11
@@ -87,7 +88,8 @@ def test_twelve_sets_are_written_and_replaced(spark, small_dir, awkward_dir, roo
 
 def test_rows_without_an_id_are_split_whole_even_if_they_are_equal(spark, tmp_path, root):
     workspace = Workspace(spark, root)
-    cleaning.clean_csv_stage(workspace, write_deliveries(tmp_path / "data", {"Flights_2020_1.csv": delivery([record()] * 400)}))
+    folder = write_deliveries(tmp_path / "data", {"Flights_2020_1.csv": delivery([record()] * 400)})
+    cleaning.clean_csv_stage(workspace, folder)
     assert preparation.prepare_stage(workspace, pcts=[100])["n_examples"] == 400
     train, test = (set(rows_of(preparation.read_sample(workspace, 100, name))) for name in ("train", "test"))
     assert len(train | test) == 400 and not train & test and 40 <= len(test) <= 120
@@ -103,7 +105,7 @@ def test_time_of_day_can_follow_the_schedule(spark, tmp_path, root):
 def test_split_sets_keep_all_columns(spark, awkward_dir, root):
     preparation.train_test_split(spark, awkward_dir, root)
     both = spark.read.parquet(f"{root}/splits/train", f"{root}/splits/test")
-    assert_same_table(both, run_sql(awkward_dir, "FROM flights WHERE isfinite(DepDelayMinutes) AND DepDelayMinutes <= 600"))
+    assert_same_table(both, run_sql(awkward_dir, f"FROM flights WHERE {USABLE}"))
 
 
 def test_every_line_is_either_good_or_quarantined(spark, awkward_dir, root):
@@ -118,7 +120,8 @@ def test_every_line_is_either_good_or_quarantined(spark, awkward_dir, root):
 def test_every_flight_is_either_valid_or_quarantined(spark, awkward_dir, root):
     broken = quarantine.validate_flight_records(spark, awkward_dir, root)
     failing = spark.read.parquet(f"{root}/quarantine/flights").drop("rules")
-    assert_same_table(spark.read.parquet(f"{root}/valid_flights").union(failing), read_table(spark, awkward_dir, "flights"))
+    passing = spark.read.parquet(f"{root}/valid_flights")
+    assert_same_table(passing.union(failing), read_table(spark, awkward_dir, "flights"))
     assert {row["rule"] for row in broken.collect()} == set(quarantine.flight_rules())
 
 
@@ -135,7 +138,8 @@ def test_merging_revisions_again_changes_nothing(spark, awkward_dir, tmp_path, r
     merged = spark.read.parquet(f"{root}/revised_flights")
     assert merged.columns == [*FLIGHT_TYPES, "revision_id"]
     assert_same_table(updates.apply_revisions(merged, read_table(spark, awkward_dir, "flight_revisions")), merged)
-    unknown = run_sql(awkward_dir, "SELECT DISTINCT revision_id FROM flight_revisions ANTI JOIN flights USING (flight_id)")
+    statement = "SELECT DISTINCT revision_id FROM flight_revisions ANTI JOIN flights USING (flight_id)"
+    unknown = run_sql(awkward_dir, statement)
     assert unknown.num_rows > 0
     assert_same_table(spark.read.parquet(f"{root}/quarantine/revisions").select("revision_id"), unknown)
 
@@ -147,7 +151,8 @@ def test_merged_ledgers_are_valid_json_and_keep_what_was_there(spark, awkward_di
     assert set(after) == {*before, "B1", "new"}
     for bucket in ("odd records", "odd keys", "repeated key", "no runs", "b5"):
         assert after[bucket] == json.loads(before[bucket])
-    assert {(bucket, key) for bucket in after for key in after[bucket]} == set(rows_of(merged.select("bucket", "run_key")))
+    stored_keys = {(bucket, key) for bucket in after for key in after[bucket]}
+    assert stored_keys == set(rows_of(merged.select("bucket", "run_key")))
     kept = dict(rows_of(spark.read.parquet(f"{root}/quarantine/ledgers")))
     assert kept == {bucket: before[bucket] for bucket in ("empty", "cut off", "list", "trailing text", "single quotes")}
 

@@ -9,7 +9,13 @@ from offblock.plans.preparation import clean_files_of_unknown_schema
 from offblock.reports.deliveries import monthly_file_inventory
 from offblock.schema import RECORD_TYPES
 from offblock.sources.csv_files import read_available, read_lookup_csv
-from offblock.sources.deliveries import DeliveryLines, expected_files, find_deliveries, read_monthly_csv, tag_source_year
+from offblock.sources.deliveries import (
+    DeliveryLines,
+    expected_files,
+    find_deliveries,
+    read_monthly_csv,
+    tag_source_year,
+)
 from tests.tables import assert_same_table, delivery, record, rows_of, write_deliveries
 
 
@@ -41,11 +47,10 @@ def test_fields_follow_their_own_files_header(spark, tmp_path):
 
 
 def test_files_and_landing_tables_give_the_same_records(spark, awkward_dir, tmp_path):
-    lines = pq.read_table(f"{awkward_dir}/monthly_lines.parquet").to_pylist()
-    contents = {
-        file["file_name"]: [file["header"] or "", *(row["line"] for row in lines if row["file_name"] == file["file_name"])]
-        for file in pq.read_table(f"{awkward_dir}/monthly_files.parquet").to_pylist()
-    }
+    headers, lines = (pq.read_table(f"{awkward_dir}/monthly_{name}.parquet").to_pylist() for name in ("files", "lines"))
+    contents = {file["file_name"]: [file["header"] or ""] for file in headers}
+    for row in lines:
+        contents[row["file_name"]].append(row["line"])
     folder = write_deliveries(tmp_path, contents)
     from_tables = DeliveryLines.from_tables(spark, awkward_dir).records()
     found, _ = find_deliveries(spark, folder, expected_files())
@@ -63,7 +68,8 @@ def test_a_file_that_is_split_among_tasks_loses_only_its_header(spark, settings,
 
 def test_missing_and_empty_files_are_reported(spark, tmp_path):
     write_deliveries(tmp_path, {"a.csv": ["x,y", "1,2"], "b.csv": ["y,x", "4,3"], "empty.csv": []})
-    rows, skipped = read_available(spark, [str(tmp_path / name) for name in ("a.csv", "gone.csv", "b.csv", "empty.csv")])
+    paths = [str(tmp_path / name) for name in ("a.csv", "gone.csv", "b.csv", "empty.csv")]
+    rows, skipped = read_available(spark, paths)
     assert rows_of(rows) == [("1", "2", "a.csv"), ("3", "4", "b.csv")]
     assert skipped == {"gone.csv": "missing", "empty.csv": "empty"}
 
@@ -105,7 +111,8 @@ def test_inventory(spark, tmp_path):
         "Flights_2020_4.csv/part-0.csv": ["a,b", "1,2"],
         "Flights 2020+1 (copy).csv": ["a", "1", "2"],
     }
-    inventory = {row[0]: row[1:] for row in rows_of(monthly_file_inventory(spark, write_deliveries(tmp_path, contents)))}
+    folder = write_deliveries(tmp_path, contents)
+    inventory = {row[0]: row[1:] for row in rows_of(monthly_file_inventory(spark, folder))}
     assert len(inventory) == 61
     assert [inventory[f"Flights_2020_{month}.csv"] for month in range(1, 6)] == [
         (2020, 1, "loaded", 4),
@@ -129,7 +136,7 @@ def test_extra_columns_of_unknown_type_reach_the_models(spark, tmp_path, root):
     }
     table = clean_files_of_unknown_schema(spark, write_deliveries(tmp_path / "data", contents), root)
     kinds = dict(table.dtypes)
-    assert [kinds[name] for name in ("Gate-No", "Wind.kt", "Crew", "Checked_on")] == ["bigint", "double", "string", "date"]
+    assert {"Gate-No": "bigint", "Wind.kt": "double", "Crew": "string", "Checked_on": "date"}.items() < kinds.items()
     assert not {"Rare", "ArrDelay", "Tail_Number"} & set(kinds)
     assert table.count() == 39 + 5
     winds = spark.read.parquet(f"{root}/file_types").where("column_name = 'Wind.kt'")

@@ -113,7 +113,8 @@ def test_error_metrics_equal_mllibs(spark):
     rows = small_table(spark, [(1, 2), (2, 2), (6, 8)], {"label": "double", "prediction": "double"})
     metrics = evaluate(rows, "label")
     assert (metrics["mae"], metrics["explained_variance"]) == pytest.approx((1, 9))
-    for name, mllib_name in {"rmse": "rmse", "mse": "mse", "mae": "mae", "r2": "r2", "explained_variance": "var"}.items():
+    mllib_names = {"rmse": "rmse", "mse": "mse", "mae": "mae", "r2": "r2", "explained_variance": "var"}
+    for name, mllib_name in mllib_names.items():
         assert metrics[name] == pytest.approx(RegressionEvaluator(metricName=mllib_name).evaluate(rows))
 
 

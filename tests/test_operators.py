@@ -87,7 +87,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large(spark, settings):
 
 def test_upsert_replaces_whole_rows(spark):
     types = {"key": "string", "value": "int"}
-    stored, changes = small_table(spark, [("a", 1), ("b", 2)], types), small_table(spark, [("b", None), ("c", 3)], types)
+    stored = small_table(spark, [("a", 1), ("b", 2)], types)
+    changes = small_table(spark, [("b", None), ("c", 3)], types)
     assert rows_of(joins.upsert(stored, changes, ["key"])) == [("a", 1), ("b", None), ("c", 3)]
 
 

@@ -35,7 +35,7 @@ def planted(spark, start: int, end: int):
     kind, x = F.abs(F.hash("id")) % 6, F.col("id") % 10
     y = 3.0 * x + F.when(kind.isin(1, 4), 20).otherwise(0)
     noise = F.hash("id", F.lit(1)) % 50
-    return spark.range(start, end).select("id", kind.cast("string").alias("kind"), x.alias("x"), noise.alias("noise"), y.alias("y"))
+    return spark.range(start, end).withColumns({"kind": kind.cast("string"), "x": x, "noise": noise, "y": y})
 
 
 @pytest.mark.parametrize("family", FAMILIES, ids=lambda family: family.name)
@@ -91,7 +91,10 @@ def test_partitions_grow_with_the_rows_and_stay_small():
 
 
 def test_grid_scores_mark_one_winner_per_family(spark, awkward_dir):
-    families = (FOREST.searching(max_depth=(1, 2), num_trees=[2], max_bins=[32]), BOOSTING.searching(max_depth=[1], num_trees=[2]))
+    families = (
+        FOREST.searching(max_depth=(1, 2), num_trees=[2], max_bins=[32]),
+        BOOSTING.searching(max_depth=[1], num_trees=[2]),
+    )
     scores = tree_models.tree_grid_scores(spark, awkward_dir, families).toPandas()
     sizes = load_examples(awkward_dir).query("trains")["fold"].value_counts()
     assert len(scores) == 12 and list(scores["n_validation"]) == [sizes[fold] for fold in scores["fold"]]
