@@ -16,7 +16,7 @@ from offblock.models.families import FAMILIES, Family
 from offblock.plans import cleaning, preparation, studies, training
 from offblock.sources import files
 from offblock.sources.deliveries import YEARS
-from offblock.sources.tables import table_path, write_parquet
+from offblock.sources.tables import table_path
 from offblock.workspace import Workspace
 
 
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not isinstance(result, DataFrame):
         print(json.dumps(result, indent=1))
     elif args.output:
-        write_parquet(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=40)
 
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--models", nargs="+", choices=names, default=names, help="model families to tune")
     runs.add_argument("--executors", type=int, default=training.DEFAULT_EXECUTORS, help="label in the run keys")
     runs.add_argument("--one-at-a-time", action="store_true", help="do not overlap runs, to compare their times")
-    table.add_argument("--output", help="write the result as Parquet here, replacing what is there")
+    table.add_argument("--output", help="write the result as Parquet to this new folder")
     table.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
 
     parser = argparse.ArgumentParser(prog="offblock", description="Departure-delay data work on Spark.")

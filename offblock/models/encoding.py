@@ -26,8 +26,8 @@ _MARK = "="
 
 
 def index_column(name: str) -> str:
-    """The column that holds a category column's index."""
-    return f"{name}_index"
+    """The column that holds a category column's index. The one-hot encoder takes no dots."""
+    return name.replace(".", "_") + "_index"
 
 
 def one_hot_column(name: str) -> str:
@@ -42,7 +42,7 @@ def index_categories(names: Sequence[str], inputs: Sequence[str] | None = None)
     read, if they are not the named ones themselves.
     """
     return StringIndexer(
-        inputCols=list(inputs or names),
+        inputCols=[quoted(name) for name in inputs or names],
         outputCols=[index_column(name) for name in names],
         stringOrderType="frequencyDesc",
         handleInvalid="keep",
@@ -67,7 +67,7 @@ def one_hot(names: Sequence[str]) -> Pipeline:
 
 def assemble_vector(names: Sequence[str], output: str = FEATURES) -> VectorAssembler:
     """Lay numbers and vectors end to end. A null or NaN is an error."""
-    return VectorAssembler(inputCols=list(names), outputCol=output)
+    return VectorAssembler(inputCols=[quoted(name) for name in names], outputCol=output)
 
 
 def scale_to_range(names: Sequence[str]) -> Pipeline:

@@ -30,11 +30,12 @@ def lookup_join(
 ) -> DataFrame:
     """Add the lookup's `value`, as `alias`, from each lookup row whose `key` equals `on`.
 
-    No row is lost: without a match the new column is null. Several matches multiply the row.
+    No row is lost: without a match the new column is null. Several matches multiply the row. A
+    column that is already called `alias` is replaced.
     """
-    entries = lookup.select(named(key).alias("_lookup_key"), named(value).alias(alias))
-    matches = named(on) == F.col("_lookup_key")
-    return df.join(broadcast_if_small(entries, limit_bytes), matches, "left").drop("_lookup_key")
+    entries = lookup.select(named(key).alias("_key"), named(value).alias("_value"))
+    joined = df.join(broadcast_if_small(entries, limit_bytes), named(on) == F.col("_key"), "left")
+    return joined.withColumn(alias, F.col("_value")).drop("_key", "_value")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

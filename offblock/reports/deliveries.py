@@ -6,12 +6,11 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.concurrency import concurrently
 from offblock.functions.fields import field_text, split_fields
 from offblock.functions.values import is_blank
 from offblock.schema import FLIGHT_ID
 from offblock.sources import files
-from offblock.sources.csv_files import FILE_NAME, inspect_csv, read_csv_lines
+from offblock.sources.csv_files import FILE_NAME, find_available, read_csv_lines
 from offblock.sources.deliveries import (
     LOOKUP_FILE,
     YEARS,
@@ -25,27 +24,21 @@ from offblock.sources.tables import read_table, small_table
 
 
 def monthly_file_inventory(spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS) -> DataFrame:
-    """Which of a folder's expected months are `loaded`, `missing` or `empty`, and their row counts.
+    """Which expected months are `loaded`, `missing`, `empty` or `unreadable`, and their row counts.
 
     Any other file but the airline lookup is listed as `ignored`, with the rows that it would bring.
     """
     expected = expected_files(years)
-    names = [name for name in files.list_names(spark, data_dir) if name != LOOKUP_FILE]
-    found = dict(zip(names, concurrently(spark, lambda name: inspect_csv(spark, join(data_dir, name)), names)))
-
-    def status(name: str) -> str:
-        if name not in expected:
-            return "ignored"
-        if name not in found:
-            return "missing"
-        return "empty" if found[name].is_empty else "loaded"
-
+    strays = [name for name in files.list_names(spark, data_dir) if name not in (*expected, LOOKUP_FILE)]
+    paths = [join(data_dir, name) for name in (*expected, *strays)]
+    found, skipped = find_available(spark, paths, skip_unreadable=True)
     inventory = small_table(
         spark,
-        ((name, *expected.get(name, (None, None)), status(name)) for name in expected | found),
+        [(name, year, month, skipped.get(name, "loaded")) for name, (year, month) in expected.items()]
+        + [(name, None, None, "ignored") for name in strays],
         {FILE_NAME: "string", "file_year": "int", "file_month": "int", "status": "string"},
     )
-    lines = read_csv_lines(spark, [file for file in found.values() if not file.is_empty])
+    lines = read_csv_lines(spark, found)
     counts = lines.groupBy(FILE_NAME).agg(F.count("*").alias("n_rows"))
     return inventory.join(counts, FILE_NAME, "left").fillna({"n_rows": 0})
 

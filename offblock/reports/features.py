@@ -22,7 +22,7 @@ from offblock.plans.preparation import derive_features
 from offblock.schema import CALENDAR_COLUMNS, FLIGHT_ID, LABEL
 from offblock.sources.tables import read_table, small_table
 
-_SCALED_NAMES = ("elapsed_scaled", "distance_scaled", "dep_time_scaled", "arr_time_scaled")
+_SCALED = ("elapsed_scaled", "distance_scaled", "dep_time_scaled", "arr_time_scaled")
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +109,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four numbers of each flight that has them all, scaled to the training set's range."""
     flights = with_schedule_features(read_table(spark, data_dir, "flights")).where(SCHEDULE_ROLES.has_numbers())
+    if flights.isEmpty():
+        return small_table(spark, [], {FLIGHT_ID: "bigint", "split": "string", **dict.fromkeys(_SCALED, "double")})
     scaler = encoding.scale_to_range(SCHEDULE_ROLES.continuous).fit(flights.where(trains()))
     return (
         scaler.transform(flights)
         .select(FLIGHT_ID, split(), vector_to_array(F.col(encoding.SCALED)).alias("values"))
-        .withColumns({name: F.col("values")[place] for place, name in enumerate(_SCALED_NAMES)})
+        .withColumns({name: F.col("values")[place] for place, name in enumerate(_SCALED)})
         .drop("values")
     )
 
@@ -121,6 +123,8 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's vector of every example, one row per non-zero entry."""
     rows = examples(read_table(spark, data_dir, "flights"))
+    if rows.isEmpty():
+        return small_table(spark, [], {FLIGHT_ID: "bigint", "position": "int", "entry": "double", "width": "int"})
     encoded = encoding.linear_features(SCHEDULE_ROLES).fit(rows.where(trains())).transform(rows)
     width = F.lit(encoding.vector_width(encoded)).alias("width")
     return encoded.select(FLIGHT_ID, F.inline(nonzero_entries(F.col(FEATURES))), width)

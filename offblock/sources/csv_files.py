@@ -41,10 +41,9 @@ class CsvFile:
         return not self.header.strip(" ")
 
 
-def header_columns(header: str, known: Iterable[str] = ()) -> tuple[str, ...]:
-    """The normalised column names of a header line. A nameless column is called by its place."""
-    names = next(csv.reader([header]))
-    return tuple(normalize_name(name, known) or f"_c{place}" for place, name in enumerate(names))
+def header_names(header: str, known: Iterable[str] = ()) -> list[str]:
+    """The normalised names in a header line."""
+    return [normalize_name(name, known) for name in next(csv.reader([header]))]
 
 
 def inspect_csv(spark: SparkSession, path: str) -> CsvFile:
@@ -90,13 +89,16 @@ def read_csv_files(
 ) -> DataFrame:
     """The non-blank lines of the files as text columns, aligned by name, plus `file_name`.
 
-    Empty and absent fields are null and surplus fields are ignored. Files must have the same
-    columns, in any order, unless `allow_missing` is set.
+    Empty and absent fields are null and surplus fields are ignored. A nameless column is called by
+    its place. Files must have the same columns, in any order, unless `allow_missing` is set.
     """
     if not found:
         raise FileNotFoundError("No CSV file could be loaded")
     known = list(known)
-    layouts = {file.header: header_columns(file.header, known) for file in found}
+    layouts = {
+        header: tuple(name or f"_c{place}" for place, name in enumerate(header_names(header, known)))
+        for header in {file.header for file in found}
+    }
     _check_layouts(found, layouts, allow_missing)
     groups = defaultdict(list)
     for file in found:

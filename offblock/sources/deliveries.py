@@ -16,7 +16,7 @@ from offblock.sources.csv_files import (
     FILE_NAME,
     CsvFile,
     find_available,
-    header_columns,
+    header_names,
     read_csv_files,
     read_csv_lines,
 )
@@ -129,7 +129,7 @@ class DeliveryLines:
         """
         layouts = []
         for name, header in self.headers.items():
-            columns = header_columns(header, RECORD_TYPES)
+            columns = header_names(header, RECORD_TYPES)
             places = [columns.index(known) if known in columns else -1 for known in RECORD_TYPES]
             layouts.append((name, header, len(columns), places))
         types = {FILE_NAME: "string", "header": "string", "width": "int", "places": "array<int>"}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.fields import VALUE_KINDS, value_kind
 from offblock.schema import RECORD_TYPES
-from offblock.sources.csv_files import FILE_NAME, header_columns
+from offblock.sources.csv_files import FILE_NAME, header_names
 from offblock.sources.deliveries import DeliveryLines
 from offblock.sources.tables import small_table
 
@@ -35,7 +35,7 @@ def count_value_kinds(deliveries: DeliveryLines) -> DataFrame:
         (
             (name, position, column)
             for name, header in deliveries.headers.items()
-            for position, column in enumerate(header_columns(header), start=1)
+            for position, column in enumerate(header_names(header), start=1)
         ),
         {FILE_NAME: "string", "position": "int", "column_name": "string"},
     )

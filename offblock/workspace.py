@@ -42,13 +42,17 @@ class Workspace:
         """The JSON file that tells whether a stage finished, and holds its report."""
         return self.path("stages", f"{stage}.json")
 
+    def was_interrupted(self, stage: str) -> bool:
+        """Whether a stage began here and did not end, so that its output may be partial."""
+        text = files.read_text(self.spark, self.stage_record(stage))
+        return text is not None and "report" not in json.loads(text)
+
     def require_finished(self, stage: str) -> None:
-        """Refuse to go on if a stage began here and did not end; its output may be partial.
+        """Refuse the output of an interrupted stage.
 
         A stage that never ran here passes, so data from elsewhere can be put in its place.
         """
-        text = files.read_text(self.spark, self.stage_record(stage))
-        if text and "report" not in json.loads(text):
+        if self.was_interrupted(stage):
             raise RuntimeError(f"The stage '{stage}' did not finish in {self.root}; run it again")
 
 

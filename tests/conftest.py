@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_dir) -> str:
+    """Every table, without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_table(path)[:0], folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """A root folder that nothing has used."""

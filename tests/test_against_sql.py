@@ -29,3 +29,8 @@ def test_result_equals_sql(spark, request, name, folder):
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
     assert_same_table(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_result_equals_sql_without_rows(spark, empty_dir, name):
+    assert_same_table(JOBS[name](spark, empty_dir), run_sql(empty_dir, STATEMENTS[name]))

@@ -133,6 +133,13 @@ def test_refreshing_again_touches_only_the_delivered_months(spark, awkward_dir,
     assert {path.parent.relative_to(root).as_posix() for path, _ in changed} == {"flights_by_month/Year=2022/Month=2"}
 
 
+def test_refreshing_keeps_a_table_that_came_from_elsewhere(spark, awkward_dir, root):
+    own = Path(root, "flights_by_month/Year=2001/Month=1/own.parquet")
+    write_rows(own, [{"flight_id": 1}], {"flight_id": "bigint"})
+    months = updates.refresh_months(spark, awkward_dir, root)
+    assert rows_of(months.select("Year", "Month", "source")) == [(2001, 1, "stored"), (2022, 2, "csv")]
+
+
 def test_merging_revisions_again_changes_nothing(spark, awkward_dir, tmp_path, root):
     updates.merge_flight_revisions(spark, awkward_dir, root)
     merged = spark.read.parquet(f"{root}/revised_flights")

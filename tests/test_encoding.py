@@ -53,6 +53,14 @@ def test_tree_vectors_share_one_index_among_unseen_values(train, new):
     assert encoding.most_categories(encoded) == 4
 
 
+@pytest.mark.parametrize("features", [encoding.linear_features, encoding.tree_features])
+def test_names_may_hold_dots_and_hyphens(train, features):
+    renamed = train.toDF("id", "gate.no", "wind.kt", "gate-no")
+    roles = FeatureRoles("y", ("gate.no",), ("wind.kt", "gate-no"))
+    expected = vectors(features(ROLES).fit(train).transform(train))
+    assert vectors(features(roles).fit(renamed).transform(renamed)) == expected
+
+
 @pytest.mark.parametrize("features", [encoding.linear_features, encoding.tree_features])
 @pytest.mark.parametrize("roles", [FeatureRoles("y", (), ("x",)), FeatureRoles("y", ("kind",), ())])
 def test_one_kind_of_feature_is_enough(train, features, roles):
