@@ -84,7 +84,7 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     function = catalog()[args.name]
     accepted = inspect.signature(function).parameters
     options = {name: value for name, value in (("root", workspace.root), ("every", args.every)) if name in accepted}
-    return function(workspace.spark, _data_dir(workspace, args), **options)
+    return function(workspace.spark, args.data, **options)
 
 
 def _data_dir(workspace: Workspace, args: argparse.Namespace) -> str:
@@ -139,8 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     command("study", _study, "stage three on all sample sizes, skipping finished runs", root, models, runs)
     command("all", _all, "all three stages from monthly CSV files, skipping finished ones", root, data, models, table)
 
-    run = command("run", _run, "run a job or report that `list` names", root, data, table)
+    run = command("run", _run, "run a job or report that `list` names", table)
     run.add_argument("name", choices=catalog(), metavar="NAME")
+    run.add_argument("--data", required=True, help="folder with the input")
+    run.add_argument("--root", help="folder for what a job writes (default: a new one in spark.checkpoint.dir)")
     run.add_argument("--every", help="keep a stream running, with a batch at this interval, such as '5 minutes'")
     commands.add_parser("list", help="name all jobs and reports")
     return parser

@@ -20,6 +20,7 @@ from offblock.concurrency import concurrently
 from offblock.functions.values import ddl
 from offblock.operators.columns import normalize_name, normalize_names, union_by_name
 from offblock.sources import files
+from offblock.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +132,7 @@ def read_csv_lines(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
         .select(_source_name(in_parts).alias(FILE_NAME), "line")
         for in_parts, paths in groups.items()
     ]
-    return union_by_name(scans or [spark.createDataFrame([], "file_name string, line string")])
+    return union_by_name(scans) if scans else small_table(spark, [], {FILE_NAME: "string", "line": "string"})
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:

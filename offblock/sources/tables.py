@@ -5,7 +5,6 @@ from posixpath import join
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from offblock.functions.values import ddl
 from offblock.sources import files
@@ -26,11 +25,11 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The table at a path with the given schema, or no rows if nothing was written there yet."""
+def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The given columns of the table at a path, or no rows if nothing was written there yet."""
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(ddl(types)).parquet(path).select(*types)
+    return small_table(spark, [], types)
 
 
 def write_parquet(df: DataFrame, path: str, n_files: int | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from offblock.concurrency import concurrently
 from offblock.flights import has_usable_label, is_cancelled, is_outlier, with_airline
 from offblock.functions.fields import parsing_wide_rows
-from offblock.functions.values import ddl
 from offblock.operators.columns import conform
 from offblock.operators.joins import upsert
 from offblock.operators.nulls import drop_incomplete_rows, is_sparse
@@ -72,7 +71,7 @@ def stream_clean_monthly_files(
         .select("path")
     )
     run_stream(arrivals, process, workspace.path("checkpoints", "cleaned_data"), every=every)
-    return read_or_empty(spark, workspace.cleaned, ddl(CLEANED_TYPES)).select(*CLEANED_TYPES)
+    return read_or_empty(spark, workspace.cleaned, CLEANED_TYPES)
 
 
 def stream_null_profile(
@@ -105,7 +104,7 @@ def stream_null_profile(
         write_parquet(current, table)
 
     run_stream(profile, process, workspace.path("checkpoints", "null_profile"), "complete", every)
-    return read_or_empty(spark, table, profile.schema)
+    return read_or_empty(spark, table, dict(profile.dtypes))
 
 
 def stream_airport_daily_delay(

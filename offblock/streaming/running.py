@@ -1,4 +1,4 @@
-"""Reading a table as a stream, and driving a stream through a function of each batch."""
+"""Reading a table as a stream, and running a stream with a function of each batch."""
 
 from collections.abc import Callable, Mapping
 from posixpath import basename, dirname, join

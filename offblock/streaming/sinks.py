@@ -7,10 +7,9 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.values import ddl
 from offblock.operators.columns import conform
 from offblock.sources import files
-from offblock.sources.tables import read_or_empty, write_parquet, write_partitions
+from offblock.sources.tables import read_or_empty, read_parquet, write_parquet, write_partitions
 
 PART = "part"
 BATCH = "batch_id"
@@ -30,10 +29,10 @@ class _PartitionedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._stored().select(*self.types)
+        return read_or_empty(self.spark, self.path, self.types)
 
-    def _stored(self, **more_types: str) -> DataFrame:
-        return read_or_empty(self.spark, self.path, ddl({**self.types, **more_types, PART: "string"}))
+    def _read_parts(self, parts: list[str], types: Mapping[str, str]) -> DataFrame:
+        return read_or_empty(self.spark, self.path, {**types, PART: "string"}).where(F.col(PART).isin(parts)).drop(PART)
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.types).withColumn(PART, self.partition.cast("string"))
@@ -57,11 +56,9 @@ class MergedTable(_PartitionedTable):
         parts = self._parts_of(changes)
         staged_rows, staged_batch = join(self.staging, "rows"), join(self.staging, "batch")
         if files.read_text(self.spark, staged_batch) != str(batch_id):
-            stored = self._stored().where(F.col(PART).isin(parts)).select(*self.types)
-            write_parquet(self._with_part(combine(stored, changes)), staged_rows)
+            write_parquet(self._with_part(combine(self._read_parts(parts, self.types), changes)), staged_rows)
             files.write_text(self.spark, staged_batch, str(batch_id))
-        staged = self.spark.read.schema(ddl({**self.types, PART: "string"})).parquet(staged_rows)
-        _write_few_files(staged, self.path, keep_others=True)
+        _write_few_files(read_parquet(self.spark, staged_rows), self.path, keep_others=True)
 
 
 @dataclass(frozen=True)
@@ -77,13 +74,11 @@ class DistinctLog(_PartitionedTable):
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows whose key no earlier batch brought, and return those rows."""
-        earlier = self._stored(**{BATCH: "bigint"}).where(
-            F.col(PART).isin(self._parts_of(batch)) & (F.col(BATCH) < batch_id)
-        )
-        new = self._with_part(batch).distinct().join(earlier.select(self.key), self.key, "left_anti")
+        stored = self._read_parts(self._parts_of(batch), {self.key: self.types[self.key], BATCH: "bigint"})
+        new = self._with_part(batch).distinct().join(stored.where(F.col(BATCH) < batch_id), self.key, "left_anti")
         folder = join(self.path, f"{BATCH}={batch_id}")
         _write_few_files(new, folder, keep_others=False)
-        return self.spark.read.schema(ddl(self.types)).parquet(folder).drop(PART)
+        return read_or_empty(self.spark, folder, self.types)
 
 
 def _write_few_files(rows: DataFrame, path: str, keep_others: bool) -> None:

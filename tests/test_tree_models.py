@@ -58,9 +58,10 @@ def test_a_forest_does_not_depend_on_how_its_rows_arrive(spark):
     assert first == second
 
 
-def test_grid_search_equals_mllibs_cross_validator(spark):
+@pytest.mark.parametrize("max_tasks", [2, 12], ids=["fold by fold", "folds together"])
+def test_grid_search_equals_mllibs_cross_validator(spark, max_tasks):
     rows = planted(spark, 0, 600).withColumn("y", F.col("y") + F.col("noise") % 7)
-    with training_set(rows, ROLES, [BOOSTING], "id") as prepared:
+    with training_set(rows, ROLES, [BOOSTING], "id", max_tasks=max_tasks) as prepared:
         search = grid_search(BOOSTING.searching(max_depth=(1, 3), max_bins=[400], num_trees=[2]), prepared)
     boosting = GBTRegressor(labelCol="y", maxIter=2, maxBins=400, seed=SEED)
     validator = CrossValidator(
