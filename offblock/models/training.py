@@ -23,7 +23,7 @@ FOLD = "_fold"
 # Encoders and models hold every category, so a column with more than this is taken for an id.
 MAX_CATEGORIES = 100_000
 
-_ROWS_WORTH_A_HISTOGRAM = 10_000
+_ROWS_WORTH_A_HISTOGRAM = 30_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
