@@ -67,16 +67,18 @@ def training_set(
         rows = rows.select(*columns, named(key).alias("_key"))
     rows = rows.withColumn(FOLD, fold_number(F.col("_key"), folds))
 
-    fold_sizes = _count_and_check(rows, roles, folds)
-    tasks = min(tasks_per_fit(sum(fold_sizes)), max_tasks or math.inf)
+    def tasks_for(n_rows: int) -> int:
+        return min(tasks_per_fit(n_rows), max_tasks or math.inf)
+
     if max_tasks or any(family.order_matters for family in families):
-        rows = rows.repartition(tasks, "_key").sortWithinPartitions("_key", *columns)
-    # A fit spends about half its time between jobs, hence twice as many tasks as cores.
-    slots = max_tasks or max(2 * spark.sparkContext.defaultParallelism, 2 * tasks)
+        rows = rows.repartition(tasks_for(rows.count()), "_key").sortWithinPartitions("_key", *columns)
 
     rows = rows.drop("_key").persist()
     try:
-        rows.count()
+        fold_sizes = _count_and_check(rows, roles, folds)
+        tasks = tasks_for(sum(fold_sizes))
+        # A fit spends about half its time between jobs, hence twice as many tasks as cores.
+        slots = max_tasks or max(2 * spark.sparkContext.defaultParallelism, 2 * tasks)
         yield TrainingSet(rows, roles, fold_sizes, parallel_fits=slots // tasks)
     finally:
         rows.unpersist()
