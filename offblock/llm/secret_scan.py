@@ -58,6 +58,7 @@ IDENTIFIER_WORDS = """
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=!#$%&*~-]+")
 _GAP = re.compile(r"""[\x20"'`>=]{0,8}(?:(?:bearer|basic)\x20)?""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]{4,16}(?![a-z])")
+_PLAIN_WORDS = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[_.-])++")
 _PREFIX_END = ("_", "-")
 
 
@@ -73,7 +74,7 @@ class Span(NamedTuple):
 class Novelty:
     """When a token in a sensitive context counts as a secret.
 
-    It has `min_length` characters, is no plain word, and costs `min_bytes_per_char` when compressed
+    It has `min_length` characters, is not just words, and costs `min_bytes_per_char` when compressed
     after `context_chars` of the text on either side.
     """
 
@@ -192,9 +193,9 @@ def _candidates(text: str, novelty: Novelty) -> Iterator[Span]:
         position = cue.end()
         if len(value) >= novelty.min_length:
             position = max(position, token.end())
-            has_digit = any(map(str.isdigit, value))
-            has_inner_capital = value[1:] not in (value[1:].lower(), value[1:].upper())
-            if has_inner_capital or has_digit and any(map(str.isalpha, value)):
+            has_digit_and_letter = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+            has_both_cases = value[1:] not in (value[1:].lower(), value[1:].upper())
+            if has_digit_and_letter or (has_both_cases and not _PLAIN_WORDS.fullmatch(value)):
                 yield Span("novel", start, start + len(value))
 
 
