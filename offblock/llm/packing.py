@@ -1,6 +1,6 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing.
 
-Documents are tokenized and cut only where they exceed a sequence. The pieces are dealt by hash into
+Documents are tokenized, and cut only if they exceed a sequence. The pieces are dealt by hash into
 groups of a few thousand. Within a group, differencing divides them among a number of windows so
 that all come out nearly equally full, and that number rises until none is over capacity.
 """
@@ -28,10 +28,11 @@ def cut_into_pieces(
     tokenizer_path: str,
     end_id: int,
     capacity: int = 2048,
+    smallest_filler: int = 64,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Tokenize every whole text, append `end_id`, and cut the ids after every `capacity`.
+    """Tokenize every whole text, append `end_id`, and cut the ids as `piece_starts` says.
 
     Returns per piece the document's id, `start`, `length`, `doc_tokens`, and `ids` as little-endian
     32-bit integers. A null or empty text is one piece that holds `end_id`. Rows that repeat an id
@@ -44,9 +45,9 @@ def cut_into_pieces(
         ids, offsets = word_encoder(definition.value).encode(texts)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         sizes = np.diff(offsets)
-        first_piece = offsets_of(-(-sizes // capacity))
+        cuts = [piece_starts(size, capacity, smallest_filler) for size in sizes.tolist()]
+        first_piece, starts = offsets_of(list(map(len, cuts))), np.concatenate(cuts)
         doc = np.repeat(np.arange(len(texts)), np.diff(first_piece))
-        starts = (np.arange(len(doc)) - first_piece[doc]) * capacity
         edges = np.append(offsets[doc] + starts, len(ids))
         fields = {"start": starts, "length": np.diff(edges), "doc_tokens": sizes[doc], "ids": binary_array(ids, edges)}
         pieces = pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -56,6 +57,18 @@ def cut_into_pieces(
     return texts.select(F.col("id").alias(id_column), F.inline(chunk_function(spark, cut, PIECES, 2**22)(F.col("text"))))
 
 
+def piece_starts(n_tokens: int, capacity: int, smallest_filler: int) -> list[int]:
+    """Where a document's pieces begin. One that fits a sequence is never cut.
+
+    A longer one fills whole sequences, and its tail is halved again and again, down to
+    `smallest_filler`. Differencing needs such small items to level its windows.
+    """
+    starts = list(range(0, n_tokens, capacity))
+    while n_tokens > capacity > n_tokens - starts[-1] >= 2 * smallest_filler:
+        starts.append((starts[-1] + n_tokens + 1) // 2)
+    return starts
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = ("doc_id", "start"), group_size: int = 4096
 ) -> DataFrame:

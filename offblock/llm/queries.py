@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.llm.embedding_dedup import embedding_duplicates
 from offblock.llm.exact_dedup import exact_duplicates, without_white_space
+from offblock.llm.jaccard_join import jaccard_join
 from offblock.llm.language_id import identify_language, train_language_filters
 from offblock.llm.packing import cut_into_pieces, pack_pieces
 from offblock.llm.rows import one_row_per_id
@@ -27,6 +29,11 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its component, and whether it stays."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the three quarters that are not `held_out`."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -41,6 +48,11 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(_texts(spark, data_dir))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that known patterns find, and all spans."""
 
