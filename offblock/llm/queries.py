@@ -5,17 +5,28 @@ from pyspark.sql import functions as F
 
 from offblock.llm.embedding_dedup import embedding_duplicates
 from offblock.llm.exact_dedup import exact_duplicates, without_white_space
+from offblock.llm.html_text import extract_text
 from offblock.llm.jaccard_join import jaccard_join
 from offblock.llm.language_id import identify_language, train_language_filters
 from offblock.llm.packing import cut_into_pieces, pack_pieces
-from offblock.llm.rows import one_row_per_id
-from offblock.llm.secret_scan import KNOWN_PATTERNS, find_secrets
+from offblock.llm.rows import one_row_per_id, store
+from offblock.llm.secret_scan import KNOWN_PATTERNS, MASK, find_secrets, merge_spans
 from offblock.llm.sentence_pieces import encode_and_decode
+from offblock.llm.token_counts import apply_edits, count_tokens
+from offblock.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fitting_rule, train_url_model
 from offblock.llm.workers import tokenizer_path
 from offblock.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+COUNTING_RANKS = "byte_bpe_50k.tiktoken"
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +64,12 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_texts(spark, data_dir))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's visible text, with its blocks, lists and tables laid out."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "html")
+    return extract_text(pages).select("page_id", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that known patterns find, and all spans."""
 
@@ -83,5 +100,31 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict. The URLs that a rule decides are the labelled examples for judging the others."""
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    model = train_url_model(urls.withColumn("verdict", fitting_rule(F.col("url"), URL_RULES)["verdict"]))
+    return filter_urls(urls, model, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, as it is and once its secrets are masked, and what the recount had to encode."""
+    ranks, docs = tokenizer_path(COUNTING_RANKS), one_row_per_id(_texts(spark, data_dir), "doc_id", "text")
+    docs = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
+    counted = store(count_tokens(docs, ranks).drop("text"))
+    masks = F.transform(merge_spans(F.col("secrets")), lambda span: span.withField("replacement", F.lit(MASK)))
+    to_edit = store(find_secrets(docs).where(F.size("secrets") > 0).select("key", "text", masks.alias("edits")))
+    edited = apply_edits(to_edit.join(counted, "key"), ranks).select(
+        "key", F.size("edits").alias("n_edits"), F.col("n_tokens").alias("n_tokens_edited"), "reencoded_chars"
+    )
+    return counted.join(edited.distinct(), "key", "left").select(
+        "doc_id",
+        "n_tokens",
+        F.coalesce("n_edits", F.lit(0)).cast("long").alias("n_edits"),
+        F.coalesce("n_tokens_edited", "n_tokens").alias("n_tokens_edited"),
+        F.coalesce("reencoded_chars", F.lit(0)).alias("reencoded_chars"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

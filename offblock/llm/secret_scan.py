@@ -22,6 +22,7 @@ from offblock.llm.rows import unused_name
 from offblock.llm.workers import chunk_function
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
+MASK = "<secret>"
 
 # Patterns that are reported whatever they compress to: kind, pattern and least length of its group.
 KNOWN_PATTERNS = (
@@ -131,7 +132,7 @@ def find_secrets(
     return docs.withColumn(spans_column, chunk_function(docs.sparkSession, scan, SPANS)(named(text_column)))
 
 
-def redact_secrets(docs: DataFrame, text_column: str = "text", mask: str = "<secret>", **options) -> DataFrame:
+def redact_secrets(docs: DataFrame, text_column: str = "text", mask: str = MASK, **options) -> DataFrame:
     """Replace every stretch that `find_secrets` reports by `mask`. All other text and rows stay as they are."""
     spans = unused_name(docs, "_secrets")
     found = find_secrets(docs, text_column, spans, **options).withColumn(spans, merge_spans(F.col(spans)))
