@@ -105,7 +105,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("parts"))
-    ids = F.aggregate("parts", F.lit(b""), F.concat)
+    ids = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select("sequence_id", "n_tokens", F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"))
 

@@ -21,6 +21,7 @@ SUFFIX_KINDS = ("top_level", "site", "extension")
 
 # How many URLs of the overall block rate each suffix's own rate is blended with.
 PRIOR_WEIGHT = 20
+STATISTIC_FOLDS = 4
 TRAINING_ROWS_PER_TASK = 25_000
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -97,20 +98,25 @@ def train_url_model(
     """Learn to tell `block` from `allow`. Rows with any other label, null included, teach nothing.
 
     Suffix statistics cover all labelled rows. The trees are fitted on at most `max_training_rows`,
-    drawn by a hash of the URL.
+    drawn by a hash of the URL. A training row sees the statistics without its own fold, or a rare
+    site would give its label away.
     """
     label = named(label_column)
     rows = labelled.where(label.isin(ALLOW, BLOCK))
     rows = store(rows.select(named(url_column).alias("url"), (label == BLOCK).cast("double").alias("label")))
     n_rows, block_rate = rows.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    suffixes = rows.select(F.explode(F.array(*_suffixes(F.col("url")))).alias("suffix"), "label")
-    suffixes = store(suffixes.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("n_blocked")))
+    fold = F.pmod(F.hash("url"), F.lit(STATISTIC_FOLDS))
+    by_fold = (
+        F.array(*(F.count_if(counted & (fold == number)) for number in range(STATISTIC_FOLDS))).alias(name)
+        for name, counted in (("n", F.lit(True)), ("n_blocked", F.col("label") == 1))
+    )
+    suffixes = store(rows.withColumn("suffix", F.explode(F.array(*_suffixes(F.col("url"))))).groupBy("suffix").agg(*by_fold))
     if block_rate in (0, 1):
         return UrlModel(block_rate, suffixes, None)
 
     drawn = rows.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows) if n_rows > max_training_rows else rows
     n_tasks = -(-min(n_rows, max_training_rows) // TRAINING_ROWS_PER_TASK)
-    examples = store(_with_features(drawn, UrlModel(block_rate, suffixes, None)))
+    examples = store(_with_features(drawn, UrlModel(block_rate, suffixes, None), without_fold=fold))
     examples = examples.repartition(n_tasks, "url").sortWithinPartitions("url", "label")
     trees = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, minInstancesPerNode=5, checkpointInterval=-1, seed=42)
     return UrlModel(block_rate, suffixes, trees.fit(examples.select("label", array_to_vector("features").alias("features"))))
@@ -130,7 +136,7 @@ def filter_urls(
     if model.trees is None:
         probability = F.lit(float(model.block_rate))
     else:
-        scored = model.trees.transform(_with_features(scored, model).withColumn("features", array_to_vector("features")))
+        scored = model.trees.transform(_with_features(scored, model, without_fold=F.lit(-1)).withColumn("features", array_to_vector("features")))
         probability = vector_to_array("probability")[1]
     fitting = fitting_rule(url, rules)
     fields = {
@@ -145,17 +151,21 @@ def filter_urls(
     return with_fields(judged, F.col(record), list(fields)).drop(record)
 
 
-def _with_features(rows: DataFrame, model: UrlModel) -> DataFrame:
+def _with_features(rows: DataFrame, model: UrlModel, without_fold: Column) -> DataFrame:
     """Add `features`: the lexical ones, and each suffix's frequency and smoothed block rate.
 
     The statistics are joined, since there are as many as sites; adaptive execution broadcasts them
     while they are small and otherwise splits the partition of a hot site.
     """
+
+    def total(by_fold: str) -> Column:
+        return sum(F.coalesce(F.when(without_fold != fold, F.col(by_fold)[fold]), F.lit(0)) for fold in range(STATISTIC_FOLDS))
+
     columns, features = rows.columns, list(lexical_features(F.col("url")).values())
     for kind, suffix in zip(SUFFIX_KINDS, _suffixes(F.col("url"))):
         known = model.suffixes.toDF(kind, f"{kind}_n", f"{kind}_blocked")
         rows = rows.join(known, suffix == F.col(kind), "left")
-        n, blocked = (F.coalesce(f"{kind}_{figure}", F.lit(0)) for figure in ("n", "blocked"))
+        n, blocked = total(f"{kind}_n"), total(f"{kind}_blocked")
         features += [F.log1p(n), (blocked + PRIOR_WEIGHT * model.block_rate) / (n + PRIOR_WEIGHT)]
     return rows.select(*columns, F.array(*(feature.cast("double") for feature in features)).alias("features"))
 
