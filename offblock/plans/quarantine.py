@@ -12,7 +12,7 @@ from offblock.functions.fields import parsing_wide_rows
 from offblock.schema import CLOCK_COLUMNS, FLIGHT_ID, LABEL, RECORD_TYPES
 from offblock.sources.csv_files import FILE_NAME
 from offblock.sources.deliveries import DeliveryLines, field_place, raw_field, typed_field
-from offblock.sources.tables import materialize, read_table, write_parquet
+from offblock.sources.tables import materialized, read_table, write_parquet
 from offblock.workspace import Workspace
 
 
@@ -59,14 +59,13 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, root: str | None =
     The lines are checked once and both tables are cut from that result, so each is in exactly one.
     """
     workspace = Workspace.at(spark, root)
-    with parsing_wide_rows(spark):
-        checked = materialize(check_lines(DeliveryLines.from_tables(spark, data_dir)))
     is_bad = F.col("reason").isNotNull()
-    tables = (
-        (checked.where(is_bad).drop(*RECORD_TYPES), workspace.path("quarantine", "lines")),
-        (checked.where(~is_bad).select("line_id", FILE_NAME, *RECORD_TYPES), workspace.path("good_lines")),
-    )
-    bad, _ = concurrently(spark, lambda table: write_parquet(*table), tables)
+    with parsing_wide_rows(spark), materialized(check_lines(DeliveryLines.from_tables(spark, data_dir))) as checked:
+        tables = (
+            (checked.where(is_bad).drop(*RECORD_TYPES), workspace.path("quarantine", "lines")),
+            (checked.where(~is_bad).select("line_id", FILE_NAME, *RECORD_TYPES), workspace.path("good_lines")),
+        )
+        bad, _ = concurrently(spark, lambda table: write_parquet(*table), tables)
     return bad
 
 

@@ -1,7 +1,6 @@
 """How well the models in service did, from their logged predictions and the actual delays."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +11,7 @@ from offblock.functions.values import is_finite, share_of
 from offblock.operators.columns import stack
 from offblock.operators.ranking import latest_per_key, top_per_group, with_positions
 from offblock.schema import FLIGHT_ID, LABEL
-from offblock.sources.tables import read_table, small_table
-
-_HEAD_TO_HEAD_TYPES = {
-    "model_a": "string",
-    "model_b": "string",
-    **dict.fromkeys(("n_flights", "wins_a", "wins_b", "ties"), "bigint"),
-    **dict.fromkeys(("mae_a", "mae_b"), "double"),
-}
+from offblock.sources.tables import read_table
 
 
 def forecast_pairs(forecasts: DataFrame, flights: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -89,30 +81,22 @@ def worst_forecast_misses(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models on exactly the flights that both of them predicted.
 
-    Each flight becomes one row with an error per model, and one aggregate over those rows makes
-    all comparisons. Only the names of the models are collected.
+    Each flight gathers its models' errors, one per model, and gives a row for every two of them.
     """
-    logged = read_table(spark, data_dir, "forecast_log").select("model").distinct()
-    models = sorted(row["model"] for row in logged.collect())
-    if len(models) < 2:
-        return small_table(spark, [], _HEAD_TO_HEAD_TYPES)
-    errors = {model: f"error_{number}" for number, model in enumerate(models)}
-    per_flight = (
-        _pairs(spark, data_dir)
-        .groupBy(FLIGHT_ID)
-        .agg(*(F.max(F.when(F.col("model") == model, _absolute_error())).alias(errors[model]) for model in models))
+    entry = F.struct("model", _absolute_error().alias("error"))
+    per_flight = _pairs(spark, data_dir).groupBy(FLIGHT_ID).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    firsts = per_flight.select("entries", F.posexplode("entries").alias("place", "a"))
+    duels = firsts.select("a", F.explode(F.slice("entries", F.col("place") + 2, F.size("entries"))).alias("b"))
+    a, b = F.col("a.error"), F.col("b.error")
+    return duels.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count("*").alias("n_flights"),
+        F.count_if(a < b).alias("wins_a"),
+        F.count_if(a > b).alias("wins_b"),
+        F.count_if(a == b).alias("ties"),
+        F.avg(a).alias("mae_a"),
+        F.avg(b).alias("mae_b"),
     )
 
-    def compare(first: str, second: str) -> Column:
-        a, b = F.col(errors[first]), F.col(errors[second])
-        both = a.isNotNull() & b.isNotNull()
-        counts = (F.count_if(outcome) for outcome in (both, a < b, a > b, a == b))
-        figures = (F.lit(first), F.lit(second), *counts, F.avg(F.when(both, a)), F.avg(F.when(both, b)))
-        return F.struct(*(figure.alias(name) for name, figure in zip(_HEAD_TO_HEAD_TYPES, figures)))
-
-    comparisons = F.array(*(compare(*two) for two in combinations(models, 2)))
-    return per_flight.agg(comparisons.alias("all")).select(F.inline("all")).where(F.col("n_flights") > 0)
-
 
 def _pairs(spark: SparkSession, data_dir: str, details: Sequence[str] = ()) -> DataFrame:
     forecasts, flights = (read_table(spark, data_dir, name) for name in ("forecast_log", "flights"))

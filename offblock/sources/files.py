@@ -3,9 +3,10 @@
 Only metadata passes through here: names, sizes, header lines and short JSON records.
 """
 
-import tempfile
+import hashlib
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from posixpath import join
 
 from pyspark.sql import SparkSession
@@ -16,17 +17,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data that must outlive an executor.
 
-    A single-machine session without one gets a temporary folder. On a cluster that folder would
-    differ from machine to machine, so there the setting is required.
+    On a cluster the setting is required. A single-machine session without it uses a folder in its
+    warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offblock-"))
-    return context.getCheckpointDir()
+    return join(spark.conf.get("spark.sql.warehouse.dir"), "intermediate")
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -41,6 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is removed, with whatever was written to it, when the block ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, location = locate(spark, path)
+        system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)
@@ -67,16 +78,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
-    """Numbers that change when a file or a folder's content does; None if nothing is there."""
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of every file's relative path, length and modification time; None if nothing is there."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return None
-    status = system.getFileStatus(location)
-    if status.isFile():
-        return [status.getLen(), status.getModificationTime()]
-    summary = system.getContentSummary(location)
-    return [summary.getLength(), summary.getFileCount()]
+
+    def describe(status, name: str) -> Iterator[tuple[str, int, int]]:
+        if status.isFile():
+            yield name, status.getLen(), status.getModificationTime()
+            return
+        for entry in system.listStatus(status.getPath()):
+            if not (entry_name := entry.getPath().getName()).startswith("."):
+                yield from describe(entry, join(name, entry_name))
+
+    return hashlib.sha256(repr(sorted(describe(system.getFileStatus(location), ""))).encode()).hexdigest()
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet."""
+    (source_system, origin), (target_system, destination) = locate(spark, source), locate(spark, target)
+    copy = _java(spark, "org.apache.hadoop.fs.FileUtil").copy
+    copy(source_system, origin, target_system, destination, False, source_system.getConf())
 
 
 def first_line(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,7 @@
 """Parquet tables. A data folder holds each table as `<name>.parquet`, a file or a folder."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from posixpath import join
 
 import pyarrow as pa
@@ -45,10 +46,11 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None) -> DataF
 def write_partitions(df: DataFrame, path: str, by: Sequence[str], keep_others: bool) -> None:
     """Write a table divided by some columns, replacing all of it or only the partitions in `df`.
 
-    There is no shuffle: each task writes a file to every partition that it has rows for.
+    Rebalancing gathers each small partition in one file, and still spreads a large one over tasks.
     """
     mode = "dynamic" if keep_others else "static"
-    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
+    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(*by).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -56,6 +58,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_parquet(df, files.new_folder(df.sparkSession, "rows"))
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the stored rows are removed."""
+    with files.scratch_folder(df.sparkSession, "rows") as path:
+        yield write_parquet(df, path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
     """A few rows of metadata or model figures as a table that needs no Python worker to read."""
     columns = list(zip(*rows)) or [()] * len(types)

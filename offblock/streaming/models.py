@@ -118,6 +118,16 @@ def stream_upsert_results(
     return ledger.read().drop("finished_at")
 
 
+def flights_in_range_of(flights: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The flights between the forecasts' least and greatest id.
+
+    Ids are given on receipt, so a batch covers a narrow range, and the scan skips all row groups
+    outside it.
+    """
+    least, greatest = forecasts.agg(F.min(FLIGHT_ID), F.max(FLIGHT_ID)).first()
+    return flights.where(F.col(FLIGHT_ID).between(F.lit(least), F.lit(greatest)))
+
+
 def _add_forecasts(stored: DataFrame, forecasts: DataFrame, flights: DataFrame) -> DataFrame:
     # Counting and pairing are kept apart so that the join is an inner one. Then a batch that is
     # small enough can be sent to the flights, and the flights need no shuffle.
@@ -125,7 +135,8 @@ def _add_forecasts(stored: DataFrame, forecasts: DataFrame, flights: DataFrame)
     predicted = forecasts.where(is_finite(F.col(PREDICTION))).select(*_MODEL_DAY, FLIGHT_ID, PREDICTION)
     error = F.col(PREDICTION) - F.col(LABEL)
     paired = (
-        flights.where(has_usable_label())
+        flights_in_range_of(flights, predicted)
+        .where(has_usable_label())
         .select(FLIGHT_ID, LABEL)
         .join(broadcast_if_small(predicted), FLIGHT_ID)
         .withColumns({"n_pairs": F.lit(1), "absolute_error": F.abs(error), "squared_error": error * error})

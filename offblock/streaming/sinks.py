@@ -58,7 +58,7 @@ class MergedTable(_PartitionedTable):
         if files.read_text(self.spark, staged_batch) != str(batch_id):
             write_parquet(self._with_part(combine(self._read_parts(parts, self.types), changes)), staged_rows)
             files.write_text(self.spark, staged_batch, str(batch_id))
-        _write_few_files(read_parquet(self.spark, staged_rows), self.path, keep_others=True)
+        write_partitions(read_parquet(self.spark, staged_rows), self.path, [PART], keep_others=True)
 
 
 @dataclass(frozen=True)
@@ -77,10 +77,5 @@ class DistinctLog(_PartitionedTable):
         stored = self._read_parts(self._parts_of(batch), {self.key: self.types[self.key], BATCH: "bigint"})
         new = self._with_part(batch).distinct().join(stored.where(F.col(BATCH) < batch_id), self.key, "left_anti")
         folder = join(self.path, f"{BATCH}={batch_id}")
-        _write_few_files(new, folder, keep_others=False)
+        write_partitions(new, folder, [PART], keep_others=False)
         return read_or_empty(self.spark, folder, self.types)
-
-
-def _write_few_files(rows: DataFrame, path: str, keep_others: bool) -> None:
-    # Rebalancing gathers each small partition in one file, and still spreads a large one over tasks.
-    write_partitions(rows.hint("rebalance", PART), path, [PART], keep_others=keep_others)
