@@ -5,7 +5,7 @@ is gathered while the rows pass on their way to the cleaned table.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from posixpath import join
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,8 +35,8 @@ from offblock.sources.deliveries import (
     find_deliveries,
     read_deliveries,
 )
-from offblock.sources.inference import count_value_kinds, file_types, reconcile_types
-from offblock.sources.tables import materialize, read_parquet, read_table, table_path, write_parquet
+from offblock.sources.inference import columns_that_some_files_lack, count_value_kinds, file_types, reconcile_types
+from offblock.sources.tables import materialized, read_parquet, read_table, table_path, write_parquet
 from offblock.workspace import Stage, Workspace
 
 log = logging.getLogger(__name__)
@@ -61,19 +61,21 @@ def clean(raw: DataFrame, airlines: DataFrame) -> DataFrame:
     return _complete_rows(drop_sparse_columns(_named_flights(normalize_names(raw, FLIGHT_TYPES), airlines)))
 
 
-def store_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame) -> dict:
+def store_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame, optional: Collection[str] = ()) -> dict:
     """Replace the cleaned table with the rows of `clean`, and report its shape and nulls.
 
     Which columns are sparse is known only once all rows are read, but it is nearly always the rare
     ones. So the table is written on that assumption while the nulls are counted, and is written a
     second time only if the counts prove it wrong.
+
+    A null in an `optional` column, named in lower case, does not make a row incomplete.
     """
     raw = normalize_names(raw, FLIGHT_TYPES)
     assumed = present(raw, RARE_COLUMNS)
-    report = _write_cleaned(workspace, raw, airlines, assumed)
+    report = _write_cleaned(workspace, raw, airlines, assumed, optional)
     if set(report["sparse_columns"]).difference(CAUSE_COLUMNS) != set(assumed):
         log.info("The sparse columns are %s and not the usual ones; writing again", report["sparse_columns"])
-        report = _write_cleaned(workspace, raw, airlines, report["sparse_columns"])
+        report = _write_cleaned(workspace, raw, airlines, report["sparse_columns"], optional)
     log.info("Read %(n_raw)d rows, and dropped the sparse columns %(sparse_columns)s", report)
     _log_nulls("before", report["null_pct_before"])
     _log_nulls("after", report["null_pct_after"])
@@ -120,8 +122,8 @@ def clean_inferred_stage(workspace: Workspace, data_dir: str, resume: bool = Fal
     """Clean all monthly CSV files of a folder without a declared schema or range of years.
 
     One more pass infers each file's types, which are stored as `file_types`, and settles on one
-    type per column. A column that some files lack is null in their rows, and stays like any other
-    unless that makes it sparse.
+    type per column. A column that some files lack is null in their rows. It goes if that makes it
+    sparse, and otherwise stays without costing any row.
     """
     spark = workspace.spark
     names = delivered_files(spark, data_dir)
@@ -129,13 +131,12 @@ def clean_inferred_stage(workspace: Workspace, data_dir: str, resume: bool = Fal
     def work() -> dict:
         airlines = read_lookup_csv(spark, join(data_dir, LOOKUP_FILE))
         found, skipped = find_deliveries(spark, data_dir, names)
-        kinds = materialize(count_value_kinds(DeliveryLines.from_files(spark, found)))
-        write_parquet(file_types(kinds), workspace.path("file_types"))
-        # Carrier codes are compared with the lookup's as text, even if they are all digits.
-        types = reconcile_types(kinds) | {"Operating_Airline": "string"}
+        with materialized(count_value_kinds(DeliveryLines.from_files(spark, found))) as kinds:
+            write_parquet(file_types(kinds), workspace.path("file_types"))
+            types, optional = reconcile_types(kinds), columns_that_some_files_lack(kinds)
         raw = read_deliveries(spark, found, types, allow_missing=True)
         with parsing_wide_rows(spark):
-            return store_cleaned(workspace, raw, airlines) | {"skipped_files": skipped, "types": types}
+            return store_cleaned(workspace, raw, airlines, optional) | {"skipped_files": skipped, "types": types}
 
     inputs = [join(data_dir, name) for name in (*names, LOOKUP_FILE)]
     return _run(workspace, inputs, "inferred", work, resume)
@@ -171,14 +172,18 @@ def _named_flights(raw: DataFrame, airlines: DataFrame) -> DataFrame:
     return drop_columns(with_airline(raw, airlines), REDUNDANT_COLUMNS)
 
 
-def _complete_rows(dense: DataFrame) -> DataFrame:
-    return with_readable_times(drop_incomplete_rows(drop_columns(dense, CAUSE_COLUMNS)))
+def _complete_rows(dense: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+    kept = drop_columns(dense, CAUSE_COLUMNS)
+    required = [name for name in kept.columns if name.lower() not in optional]
+    return with_readable_times(drop_incomplete_rows(kept, required))
 
 
-def _write_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame, without: Sequence[str]) -> dict:
+def _write_cleaned(
+    workspace: Workspace, raw: DataFrame, airlines: DataFrame, without: Sequence[str], optional: Collection[str]
+) -> dict:
     read, joined, written = Observation(), Observation(), Observation()
     named = _named_flights(raw.observe(read, F.count("*").alias("n_rows")), airlines)
-    cleaned = _complete_rows(named.observe(joined, *NullProfile.aggregates(named.columns)).drop(*without))
+    cleaned = _complete_rows(named.observe(joined, *NullProfile.aggregates(named.columns)).drop(*without), optional)
     write_parquet(cleaned.observe(written, *NullProfile.aggregates(cleaned.columns)), workspace.cleaned)
 
     before = NullProfile.from_aggregates(named.columns, joined.get)

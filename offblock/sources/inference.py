@@ -9,9 +9,6 @@ from offblock.sources.csv_files import FILE_NAME, header_names
 from offblock.sources.deliveries import DeliveryLines
 from offblock.sources.tables import small_table
 
-# Up to this share of a column's values may be junk, such as `n/a`, without making it text.
-JUNK_SHARE = 0.05
-
 
 def count_value_kinds(deliveries: DeliveryLines) -> DataFrame:
     """One row per file and header field, with a count for each of `VALUE_KINDS`.
@@ -69,27 +66,33 @@ def file_types(kinds: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_types(kinds: DataFrame, junk_share: float = JUNK_SHARE) -> dict[str, str]:
+def reconcile_types(kinds: DataFrame) -> dict[str, str]:
     """From `count_value_kinds`: one type for each column across all files.
 
-    Files are weighed by their values, so neither a month in which a column is empty nor a stray
-    word turns numbers into text. Spellings that differ in case are one column.
+    An unknown column gets the narrowest type that holds all its values, so that none is lost. In a
+    standard column of numbers or dates, anything else is junk, as it is under the declared schema.
+    Spellings that differ in case are one column.
     """
     totals = kinds.groupBy(F.lower("column_name").alias("key")).agg(
         F.min("column_name").alias("name"),
         *(F.sum(name).alias(name) for name in (*VALUE_KINDS, "n_values")),
     )
     known = {name.lower(): name for name in RECORD_TYPES}
-    return {
-        known.get(column["key"], column["name"]): _common_type(column, junk_share)
-        for column in totals.orderBy("key").collect()
-    }
+    columns = {known.get(column["key"], column["name"]): column for column in totals.orderBy("key").collect()}
+    return {name: _common_type(counts, RECORD_TYPES.get(name)) for name, counts in columns.items()}
+
+
+def columns_that_some_files_lack(kinds: DataFrame) -> set[str]:
+    """From `count_value_kinds`: the lower-case names of the columns that are not in every header."""
+    counts = kinds.groupBy(F.lower("column_name")).agg(F.count_distinct(FILE_NAME))
+    n_files = kinds.select(FILE_NAME).distinct().count()
+    return {name for name, count in counts.collect() if count < n_files}
 
 
-def _common_type(counts: Row, junk_share: float) -> str:
-    enough = max((1 - junk_share) * counts["n_values"], 1)
-    if counts["date"] >= enough:
-        return "date"
-    if counts["integer"] + counts["whole"] + counts["fraction"] < enough:
-        return "string"
-    return "bigint" if counts["integer"] and not counts["fraction"] else "double"
+def _common_type(counts: Row, declared: str | None) -> str:
+    if declared in ("string", "date"):
+        return declared
+    n_numbers = counts["integer"] + counts["whole"] + counts["fraction"]
+    if declared or 0 < n_numbers == counts["n_values"]:
+        return "bigint" if counts["integer"] and not counts["fraction"] else "double"
+    return "date" if 0 < counts["date"] == counts["n_values"] else "string"

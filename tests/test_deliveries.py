@@ -136,11 +136,22 @@ def test_extra_columns_of_unknown_type_reach_the_models(spark, tmp_path, root):
     }
     table = clean_files_of_unknown_schema(spark, write_deliveries(tmp_path / "data", contents), root)
     kinds = dict(table.dtypes)
-    assert {"Gate-No": "bigint", "Wind.kt": "double", "Crew": "string", "Checked_on": "date"}.items() < kinds.items()
+    assert {"Gate-No": "bigint", "Wind.kt": "string", "Crew": "string", "Checked_on": "date"}.items() < kinds.items()
     assert not {"Rare", "ArrDelay", "Tail_Number"} & set(kinds)
-    assert table.count() == 39 + 5
+    assert table.count() == 40 + 5 + 1
     winds = spark.read.parquet(f"{root}/file_types").where("column_name = 'Wind.kt'")
     assert rows_of(winds.select("file_name", "inferred_type")) == [
         ("Flights_2031_1.csv", "string"),
         ("Flights_2031_2.csv", "integer"),
     ]
+
+
+def test_no_flight_is_lost_to_an_extra_column(spark, tmp_path, root):
+    newer = [record(Gate="B7" if number < 1 else number, Wind=2.5) for number in range(30)]
+    contents = {
+        "Flights_2030_1.csv": delivery([record()] * 70),
+        "Flights_2031_1.csv": delivery(newer, [*RECORD_TYPES, "Gate", "Wind"]),
+    }
+    table = clean_files_of_unknown_schema(spark, write_deliveries(tmp_path / "data", contents), root)
+    assert rows_of(table.groupBy("Year", "Wind", "Wind_missing").count()) == [("2030", 0.0, 1, 70), ("2031", 2.5, 0, 30)]
+    assert table.where("Gate = 'B7'").count() == 1
