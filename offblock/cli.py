@@ -66,13 +66,13 @@ def _prepare(workspace: Workspace, args: argparse.Namespace) -> dict:
 
 
 def _train(workspace: Workspace, args: argparse.Namespace) -> list[dict]:
-    return training.train_stage(
-        workspace, args.pct, args.executors, _families(args), resume=args.resume, overlap=not args.one_at_a_time
-    )
+    options = {"resume": args.resume, "overlap": not args.one_at_a_time, "partitions": args.partitions}
+    return training.train_stage(workspace, args.pct, args.executors, _families(args), **options)
 
 
 def _study(workspace: Workspace, args: argparse.Namespace) -> list[dict]:
-    return studies.train_all_sizes(workspace, args.executors, _families(args), overlap=not args.one_at_a_time)
+    options = {"overlap": not args.one_at_a_time, "partitions": args.partitions}
+    return studies.train_all_sizes(workspace, args.executors, _families(args), **options)
 
 
 def _all(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
@@ -107,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--models", nargs="+", choices=names, default=names, help="model families to tune")
     runs.add_argument("--executors", type=int, default=training.DEFAULT_EXECUTORS, help="label in the run keys")
     runs.add_argument("--one-at-a-time", action="store_true", help="do not overlap runs, to compare their times")
+    runs.add_argument("--partitions", type=int, help="tasks per fit (default: by the rows and the cores)")
     table.add_argument("--output", help="write the result as Parquet to this new folder")
     table.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
 

@@ -1,9 +1,11 @@
 """Laying out training rows once, and fitting models on them."""
 
+import logging
 import math
+import threading
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -15,16 +17,19 @@ from offblock.functions.values import named
 from offblock.models.encoding import FEATURES
 from offblock.models.families import Family
 from offblock.models.roles import FeatureRoles
-from offblock.sources.tables import materialize
+from offblock.sources.tables import materialized
+
+log = logging.getLogger(__name__)
 
 FOLDS = 3
 FOLD = "_fold"
 
-# Encoders and models hold every category, so a column with more than this is taken for an id.
-MAX_CATEGORIES = 100_000
+# Encoders and models hold every category, so a column with about this many deserves a warning.
+MANY_CATEGORIES = 100_000
 
-_ROWS_WORTH_A_HISTOGRAM = 30_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# Below the first, a task's histograms cost more than its rows. The second still fits an executor.
+MIN_ROWS_PER_TASK = 60_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -35,12 +40,20 @@ class TrainingSet:
     roles: FeatureRoles
     fold_sizes: tuple[int, ...]
     parallel_fits: int
+    _encoders: dict = field(default_factory=dict, repr=False)
 
     @property
     def size(self) -> int:
         """The number of rows."""
         return sum(self.fold_sizes)
 
+    def encoder(self, family: Family, without_fold: int | None) -> PipelineModel:
+        """The family's encoder, fitted on all rows or without a fold. Families that encode alike share it."""
+        slot = self._encoders.setdefault((family.encoder, without_fold), [threading.Lock(), None])
+        with slot[0]:
+            slot[1] = slot[1] or family.encoder(self.roles).fit(self.rows.where(_outside(without_fold)))
+        return slot[1]
+
 
 @contextmanager
 def training_set(
@@ -49,50 +62,40 @@ def training_set(
     families: Sequence[Family],
     key: str | None = None,
     folds: int = FOLDS,
-    max_tasks: int | None = None,
+    partitions: int | None = None,
 ) -> Iterator[TrainingSet]:
     """Cache rows for fitting the given families, and release them afterwards.
 
     Folds follow from the `key` column; rows without a key are numbered and stored first. Trees
-    sample by partition and position, so for them the rows are put in an order that depends on
-    the data alone. A rerun, or a partition rebuilt after a failure, then gives the same model.
+    sample by partition and position, so for them the rows are dealt by key into `partitions` and
+    sorted. A rerun, or a partition rebuilt after a failure, then gives the same model.
 
-    `max_tasks` bounds how many tasks the fits keep busy together.
+    `partitions` defaults to `tasks_per_fit`, which fills the cluster. Set it to get the same forest
+    on clusters of different sizes.
     """
-    spark = rows.sparkSession
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     columns = [named(name) for name in (*roles.features, roles.label)]
-    if key is None:
-        rows = materialize(rows.select(*columns, F.monotonically_increasing_id().alias("_key")))
-    else:
-        rows = rows.select(*columns, named(key).alias("_key"))
-    rows = rows.withColumn(FOLD, fold_number(F.col("_key"), folds))
-
-    def tasks_for(n_rows: int) -> int:
-        return min(tasks_per_fit(n_rows), max_tasks or math.inf)
-
-    if max_tasks or any(family.order_matters for family in families):
-        rows = rows.repartition(tasks_for(rows.count()), "_key").sortWithinPartitions("_key", *columns)
-
-    rows = rows.drop("_key").persist()
-    try:
-        fold_sizes = _count_and_check(rows, roles, folds)
-        tasks = tasks_for(sum(fold_sizes))
+    with ExitStack() as cleanup:
+        if key is None:
+            rows = cleanup.enter_context(materialized(rows.select(*columns, F.monotonically_increasing_id().alias("_key"))))
+        else:
+            rows = rows.select(*columns, named(key).alias("_key"))
+        rows = rows.withColumn(FOLD, fold_number(F.col("_key"), folds))
+        if partitions or any(family.order_matters for family in families):
+            partitions = partitions or tasks_per_fit(rows.count(), cores)
+            rows = rows.repartition(partitions, "_key").sortWithinPartitions("_key", *columns)
+
+        rows = rows.drop("_key").persist()
+        cleanup.callback(rows.unpersist)
+        fold_sizes = _count_folds(rows, roles, folds)
+        tasks = partitions or tasks_per_fit(sum(fold_sizes), cores)
         # A fit spends about half its time between jobs, hence twice as many tasks as cores.
-        slots = max_tasks or max(2 * spark.sparkContext.defaultParallelism, 2 * tasks)
-        yield TrainingSet(rows, roles, fold_sizes, parallel_fits=slots // tasks)
-    finally:
-        rows.unpersist()
-
+        yield TrainingSet(rows, roles, fold_sizes, parallel_fits=max(2 * cores // max(tasks, 2), 2))
 
-def tasks_per_fit(n_rows: int) -> int:
-    """How many partitions a tree fit over this many rows should have.
 
-    At each tree level a task reads its rows and then shuffles a histogram whose size does not
-    depend on them. The sum of the two costs is least at a count that grows with the square root
-    of the rows, until partitions would become too large for an executor.
-    """
-    balanced = math.sqrt(n_rows / _ROWS_WORTH_A_HISTOGRAM)
-    return math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK, 2))
+def tasks_per_fit(n_rows: int, cores: int) -> int:
+    """One partition per core, but for rows too few to be worth that or too many to fit."""
+    return max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
 @dataclass(frozen=True)
@@ -105,13 +108,13 @@ class Encoded:
     label: str
 
     @classmethod
-    def learn(cls, family: Family, training: TrainingSet, fitted_on: Column) -> "Encoded":
-        """Fit the family's encoder on the rows that meet the condition; cache the encoded rows."""
-        label = training.roles.label
-        encoder = family.encoder(training.roles).fit(training.rows.where(fitted_on))
-        rows = encoder.transform(training.rows).select(FEATURES, named(label), FOLD).persist()
+    def learn(cls, family: Family, training: TrainingSet, without_fold: int | None = None) -> "Encoded":
+        """Fit the family's encoder on all rows, or on those outside a fold; cache the encoded rows."""
+        label, encoder = training.roles.label, training.encoder(family, without_fold)
+        # The name keeps this cache entry apart from that of another family with the same encoder.
+        rows = encoder.transform(training.rows).select(FEATURES, named(label), FOLD, F.lit(family.name)).persist()
         rows.count()
-        return cls(encoder, rows, fitted_on, label)
+        return cls(encoder, rows, _outside(without_fold), label)
 
     def fit(self, family: Family, parameters: Mapping) -> PipelineModel:
         """The whole pipeline of encoder and regressor, fitted on the encoder's rows."""
@@ -123,7 +126,7 @@ def fit_models(
     family: Family, training: TrainingSet, candidates: Sequence[Mapping]
 ) -> list[PipelineModel]:
     """One pipeline per set of parameters, fitted on all rows. They share one encoding."""
-    encoded = Encoded.learn(family, training, F.lit(True))
+    encoded = Encoded.learn(family, training)
     try:
         return concurrently(
             training.rows.sparkSession,
@@ -143,7 +146,11 @@ def fit_model(
         return fit_models(family, training, [parameters])[0]
 
 
-def _count_and_check(rows: DataFrame, roles: FeatureRoles, folds: int) -> tuple[int, ...]:
+def _outside(fold: int | None) -> Column:
+    return F.lit(True) if fold is None else F.col(FOLD) != fold
+
+
+def _count_folds(rows: DataFrame, roles: FeatureRoles, folds: int) -> tuple[int, ...]:
     totals = rows.agg(
         *(F.count_if(F.col(FOLD) == fold) for fold in range(folds)),
         *(F.approx_count_distinct(named(name), rsd=0.2) for name in roles.categorical),
@@ -151,7 +158,6 @@ def _count_and_check(rows: DataFrame, roles: FeatureRoles, folds: int) -> tuple[
     fold_sizes, cardinalities = totals[:folds], totals[folds:]
     if not any(fold_sizes):
         raise ValueError("There are no rows to train on")
-    too_many = [name for name, n in zip(roles.categorical, cardinalities) if n > MAX_CATEGORIES]
-    if too_many:
-        raise ValueError(f"{too_many} have over {MAX_CATEGORIES:,} values; exclude them as features")
+    if wide := [name for name, n in zip(roles.categorical, cardinalities) if n > MANY_CATEGORIES]:
+        log.warning("%s have very many values; exclude them as features if they are ids", wide)
     return tuple(fold_sizes)

@@ -39,6 +39,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """About 150,000 flights."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A few hundred rows per table, with every fault that the tests could think of."""

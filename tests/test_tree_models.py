@@ -1,6 +1,7 @@
 """Forests and boosted trees: planted signals, held-out accuracy and repeatability."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 
 from offblock import sql
 from offblock.functions.draws import SEED, fold_number
-from offblock.models import training
 from offblock.models.encoding import tree_features
 from offblock.models.families import BOOSTING, FAMILIES, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
 from offblock.models.training import fit_model, tasks_per_fit, training_set
 from offblock.models.tuning import grid_search
+from offblock.plans.preparation import prepared_workspace, read_sample
 from offblock.plans.scoring import score_schedule
+from offblock.plans.training import tune_family
 from offblock.reports import tree_models
 from offblock.schema import FLIGHT_TYPES
 from tests.brute_force import LABEL, load_examples
@@ -58,10 +60,11 @@ def test_a_forest_does_not_depend_on_how_its_rows_arrive(spark):
     assert first == second
 
 
-@pytest.mark.parametrize("max_tasks", [2, 12], ids=["fold by fold", "folds together"])
-def test_grid_search_equals_mllibs_cross_validator(spark, max_tasks):
+@pytest.mark.parametrize("parallel_fits", [1, 6], ids=["fold by fold", "folds together"])
+def test_grid_search_equals_mllibs_cross_validator(spark, parallel_fits):
     rows = planted(spark, 0, 600).withColumn("y", F.col("y") + F.col("noise") % 7)
-    with training_set(rows, ROLES, [BOOSTING], "id", max_tasks=max_tasks) as prepared:
+    with training_set(rows, ROLES, [BOOSTING], "id", partitions=2) as prepared:
+        prepared = replace(prepared, parallel_fits=parallel_fits)
         search = grid_search(BOOSTING.searching(max_depth=(1, 3), max_bins=[400], num_trees=[2]), prepared)
     boosting = GBTRegressor(labelCol="y", maxIter=2, maxBins=400, seed=SEED)
     validator = CrossValidator(
@@ -75,19 +78,22 @@ def test_grid_search_equals_mllibs_cross_validator(spark, max_tasks):
     assert search.best_parameters["max_depth"] == 3
 
 
-def test_unusable_training_rows_fail_clearly(spark, monkeypatch):
+def test_unusable_training_rows_fail_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         fit_model(FOREST, planted(spark, 0, 0), ROLES, "id")
     with pytest.raises(ValueError, match="too few"), training_set(planted(spark, 0, 2), ROLES, [FOREST], "id") as two:
         grid_search(FOREST, two)
-    monkeypatch.setattr(training, "MAX_CATEGORIES", 100)
-    with pytest.raises(ValueError, match="'kind'"):
-        fit_model(FOREST, planted(spark, 0, 600).withColumn("kind", F.col("id").cast("string")), ROLES, "id")
 
 
-def test_partitions_grow_with_the_rows_and_stay_small():
-    counts = [tasks_per_fit(10**power) for power in range(13)]
-    assert counts == sorted(counts) and counts[0] > 1
+def test_a_column_of_very_many_categories_is_fitted(spark):
+    rows = planted(spark, 0, 150_000).withColumn("kind", (F.col("id") % 120_000).cast("string"))
+    model = fit_model(FOREST, rows, ROLES, "id", max_depth=0, num_trees=1)
+    assert len(model.stages[0].labelsArray[0]) == 120_000
+
+
+def test_partitions_fill_the_cluster_and_stay_small():
+    counts = [tasks_per_fit(10**power, cores=1000) for power in range(13)]
+    assert counts == sorted(counts) and counts[0] == 1 and counts[8] == counts[9] == 1000
     assert all(10**power / count <= 2_000_000 for power, count in enumerate(counts))
 
 
@@ -144,3 +150,33 @@ def test_every_planned_flight_is_listed_once(spark, awkward_dir, root):
     assert rows_of(predictions.drop("prediction")) == rows_of(run_sql(awkward_dir, expected))
     assert all((row["prediction"] is not None) == row["scored"] for row in predictions.collect())
     assert rows_of(spark.read.parquet(f"{root}/schedule_predictions")) == rows_of(predictions)
+
+
+def test_evening_flights_are_forecast_later_than_morning_ones(spark, sample_dir, root):
+    schedule = spark.read.parquet(f"{sample_dir}/flight_schedule.parquet").select("schedule_id", "CRSDepTime")
+    scored = score_schedule(spark, sample_dir, root).join(schedule.distinct(), "schedule_id").toPandas()
+    evening, morning = (scored[scored["CRSDepTime"].between(*hours)]["prediction"] for hours in ((1700, 2059), (600, 959)))
+    assert evening.median() - morning.median() >= 5
+
+
+@pytest.mark.parametrize("family", [FOREST, BOOSTING], ids=lambda family: family.name)
+def test_trees_rank_held_out_flights_by_delay(spark, sample_dir, root, family):
+    shallow = family.searching(max_depth=[5], max_bins=[400])
+    predictions = tune_family(spark, sample_dir, root, shallow).toPandas()
+    assert predictions["prediction"].rank().corr(predictions[LABEL].rank()) > 0.4
+
+
+def test_clocks_and_carrier_outweigh_distance_and_day(spark, large_dir):
+    weight = dict(tree_models.feature_importances(spark, large_dir).select("feature", "importance").collect())
+    assert weight["CRSDepTime"] + weight["CRSArrTime"] > weight["CRSElapsedTime"] + weight["Distance"]
+    assert weight["Operating_Airline"] > weight["DayOfMonth"]
+
+
+def test_every_family_beats_the_mean_by_a_tenth(spark, large_dir):
+    workspace = prepared_workspace(spark, large_dir, None, needed=[100])
+    train, test = (read_sample(workspace, 100, dataset) for dataset in ("train", "test"))
+    mean = train.agg(F.avg(LABEL)).first()[0]
+    baseline = evaluate(test.withColumn("prediction", F.lit(mean)), LABEL)["mae"]
+    roles = FeatureRoles.of(train, LABEL, exclude=["flight_id"])
+    for family in FAMILIES:
+        assert evaluate(predict(fit_model(family, train, roles, "flight_id"), test), LABEL)["mae"] < 0.9 * baseline
