@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         stars = edges.mapInArrow(_reduce_to_stars, "node long, root long")
         roots = store(stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
-        own = roots.select("node", F.col("roots")[0].alias("root"), F.slice("roots", 2, F.size("roots")).alias("others"))
+        own = roots.select(
+            "node", F.col("roots")[0].alias("root"), F.slice("roots", 2, F.size("roots")).alias("others")
+        )
         above = roots.select(F.col("node").alias("root"), F.col("roots")[0].alias("above"))
         linked = own.join(above, "root", "left")
         if linked.where(F.col("above").isNotNull() | (F.size("others") > 0)).isEmpty():

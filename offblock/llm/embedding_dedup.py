@@ -45,14 +45,18 @@ def embedding_duplicates(
     without id is kept unlinked. Other columns are ignored, and no rows give no rows.
     """
     ship_library(vectors.sparkSession)
-    rows = one_row_per_id(vectors.select(named(id_column).alias("id"), named(vector_column).alias("vector")), "id", "vector")
+    rows = one_row_per_id(
+        vectors.select(named(id_column).alias("id"), named(vector_column).alias("vector")), "id", "vector"
+    )
     is_usable = F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()
     usable = rows.where(is_usable)
     distinct = store(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
 
     widths = distinct.groupBy(F.size("vector").alias("width")).count().where(F.col("count") > 1).collect()
     none = distinct.select("id", F.col("weight").alias("n_links"), F.col("id").alias("peer")).limit(0)
-    found = (_link_summaries(distinct.where(F.size("vector") == width), width, threshold, tile_rows) for width, _ in widths)
+    found = (
+        _link_summaries(distinct.where(F.size("vector") == width), width, threshold, tile_rows) for width, _ in widths
+    )
     classes = distinct.join(link_totals(reduce(DataFrame.union, found, none)), "id", "left").select(
         "vector",
         (F.col("weight") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
@@ -126,7 +130,9 @@ def _link_summaries(vectors: DataFrame, width: int, threshold: float, tile_rows:
     first_tile, n_tiles, lowest, highest = map(_by_bin, _lay_out_tiles(counts, tile_rows, reach))
 
     tile = first_tile + F.pmod(F.xxhash64("id"), n_tiles)
-    meetings = binned.select("id", "weight", "vector", tile.alias("tile"), F.explode(F.sequence(lowest, highest)).alias("other"))
+    meetings = binned.select(
+        "id", "weight", "vector", tile.alias("tile"), F.explode(F.sequence(lowest, highest)).alias("other")
+    )
 
     def compare(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")

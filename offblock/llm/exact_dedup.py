@@ -99,7 +99,9 @@ def _name_symbols(texts: DataFrame) -> DataFrame:
         "id", "n_chars", F.size("symbols").alias("length"), F.posexplode_outer("symbols").alias("place", "symbol")
     )
     repeated = places.groupBy("symbol").count().where(F.col("count") > 1)
-    names = store(repeated.sortWithinPartitions("symbol").select("symbol", F.monotonically_increasing_id().alias("name")))
+    names = store(
+        repeated.sortWithinPartitions("symbol").select("symbol", F.monotonically_increasing_id().alias("name"))
+    )
     return (
         places.join(names, "symbol")
         .groupBy("id", "n_chars", "length")

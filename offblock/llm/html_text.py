@@ -26,6 +26,7 @@ COLUMN_GAP = "  "
 WIDEST_COLUMN = 60
 WIDEST_SPAN = 50
 
+_INTEGER = re.compile(r"\s*(-?[0-9]{1,9})\s*")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -178,5 +179,5 @@ def _width(text: str) -> int:
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
-    value = re.fullmatch(r"\s*(-?[0-9]{1,9})\s*", element.attributes[attribute]) if attribute in element.attributes else None
+    value = _INTEGER.fullmatch(element.attributes.get(attribute, ""))
     return int(value[1]) if value else default

@@ -54,7 +54,9 @@ def cut_into_pieces(
         return pa.ListArray.from_arrays(first_piece.astype(np.int32), pieces)
 
     texts = one_row_per_id(docs.select(named(id_column).alias("id"), named(text_column).alias("text")), "id", "text")
-    return texts.select(F.col("id").alias(id_column), F.inline(chunk_function(spark, cut, PIECES, 2**22)(F.col("text"))))
+    return texts.select(
+        F.col("id").alias(id_column), F.inline(chunk_function(spark, cut, PIECES, 2**22)(F.col("text")))
+    )
 
 
 def piece_starts(n_tokens: int, capacity: int, smallest_filler: int) -> list[int]:
@@ -107,7 +109,9 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids")
+    )
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:

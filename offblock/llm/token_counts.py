@@ -27,7 +27,7 @@ LEAF_CHARS = 256
 
 # A pre-token always begins at the last white space before other text, and at punctuation after a
 # letter or digit. Either depends on no more than one character before the place and two after it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BOUNDARY = re.compile(rf"[{_SPACE}][^{_SPACE}]|(?<=[^\W_])[,.;:/，。、]")
 _TREE_TYPE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
@@ -116,7 +116,7 @@ def apply_edits(docs: DataFrame, ranks_path: str, text_column: str = "text", edi
     edits = F.transform(named(edits_column), lambda edit: F.struct(*(edit[name].alias(name) for name in Edit._fields)))
     compute = F.arrow_udf(edit_all, f"text string, token_tree {TREE}, reencoded_chars long")
     record = compute(named(text_column), "token_tree", edits)
-    fields = {text_column: record["text"], "token_tree": record["token_tree"], "reencoded_chars": record["reencoded_chars"]}
+    fields = {text_column: record["text"]} | {name: record[name] for name in ("token_tree", "reencoded_chars")}
     return docs.withColumns(fields).withColumn("n_tokens", F.col("token_tree.tokens")[1].cast("long"))
 
 

@@ -3,6 +3,7 @@
 Parsing, rules and features are column expressions and the trees are MLlib's, so no row leaves the JVM.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -110,16 +111,24 @@ def train_url_model(
         F.array(*(F.count_if(counted & (fold == number)) for number in range(STATISTIC_FOLDS))).alias(name)
         for name, counted in (("n", F.lit(True)), ("n_blocked", F.col("label") == 1))
     )
-    suffixes = store(rows.withColumn("suffix", F.explode(F.array(*_suffixes(F.col("url"))))).groupBy("suffix").agg(*by_fold))
+    by_suffix = rows.withColumn("suffix", F.explode(F.array(*_suffixes(F.col("url"))))).groupBy("suffix")
+    suffixes = store(by_suffix.agg(*by_fold))
     if block_rate in (0, 1):
         return UrlModel(block_rate, suffixes, None)
 
-    drawn = rows.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows) if n_rows > max_training_rows else rows
-    n_tasks = -(-min(n_rows, max_training_rows) // TRAINING_ROWS_PER_TASK)
-    examples = store(_with_features(drawn, UrlModel(block_rate, suffixes, None), without_fold=fold))
-    examples = examples.repartition(n_tasks, "url").sortWithinPartitions("url", "label")
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, minInstancesPerNode=5, checkpointInterval=-1, seed=42)
-    return UrlModel(block_rate, suffixes, trees.fit(examples.select("label", array_to_vector("features").alias("features"))))
+    if n_rows > max_training_rows:
+        rows = rows.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows)
+    n_tasks = math.ceil(min(n_rows, max_training_rows) / TRAINING_ROWS_PER_TASK)
+    examples = (
+        store(_with_features(rows, UrlModel(block_rate, suffixes, None), without_fold=fold))
+        .repartition(n_tasks, "url")
+        .sortWithinPartitions("url", "label")
+        .select("label", array_to_vector("features").alias("features"))
+    )
+    trees = GBTClassifier(
+        maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, minInstancesPerNode=5, checkpointInterval=-1, seed=42
+    )
+    return UrlModel(block_rate, suffixes, trees.fit(examples))
 
 
 def filter_urls(
@@ -136,7 +145,8 @@ def filter_urls(
     if model.trees is None:
         probability = F.lit(float(model.block_rate))
     else:
-        scored = model.trees.transform(_with_features(scored, model, without_fold=F.lit(-1)).withColumn("features", array_to_vector("features")))
+        described = _with_features(scored, model, without_fold=F.lit(-1))
+        scored = model.trees.transform(described.withColumn("features", array_to_vector("features")))
         probability = vector_to_array("probability")[1]
     fitting = fitting_rule(url, rules)
     fields = {
@@ -159,7 +169,9 @@ def _with_features(rows: DataFrame, model: UrlModel, without_fold: Column) -> Da
     """
 
     def total(by_fold: str) -> Column:
-        return sum(F.coalesce(F.when(without_fold != fold, F.col(by_fold)[fold]), F.lit(0)) for fold in range(STATISTIC_FOLDS))
+        return sum(
+            F.coalesce(F.when(without_fold != fold, F.col(by_fold)[fold]), F.lit(0)) for fold in range(STATISTIC_FOLDS)
+        )
 
     columns, features = rows.columns, list(lexical_features(F.col("url")).values())
     for kind, suffix in zip(SUFFIX_KINDS, _suffixes(F.col("url"))):
@@ -189,8 +201,8 @@ def _entropy(text: Column) -> Column:
     """Bits per character, from the run lengths of the sorted characters."""
 
     def of_sorted(characters: Column) -> Column:
-        is_last = lambda place: ~F.get(characters, place).eqNullSafe(F.get(characters, place - 1))
-        ends = F.filter(F.sequence(F.lit(1), F.size(characters)), is_last)
+        places = F.sequence(F.lit(1), F.size(characters))
+        ends = F.filter(places, lambda place: ~F.get(characters, place).eqNullSafe(F.get(characters, place - 1)))
         shares = F.zip_with(ends, F.array_prepend(ends, 0), lambda end, start: (end - start) / F.size(characters))
         return F.aggregate(F.array_compact(shares), F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
 

@@ -48,7 +48,9 @@ def test_chains_copies_and_a_hot_group_across_many_tiles(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
-    rows = [*enumerate(odd), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [2.0, 0.1]), (22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
+    rows = [
+        *enumerate(odd), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [2.0, 0.1]), (22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])
+    ]
     vectors = spark.createDataFrame([(*row, "x") for row in rows], "vec_id long, embedding array<float>, kept string")
     expected = {(i, 0, i, True) for i in (*range(len(odd)), 22, None)} | {(20, 1, 20, True), (21, 1, 20, False)}
     assert set(map(tuple, embedding_duplicates(vectors.coalesce(1)).collect())) == expected

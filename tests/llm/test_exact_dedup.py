@@ -33,7 +33,9 @@ def test_odd_and_very_long_texts(spark):
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "ab"), (None, "ab"), (3, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"kept": F.lit(0), "_listed": F.lit(1)})
-    assert set(map(tuple, kept := drop_exact_duplicates(docs).collect())) == {(1, "a b", 0, 1), (None, "ab", 0, 1), (3, "c", 0, 1)}
+    assert set(
+        map(tuple, kept := drop_exact_duplicates(docs).collect())
+    ) == {(1, "a b", 0, 1), (None, "ab", 0, 1), (3, "c", 0, 1)}
     assert len(kept) == 3
     assert exact_duplicates(docs.limit(0)).collect() == []
 

@@ -17,7 +17,10 @@ from offblock.llm.queries import html_extraction
     [
         ("<h1>A  title</h1><p>one <b> two</b><br>three<p>four", "A title\n\none two\nthree\n\nfour"),
         ("<div>a</div>\n<div>b<div>c</div></div>d", "a\nb\nc\nd"),
-        ("<ol start=9><li>a<li>b<ul><li>c<li>d<br>e</ul><li value=2>f</ol>", "9. a\n10. b\n    * c\n    * d\n      e\n2. f"),
+        (
+            "<ol start=9><li>a<li>b<ul><li>c<li>d<br>e</ul><li value=2>f</ol>",
+            "9. a\n10. b\n    * c\n    * d\n      e\n2. f",
+        ),
         ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
         ("<pre>\n a  b\n\n  c</pre>d", " a  b\n\n  c\n\nd"),
         ("<table><tr><th>name<th>n<tr><td>a<td>100<tr><td><td>7</table>", "name  n\na     100\n      7"),
@@ -46,7 +49,13 @@ def test_long_runs_of_broken_markup_end(junk):
     assert render("first " + junk * (200_000 // len(junk))).startswith("first")
 
 
-@given(st.lists(st.sampled_from(["x", " ", "<br>", *(f"<{s}{t}>" for s in ("", "/") for t in "p b ul li table tr td pre dd".split())])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["x", " ", "<br>", *(f"<{s}{t}>" for s in ("", "/") for t in "p b ul li table tr td pre dd".split())]
+        )
+    )
+)
 def test_any_tag_soup_keeps_all_visible_text(parts):
     assert render("".join(parts)).count("x") == parts.count("x")
 

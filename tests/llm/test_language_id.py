@@ -30,7 +30,9 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 def test_many_languages_in_crowded_filters(spark):
     rng = random.Random(1)
     rows = [(made_up_text(language, rng, 300), f"l{language}") for language in range(11)]
-    filters = train_language_filters(spark.createDataFrame(rows, "text string, lang string").coalesce(1), filter_bytes=2048)
+    filters = train_language_filters(
+        spark.createDataFrame(rows, "text string, lang string").coalesce(1), filter_bytes=2048
+    )
     assert filters.slots.nbytes <= 2048 and filters.false_positive_rates.min() > 0.2
     names, scores = filters.classify(pa.array([made_up_text(language, rng, 200) for language in range(12)]))
     assert list(names[:11]) == [f"l{language}" for language in range(11)]
