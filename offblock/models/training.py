@@ -77,7 +77,9 @@ def training_set(
     columns = [named(name) for name in (*roles.features, roles.label)]
     with ExitStack() as cleanup:
         if key is None:
-            rows = cleanup.enter_context(materialized(rows.select(*columns, F.monotonically_increasing_id().alias("_key"))))
+            rows = cleanup.enter_context(
+                materialized(rows.select(*columns, F.monotonically_increasing_id().alias("_key")))
+            )
         else:
             rows = rows.select(*columns, named(key).alias("_key"))
         rows = rows.withColumn(FOLD, fold_number(F.col("_key"), folds))

@@ -153,5 +153,7 @@ def test_no_flight_is_lost_to_an_extra_column(spark, tmp_path, root):
         "Flights_2031_1.csv": delivery(newer, [*RECORD_TYPES, "Gate", "Wind"]),
     }
     table = clean_files_of_unknown_schema(spark, write_deliveries(tmp_path / "data", contents), root)
-    assert rows_of(table.groupBy("Year", "Wind", "Wind_missing").count()) == [("2030", 0.0, 1, 70), ("2031", 2.5, 0, 30)]
+    assert rows_of(
+        table.groupBy("Year", "Wind", "Wind_missing").count()
+    ) == [("2030", 0.0, 1, 70), ("2031", 2.5, 0, 30)]
     assert table.where("Gate = 'B7'").count() == 1

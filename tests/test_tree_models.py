@@ -155,7 +155,9 @@ def test_every_planned_flight_is_listed_once(spark, awkward_dir, root):
 def test_evening_flights_are_forecast_later_than_morning_ones(spark, sample_dir, root):
     schedule = spark.read.parquet(f"{sample_dir}/flight_schedule.parquet").select("schedule_id", "CRSDepTime")
     scored = score_schedule(spark, sample_dir, root).join(schedule.distinct(), "schedule_id").toPandas()
-    evening, morning = (scored[scored["CRSDepTime"].between(*hours)]["prediction"] for hours in ((1700, 2059), (600, 959)))
+    evening, morning = (
+        scored[scored["CRSDepTime"].between(*hours)]["prediction"] for hours in ((1700, 2059), (600, 959))
+    )
     assert evening.median() - morning.median() >= 5
 
 
