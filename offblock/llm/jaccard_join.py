@@ -2,10 +2,11 @@
 
 After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018). Equal sets
 are collapsed, and each distinct set is embedded as MinHash tokens. A bucket is split by the tokens
-at positions sampled for it, 1 / threshold of them on average, so that a similar pair stays together
-on some path while the others part. Small buckets are searched by brute force on the sketches, and
-buckets that are similar throughout are not split further. Runs are repeated until the recall at the
-threshold reaches its target.
+at positions sampled for it, in just enough ways that a similar pair tends to stay together on some
+path while the others part. Small buckets are searched by brute force on the sketches. Buckets that
+are similar throughout, or still large at the last level, become candidates as a whole. Runs are
+repeated until the recall at the threshold reaches its target. Spark splits the buckets that exceed a
+task, and the recursion goes on inside the task for the others.
 
 The candidates form clusters, whose members are compared exactly, in tiles. So no link is false, no
 pair is counted twice, and a task reports a row per document however many links it finds.
@@ -14,7 +15,7 @@ pair is counted twice, and a task reports a row per document however many links
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,14 @@ from offblock.functions.values import named
 from offblock.llm.components import connected_components, link_totals, smallest_linked, summarize_links
 from offblock.llm.rows import one_row_per_id, rows_with_ids, store
 from offblock.llm.shingles import minhash_sketches, overlaps, shingle_sets
-from offblock.llm.workers import binary_array, chunk_function, flat_bytes, offsets_of
+from offblock.llm.workers import binary_array, chunk_function, flat_bytes, offsets_of, scramble
 
-# The first runs are enough for paths of this depth. More follow if some path goes deeper.
-PLANNED_DEPTH = 6
+# A level can be a round of shuffles, so below the first one a path takes several tokens at a time.
+TOKENS_PER_LEVEL = 4
 TILE_SHINGLES = 2**20
+
+# A bucket is dense if random pairs of its members reach this share of the threshold.
+DENSE_FROM = 0.85
 SKETCHES = "fingerprint binary, size long, sketch array<int>, signature long"
 
 
@@ -39,38 +43,53 @@ class ChosenPaths:
     """What counts as similar, and how the search for it is laid out.
 
     `recall` is the least chance that a pair exactly at the threshold is found; it rises quickly above
-    it. Buckets of up to `bucket_limit` sets are searched by brute force, and exact comparison takes
-    tiles of up to `tile_rows`. Those two change the cost only.
+    it. The rest changes the cost only: a task takes buckets of up to `task_limit` sets and searches those
+    of up to `bucket_limit` by brute force, paths end after `max_depth` levels, and exact comparison
+    takes tiles of up to `tile_rows`.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.9999
     sketch_size: int = 128
-    bucket_limit: int = 512
+    task_limit: int = 2**15
+    bucket_limit: int = 128
     tile_rows: int = 1024
+    max_depth: int = 5
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.sketch_size >= 64):
             raise ValueError("Expected a threshold in (0, 1], a recall in (0, 1) and a sketch of 64 or more")
 
+    @cached_property
     def least_agreement(self) -> int:
         """How many tokens the sketches of a candidate pair share. A tenth of the allowed loss goes here."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 10, side="right"))
 
-    def runs_needed(self, depth: int) -> int:
-        """The number of runs that reaches the recall if no path is longer than `depth`.
+    @cached_property
+    def branching(self) -> float:
+        """In how many ways a bucket is split on average.
+
+        A pair is expected to survive in one of them even if its sketches agree on two standard
+        deviations less than the threshold.
+        """
+        deviation = math.sqrt(self.threshold * (1 - self.threshold) / self.sketch_size)
+        return max(self.threshold - 2 * deviation, self.threshold / 2) ** -TOKENS_PER_LEVEL
+
+    def runs_needed(self) -> int:
+        """How often the search must be repeated to reach the recall.
 
         The paths that a pair shares form a branching process, and a run misses it if that dies out.
         """
-        least = max(self.least_agreement(), 1)
+        least = max(self.least_agreement, 1)
         odds, agreement = self._agreement_odds()[least:], np.arange(least, self.sketch_size + 1) / self.sketch_size
-        whole, fraction = divmod(1 / self.threshold, 1)
-        lost = 1 - agreement
-        for _ in range(depth - 1):
-            lost = 1 - agreement + agreement * lost**whole * (1 - fraction + fraction * lost)
+        whole, fraction = divmod(self.branching, 1)
+        survives = np.ones_like(agreement)
+        for _ in range(self.max_depth - 1):
+            branch_fails = 1 - agreement**TOKENS_PER_LEVEL * survives
+            survives = 1 - branch_fails**whole * (1 - fraction + fraction * branch_fails)
         runs = 1
-        while odds @ lost**runs > 0.9 * (1 - self.recall):
+        while odds @ (1 - agreement * survives) ** runs > 0.9 * (1 - self.recall):
             runs += 1
         return runs
 
@@ -93,14 +112,9 @@ def jaccard_join(
     sketched = store(_sketch(texts, search))
     usable = sketched.where(F.col("id").isNotNull() & (F.col("size") > 0))
     copies = store(usable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
-    sets = usable.drop("fingerprint").join(copies.drop("fingerprint"), "id")
-
-    candidates, runs, depth = [], 0, PLANNED_DEPTH
-    while runs < (needed := search.runs_needed(depth)):
-        found, reached = _follow_paths(usable, sets, range(runs, needed), search)
-        candidates.append(found)
-        runs, depth = needed, max(depth, reached)
-    clusters = connected_components(reduce(DataFrame.union, candidates))
+    redundant = store(usable.select("id").join(copies, "id", "left_anti"))
+    sets = rows_with_ids(usable.drop("fingerprint"), "id", redundant, keep=False)
+    clusters = connected_components(_follow_paths(sets, search))
 
     classes = copies.join(link_totals(_verify(clusters, copies, texts, search)), "id", "left").select(
         "fingerprint",
@@ -135,7 +149,9 @@ def _sketch(texts: DataFrame, search: ChosenPaths) -> DataFrame:
         fields = {
             "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "size": pa.array(map(len, sets), pa.int64()),
-            "sketch": pa.ListArray.from_arrays(np.arange(0, tokens.size + 1, search.sketch_size), tokens.view(np.int32).ravel()),
+            "sketch": pa.ListArray.from_arrays(
+                np.arange(0, tokens.size + 1, search.sketch_size), tokens.view(np.int32).ravel()
+            ),
             "signature": pa.array(np.packbits(tokens[:, -64:] >> 31).view(np.int64)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -144,95 +160,139 @@ def _sketch(texts: DataFrame, search: ChosenPaths) -> DataFrame:
     return texts.select("id", compute(F.col("text")).alias("sketched")).select("id", "sketched.*")
 
 
-def _follow_paths(usable: DataFrame, sets: DataFrame, runs: range, search: ChosenPaths) -> tuple[DataFrame, int]:
-    """Candidate edges from some runs, which descend together level by level; and the depth reached.
+def _follow_paths(sets: DataFrame, search: ChosenPaths) -> DataFrame:
+    """Candidate edges from all runs, which descend together level by level.
 
     The rows that are bucketed hold an id and no sketch. Most sets are alone in every bucket of the
     first level, and only the sketches of the others are read again.
     """
-    roots = F.array(*(F.xxhash64(F.lit(run)) for run in runs))
-    levels = [_sort_out(_step(sets.withColumn("branches", roots), search), search)]
-    active = store(rows_with_ids(usable.drop("fingerprint"), "id", levels[0].select("id").distinct()))
-    while not (crowded := levels[-1].where(F.col("fate") == "split")).isEmpty():
-        branches = crowded.groupBy("id").agg(F.flatten(F.collect_list(_branches(F.col("path"), search))).alias("branches"))
-        levels.append(_sort_out(_step(branches.join(active, "id"), search), search))
-
-    leaves = reduce(DataFrame.union, levels)
-    small = leaves.where(F.col("fate") == "small").groupBy("id").agg(F.collect_list("path").alias("paths"))
-    buckets = (
-        small.join(active, "id")
-        .select(F.explode("paths").alias("path"), F.struct("id", "size", "sketch").alias("member"))
-        .groupBy("path")
-        .agg(F.collect_list("member").alias("members"))
-    )
-    least = search.least_agreement()
-
-    def search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _brute_force(batch["members"], search.threshold, least)
+    roots = F.array(*(F.xxhash64(F.lit(run)) for run in range(search.runs_needed())))
+    level = _shared_buckets(_step(sets.withColumn("branches", roots), 1, search), search)
+    active = store(rows_with_ids(sets, "id", level.select("id").distinct()))
+    fitting, edges = [], []
+    for depth in range(1, search.max_depth + 1):
+        fitting.append(
+            level.where(~F.col("is_large")).select("id", F.struct("path", F.lit(depth).alias("depth")).alias("bucket"))
+        )
+        if (large := level.where("is_large")).isEmpty():
+            break
+        large = large.join(_density(large.join(active, "id"), search), "path")
+        edges.append(large.where(F.col("is_dense") | F.lit(depth == search.max_depth)).select("id", "lead"))
+        if depth < search.max_depth:
+            seeds = F.flatten(F.collect_list(_branches(F.col("path"), search))).alias("branches")
+            splitting = large.where(~F.col("is_dense")).groupBy("id").agg(seeds).join(active, "id")
+            level = _shared_buckets(_step(splitting, TOKENS_PER_LEVEL, search), search)
 
-    similar = buckets.select("members").mapInArrow(search_buckets, "id long, peer long")
-    return similar.union(leaves.where(F.col("fate") == "dense").select("id", "lead")), len(levels)
+    by_set = reduce(DataFrame.union, fitting).groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    members = by_set.join(active, "id").select(F.inline("buckets"), F.struct("id", "size", "sketch").alias("member"))
+    buckets = members.groupBy("path", "depth").agg(F.collect_list("member").alias("members"))
+    return reduce(DataFrame.union, edges, buckets.mapInArrow(partial(_search_buckets, search), "id long, peer long"))
 
 
 def _branches(path: Column, search: ChosenPaths) -> Column:
-    """The seeds of a bucket's splits: 1 / threshold of them, rounded at random."""
-    whole, fraction = divmod(1 / search.threshold, 1)
+    """The seeds of a bucket's splits. Their number is rounded at random."""
+    whole, fraction = divmod(search.branching, 1)
     count = int(whole) + (F.pmod(path, F.lit(2**20)) < fraction * 2**20).cast("int")
     return F.transform(F.sequence(F.lit(1), count), lambda branch: F.xxhash64(path, branch))
 
 
-def _step(sets: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Send each set down each of its `branches`, to the bucket of its token at the branch's position."""
+def _step(sets: DataFrame, n_tokens: int, search: ChosenPaths) -> DataFrame:
+    """Send each set down each of its `branches`, to the bucket of its tokens at the branch's positions."""
 
     def child(seed: Column) -> Column:
-        return F.xxhash64(seed, F.get("sketch", F.pmod(seed, F.lit(search.sketch_size)).cast("int")))
+        positions = (F.pmod(F.hash(seed, F.lit(draw)), F.lit(search.sketch_size)) for draw in range(n_tokens))
+        return F.xxhash64(seed, *(F.get("sketch", position) for position in positions))
+
+    return sets.select("id", F.explode(F.transform("branches", child)).alias("path"))
 
-    return sets.select("id", "signature", F.explode(F.transform("branches", child)).alias("path"))
 
+def _shared_buckets(members: DataFrame, search: ChosenPaths) -> DataFrame:
+    """For members that are not alone: `path`, `id`, the bucket's smallest id `lead`, and if it `is_large`.
+
+    Buckets for brute force that have the same members, as every run finds them, are kept once.
+    """
+    buckets = members.groupBy("path").agg(
+        F.count("*").alias("n"), F.min("id").alias("lead"), F.bit_xor(F.xxhash64("id")).alias("content")
+    )
+    same = F.when(F.col("n") <= search.bucket_limit, F.col("content")).otherwise(F.col("path")).alias("same")
+    shared = buckets.where(F.col("n") > 1).groupBy("n", "lead", same).agg(F.min("path").alias("path"))
+    return store(
+        members.join(shared.select("path", "lead", (F.col("n") > search.task_limit).alias("is_large")), "path")
+    )
 
-def _sort_out(members: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Each member's `path`, `id`, its bucket's `fate` and smallest id `lead`, if it is not alone.
 
-    A large bucket is `dense` if two random pairs of its members look similar. That happens about as
-    rarely as the square of its share of similar pairs, which bounds the expected waste. Small buckets
-    with the same members, as every run finds them, are kept once.
+def _density(members: DataFrame, search: ChosenPaths) -> DataFrame:
+    """By `path`: `is_dense` if three random pairs of its members all look similar.
+
+    That happens about as rarely as the cube of its share of similar pairs, which bounds the expected
+    waste of comparing everything in it.
     """
 
     def looks_similar(draw: int) -> Column:
         order = F.xxhash64("path", "id", F.lit(draw))
         differing = F.bit_count(F.min_by("signature", order).bitwiseXOR(F.max_by("signature", order)))
-        return 1 - differing / 32 >= 0.85 * search.threshold
+        return 1 - differing / 32 >= DENSE_FROM * search.threshold
 
-    fate = F.when(F.count("*") <= search.bucket_limit, "small").when(looks_similar(1) & looks_similar(2), "dense")
-    buckets = members.groupBy("path").agg(
-        F.count("*").alias("n"),
-        F.min("id").alias("lead"),
-        F.bit_xor(F.xxhash64("id")).alias("content"),
-        fate.otherwise("split").alias("fate"),
+    return store(
+        members.groupBy("path").agg((looks_similar(1) & looks_similar(2) & looks_similar(3)).alias("is_dense"))
     )
-    same = F.when(F.col("fate") == "split", F.col("path")).otherwise(F.col("content")).alias("same")
-    shared = buckets.where(F.col("n") > 1).groupBy("fate", "n", "lead", same).agg(F.min("path").alias("path"))
-    return store(members.select("path", "id").join(store(shared.select("path", "fate", "lead")), "path"))
-
-
-def _brute_force(buckets: pa.Array, threshold: float, least_agreement: int) -> pa.RecordBatch:
-    """Edges that connect, within each bucket, all sets whose sizes and sketches allow a link."""
-    members, offsets = buckets.flatten(), buckets.offsets.to_numpy() - buckets.offsets[0].as_py()
-    ids, sizes = members.field("id").to_numpy(), members.field("size").to_numpy()
-    tokens = (members.field("sketch").flatten().to_numpy() >> 16).astype(np.int16).reshape(len(ids), -1)
-    bucket_end, labels = np.repeat(offsets[1:], np.diff(offsets)), np.arange(len(ids))
-    rows = np.arange(len(ids))
-    for distance in range(1, np.diff(offsets).max()):
-        rows = rows[rows + distance < bucket_end[rows]]
-        first = rows[labels[rows] != labels[rows + distance]]
-        ratio = sizes[first] / sizes[first + distance]
-        first = first[np.minimum(ratio, 1 / ratio) >= threshold - 1e-9]
-        first = first[(tokens[first] == tokens[first + distance]).sum(axis=1) >= least_agreement]
-        if len(first):
-            labels = smallest_linked(len(ids), labels[first], labels[first + distance])[labels]
-    linked = ids != ids[labels]
-    return pa.record_batch([ids[linked], ids[labels][linked]], ["id", "peer"])
+
+
+def _search_buckets(search: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Finish the recursion of each bucket, and give edges that connect all its candidate pairs."""
+    for batch in batches:
+        members, offsets = batch["members"].flatten(), offsets_of(batch["members"].value_lengths().to_numpy())
+        ids, sizes = members.field("id").to_numpy(), members.field("size").to_numpy()
+        tokens = members.field("sketch").flatten().to_numpy().reshape(len(ids), search.sketch_size)
+        small, labels = [], np.arange(len(ids))
+        for path, depth, start, end in zip(batch["path"].to_pylist(), batch["depth"].to_pylist(), offsets, offsets[1:]):
+            rows = start + np.argsort(ids[start:end])
+            for leaf in _descend(tokens, rows, path % 2**64, depth, search):
+                if len(leaf) <= search.bucket_limit:
+                    small.append(leaf)
+                else:
+                    labels = smallest_linked(len(ids), labels[leaf[1:]], labels[leaf[:-1]])[labels]
+        for first, second in _plausible_pairs(small, sizes, search):
+            first, second = first[labels[first] != labels[second]], second[labels[first] != labels[second]]
+            similar = (tokens[first] == tokens[second]).sum(axis=1) >= search.least_agreement
+            if similar.any():
+                labels = smallest_linked(len(ids), labels[first[similar]], labels[second[similar]])[labels]
+        linked = ids != ids[labels]
+        yield pa.record_batch([ids[linked], ids[labels][linked]], ["id", "peer"])
+
+
+def _descend(tokens: np.ndarray, rows: np.ndarray, path: int, depth: int, search: ChosenPaths) -> Iterator[np.ndarray]:
+    """The rows of the buckets in which the paths below a bucket end: small, dense or deep ones."""
+    if len(rows) <= search.bucket_limit or depth >= search.max_depth:
+        yield rows
+        return
+    rng = np.random.default_rng(path)
+    first, second = tokens[rng.choice(rows, (2, 16))]
+    if np.mean(first == second) >= DENSE_FROM * search.threshold:
+        yield rows
+        return
+    for _ in range(int(search.branching + rng.random())):
+        paths = np.full(len(rows), rng.integers(2**63), np.uint64)
+        for position in rng.integers(search.sketch_size, size=TOKENS_PER_LEVEL):
+            paths = scramble(paths + tokens[rows, position].view(np.uint32))
+        order = np.argsort(paths, kind="stable")
+        children, starts, counts = np.unique(paths[order], return_index=True, return_counts=True)
+        for child, start, count in zip(*(values[counts > 1].tolist() for values in (children, starts, counts))):
+            yield from _descend(tokens, rows[order[start : start + count]], child, depth + 1, search)
+
+
+def _plausible_pairs(buckets: list[np.ndarray], sizes: np.ndarray, search: ChosenPaths) -> Iterator[tuple]:
+    """In portions, the pairs of rows within each small bucket whose sets are close enough in size."""
+    rows, lengths = np.concatenate([np.arange(0), *buckets]), [len(bucket) for bucket in buckets]
+    ends, places = np.repeat(offsets_of(lengths)[1:], lengths), np.arange(len(rows))
+    for distance in range(1, max(lengths, default=0)):
+        places = places[places + distance < ends[places]]
+        for portion in np.array_split(places, len(places) // 2**15 + 1):
+            first, second = rows[portion], rows[portion + distance]
+            close = np.minimum(
+                sizes[first], sizes[second]
+            ) / np.maximum(sizes[first], sizes[second]) >= search.threshold
+            yield first[close], second[close]
 
 
 def _verify(clusters: DataFrame, copies: DataFrame, texts: DataFrame, search: ChosenPaths) -> DataFrame:

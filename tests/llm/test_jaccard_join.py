@@ -44,12 +44,13 @@ def test_sketches_agree_as_often_as_the_recall_model_assumes():
     agreement = (minhash_sketches(whole, 128) == minhash_sketches(cut, 128)).sum(axis=1)
     assert agreement.mean() == pytest.approx(0.8 * 128, abs=0.5)
     assert agreement.var() == pytest.approx(0.8 * 0.2 * 128, rel=0.15)
-    assert agreement.min() >= ChosenPaths().least_agreement()
+    assert agreement.min() >= ChosenPaths().least_agreement
 
 
 def test_deeper_paths_and_higher_recall_take_more_runs():
-    search = ChosenPaths()
-    assert search.runs_needed(1) < search.runs_needed(6) < ChosenPaths(recall=0.999999).runs_needed(6)
+    assert ChosenPaths(max_depth=1).runs_needed() < ChosenPaths().runs_needed() < ChosenPaths(
+        recall=0.999999
+    ).runs_needed()
 
 
 def test_boilerplate_hot_groups_and_pairs_at_the_threshold(spark):
@@ -63,14 +64,16 @@ def test_boilerplate_hot_groups_and_pairs_at_the_threshold(spark):
         text = words(rng, 54)
         texts += [text, text[:44], text[:43]]
     texts = [*map(" ".join, texts), *ODD_TEXTS, "X"]
-    found = jaccard_join(documents(spark, texts), search=ChosenPaths(bucket_limit=24, tile_rows=30))
+    found = jaccard_join(documents(spark, texts), search=ChosenPaths(task_limit=40, bucket_limit=8, tile_rows=30))
     assert in_order(found) == all_pairs(texts)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b", 0), (1, "a b", 0), (2, "A  b", 0), (None, "a b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id long").coalesce(1)
-    assert sorted(map(tuple, jaccard_join(docs).collect()), key=str) == [(1, 1, 1, True), (2, 1, 1, False), (None, None, 0, True)]
+    assert sorted(map(tuple, jaccard_join(docs).collect()), key=str) == [
+        (1, 1, 1, True), (2, 1, 1, False), (None, None, 0, True)
+    ]
 
 
 def test_a_corpus_equals_all_pairs(spark, small_dir):
