@@ -1,17 +1,23 @@
 """Fast encoding with the tokenizers library, by encoding each different word only once."""
 
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from offblock.llm.workers import flat_bytes, offsets_of
+from offblock.llm.workers import binary_array, flat_bytes, offsets_of
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_300_000
 LONGEST_REMEMBERED = 40
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 500
+
+# Marks that are taken off the end of a word, if the tokenizer does so too: else every word comes in
+# several spellings.
+MARKS = ",.!?"
+_IS_LETTER, _IS_MARK = (np.isin(np.arange(256), list(characters.encode())) for characters in (ascii_letters, MARKS))
 
 
 class WordEncoder:
@@ -28,6 +34,10 @@ class WordEncoder:
         words = ["It's", "42", "Café,", "(fine)", "it", "is", "."]
         spaced = "".join(word + space for word, space in zip(words, [" ", "\n", "\t", "\r\n", "  ", "\x0b", "\x0c"]))
         self.drops_white_space = self._encode_text(spaced) == b"".join(map(self._encode_text, words))
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.detaches_marks = not set(added) & set(MARKS) and all(
+            self._encode_text(f"so{mark}it{mark}") == self._encode_text(f"so {mark}it {mark}") for mark in MARKS
+        )
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +46,7 @@ class WordEncoder:
         if not self.drops_white_space:
             packed, offsets = flat_bytes(pa.array(map(self._encode_text, texts.to_pylist()), pa.binary()))
             return packed.view("<u4"), offsets // 4
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_detach_marks(texts) if self.detaches_marks else texts)
         words = split.flatten().dictionary_encode()
         packed, offsets = flat_bytes(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
         return packed.view("<u4"), offsets[offsets_of(pc.list_value_length(split).to_numpy())] // 4
@@ -61,6 +71,13 @@ class WordEncoder:
         return pa.array(encoded, pa.binary())
 
 
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    marks = marks[_IS_LETTER[data[marks - 1]]]
+    return binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)).view(pa.string())
+
+
 @lru_cache(maxsize=1)
 def word_encoder(definition: bytes) -> WordEncoder:
     """The worker process's encoder for a tokenizer, so that its memory outlives a task."""

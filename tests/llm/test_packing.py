@@ -62,7 +62,7 @@ def test_every_item_is_in_one_window_that_holds_it(lengths):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     encoder = WordEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_bytes())
-    texts = [*ODD_TEXTS[:-1], "a\xa0b\x1cc  \xa0 ́x"]
+    texts = [*ODD_TEXTS[:-1], "so", ", it.s?! (a,) it's, é.", "a\xa0b\x1cc  \xa0 ́x"]
     for _ in range(2):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -75,7 +75,9 @@ def test_odd_texts_are_cut_packed_and_assembled_without_loss(spark):
     packed = pack_pieces(pieces, group_size=30)
     rows = packed.collect()
     by_document = grouped(rows, "doc_id", "start")
-    assert [b"".join(piece["ids"] for piece in by_document[i]) for i in range(len(ODD_TEXTS))] == list(map(packed_ids, ODD_TEXTS))
+    assert [
+        b"".join(piece["ids"] for piece in by_document[i]) for i in range(len(ODD_TEXTS))
+    ] == list(map(packed_ids, ODD_TEXTS))
     by_sequence = grouped(rows, "sequence_id", "offset")
     for number, n_tokens, ids in assemble_sequences(packed, pad_id=9).collect():
         padding = 0 if n_tokens.bit_count() == 1 else 2048 - n_tokens
@@ -89,7 +91,9 @@ def test_a_corpus_is_packed_with_little_padding(spark, sample_dir):
     by_document = grouped(rows, "doc_id", "start")
     for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
         ids, pieces = packed_ids(doc["text"]), by_document[doc["doc_id"]]
-        assert {piece["doc_tokens"] for piece in pieces} == {len(ids) // 4} == {sum(piece["length"] for piece in pieces)}
+        assert {piece["doc_tokens"] for piece in pieces} == {len(ids) // 4} == {
+            sum(piece["length"] for piece in pieces)
+        }
         assert len(pieces) == 1 or len(ids) > 4 * 2048
         assert all(zlib.crc32(ids[4 * p["start"] :][: 4 * p["length"]]) == p["ids_crc32"] for p in pieces)
     loads = [sum(piece["length"] for piece in pieces) for pieces in grouped(rows, "sequence_id", "offset").values()]
