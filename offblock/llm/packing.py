@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.values import named
 from offblock.llm.rows import one_row_per_id, store, unused_name
-from offblock.llm.word_encoder import word_encoder
+from offblock.llm.word_encoder import WordEncoder
 from offblock.llm.workers import binary_array, chunk_function, offsets_of, read_model_file, ship_library
 
 PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
@@ -39,10 +39,10 @@ def cut_into_pieces(
     are one document; rows without id are cut like any other. Other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_model_file(spark, tokenizer_path))
+    encoder = spark.sparkContext.broadcast(WordEncoder(read_model_file(spark, tokenizer_path)))
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = word_encoder(definition.value).encode(texts)
+        ids, offsets = encoder.value.encode(texts)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         sizes = np.diff(offsets)
         cuts = [piece_starts(size, capacity, smallest_filler) for size in sizes.tolist()]

@@ -1,6 +1,5 @@
 """Fast encoding with the tokenizers library, by encoding each different word only once."""
 
-from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
@@ -25,6 +24,9 @@ class WordEncoder:
 
     The memory serves only tokenizers that drop white space, since only for them is a text's
     encoding that of its words. Any other encodes whole texts.
+
+    Sent as a broadcast, an encoder keeps its memory from task to task, and is released when its
+    worker turns to another job.
     """
 
     def __init__(self, definition: bytes):
@@ -76,9 +78,3 @@ def _detach_marks(texts: pa.Array) -> pa.Array:
     marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
     marks = marks[_IS_LETTER[data[marks - 1]]]
     return binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)).view(pa.string())
-
-
-@lru_cache(maxsize=1)
-def word_encoder(definition: bytes) -> WordEncoder:
-    """The worker process's encoder for a tokenizer, so that its memory outlives a task."""
-    return WordEncoder(definition)
