@@ -27,7 +27,7 @@ from offblock.functions.values import named
 from offblock.llm.components import connected_components, link_totals, smallest_linked, summarize_links
 from offblock.llm.rows import one_row_per_id, rows_with_ids, store
 from offblock.llm.shingles import minhash_sketches, overlaps, shingle_sets
-from offblock.llm.workers import binary_array, chunk_function, flat_bytes, offsets_of, scramble
+from offblock.llm.workers import binary_array, chunk_function, flat_bytes, offsets_of, releasing_memory, scramble
 
 # A level can be a round of shuffles, so below the first one a path takes several tokens at a time.
 TOKENS_PER_LEVEL = 4
@@ -114,7 +114,8 @@ def jaccard_join(
     copies = store(usable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
     redundant = store(usable.select("id").join(copies, "id", "left_anti"))
     sets = rows_with_ids(usable.drop("fingerprint"), "id", redundant, keep=False)
-    clusters = connected_components(_follow_paths(sets, search))
+    # Stored, or each task would need a second Python worker to reduce the edges of the first.
+    clusters = connected_components(store(_follow_paths(sets, search)))
 
     classes = copies.join(link_totals(_verify(clusters, copies, texts, search)), "id", "left").select(
         "fingerprint",
@@ -240,7 +241,7 @@ def _density(members: DataFrame, search: ChosenPaths) -> DataFrame:
 
 def _search_buckets(search: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Finish the recursion of each bucket, and give edges that connect all its candidate pairs."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         members, offsets = batch["members"].flatten(), offsets_of(batch["members"].value_lengths().to_numpy())
         ids, sizes = members.field("id").to_numpy(), members.field("size").to_numpy()
         tokens = members.field("sketch").flatten().to_numpy().reshape(len(ids), search.sketch_size)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.values import named
 from offblock.llm.rows import store, unused_name, with_fields
-from offblock.llm.workers import chunk_function, chunks, offsets_of, ship_library
+from offblock.llm.workers import chunk_function, chunks, offsets_of, releasing_memory, ship_library
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -180,7 +180,7 @@ def _places(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's n-gram counts per language, so that what is shuffled is already summed."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for language in pc.unique(batch["lang"]).to_pylist():
             found = []
             for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language)), TEXT_BYTES_PER_CHUNK):

@@ -9,8 +9,7 @@ from tokenizers import Tokenizer
 
 from offblock.llm.workers import binary_array, flat_bytes, offsets_of
 
-REMEMBERED_WORDS = 1_300_000
-LONGEST_REMEMBERED = 40
+REMEMBERED_BYTES = 40 * 2**20
 WORDS_PER_CALL = 500
 
 # Marks that are taken off the end of a word, if the tokenizer does so too: else every word comes in
@@ -40,7 +39,7 @@ class WordEncoder:
         self.detaches_marks = not set(added) & set(MARKS) and all(
             self._encode_text(f"so{mark}it{mark}") == self._encode_text(f"so {mark}it {mark}") for mark in MARKS
         )
-        self.known: dict[str, bytes] = {}
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special ids, and the offsets between the texts."""
@@ -50,27 +49,29 @@ class WordEncoder:
             return packed.view("<u4"), offsets // 4
         split = pc.ascii_split_whitespace(_detach_marks(texts) if self.detaches_marks else texts)
         words = split.flatten().dictionary_encode()
-        packed, offsets = flat_bytes(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
+        packed, offsets = flat_bytes(self._encode_words(words.dictionary.cast(pa.string())).take(words.indices))
         return packed.view("<u4"), offsets[offsets_of(pc.list_value_length(split).to_numpy())] // 4
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        encoded = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            places = new[first : first + WORDS_PER_CALL]
-            found = self.tokenizer.encode([words[p] for p in places], is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(found.ids, "<u4").tobytes()
-            edges = (4 * np.searchsorted(found.word_ids, np.arange(len(places) + 1))).tolist()
-            for place, start, end in zip(places, edges, edges[1:]):
-                encoded[place] = packed[start:end]
-                if len(words[place]) <= LONGEST_REMEMBERED:
-                    self.known[words[place]] = encoded[place]
-        return pa.array(encoded, pa.binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's packed ids. The memory is two Arrow arrays, a fifth the size of a dict."""
+        if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+            self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        asked_for = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known_words) + np.arange(len(new))
+        calls = (new[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(new), WORDS_PER_CALL))
+        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_new, calls)])
+        self.known_words = pa.concat_arrays([self.known_words, new])
+        return self.known_ids.take(places)
+
+    def _encode_new(self, words: list[str]) -> pa.Array:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return binary_array(np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, np.arange(len(words) + 1)))
 
 
 def _detach_marks(texts: pa.Array) -> pa.Array:

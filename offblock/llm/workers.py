@@ -1,10 +1,12 @@
 """Running this package's array code inside tasks, on chunks of bounded size."""
 
+import ctypes
 import io
 import os
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -61,6 +63,19 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
             yield values.slice(start, end - start)
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """The batches, with freed memory handed back to the system before each and after the last.
+
+    Workers are reused from job to job, and their allocators would otherwise keep every job's peak.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
+    for batch in chain(batches, [None]):
+        pa.default_memory_pool().release_unused()
+        trim(0)
+        if batch is not None:
+            yield batch
+
+
 def chunk_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
@@ -71,7 +86,7 @@ def chunk_function(
     ship_library(spark)
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             yield from map(compute, chunks(batch, limit))
 
     return F.arrow_udf(over_chunks, returns)

@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from offblock.llm import word_encoder
 from offblock.llm.packing import assemble_sequences, cut_into_pieces, fill_windows, largest_differencing, pack_pieces
 from offblock.llm.queries import PACKING_TOKENIZER, sequence_packing
 from offblock.llm.word_encoder import WordEncoder
@@ -98,3 +99,10 @@ def test_a_corpus_is_packed_with_little_padding(spark, sample_dir):
         assert all(zlib.crc32(ids[4 * p["start"] :][: 4 * p["length"]]) == p["ids_crc32"] for p in pieces)
     loads = [sum(piece["length"] for piece in pieces) for pieces in grouped(rows, "sequence_id", "offset").values()]
     assert max(loads) <= 2048 and sum(loads) > 0.98 * 2048 * len(loads)
+
+
+def test_a_full_memory_is_emptied_without_changing_ids(monkeypatch, small_dir):
+    monkeypatch.setattr(word_encoder, "REMEMBERED_BYTES", 20_000)
+    encoder = WordEncoder(Path(PATH).read_bytes())
+    for text in pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()[:40]:
+        assert encoder.encode(pa.array([text]))[0].tobytes() == packed_ids(text)[:-4]
