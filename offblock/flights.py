@@ -1,6 +1,7 @@
 """What the jobs and reports agree on about flights: usable labels, airline names and features."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ SCHEDULE_ROLES = FeatureRoles(
     categorical=(*CALENDAR_COLUMNS, "Operating_Airline", "Origin", "Dest"),
     continuous=("CRSElapsedTime", "Distance", "CRSDepTime", "CRSArrTime"),
 )
+# The same for a model that is tested on later years, which it cannot have seen.
+YEARLESS_ROLES = replace(SCHEDULE_ROLES, categorical=tuple(n for n in SCHEDULE_ROLES.categorical if n != "Year"))
 
 
 def has_label() -> Column:

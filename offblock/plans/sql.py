@@ -87,3 +87,18 @@ SELECT bucket, run_key, {each("{0}", LEDGER_METRICS)}, report_id FROM {sql.LATES
 UNION ALL
 SELECT *, NULL FROM {sql.LEDGER_ENTRIES} ANTI JOIN {sql.KEYED_REPORTS} USING (bucket, run_key)
 """
+
+_RECENT = f"""LATERAL (SELECT count(*) AS n_{{1}}, avg(DepDelayMinutes) AS {{1}}_delay FROM flights h
+    WHERE h.{{0}} = f.{{0}} AND f.FlightDate - h.FlightDate BETWEEN 1 AND 28 AND {sql.USABLE}) {{1}}_history"""
+FLIGHT_HISTORY_FEATURES = f"""
+WITH legs AS (
+    SELECT f.flight_id, i.flight_id AS inbound_flight_id, i.DepDelayMinutes AS inbound_delay,
+        ({sql.minutes("f.CRSDepTime")} - {sql.minutes("i.CRSArrTime")})::INT AS turn_minutes
+    FROM flights f JOIN flights i ON i.Tail_Number = f.Tail_Number AND i.FlightDate = f.FlightDate
+        AND i.Dest = f.Origin AND i.Cancelled = 0 AND i.CRSDepTime < f.CRSDepTime
+    QUALIFY row_number() OVER (PARTITION BY f.flight_id ORDER BY i.CRSDepTime DESC, i.flight_id DESC) = 1)
+SELECT f.flight_id, n_origin, origin_delay, n_carrier, carrier_delay, inbound_flight_id, inbound_delay, turn_minutes
+FROM flights f LEFT JOIN legs USING (flight_id),
+    {_RECENT.format("Origin", "origin")},
+    {_RECENT.format("Operating_Airline", "carrier")}
+"""

@@ -1,13 +1,12 @@
 """Linear models of the delay from what the schedule tells, and the baseline they must beat."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
-from offblock.flights import SCHEDULE_ROLES, examples, has_usable_label, trains
+from offblock.flights import SCHEDULE_ROLES, YEARLESS_ROLES, examples, has_usable_label, trains
 from offblock.functions.clock import hhmm_hour
 from offblock.functions.metrics import mean_absolute_error, root_mean_squared_error
 from offblock.models.explain import linear_terms
@@ -54,9 +53,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     The year is no feature here, since a test year is never among the training years.
     `baseline_rmse` is the error of always predicting the training mean.
     """
-    roles = replace(SCHEDULE_ROLES, categorical=tuple(name for name in SCHEDULE_ROLES.categorical if name != "Year"))
     flown, delay = F.col("FlightDate"), F.col(LABEL)
-    rows = examples(read_table(spark, data_dir, "flights"), roles).where(flown.isNotNull())
+    rows = examples(read_table(spark, data_dir, "flights"), YEARLESS_ROLES).where(flown.isNotNull())
     totals = rows.groupBy(F.year(flown).alias("year")).agg(F.count("*").alias("n"), F.sum(delay).alias("minutes"))
     years = sorted(totals.collect())
 
@@ -64,7 +62,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         year, n_test, _ = years[place]
         n_train = sum(earlier["n"] for earlier in years[:place])
         training_mean = sum(earlier["minutes"] for earlier in years[:place]) / n_train
-        model = fit_model(LINEAR, rows.where(flown < date(year, 1, 1)), roles, FLIGHT_ID)
+        model = fit_model(LINEAR, rows.where(flown < date(year, 1, 1)), YEARLESS_ROLES, FLIGHT_ID)
         errors = predict(model, rows.where(flown.between(date(year, 1, 1), date(year, 12, 31)))).agg(
             root_mean_squared_error(delay, F.col(PREDICTION)),
             mean_absolute_error(delay, F.col(PREDICTION)),

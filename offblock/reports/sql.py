@@ -389,3 +389,23 @@ FROM (
     FROM runs more JOIN runs two USING (bucket, model, pct) WHERE two.executors = 2 AND more.executors > 2)
 GROUP BY model, pct, executors
 """
+
+# Drift
+
+_SHIFT = """SELECT '{{0}}' AS feature, '{kind}' AS kind, (SELECT count(*) FROM past) AS n_examples,
+    (SELECT count(*) FROM planned WHERE {known}) AS n_planned,
+    (SELECT count(*) FROM planned WHERE ({known}) IS NOT TRUE) AS n_missing,
+    (SELECT {distance} FROM (
+        SELECT sum(a) OVER {frame} / nullif(sum(a) OVER (), 0) - sum(b) OVER {frame} / nullif(sum(b) OVER (), 0) AS gap
+        FROM (SELECT v, sum(a) AS a, sum(1 - a) AS b FROM (
+            SELECT {{0}} AS v, 1 AS a FROM past UNION ALL SELECT {{0}}, 0 FROM planned WHERE {known}) GROUP BY v))
+    )::DOUBLE AS distance"""
+_CATEGORY_SHIFT = _SHIFT.format(
+    kind="categorical", known="{0} IS NOT NULL", distance="sum(abs(gap)) / 2", frame="(PARTITION BY v)"
+)
+_NUMBER_SHIFT = _SHIFT.format(kind="continuous", known="isfinite({0})", distance="max(abs(gap))", frame="(ORDER BY v)")
+FEATURE_DRIFT = f"""
+WITH past AS MATERIALIZED {sql.EXAMPLES},
+planned AS MATERIALIZED {sql.FEATURE_ROWS.replace("FROM flights", "FROM (SELECT DISTINCT * FROM flight_schedule)")}
+{stacked(_CATEGORY_SHIFT, CATEGORIES)} UNION ALL {stacked(_NUMBER_SHIFT, NUMBERS)}
+"""
