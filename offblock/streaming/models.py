@@ -13,13 +13,14 @@ from offblock.operators.columns import union_by_name
 from offblock.operators.joins import broadcast_if_small
 from offblock.plans.scoring import schedule_model
 from offblock.schema import FLIGHT_ID, FORECAST_TYPES, LABEL, LEDGER_METRICS, RUN_REPORT_TYPES, SCHEDULE_TYPES
+from offblock.sources import files
 from offblock.sources.ledger import ENTRY_KEY, REPORT_ORDER, run_key
 from offblock.sources.tables import read_table
 from offblock.streaming.running import FILES_PER_BATCH, read_table_stream, run_stream
 from offblock.streaming.sinks import DistinctLog, MergedTable, calendar_part
 from offblock.workspace import Workspace
 
-LEDGER_PARTITIONS = 16
+LEDGER_PARTITIONS = 256
 
 _MODEL_DAY = ("model", "scored_on")
 _MODEL_DAY_SUMS = {"n_forecasts": "bigint", "n_pairs": "bigint", "absolute_error": "double", "squared_error": "double"}
@@ -97,17 +98,21 @@ def stream_upsert_results(
     root: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    partitions: int = LEDGER_PARTITIONS,
 ) -> DataFrame:
     """Keep in `ledger` the latest report of every run, while many runs report at once.
 
     A newer report replaces the whole record, and an older one that comes later only counts towards
     `n_reports`. This job is the table's one writer, so no update is lost.
+
+    Buckets are hashed into `partitions`, and a batch rewrites only those of its own buckets; choose
+    several times as many as a batch has buckets. A ledger keeps the number that it began with.
     """
     workspace = Workspace.at(spark, root)
     checkpoint = workspace.path("checkpoints", "ledger")
     by_month = calendar_part(F.col("finished_at"), "yyyy-MM")
     seen = DistinctLog(spark, workspace.path("seen_reports"), RUN_REPORT_TYPES, by_month, key="report_id")
-    by_bucket = F.pmod(F.hash("bucket"), F.lit(LEDGER_PARTITIONS))
+    by_bucket = F.pmod(F.hash("bucket"), F.lit(_ledger_partitions(workspace, partitions)))
     ledger = MergedTable(spark, workspace.path("ledger"), _LEDGER_TYPES, by_bucket, join(checkpoint, "staging"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -128,6 +133,17 @@ def flights_in_range_of(flights: DataFrame, forecasts: DataFrame) -> DataFrame:
     return flights.where(F.col(FLIGHT_ID).between(F.lit(least), F.lit(greatest)))
 
 
+def _ledger_partitions(workspace: Workspace, wanted: int) -> int:
+    """The ledger's number of partitions. With another, a bucket's stored rows would not be found."""
+    spark, record = workspace.spark, workspace.path("ledger_partitions")
+    if (stored := files.read_text(spark, record)) is not None:
+        return int(stored)
+    if files.exists(spark, workspace.path("ledger")):
+        raise ValueError(f"Write the number of partitions that the stored ledger was made with to {record}")
+    files.write_text(spark, record, str(wanted))
+    return wanted
+
+
 def _add_forecasts(stored: DataFrame, forecasts: DataFrame, flights: DataFrame) -> DataFrame:
     # Counting and pairing are kept apart so that the join is an inner one. Then a batch that is
     # small enough can be sent to the flights, and the flights need no shuffle.

@@ -7,9 +7,10 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.functions.values import ddl
 from offblock.operators.columns import conform
 from offblock.sources import files
-from offblock.sources.tables import read_or_empty, read_parquet, write_parquet, write_partitions
+from offblock.sources.tables import read_or_empty, read_parquet, small_table, write_parquet, write_partitions
 
 PART = "part"
 BATCH = "batch_id"
@@ -31,9 +32,6 @@ class _PartitionedTable:
         """The table's current rows."""
         return read_or_empty(self.spark, self.path, self.types)
 
-    def _read_parts(self, parts: list[str], types: Mapping[str, str]) -> DataFrame:
-        return read_or_empty(self.spark, self.path, {**types, PART: "string"}).where(F.col(PART).isin(parts)).drop(PART)
-
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.types).withColumn(PART, self.partition.cast("string"))
 
@@ -56,10 +54,17 @@ class MergedTable(_PartitionedTable):
         parts = self._parts_of(changes)
         staged_rows, staged_batch = join(self.staging, "rows"), join(self.staging, "batch")
         if files.read_text(self.spark, staged_batch) != str(batch_id):
-            write_parquet(self._with_part(combine(self._read_parts(parts, self.types), changes)), staged_rows)
+            write_parquet(self._with_part(combine(self._read_parts(parts), changes)), staged_rows)
             files.write_text(self.spark, staged_batch, str(batch_id))
         write_partitions(read_parquet(self.spark, staged_rows), self.path, [PART], keep_others=True)
 
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        """The rows of some partitions, without listing the files of any other."""
+        names = {f"{PART}={part}" for part in parts}.intersection(files.list_names(self.spark, self.path))
+        if not names:
+            return small_table(self.spark, [], self.types)
+        return self.spark.read.schema(ddl(self.types)).parquet(*(join(self.path, name) for name in sorted(names)))
+
 
 @dataclass(frozen=True)
 class DistinctLog(_PartitionedTable):
@@ -74,8 +79,9 @@ class DistinctLog(_PartitionedTable):
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows whose key no earlier batch brought, and return those rows."""
-        stored = self._read_parts(self._parts_of(batch), {self.key: self.types[self.key], BATCH: "bigint"})
-        new = self._with_part(batch).distinct().join(stored.where(F.col(BATCH) < batch_id), self.key, "left_anti")
+        stored = read_or_empty(self.spark, self.path, {self.key: self.types[self.key], BATCH: "bigint", PART: "string"})
+        earlier = stored.where(F.col(PART).isin(self._parts_of(batch)) & (F.col(BATCH) < batch_id)).select(self.key)
+        new = self._with_part(batch).distinct().join(earlier, self.key, "left_anti")
         folder = join(self.path, f"{BATCH}={batch_id}")
         write_partitions(new, folder, [PART], keep_others=False)
         return read_or_empty(self.spark, folder, self.types)
