@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, each a function of a session and a data folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from offblock.llm.html_text import extract_text
 from offblock.llm.jaccard_join import jaccard_join
 from offblock.llm.language_id import identify_language, train_language_filters
 from offblock.llm.packing import cut_into_pieces, pack_pieces
+from offblock.llm.partial_matching import train_partial_matching
 from offblock.llm.rows import one_row_per_id, store
 from offblock.llm.secret_scan import KNOWN_PATTERNS, MASK, find_secrets, merge_spans
 from offblock.llm.sentence_pieces import encode_and_decode
+from offblock.llm.text_scores import score_texts
 from offblock.llm.token_counts import apply_edits, count_tokens
+from offblock.llm.unigrams import train_unigrams
 from offblock.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fitting_rule, train_url_model
 from offblock.llm.workers import tokenizer_path
 from offblock.sources.tables import read_table
@@ -126,5 +131,26 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by partial matching of bytes, and by word unigrams as a baseline.
+
+    Both models learn from the nine tenths of the documents that are not `held_out`.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = _texts(spark, data_dir)
+    unigrams = train_unigrams(docs.where(~held_out))
+    scores = score_texts(docs, {"words": unigrams, "bytes": train_partial_matching(docs.where(~held_out))})
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.n_keys").alias("n_tokens"),
+        F.col("words.n_known").alias("n_known"),
+        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("bytes.log10_p").alias("score"),
+        (-math.log2(10) * F.col("bytes.log10_p") / F.col("bytes.n_keys")).alias("bits_per_byte"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

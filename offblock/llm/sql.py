@@ -1,4 +1,4 @@
-"""DuckDB statements of what two of the corpus queries return, as an independent check of them."""
+"""DuckDB statements of what some of the corpus queries return, as an independent check of them."""
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH compared AS (
@@ -30,3 +30,20 @@ SELECT vec_id,
     min(other) AS component_id,
     vec_id = min(other) AS kept
 FROM reached GROUP BY vec_id"""
+
+# The word baseline of the language model scores, over `documents` with a column `held_out`.
+UNIGRAM_SCORES = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ), '')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n"""
