@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offblock.functions.values import named
+from offblock.llm.key_index import KeyIndex
 from offblock.llm.rows import store
 from offblock.llm.workers import chunks, releasing_memory, ship_library
 
@@ -50,6 +51,11 @@ class CountModel(Protocol):
         """For distinct values of `key`: each one's `probability`, and whether it is `known` from training."""
 
 
+class _Prices(NamedTuple):
+    index: KeyIndex
+    log10_p: np.ndarray
+
+
 def count_keys(docs: DataFrame, keys: Keys, text_column: str = "text") -> DataFrame:
     """Each `key` of the whole texts, and `n`, how often it occurs. Tasks sum before they shuffle."""
     ship_library(docs.sparkSession)
@@ -107,7 +113,7 @@ def _priced(model: CountModel, keys: DataFrame) -> DataFrame:
     return model.probabilities(keys).select("key", log10_p.alias("log10_p"), "known")
 
 
-def _common_keys(model: CountModel, limit_bytes: int) -> pa.Table:
+def _common_keys(model: CountModel, limit_bytes: int) -> _Prices:
     """The commonest keys that fit the limit, with their `log10_p`.
 
     The line is drawn on a histogram of the counts, which has at most 500 bands.
@@ -116,11 +122,18 @@ def _common_keys(model: CountModel, limit_bytes: int) -> pa.Table:
     size = F.octet_length("key") + 12 if model.keys.kind == "string" else F.lit(16)
     sizes = model.counts.groupBy(band).agg(F.sum(size)).collect()
     fitting = [least for least, _ in sizes if sum(total for other, total in sizes if other >= least) <= limit_bytes]
-    common = model.counts.where(band.isin(fitting)).select("key")
-    return _priced(model, common).drop("known").toArrow().combine_chunks()
+    common = model.counts.where(band.isin(fitting))
+    priced = _priced(model, common.select("key")).drop("known").toArrow()
+    priced = priced.join(common.toArrow(), "key", use_threads=False).sort_by([("n", "descending")])
+    return _Prices(KeyIndex(priced["key"].combine_chunks()), priced["log10_p"].to_numpy())
 
 
 def _count(keys: Keys, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(found: pa.Array) -> list:
+        if pa.types.is_integer(found.type):
+            return list(np.unique(found.to_numpy(), return_counts=True))
+        return pc.value_counts(found).flatten()
+
     def summed(tables: list[pa.Table]) -> pa.Table:
         sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("n", "sum")])
         return pa.table({"key": sums["key"], "n": sums["n_sum"]})
@@ -129,7 +142,7 @@ def _count(keys: Keys, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in releasing_memory(batches):
         for texts in chunks(batch.column(0)):
             for _, found in keys.read(texts):
-                held.append(pa.table(pc.value_counts(found).flatten(), ["key", "n"]))
+                held.append(pa.table(counted(found), ["key", "n"]))
                 if sum(map(len, held)) > 2 * HELD_KEYS:
                     held = [summed(held)]
                     if len(held[0]) > HELD_KEYS:
@@ -153,12 +166,12 @@ def _tally(
                         yield _as_tallies(part, owners, number, schema)
 
 
-def _split_portion(rows: np.ndarray, found: pa.Array, prices: pa.Table, key_name: str) -> Iterator[pa.RecordBatch]:
-    places = pc.index_in(found, value_set=prices["key"]).fill_null(-1).to_numpy()
+def _split_portion(rows: np.ndarray, found: pa.Array, prices: _Prices, key_name: str) -> Iterator[pa.RecordBatch]:
+    places = prices.index.places(found)
     is_common = places >= 0
     common_rows = rows[is_common]
     counts = np.bincount(common_rows)
-    sums = np.bincount(common_rows, prices["log10_p"].to_numpy()[places[is_common]])
+    sums = np.bincount(common_rows, prices.log10_p[places[is_common]])
     yield pa.record_batch({"text": np.flatnonzero(counts), "n": counts[counts > 0], "log10_p": sums[counts > 0]})
 
     rare = pa.table({"text": rows[~is_common], key_name: found.filter(~is_common)})

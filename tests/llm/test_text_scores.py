@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.llm import partial_matching, text_scores
+from offblock.llm.key_index import KeyIndex
 from offblock.llm.partial_matching import train_partial_matching
 from offblock.llm.queries import lm_scoring
 from offblock.llm.sql import UNIGRAM_SCORES
@@ -55,6 +56,18 @@ def test_counts_do_not_depend_on_portions_or_on_when_a_task_hands_them_on(model,
     assert dict(zip(summed["key"].to_pylist(), summed["n_sum"].to_pylist())) == dict(model.counts.collect())
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [[*range(-2_000, 2_000)], ["", "\x00", *map(str, range(3_000)), *(f"the same {n} both ends" for n in range(40))]],
+    ids=["integers", "strings"],
+)
+def test_the_index_finds_nearly_all_of_its_keys_and_no_other(keys):
+    held = keys[::2]
+    places = KeyIndex(pa.array(held)).places(pa.array(keys)).tolist()
+    assert all(place == -1 or held[place] == key for key, place in zip(keys, places))
+    assert places[0] == 0 and places[::2].count(-1) < 0.01 * len(held)
+
+
 def test_models_without_training_rows_score_every_row_whatever_its_id(spark):
     nothing = documents(spark, [])
     models = {"row": train_unigrams(nothing), "n": train_partial_matching(nothing, order=0)}
