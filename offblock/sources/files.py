@@ -4,11 +4,14 @@ Only metadata passes through here: names, sizes, header lines and short JSON rec
 """
 
 import hashlib
+import os
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from posixpath import join
+from posixpath import basename, join
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,15 +39,15 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used yet, under the shared folder unless another `parent` is given."""
+    return join(parent or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A `new_folder` that is removed, with whatever was written to it, when the block ends."""
-    path = new_folder(spark, purpose)
+    path = new_folder(spark, purpose, parent)
     try:
         yield path
     finally:
@@ -98,10 +101,22 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small folder to a path that does not exist yet."""
     (source_system, origin), (target_system, destination) = locate(spark, source), locate(spark, target)
+    if all(local := [_local_path(origin), _local_path(destination)]):
+        # Without its native library, Hadoop starts a process for every local file that it creates.
+        shutil.copytree(*local)
+        return
     copy = _java(spark, "org.apache.hadoop.fs.FileUtil").copy
     copy(source_system, origin, target_system, destination, False, source_system.getConf())
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path on the same file system, in one step. Nothing may be there yet."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """A file's first line without a byte order mark; empty for an empty file."""
     system, location = locate(spark, path)
@@ -121,20 +136,47 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Put a small document in place in one step, so that a stop leaves the old one or the new."""
-    system, location = locate(spark, path)
-    draft = _java(spark, "org.apache.hadoop.fs.Path")(location.getParent(), f".{uuid.uuid4().hex}")
-    with closing(system.create(draft)) as stream:
-        stream.write(text.encode("utf-8"))
-    if location.toUri().getScheme() == "file":
-        if not system.rename(draft, location):
-            raise OSError(f"Could not write {path}")
-        return
-    # Elsewhere a plain rename refuses to replace a file.
-    mode = _java(spark, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(mode, 1)
-    options[0] = mode.OVERWRITE
-    contexts = _java(spark, "org.apache.hadoop.fs.FileContext")
-    contexts.getFileContext(location.toUri(), system.getConf()).rename(draft, location, options)
+    if not replace_file(spark, _write_beside(spark, path, text).toString(), path):
+        raise OSError(f"Could not write {path}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small document, whole, where nothing is yet. Of several who try at once, exactly one succeeds.
+
+    That holds on local and network disks and on HDFS, but not on stores that rename by copying.
+    """
+    # Behind a mount table, the file system that really holds the folder decides.
+    draft = locate(spark, path)[0].resolvePath(_write_beside(spark, path, text))
+    system, location = locate(spark, join(draft.getParent().toString(), basename(path)))
+    try:
+        if not _local_path(location):
+            return system.rename(draft, location)
+        # A local rename would replace the file; a link does not.
+        os.link(_local_path(draft), _local_path(location))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        system.delete(draft, False)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file over another in one step. False, and nothing changes, if the source is gone."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    try:
+        if local := _local_path(origin):
+            os.replace(local, _local_path(destination))
+        else:
+            mode = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+            options = spark.sparkContext._gateway.new_array(mode, 1)
+            options[0] = mode.OVERWRITE
+            contexts = _java(spark, "org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(destination.toUri(), system.getConf()).rename(origin, destination, options)
+    except (FileNotFoundError, Py4JJavaError):
+        if system.exists(origin):
+            raise
+        return False
+    return True
 
 
 def locate(spark: SparkSession, path: str):
@@ -147,5 +189,19 @@ def locate(spark: SparkSession, path: str):
     return system, system.makeQualified(location)
 
 
+def _write_beside(spark: SparkSession, path: str, text: str):
+    """Write a new hidden file in the folder of a path, and return its Hadoop path."""
+    system, location = locate(spark, path)
+    draft = _java(spark, "org.apache.hadoop.fs.Path")(location.getParent(), f".{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode("utf-8"))
+    return draft
+
+
+def _local_path(location) -> str | None:
+    uri = location.toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

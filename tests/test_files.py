@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from offblock.concurrency import concurrently
 from offblock.sources import files, tables
 from offblock.workspace import Stage, Workspace
 
@@ -32,6 +33,13 @@ def test_documents_are_replaced_whole_and_may_be_edited_by_hand(spark, tmp_path)
     assert files.read_text(spark, str(path)) == "edited"
 
 
+def test_of_many_who_create_a_document_at_once_one_succeeds(spark, tmp_path):
+    path = tmp_path / "claim"
+    created = concurrently(spark, lambda number: files.create_text(spark, str(path), str(number)), range(24))
+    assert created.count(True) == 1 and path.read_text() == str(created.index(True))
+    assert list(tmp_path.iterdir()) == [path]
+
+
 def test_write_parquet_replaces_and_can_make_one_file(spark, root):
     assert len(tables.write_parquet(spark.range(100, numPartitions=4), root).inputFiles()) == 4
     stored = tables.write_parquet(spark.range(7, numPartitions=4), root, n_files=1)
