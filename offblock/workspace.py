@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from posixpath import join
@@ -47,6 +48,10 @@ class Workspace:
         text = files.read_text(self.spark, self.stage_record(stage))
         return text is not None and "report" not in json.loads(text)
 
+    def report_of(self, stage: str) -> dict:
+        """The report of a stage that has finished here."""
+        return json.loads(files.read_text(self.spark, self.stage_record(stage)))["report"]
+
     def require_finished(self, stage: str) -> None:
         """Refuse the output of an interrupted stage.
 
@@ -68,13 +73,8 @@ class Stage:
 
     def finished_report(self) -> dict | None:
         """The report of an earlier run, if its settings, inputs and outputs are still the same."""
-        text = files.read_text(self.workspace.spark, self.workspace.stage_record(self.name))
-        record = json.loads(text or "{}")
-        current = (
-            record.get("settings") == json.loads(json.dumps(self.settings))
-            and record.get("inputs") == self._fingerprints(self.inputs)
-            and record.get("outputs") == self._fingerprints(self.outputs)
-        )
+        record = self._load()
+        current = self._began_alike(record) and record.get("outputs") == self._fingerprints(self.outputs)
         return record["report"] if current else None
 
     def run(self, work: Callable[[], dict], resume: bool = False) -> dict:
@@ -88,9 +88,86 @@ class Stage:
         self._store(record | {"outputs": self._fingerprints(self.outputs), "report": report})
         return report
 
+    def accept_changes(self, paths: Sequence[str]) -> None:
+        """Stay finished although another job has brought some of the inputs or outputs up to date."""
+        if "report" in (record := self._load()):
+            for side, own in (("inputs", self.inputs), ("outputs", self.outputs)):
+                now = self._fingerprints(own)
+                record[side] = [new if path in paths else old for path, old, new in zip(own, record[side], now)]
+            self._store(record)
+
+    def _began_alike(self, record: dict) -> bool:
+        settings = json.loads(json.dumps(self.settings))
+        return record.get("settings") == settings and record.get("inputs") == self._fingerprints(self.inputs)
+
+    def _load(self) -> dict:
+        return json.loads(files.read_text(self.workspace.spark, self.workspace.stage_record(self.name)) or "{}")
+
     def _fingerprints(self, paths: Sequence[str]) -> list:
         return [files.fingerprint(self.workspace.spark, path) for path in paths]
 
     def _store(self, record: dict) -> None:
         path = self.workspace.stage_record(self.name)
         files.write_text(self.workspace.spark, path, json.dumps(record, indent=1))
+
+
+@dataclass(frozen=True)
+class SwitchedStage(Stage):
+    """A stage whose outputs, all under the root, stay as they are until their successors are complete.
+
+    The work writes into the folder of an attempt. When it is done, that is noted in the stage's
+    record, each old output is moved to the attempt's `replaced` folder and the new one to its place,
+    and `announce` is given the report. A stop before the note leaves the old outputs whole, and the
+    next run with the same settings and inputs finds the attempt as it was left. A stop after the note
+    is made good by the next run, before anything else. Nothing is deleted.
+    """
+
+    announce: Callable[[dict], None] | None = None
+
+    def finished_report(self) -> dict | None:
+        """The report of an earlier run that is still current, once its switch is complete."""
+        self._switch(self._load())
+        return super().finished_report()
+
+    def run(self, work: Callable[[Workspace], dict], resume: bool = False) -> dict:
+        """Do the work, which gets a workspace that stands in for the root, and return its report.
+
+        Of two runs of the same stage at once, the later takes the attempt over and the earlier fails.
+        """
+        if (report := self.finished_report()) is not None and resume:
+            log.info("The stage '%s' is up to date", self.name)
+            return report
+        earlier, owner = self._load(), uuid.uuid4().hex
+        attempt = earlier.get("attempt", owner) if self._began_alike(earlier) else owner
+        record = {"settings": self.settings, "inputs": self._fingerprints(self.inputs), "attempt": attempt}
+        self._store(record | {"owner": owner})
+        record["switching_to"] = work(Workspace(self.workspace.spark, self._in_attempt(record, "new")))
+        if self._load().get("owner") != owner:
+            raise RuntimeError(f"Another run has taken over the stage '{self.name}' in {self.workspace.root}")
+        self._store(record)
+        self._switch(record)
+        return record["switching_to"]
+
+    def current(self, output: str) -> str:
+        """Where to read an output. That is its own place, unless a switch stopped before reaching it."""
+        record = self._load()
+        waiting = "switching_to" in record and self._in_attempt(record, "new", output)
+        return waiting if waiting and files.exists(self.workspace.spark, waiting) else output
+
+    def _switch(self, record: dict) -> None:
+        if "switching_to" not in record:
+            return
+        spark, report = self.workspace.spark, record["switching_to"]
+        for output in self.outputs:
+            if files.exists(spark, successor := self._in_attempt(record, "new", output)):
+                if files.exists(spark, output):
+                    files.move_folder(spark, output, self._in_attempt(record, "replaced", output))
+                files.move_folder(spark, successor, output)
+        if self.announce:
+            self.announce(report)
+        began = {name: record[name] for name in ("settings", "inputs")}
+        self._store(began | {"outputs": self._fingerprints(self.outputs), "report": report})
+
+    def _in_attempt(self, record: dict, side: str, output: str | None = None) -> str:
+        below = [output.removeprefix(self.workspace.root).lstrip("/")] if output else []
+        return self.workspace.path("attempts", self.name, record["attempt"], side, *below)
