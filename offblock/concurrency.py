@@ -1,6 +1,7 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -25,3 +26,18 @@ def concurrently(
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+class Once:
+    """Results by key, each computed once. A thread waits only for the key that it asks for."""
+
+    def __init__(self):
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict = {}
+
+    def get(self, key: Item, compute: Callable[[Item], Result]) -> Result:
+        """The key's result, from `compute(key)` if it has none yet."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute(key)
+        return self._results[key]

@@ -1,10 +1,11 @@
-"""The three kinds of regressor, each with its encoding and the candidates that are tried."""
+"""The three kinds of regressor and a classifier, each with its encoding and the candidates that are tried."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.ml import Model, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,14 @@ def linear_regression(
     ).fit(encoded)
 
 
+def logistic_regression(encoded: DataFrame, label: str, reg_param: float = 0.1) -> Model:
+    """Multinomial logistic regression with free intercepts and a ridge penalty on the standardised coefficients."""
+    model = LogisticRegression(labelCol=label, family="multinomial", regParam=reg_param, tol=1e-9).fit(encoded)
+    # The training summary holds the session, which cannot be sent to tasks once it has observed a query.
+    model._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def random_forest(
     encoded: DataFrame, label: str, max_depth: int = 5, num_trees: int = 10, max_bins: int = 400
 ) -> Model:
@@ -54,11 +63,14 @@ def gradient_boosting(
     max_depth: int = 5,
     num_trees: int = BOOSTING_ROUNDS,
     max_bins: int = 400,
+    checkpoint_interval: int = 2,
+    cache_node_ids: bool = False,
 ) -> Model:
     """Boosted regression trees with squared loss. `max_bins` is raised as for the forest.
 
-    The residuals descend from every earlier tree, and each job would ship all those trees with
-    its tasks. Frequent checkpoints prevent that, and bound the rework after a lost executor.
+    The last two parameters change the cost and not the model. The residuals descend from every earlier
+    tree, and each job would ship all those trees with its tasks. Frequent checkpoints prevent that,
+    and bound the rework after a lost executor.
     """
     files.enable_checkpoints(encoded.sparkSession)
     return GBTRegressor(
@@ -67,7 +79,8 @@ def gradient_boosting(
         maxIter=num_trees,
         stepSize=0.1,
         maxBins=max(max_bins, most_categories(encoded)),
-        checkpointInterval=2,
+        checkpointInterval=checkpoint_interval,
+        cacheNodeIds=cache_node_ids,
         seed=SEED,
     ).fit(encoded)
 
@@ -76,7 +89,8 @@ def gradient_boosting(
 class Family:
     """A way to encode features, a way to fit the encoded rows, and the parameters to search.
 
-    `order_matters` tells whether a fit depends on how its rows are partitioned and sorted.
+    `order_matters` tells whether a fit depends on how its rows are partitioned and sorted. `passes`
+    estimates from a fit's parameters how often it goes over all features of all rows.
     """
 
     name: str
@@ -84,6 +98,7 @@ class Family:
     fit: Callable[..., Model]
     grid: Mapping[str, Sequence]
     order_matters: bool
+    passes: Callable[..., float] = lambda **parameters: 1
 
     @property
     def candidates(self) -> list[dict]:
@@ -108,6 +123,7 @@ FOREST = Family(
     random_forest,
     {"max_depth": (5, 10), "num_trees": (5, 10), "max_bins": (388, 400)},
     order_matters=True,
+    passes=lambda max_depth=5, num_trees=10, **others: max_depth * num_trees / 3,
 )
 BOOSTING = Family(
     "gbt",
@@ -115,8 +131,10 @@ BOOSTING = Family(
     gradient_boosting,
     {"max_depth": (5, 10), "max_bins": (388, 400)},
     order_matters=True,
+    passes=lambda max_depth=5, num_trees=BOOSTING_ROUNDS, **others: max_depth * num_trees,
 )
 FAMILIES = (LINEAR, FOREST, BOOSTING)
+LOGISTIC = Family("logistic", linear_features, logistic_regression, {}, order_matters=False)
 
 # The column type in which each parameter is reported.
 PARAMETER_TYPES = {
@@ -125,4 +143,6 @@ PARAMETER_TYPES = {
     "max_depth": "int",
     "num_trees": "int",
     "max_bins": "int",
+    "checkpoint_interval": "int",
+    "cache_node_ids": "boolean",
 }

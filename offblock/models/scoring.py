@@ -20,7 +20,7 @@ def predict(model: PipelineModel, rows: DataFrame, output: str = PREDICTION) ->
 
 
 def predict_any(
-    model: PipelineModel, rows: DataFrame, roles: FeatureRoles, keep: Sequence[str]
+    model: PipelineModel, rows: DataFrame, roles: FeatureRoles, keep: Sequence[str | Column]
 ) -> DataFrame:
     """Score rows that may have gaps, in one pass and without losing any.
 

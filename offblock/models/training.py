@@ -2,8 +2,7 @@
 
 import logging
 import math
-import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
@@ -11,12 +10,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.concurrency import concurrently
+from offblock.concurrency import Once
 from offblock.functions.draws import fold_number
 from offblock.functions.values import named
 from offblock.models.encoding import FEATURES
 from offblock.models.families import Family
+from offblock.models.fit_queue import FITS
 from offblock.models.roles import FeatureRoles
+from offblock.sources.event_log import step
 from offblock.sources.tables import materialized
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ class TrainingSet:
     roles: FeatureRoles
     fold_sizes: tuple[int, ...]
     parallel_fits: int
-    _encoders: dict = field(default_factory=dict, repr=False)
+    _encoders: Once = field(default_factory=Once, repr=False)
 
     @property
     def size(self) -> int:
@@ -49,10 +50,12 @@ class TrainingSet:
 
     def encoder(self, family: Family, without_fold: int | None) -> PipelineModel:
         """The family's encoder, fitted on all rows or without a fold. Families that encode alike share it."""
-        slot = self._encoders.setdefault((family.encoder, without_fold), [threading.Lock(), None])
-        with slot[0]:
-            slot[1] = slot[1] or family.encoder(self.roles).fit(self.rows.where(_outside(without_fold)))
-        return slot[1]
+        rows = self.rows.where(_outside(without_fold))
+        return self._encoders.get((family.encoder, without_fold), lambda _: family.encoder(self.roles).fit(rows))
+
+    def in_turn(self, task: Callable, items: Iterable, passes: Callable[..., float]) -> list:
+        """Apply a task to each item through the application's queue, given the passes that it makes over the rows."""
+        return FITS.run(self.rows.sparkSession, task, items, lambda item: passes(item) * self.size, self.parallel_fits)
 
 
 @contextmanager
@@ -91,8 +94,8 @@ def training_set(
         cleanup.callback(rows.unpersist)
         fold_sizes = _count_folds(rows, roles, folds)
         tasks = partitions or tasks_per_fit(sum(fold_sizes), cores)
-        # A fit spends about half its time between jobs, hence twice as many tasks as cores.
-        yield TrainingSet(rows, roles, fold_sizes, parallel_fits=max(2 * cores // max(tasks, 2), 2))
+        # A fit spends much of its time between jobs, so it takes more tasks than cores to fill them.
+        yield TrainingSet(rows, roles, fold_sizes, parallel_fits=max(3 * cores // (tasks + 1), 2))
 
 
 def tasks_per_fit(n_rows: int, cores: int) -> int:
@@ -102,21 +105,24 @@ def tasks_per_fit(n_rows: int, cores: int) -> int:
 
 @dataclass(frozen=True)
 class Encoded:
-    """An encoder fitted on part of a training set, and all of that set's rows encoded with it."""
+    """An encoder fitted on part of a training set, all of that set's rows encoded with it, and the step that took."""
 
     encoder: PipelineModel
     rows: DataFrame
     fitted_on: Column
     label: str
+    step: dict
 
     @classmethod
     def learn(cls, family: Family, training: TrainingSet, without_fold: int | None = None) -> "Encoded":
         """Fit the family's encoder on all rows, or on those outside a fold; cache the encoded rows."""
-        label, encoder = training.roles.label, training.encoder(family, without_fold)
-        # The name keeps this cache entry apart from that of another family with the same encoder.
-        rows = encoder.transform(training.rows).select(FEATURES, named(label), FOLD, F.lit(family.name)).persist()
-        rows.count()
-        return cls(encoder, rows, _outside(without_fold), label)
+        name = "encoding" if without_fold is None else f"fold{without_fold}_encoding"
+        with step(training.rows.sparkSession, name) as encoding:
+            label, encoder = training.roles.label, training.encoder(family, without_fold)
+            # The name keeps this cache entry apart from that of another family with the same encoder.
+            rows = encoder.transform(training.rows).select(FEATURES, named(label), FOLD, F.lit(family.name)).persist()
+            rows.count()
+        return cls(encoder, rows, _outside(without_fold), label, encoding)
 
     def fit(self, family: Family, parameters: Mapping) -> PipelineModel:
         """The whole pipeline of encoder and regressor, fitted on the encoder's rows."""
@@ -124,20 +130,37 @@ class Encoded:
         return PipelineModel([*self.encoder.stages, regressor])
 
 
+@contextmanager
+def encodings(
+    family: Family, training: TrainingSet, without_folds: Iterable[int | None], passes: float
+) -> Iterator[dict[int | None, Encoded]]:
+    """The rows as encoded without each of some folds, cached for the length of a block.
+
+    They wait in the queue as long as a fit of that many passes would, and so are not cached early.
+    """
+    encoded = {}
+
+    def encode(fold: int | None) -> None:
+        encoded[fold] = Encoded.learn(family, training, fold)
+
+    try:
+        training.in_turn(encode, without_folds, lambda fold: passes)
+        yield encoded
+    finally:
+        for encoding in encoded.values():
+            encoding.rows.unpersist()
+
+
 def fit_models(
     family: Family, training: TrainingSet, candidates: Sequence[Mapping]
 ) -> list[PipelineModel]:
     """One pipeline per set of parameters, fitted on all rows. They share one encoding."""
-    encoded = Encoded.learn(family, training)
-    try:
-        return concurrently(
-            training.rows.sparkSession,
-            lambda parameters: encoded.fit(family, parameters),
-            candidates,
-            training.parallel_fits,
-        )
-    finally:
-        encoded.rows.unpersist()
+
+    def passes(parameters: Mapping) -> float:
+        return family.passes(**parameters)
+
+    with encodings(family, training, [None], max(map(passes, candidates))) as encoded:
+        return training.in_turn(lambda parameters: encoded[None].fit(family, parameters), candidates, passes)
 
 
 def fit_model(
