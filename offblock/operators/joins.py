@@ -1,11 +1,15 @@
-"""Joins to lookups, and keyed replacement of rows."""
+"""Joins to lookups, keyed replacement of rows, and chains of links."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.values import named
+from offblock.sources.tables import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -45,3 +49,37 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """
     untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
     return untouched.unionByName(changes, allowMissingColumns=True)
+
+
+def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
+    """Replace each node's `parent` by the end of its chain of parents, and add the `n_hops` to there.
+
+    Each round every node jumps to its parent's parent, so a chain of n links takes log2(n) joins and
+    no chain is ever gathered in one task. A node has one row, and a cycle is an error.
+    """
+    reached = links.withColumn("n_hops", F.lit(1))
+    for _ in range(30):
+        onward = reached.select(node, parent, "n_hops").toDF(parent, "_next", "_more")
+        jumps = materialize(reached.join(onward, parent, "left"))
+        if jumps.where(F.col("_next").isNotNull()).isEmpty():
+            return reached
+        further = {parent: F.coalesce("_next", parent), "n_hops": F.col("n_hops") + F.coalesce("_more", F.lit(0))}
+        reached = jumps.withColumns(further).select(*reached.columns)
+    raise ValueError(f"The links from {node} to {parent} run in a circle")
+
+
+def near_ids(df: DataFrame, ids: DataFrame, name: str, n_ranges: int = 64) -> DataFrame:
+    """The rows whose integer `name` lies in one of a few ranges that cover all its values in `ids`.
+
+    Unlike a join, the ranges reach the scan, which skips all row groups outside them. The values are
+    summed up in at most 4,097 bands, and the ranges are cut at the widest gaps between those.
+    """
+    value = named(name)
+    least, greatest = ids.agg(F.min(value), F.max(value)).first()
+    if least is None:
+        return df.limit(0)
+    by_band = ids.where(value.isNotNull()).groupBy(F.floor(value / ((greatest - least) / 4096 + 1)))
+    bands = sorted(row[1:] for row in by_band.agg(F.min(value), F.max(value)).collect())
+    by_gap = sorted(range(1, len(bands)), key=lambda place: bands[place - 1][1] - bands[place][0])
+    cuts = [0, *sorted(by_gap[: n_ranges - 1]), len(bands)]
+    return df.where(reduce(or_, (value.between(bands[start][0], bands[end - 1][1]) for start, end in pairwise(cuts))))

@@ -10,7 +10,7 @@ from offblock.functions.values import is_finite
 from offblock.models.families import LINEAR
 from offblock.models.scoring import PREDICTION, predict_any
 from offblock.operators.columns import union_by_name
-from offblock.operators.joins import broadcast_if_small
+from offblock.operators.joins import broadcast_if_small, near_ids
 from offblock.plans.scoring import schedule_model
 from offblock.schema import FLIGHT_ID, FORECAST_TYPES, LABEL, LEDGER_METRICS, RUN_REPORT_TYPES, SCHEDULE_TYPES
 from offblock.sources import files
@@ -123,16 +123,6 @@ def stream_upsert_results(
     return ledger.read().drop("finished_at")
 
 
-def flights_in_range_of(flights: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The flights between the forecasts' least and greatest id.
-
-    Ids are given on receipt, so a batch covers a narrow range, and the scan skips all row groups
-    outside it.
-    """
-    least, greatest = forecasts.agg(F.min(FLIGHT_ID), F.max(FLIGHT_ID)).first()
-    return flights.where(F.col(FLIGHT_ID).between(F.lit(least), F.lit(greatest)))
-
-
 def _ledger_partitions(workspace: Workspace, wanted: int) -> int:
     """The ledger's number of partitions. With another, a bucket's stored rows would not be found."""
     spark, record = workspace.spark, workspace.path("ledger_partitions")
@@ -146,12 +136,13 @@ def _ledger_partitions(workspace: Workspace, wanted: int) -> int:
 
 def _add_forecasts(stored: DataFrame, forecasts: DataFrame, flights: DataFrame) -> DataFrame:
     # Counting and pairing are kept apart so that the join is an inner one. Then a batch that is
-    # small enough can be sent to the flights, and the flights need no shuffle.
+    # small enough can be sent to the flights, and the flights need no shuffle. Ids are given on
+    # receipt, so those of a batch lie close together, and few of the flights need to be read.
     counted = forecasts.select(*_MODEL_DAY, F.lit(1).alias("n_forecasts"))
     predicted = forecasts.where(is_finite(F.col(PREDICTION))).select(*_MODEL_DAY, FLIGHT_ID, PREDICTION)
     error = F.col(PREDICTION) - F.col(LABEL)
     paired = (
-        flights_in_range_of(flights, predicted)
+        near_ids(flights, predicted, FLIGHT_ID)
         .where(has_usable_label())
         .select(FLIGHT_ID, LABEL)
         .join(broadcast_if_small(predicted), FLIGHT_ID)

@@ -1,8 +1,12 @@
 """Two ways to write batches to plain Parquet tables so that a repeated batch changes nothing."""
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from posixpath import join
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,17 @@ from offblock.sources.tables import read_or_empty, read_parquet, small_table, wr
 PART = "part"
 BATCH = "batch_id"
 
+# Spark's readers pass over names that begin with an underscore.
+_INDEX = "_index"
+
+
+class _Segment(NamedTuple):
+    """A folder under a table that has the keys of `size` batches, up to `last_batch`, for one partition."""
+
+    folder: str
+    last_batch: int
+    size: int
+
 
 def calendar_part(moment: Column, pattern: str) -> Column:
     """A partition name from a date or time, such as its `yyyy` or `yyyy-MM`."""
@@ -73,15 +88,58 @@ class DistinctLog(_PartitionedTable):
     Streaming deduplication would have to keep every id in memory for ever, or else forget some and
     let late copies through. Here the table itself remembers them. Copies fall in the same
     partition, so a batch is compared only with the ids of the partitions that it touches.
+
+    A small index per partition names the folders that hold its ids, so a batch never lists the table.
+    Whenever `merge_after` of them stand for equally many batches, their ids are copied into one. A
+    partition that n batches wrote to is then looked up in a number of folders that grows as log(n).
     """
 
     key: str
+    merge_after: int = 16
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows whose key no earlier batch brought, and return those rows."""
-        stored = read_or_empty(self.spark, self.path, {self.key: self.types[self.key], BATCH: "bigint", PART: "string"})
-        earlier = stored.where(F.col(PART).isin(self._parts_of(batch)) & (F.col(BATCH) < batch_id)).select(self.key)
+        self._index_older_batches()
+        segments = {part: self._segments_before(batch_id, part) for part in self._parts_of(batch)}
+        earlier = self._keys_in([segment for listed in segments.values() for segment in listed])
         new = self._with_part(batch).distinct().join(earlier, self.key, "left_anti")
         folder = join(self.path, f"{BATCH}={batch_id}")
         write_partitions(new, folder, [PART], keep_others=False)
+        for part, segment in self._segments_of(batch_id).items():
+            files.write_text(self.spark, self._index(part), json.dumps([*segments[part], segment]))
         return read_or_empty(self.spark, folder, self.types)
+
+    def _index(self, part: str) -> str:
+        return join(self.path, _INDEX, f"{part}.json")
+
+    def _segments_of(self, batch_id: int) -> dict[str, _Segment]:
+        folder = f"{BATCH}={batch_id}"
+        names = files.list_names(self.spark, join(self.path, folder))
+        return {unquote(name.partition("=")[2]): _Segment(join(folder, name), batch_id, 1) for name in names}
+
+    def _segments_before(self, batch_id: int, part: str) -> list[_Segment]:
+        listed = (_Segment(*entry) for entry in json.loads(files.read_text(self.spark, self._index(part)) or "[]"))
+        segments = [segment for segment in listed if segment.last_batch < batch_id]
+        while len(last := segments[-self.merge_after :]) == self.merge_after and last[0].size == last[-1].size:
+            folder = files.new_folder(self.spark, "keys", parent=_INDEX)
+            write_parquet(self._keys_in(last), join(self.path, folder))
+            segments[-len(last) :] = [_Segment(folder, last[-1].last_batch, sum(segment.size for segment in last))]
+        return segments
+
+    def _keys_in(self, segments: list[_Segment]) -> DataFrame:
+        types = {self.key: self.types[self.key]}
+        if not segments:
+            return small_table(self.spark, [], types)
+        return self.spark.read.schema(ddl(types)).parquet(*(join(self.path, segment.folder) for segment in segments))
+
+    def _index_older_batches(self) -> None:
+        """Give a table that has no index yet one of the batches that it holds."""
+        if files.exists(self.spark, complete := join(self.path, _INDEX, "complete")):
+            return
+        by_part = defaultdict(list)
+        for batch_id in sorted(int(name.partition("=")[2]) for name in files.list_names(self.spark, self.path)):
+            for part, segment in self._segments_of(batch_id).items():
+                by_part[part].append(segment)
+        for part, segments in by_part.items():
+            files.write_text(self.spark, self._index(part), json.dumps(segments))
+        files.write_text(self.spark, complete, "")
