@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from offblock.functions.values import named, quoted
+from offblock.functions.values import is_missing, named, quoted
 
 SPARSE_SHARE = 0.8
 
@@ -35,6 +37,11 @@ class NullProfile:
         """Measure all columns in one pass."""
         return cls.from_aggregates(df.columns, df.agg(*cls.aggregates(df.columns)).first())
 
+    def replacing(self, old: "NullProfile", new: "NullProfile") -> "NullProfile":
+        """The profile that the table has once some of its rows, `old`, are replaced by others."""
+        nulls = {name: n - old.nulls[name] + new.nulls[name] for name, n in self.nulls.items()}
+        return NullProfile(self.n_rows - old.n_rows + new.n_rows, nulls)
+
     def sparse_columns(self, threshold: float = SPARSE_SHARE) -> list[str]:
         """The columns whose share of nulls is strictly above the threshold."""
         return [name for name, n in self.nulls.items() if n and n / self.n_rows > threshold]
@@ -91,6 +98,19 @@ def drop_incomplete_rows(df: DataFrame, names: Sequence[str] | None = None) -> D
     return df.dropna(subset=[quoted(name) for name in names or df.columns])
 
 
+def drop_rows_with_own_gaps(df: DataFrame, absent: str) -> DataFrame:
+    """`drop_incomplete_rows` for rows from sources with different columns.
+
+    The column `absent`, which is consumed, lists in lower case the columns that the row's own source
+    lacks. A null there is no gap, while in a row from a source that has the column it is one.
+    """
+    whole = (
+        ~is_missing(named(name), kind) | F.array_contains(named(absent), name.lower())
+        for name, kind in df.drop(absent).dtypes
+    )
+    return df.where(reduce(and_, whole, F.lit(True))).drop(absent)
+
+
 def filter_outliers(df: DataFrame, name: str, upper: float) -> DataFrame:
     """Keep the rows whose value is at most `upper`. Null and NaN go; there is no lower bound."""
     return df.where(named(name) <= upper)

@@ -5,7 +5,7 @@ is gathered while the rows pass on their way to the cleaned table.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from posixpath import join
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from offblock.flights import with_airline
 from offblock.functions.clock import hhmm_hour, hhmm_to_clock, time_of_day
-from offblock.functions.fields import parsing_wide_rows
+from offblock.functions.values import named
 from offblock.operators.columns import conform, drop_columns, normalize_names, present
-from offblock.operators.nulls import NullProfile, drop_incomplete_rows, drop_sparse_columns
+from offblock.operators.nulls import NullProfile, drop_incomplete_rows, drop_rows_with_own_gaps, drop_sparse_columns
 from offblock.schema import (
     CAUSE_COLUMNS,
     CLEANED_TYPES,
@@ -25,7 +25,8 @@ from offblock.schema import (
     RARE_COLUMNS,
     REDUNDANT_COLUMNS,
 )
-from offblock.sources.csv_files import read_lookup_csv
+from offblock.sessions import parsing_session
+from offblock.sources.csv_files import ABSENT, read_lookup_csv
 from offblock.sources.deliveries import (
     LOOKUP_FILE,
     YEARS,
@@ -35,7 +36,7 @@ from offblock.sources.deliveries import (
     find_deliveries,
     read_deliveries,
 )
-from offblock.sources.inference import columns_that_some_files_lack, count_value_kinds, file_types, reconcile_types
+from offblock.sources.inference import column_presence, count_value_kinds, file_types, reconcile_types
 from offblock.sources.tables import materialized, read_parquet, read_table, table_path, write_parquet
 from offblock.workspace import Stage, Workspace
 
@@ -61,21 +62,29 @@ def clean(raw: DataFrame, airlines: DataFrame) -> DataFrame:
     return _complete_rows(drop_sparse_columns(_named_flights(normalize_names(raw, FLIGHT_TYPES), airlines)))
 
 
-def store_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame, optional: Collection[str] = ()) -> dict:
+def null_profile(raw: DataFrame, airlines: DataFrame) -> NullProfile:
+    """The null counts by which `clean` tells the sparse columns."""
+    return NullProfile.of(_named_flights(normalize_names(raw, FLIGHT_TYPES), airlines))
+
+
+def clean_part(raw: DataFrame, airlines: DataFrame, sparse: Sequence[str]) -> DataFrame:
+    """What `clean` makes of some of a table's flights, given the whole table's sparse columns."""
+    return _complete_rows(_named_flights(normalize_names(raw, FLIGHT_TYPES), airlines).drop(*sparse))
+
+
+def store_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame) -> dict:
     """Replace the cleaned table with the rows of `clean`, and report its shape and nulls.
 
     Which columns are sparse is known only once all rows are read, but it is nearly always the rare
     ones. So the table is written on that assumption while the nulls are counted, and is written a
     second time only if the counts prove it wrong.
-
-    A null in an `optional` column, named in lower case, does not make a row incomplete.
     """
     raw = normalize_names(raw, FLIGHT_TYPES)
     assumed = present(raw, RARE_COLUMNS)
-    report = _write_cleaned(workspace, raw, airlines, assumed, optional)
+    report = _write_cleaned(workspace, raw, airlines, assumed)
     if set(report["sparse_columns"]).difference(CAUSE_COLUMNS) != set(assumed):
         log.info("The sparse columns are %s and not the usual ones; writing again", report["sparse_columns"])
-        report = _write_cleaned(workspace, raw, airlines, report["sparse_columns"], optional)
+        report = _write_cleaned(workspace, raw, airlines, report["sparse_columns"])
     log.info("Read %(n_raw)d rows, and dropped the sparse columns %(sparse_columns)s", report)
     _log_nulls("before", report["null_pct_before"])
     _log_nulls("after", report["null_pct_after"])
@@ -83,15 +92,20 @@ def store_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame, opt
     return report
 
 
+def parquet_cleaning(workspace: Workspace, data_dir: str) -> Stage:
+    """The stage that `clean_parquet_stage` runs."""
+    return _stage(workspace, [table_path(data_dir, name) for name in ("flights", "airlines")], "tables")
+
+
 def clean_parquet_stage(workspace: Workspace, data_dir: str, resume: bool = False) -> dict:
     """Clean the tables `flights` and `airlines` of a data folder."""
-    tables = ("flights", "airlines")
+    stage = parquet_cleaning(workspace, data_dir)
 
     def work() -> dict:
-        flights, airlines = (read_table(workspace.spark, data_dir, name) for name in tables)
+        flights, airlines = (read_parquet(workspace.spark, path) for path in stage.inputs)
         return store_cleaned(workspace, flights, airlines)
 
-    return _run(workspace, [table_path(data_dir, name) for name in tables], "parquet", work, resume)
+    return stage.run(work, resume)
 
 
 def clean_csv_stage(
@@ -112,18 +126,19 @@ def clean_csv_stage(
     def work() -> dict:
         airlines = read_lookup_csv(spark, join(data_dir, LOOKUP_FILE))
         found, skipped = find_deliveries(spark, data_dir, names, skip_unreadable)
-        with parsing_wide_rows(spark):
-            return store_cleaned(workspace, read_deliveries(spark, found), airlines) | {"skipped_files": skipped}
+        raw = read_deliveries(parsing_session(spark), found)
+        return store_cleaned(workspace, raw, airlines) | {"skipped_files": skipped}
 
-    return _run(workspace, [join(data_dir, name) for name in (*names, LOOKUP_FILE)], "csv", work, resume)
+    return _stage(workspace, [join(data_dir, name) for name in (*names, LOOKUP_FILE)], "csv").run(work, resume)
 
 
 def clean_inferred_stage(workspace: Workspace, data_dir: str, resume: bool = False) -> dict:
     """Clean all monthly CSV files of a folder without a declared schema or range of years.
 
     One more pass infers each file's types, which are stored as `file_types`, and settles on one
-    type per column. A column that some files lack is null in their rows. It goes if that makes it
-    sparse, and otherwise stays without costing any row.
+    type per column. A column that some files lack is null in their rows, and goes if that makes it
+    sparse. Otherwise those rows are excused, while a row is still dropped for a null in a column that
+    its own file has. `column_presence` counts both kinds for each file and column.
     """
     spark = workspace.spark
     names = delivered_files(spark, data_dir)
@@ -131,15 +146,16 @@ def clean_inferred_stage(workspace: Workspace, data_dir: str, resume: bool = Fal
     def work() -> dict:
         airlines = read_lookup_csv(spark, join(data_dir, LOOKUP_FILE))
         found, skipped = find_deliveries(spark, data_dir, names)
-        with materialized(count_value_kinds(DeliveryLines.from_files(spark, found))) as kinds:
+        lines = DeliveryLines.from_files(spark, found)
+        with materialized(count_value_kinds(lines)) as kinds:
             write_parquet(file_types(kinds), workspace.path("file_types"))
-            types, optional = reconcile_types(kinds), columns_that_some_files_lack(kinds)
-        raw = read_deliveries(spark, found, types, allow_missing=True)
-        with parsing_wide_rows(spark):
-            return store_cleaned(workspace, raw, airlines, optional) | {"skipped_files": skipped, "types": types}
+            write_parquet(column_presence(lines, kinds), workspace.path("column_presence"))
+            types = reconcile_types(kinds)
+        raw = read_deliveries(parsing_session(spark), found, types, allow_missing=True)
+        return store_cleaned(workspace, raw, airlines) | {"skipped_files": skipped, "types": types}
 
     inputs = [join(data_dir, name) for name in (*names, LOOKUP_FILE)]
-    return _run(workspace, inputs, "inferred", work, resume)
+    return _stage(workspace, inputs, "inferred").run(work, resume)
 
 
 def read_cleaned(workspace: Workspace) -> DataFrame:
@@ -172,21 +188,24 @@ def _named_flights(raw: DataFrame, airlines: DataFrame) -> DataFrame:
     return drop_columns(with_airline(raw, airlines), REDUNDANT_COLUMNS)
 
 
-def _complete_rows(dense: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+def _complete_rows(dense: DataFrame) -> DataFrame:
     kept = drop_columns(dense, CAUSE_COLUMNS)
-    required = [name for name in kept.columns if name.lower() not in optional]
-    return with_readable_times(drop_incomplete_rows(kept, required))
+    if ABSENT not in kept.columns:
+        return with_readable_times(drop_incomplete_rows(kept))
+    # A file without carrier codes cannot be expected to yield airline names.
+    absent = named(ABSENT)
+    implied = F.when(F.array_contains(absent, "operating_airline"), F.array_append(absent, "airline")).otherwise(absent)
+    return with_readable_times(drop_rows_with_own_gaps(kept.withColumn(ABSENT, implied), ABSENT))
 
 
-def _write_cleaned(
-    workspace: Workspace, raw: DataFrame, airlines: DataFrame, without: Sequence[str], optional: Collection[str]
-) -> dict:
+def _write_cleaned(workspace: Workspace, raw: DataFrame, airlines: DataFrame, without: Sequence[str]) -> dict:
     read, joined, written = Observation(), Observation(), Observation()
-    named = _named_flights(raw.observe(read, F.count("*").alias("n_rows")), airlines)
-    cleaned = _complete_rows(named.observe(joined, *NullProfile.aggregates(named.columns)).drop(*without), optional)
+    flights = _named_flights(raw.observe(read, F.count("*").alias("n_rows")), airlines)
+    columns = flights.drop(ABSENT).columns
+    cleaned = _complete_rows(flights.observe(joined, *NullProfile.aggregates(columns)).drop(*without))
     write_parquet(cleaned.observe(written, *NullProfile.aggregates(cleaned.columns)), workspace.cleaned)
 
-    before = NullProfile.from_aggregates(named.columns, joined.get)
+    before = NullProfile.from_aggregates(columns, joined.get)
     after = NullProfile.from_aggregates(cleaned.columns, written.get)
     sparse = before.sparse_columns()
     return {
@@ -195,16 +214,14 @@ def _write_cleaned(
         "n_clean": after.n_rows,
         "n_columns": len(cleaned.columns),
         "sparse_columns": sparse,
-        "null_pct_before": before.percentages([name for name in named.columns if name not in sparse]),
+        "null_counts": before.nulls,
+        "null_pct_before": before.percentages([name for name in columns if name not in sparse]),
         "null_pct_after": after.percentages(cleaned.columns),
     }
 
 
-def _run(
-    workspace: Workspace, inputs: Sequence[str], source: str, work: Callable[[], dict], resume: bool
-) -> dict:
-    stage = Stage(workspace, CLEANING_STAGE, inputs, [workspace.cleaned], {"source": source})
-    return stage.run(work, resume)
+def _stage(workspace: Workspace, inputs: Sequence[str], source: str) -> Stage:
+    return Stage(workspace, CLEANING_STAGE, inputs, [workspace.cleaned], {"source": source})
 
 
 def _log_nulls(moment: str, percentages: dict[str, float]) -> None:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
 from offblock.functions.clock import is_invalid_hhmm
-from offblock.functions.fields import parsing_wide_rows
 from offblock.schema import CLOCK_COLUMNS, FLIGHT_ID, LABEL, RECORD_TYPES
+from offblock.sessions import parsing_session
 from offblock.sources.csv_files import FILE_NAME
 from offblock.sources.deliveries import DeliveryLines, field_place, raw_field, typed_field
-from offblock.sources.tables import materialized, read_table, write_parquet
+from offblock.sources.tables import materialized, read_parquet, read_table, write_parquet
 from offblock.workspace import Workspace
 
 
@@ -59,14 +59,14 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, root: str | None =
     The lines are checked once and both tables are cut from that result, so each is in exactly one.
     """
     workspace = Workspace.at(spark, root)
-    is_bad = F.col("reason").isNotNull()
-    with parsing_wide_rows(spark), materialized(check_lines(DeliveryLines.from_tables(spark, data_dir))) as checked:
+    is_bad, bad_lines = F.col("reason").isNotNull(), workspace.path("quarantine", "lines")
+    with materialized(check_lines(DeliveryLines.from_tables(parsing_session(spark), data_dir))) as checked:
         tables = (
-            (checked.where(is_bad).drop(*RECORD_TYPES), workspace.path("quarantine", "lines")),
+            (checked.where(is_bad).drop(*RECORD_TYPES), bad_lines),
             (checked.where(~is_bad).select("line_id", FILE_NAME, *RECORD_TYPES), workspace.path("good_lines")),
         )
-        bad, _ = concurrently(spark, lambda table: write_parquet(*table), tables)
-    return bad
+        concurrently(spark, lambda table: write_parquet(*table), tables)
+    return read_parquet(spark, bad_lines)
 
 
 def flight_rules() -> dict[str, Column]:

@@ -19,8 +19,8 @@ from offblock.sources.deliveries import (
     source_month,
     source_year,
 )
-from offblock.sources.inference import count_value_kinds, file_types
-from offblock.sources.tables import read_table, small_table
+from offblock.sources.inference import column_presence, count_value_kinds, file_types
+from offblock.sources.tables import materialize, read_table, small_table
 
 
 def monthly_file_inventory(spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS) -> DataFrame:
@@ -74,6 +74,15 @@ def infer_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_types(count_value_kinds(DeliveryLines.from_tables(spark, data_dir)))
 
 
+def column_presence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each delivery of any year lacks, and how often it leaves empty those that it has.
+
+    Cleaning with inferred types excuses a row for the first and drops it for the second.
+    """
+    deliveries = DeliveryLines.from_tables(spark, data_dir, years=None)
+    return column_presence(deliveries, materialize(count_value_kinds(deliveries)))
+
+
 def misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file: the rows whose year its name overrides, and those of another month."""
     own_year, flown = F.col("Year"), F.col("FlightDate")

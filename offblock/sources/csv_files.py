@@ -25,6 +25,7 @@ from offblock.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 FILE_NAME = "file_name"
+ABSENT = "_absent_columns"
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,8 @@ def read_csv_files(
     """The non-blank lines of the files as text columns, aligned by name, plus `file_name`.
 
     Empty and absent fields are null and surplus fields are ignored. A nameless column is called by
-    its place. Files must have the same columns, in any order, unless `allow_missing` is set.
+    its place. Files must have the same columns, in any order, unless `allow_missing` is set. Each row
+    then lists in the column `ABSENT`, in lower case, those that its own file lacks.
     """
     if not found:
         raise FileNotFoundError("No CSV file could be loaded")
@@ -104,12 +106,15 @@ def read_csv_files(
     groups = defaultdict(list)
     for file in found:
         groups[layouts[file.header], file.in_parts].append(file.path)
+    all_names = {name.lower() for columns in layouts.values() for name in columns}
     scans = [
         spark.read.csv(paths, ddl(dict.fromkeys(columns, "string")), header=True, escape='"')
         .withColumn(FILE_NAME, _source_name(in_parts))
+        .withColumn(ABSENT, F.lit(sorted(all_names.difference(map(str.lower, columns)))).cast("array<string>"))
         for (columns, in_parts), paths in groups.items()
     ]
-    return union_by_name(scans, allow_missing)
+    rows = union_by_name(scans, allow_missing)
+    return rows if allow_missing else rows.drop(ABSENT)
 
 
 def read_available(

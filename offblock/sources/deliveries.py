@@ -74,7 +74,8 @@ def read_deliveries(
 ) -> DataFrame:
     """The typed rows of deliveries, tagged with their file's year.
 
-    A field that does not parse as its type is null. Columns without a type stay text.
+    A field that does not parse as its type is null. Columns without a type stay text. `allow_missing`
+    is that of `read_csv_files`.
     """
     text = read_csv_files(spark, found, known=types, allow_missing=allow_missing)
     kinds = {name: types.get(name, "string") for name in text.columns}
@@ -107,12 +108,12 @@ class DeliveryLines:
 
     @classmethod
     def from_tables(
-        cls, spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS
+        cls, spark: SparkSession, data_dir: str, years: Iterable[int] | None = YEARS
     ) -> "DeliveryLines":
-        """The expected deliveries in the landing tables `monthly_files` and `monthly_lines`."""
-        loaded = read_table(spark, data_dir, "monthly_files").where(
-            F.col(FILE_NAME).isin(*expected_files(years)) & ~is_blank(F.col("header"))
-        )
+        """The deliveries of some years, or of any, in the landing tables `monthly_files` and `monthly_lines`."""
+        name = F.col(FILE_NAME)
+        is_wanted = name.rlike(rf"^{_ANY_DELIVERY.pattern}\z") if years is None else name.isin(*expected_files(years))
+        loaded = read_table(spark, data_dir, "monthly_files").where(is_wanted & ~is_blank(F.col("header")))
         headers = dict(loaded.select(FILE_NAME, "header").collect())
         return cls(headers, read_table(spark, data_dir, "monthly_lines"))
 

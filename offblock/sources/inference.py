@@ -82,11 +82,30 @@ def reconcile_types(kinds: DataFrame) -> dict[str, str]:
     return {name: _common_type(counts, RECORD_TYPES.get(name)) for name, counts in columns.items()}
 
 
-def columns_that_some_files_lack(kinds: DataFrame) -> set[str]:
-    """From `count_value_kinds`: the lower-case names of the columns that are not in every header."""
-    counts = kinds.groupBy(F.lower("column_name")).agg(F.count_distinct(FILE_NAME))
-    n_files = kinds.select(FILE_NAME).distinct().count()
-    return {name for name, count in counts.collect() if count < n_files}
+def column_presence(deliveries: DeliveryLines, kinds: DataFrame) -> DataFrame:
+    """From `count_value_kinds`: for each file, every column that any file has, in lower case.
+
+    `in_header` tells whether this file has it. If not, its `n_rows` are all `n_excused`: they are null
+    there, and cleaning keeps them. If so, `n_empty` of them leave the field empty, and cleaning drops
+    those unless it drops the column.
+    """
+    headers = {file: set(map(str.lower, header_names(header))) for file, header in deliveries.headers.items()}
+    all_names = sorted(set().union(*headers.values()))
+    expected = small_table(
+        kinds.sparkSession,
+        ((file, name, name in own) for file, own in headers.items() for name in all_names),
+        {FILE_NAME: "string", "column_name": "string", "in_header": "boolean"},
+    )
+    sizes = kinds.groupBy(FILE_NAME).agg(F.max("n_lines").alias("n_rows"))
+    filled = kinds.groupBy(FILE_NAME, F.lower("column_name").alias("column_name")).agg(F.max("n_values").alias("n"))
+    return expected.join(sizes, FILE_NAME).join(filled, [FILE_NAME, "column_name"], "left").select(
+        FILE_NAME,
+        "column_name",
+        "in_header",
+        "n_rows",
+        F.when(F.col("in_header"), 0).otherwise(F.col("n_rows")).alias("n_excused"),
+        F.when(F.col("in_header"), F.col("n_rows") - F.col("n")).otherwise(0).alias("n_empty"),
+    )
 
 
 def _common_type(counts: Row, declared: str | None) -> str:

@@ -22,6 +22,7 @@ TRAINS = "(md5('split:42:' || flight_id) < 'cccccccd')"
 SPLIT = f"CASE WHEN {TRAINS} THEN 'train' ELSE 'test' END"
 LATE_SHARE = "avg(CASE WHEN DepDelayMinutes >= 15 THEN 1.0 ELSE 0.0 END)::DOUBLE"
 EXPECTED_NAME = r"regexp_full_match(file_name, 'Flights_20(18|19|20|21|22)_([1-9]|1[0-2])\.csv')"
+DELIVERY_NAME = r"regexp_full_match(file_name, 'Flights_[0-9]{4}_([1-9]|1[0-2])\.csv')"
 FILE_YEAR = "split_part(file_name, '_', 2)::INT"
 FILE_MONTH = "split_part(split_part(file_name, '_', 3), '.', 1)::INT"
 

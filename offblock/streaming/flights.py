@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
 from offblock.flights import has_usable_label, is_cancelled, is_outlier, with_airline
-from offblock.functions.fields import parsing_wide_rows
 from offblock.operators.columns import conform
 from offblock.operators.joins import upsert
 from offblock.operators.nulls import drop_incomplete_rows, is_sparse
 from offblock.plans.cleaning import with_readable_times
 from offblock.schema import CLEANED_TYPES, CORE_COLUMNS, FLIGHT_TYPES, LABEL, RECORD_TYPES
+from offblock.sessions import parsing_session
 from offblock.sources import files
 from offblock.sources.csv_files import CsvFile, read_lookup_csv
 from offblock.sources.deliveries import LOOKUP_FILE, YEARS, expected_files, read_deliveries
@@ -45,7 +45,7 @@ def stream_clean_monthly_files(
     workspace = Workspace.at(spark, root)
     if any(not name.startswith(f"{BATCH}=") for name in files.list_names(spark, workspace.cleaned)):
         raise ValueError(f"{workspace.cleaned} was written by a batch job; give the stream its own root")
-    expected = expected_files(years)
+    expected, parser = expected_files(years), parsing_session(spark)
 
     def inspect(path: str) -> CsvFile:
         in_parts = basename(path) not in expected
@@ -57,10 +57,9 @@ def stream_clean_monthly_files(
             log.warning("Skipping %s: the file is empty", name)
         if loadable := [file for file in arrived if not file.is_empty]:
             airlines = read_lookup_csv(spark, join(data_dir, LOOKUP_FILE))
-            raw = conform(read_deliveries(spark, loadable, allow_missing=True), RECORD_TYPES)
+            raw = conform(read_deliveries(parser, loadable, allow_missing=True), RECORD_TYPES)
             complete = drop_incomplete_rows(with_airline(raw, airlines).select(*CORE_COLUMNS, "Airline"))
-            with parsing_wide_rows(spark):
-                write_parquet(with_readable_times(complete), join(workspace.cleaned, f"{BATCH}={batch_id}"))
+            write_parquet(with_readable_times(complete), join(workspace.cleaned, f"{BATCH}={batch_id}"))
 
     arrivals = (
         spark.readStream.format("binaryFile")

@@ -157,3 +157,24 @@ def test_no_flight_is_lost_to_an_extra_column(spark, tmp_path, root):
         table.groupBy("Year", "Wind", "Wind_missing").count()
     ) == [("2030", 0.0, 1, 70), ("2031", 2.5, 0, 30)]
     assert table.where("Gate = 'B7'").count() == 1
+
+
+def test_a_null_is_excused_only_in_a_file_without_the_column(spark, tmp_path, root):
+    def without(name: str) -> list[str]:
+        return [other for other in RECORD_TYPES if other != name]
+
+    contents = {
+        "Flights_2030_1.csv": delivery([record(Distance=300.0)] * 30 + [record(Distance=None)] * 10),
+        "Flights_2031_1.csv": delivery([record(), record(TaxiOut=None)], without("Distance")),
+        "Flights_2032_1.csv": delivery([record(Distance=300.0), record(Distance=None)], without("Operating_Airline")),
+        "Flights_2033_1.csv": delivery([record(Operating_Airline="unknown")]),
+    }
+    table = clean_files_of_unknown_schema(spark, write_deliveries(tmp_path / "data", contents), root)
+    assert rows_of(table.groupBy("Year", "Distance", "Distance_missing", "Airline").count()) == [
+        ("2030", 300.0, 0, "Alder Air, Inc.", 30),
+        ("2031", 0.0, 1, "Alder Air, Inc.", 1),
+        ("2032", 300.0, 0, None, 1),
+    ]
+    presence = spark.read.parquet(f"{root}/column_presence").where("column_name = 'distance'")
+    counts = [row[2:] for row in rows_of(presence)]
+    assert counts == [(True, 40, 0, 10), (False, 2, 2, 0), (True, 2, 0, 1), (True, 1, 0, 0)]
