@@ -80,6 +80,24 @@ LEFT JOIN {sql.latest("flight_revisions", "flight_id", "revised_at DESC, revisio
 WHERE withdrawn IS NOT TRUE
 """
 
+REVISED_FLIGHTS = f"""(
+    SELECT f.* REPLACE ({each(_RESTATED, ("DepTime", "DepDelayMinutes", "ArrTime", "ArrDelayMinutes"))})
+    FROM main.flights f
+    LEFT JOIN {sql.latest("flight_revisions", "flight_id", "revised_at DESC, revision_id DESC")} r USING (flight_id)
+    WHERE withdrawn IS NOT TRUE)"""
+_MODELLING_ROWS_BY_FLIGHT = f"""
+    SELECT flight_id, smallest_pct, split, count(*) AS n, any_value(DepDelayMinutes) AS delay,
+        any_value(time_of_day) AS time_of_day, list(prepared ORDER BY Airline) AS content
+    FROM ({PREPARE_TRAINING_DATA}) prepared GROUP BY ALL"""
+REFRESH_TRAINING_SETS = f"""
+SELECT flight_id, CASE WHEN a.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    coalesce(a.n, 0) AS n_before, coalesce(b.n, 0) AS n_after, a.delay AS old_delay, b.delay AS new_delay,
+    a.time_of_day AS old_time_of_day, b.time_of_day AS new_time_of_day, smallest_pct, split
+FROM ({_MODELLING_ROWS_BY_FLIGHT}) a
+FULL JOIN (WITH flights AS {REVISED_FLIGHTS} {_MODELLING_ROWS_BY_FLIGHT}) b USING (flight_id, smallest_pct, split)
+WHERE a.content IS DISTINCT FROM b.content
+"""
+
 READ_RESULTS_LEDGER = f"SELECT * FROM {sql.LEDGER_RUNS}"
 
 UPSERT_RESULTS = f"""
