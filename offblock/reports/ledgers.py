@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.ranking import value_at, with_positions
-from offblock.sources.ledger import ledger_entries, run_key, with_run_key_parts
-from offblock.sources.tables import read_table
+from offblock.sources.ledger import ENTRY_KEY, REPORT_ORDER, ledger_entries, run_key, with_run_key_parts
+from offblock.sources.tables import materialize, read_table
 
 BASE_EXECUTORS = 2
 
@@ -58,6 +58,33 @@ def executor_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ledger_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger's numbered commits as its runs finish: which run inserted an entry, and which replaced what.
+
+    A ledger keeps only the last record of a key, so this is where a rerun that made a model worse
+    shows. `replaced_report_id` is null where the record came from the stored ledger. The commits that
+    are `is_current` are the changes that `upsert_results` makes.
+    """
+    reports = read_table(spark, data_dir, "run_reports").withColumn("run_key", run_key())
+    numbered = with_positions(reports.select(*ENTRY_KEY, *REPORT_ORDER, "rmse").distinct(), ["bucket"], REPORT_ORDER)
+    commits = numbered.select(*ENTRY_KEY, F.col("position").alias("commit_number"), "report_id", "rmse")
+    versions = materialize(with_positions(commits, ENTRY_KEY, ["commit_number"]))
+    stored = ledger_entries(read_table(spark, data_dir, "result_files")).withColumn("position", F.lit(0))
+    predecessors = versions.unionByName(stored, allowMissingColumns=True).select(
+        *ENTRY_KEY,
+        (F.col("position") + 1).alias("position"),
+        F.lit("replace").alias("action"),
+        F.col("report_id").alias("replaced_report_id"),
+        F.col("rmse").alias("replaced_rmse"),
+    )
+    return versions.join(predecessors, [*ENTRY_KEY, "position"], "left").select(
+        *("bucket", "commit_number", "run_key", "report_id"),
+        F.coalesce("action", F.lit("insert")).alias("action"),
+        *("replaced_report_id", "replaced_rmse", "rmse"),
+        (F.col("position") == F.col("group_size")).alias("is_current"),
+    )
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = ledger_entries(read_table(spark, data_dir, "result_files"))
     return with_run_key_parts(entries).where(F.col("model").isNotNull())

@@ -409,3 +409,46 @@ WITH past AS MATERIALIZED {sql.EXAMPLES},
 planned AS MATERIALIZED {sql.FEATURE_ROWS.replace("FROM flights", "FROM (SELECT DISTINCT * FROM flight_schedule)")}
 {stacked(_CATEGORY_SHIFT, CATEGORIES)} UNION ALL {stacked(_NUMBER_SHIFT, NUMBERS)}
 """
+
+COLUMN_PRESENCE_BY_FILE = f"""
+WITH deliveries AS (
+    SELECT file_name, list_transform({sql.fields("header")}, lambda n: lower(replace(trim(n), ' ', '_'))) AS names
+    FROM monthly_files WHERE {sql.DELIVERY_NAME} AND trim(header) <> ''),
+lines AS MATERIALIZED (SELECT file_name, {sql.fields("line")} AS fields FROM monthly_lines WHERE trim(line) <> ''),
+places AS (
+    SELECT file_name, column_name, list_position(names, column_name) AS place
+    FROM deliveries, (SELECT DISTINCT unnest(names) AS column_name FROM deliveries))
+SELECT file_name, column_name, place IS NOT NULL AS in_header, count(fields) AS n_rows,
+    count(fields) FILTER (place IS NULL) AS n_excused,
+    count(fields) FILTER (place IS NOT NULL AND coalesce(fields[place], '') = '') AS n_empty
+FROM places LEFT JOIN lines USING (file_name) GROUP BY file_name, column_name, place
+"""
+
+LEDGER_COMMITS = f"""
+WITH reports AS (SELECT DISTINCT bucket, run_key, finished_at, report_id, rmse FROM {sql.KEYED_REPORTS})
+SELECT r.bucket, row_number() OVER (PARTITION BY r.bucket ORDER BY finished_at, report_id) AS commit_number,
+    r.run_key, report_id,
+    CASE WHEN lag(report_id) OVER earlier IS NULL AND e.run_key IS NULL THEN 'insert' ELSE 'replace' END AS action,
+    lag(report_id) OVER earlier AS replaced_report_id,
+    CASE WHEN lag(report_id) OVER earlier IS NULL THEN e.rmse ELSE lag(r.rmse) OVER earlier END AS replaced_rmse,
+    r.rmse, lead(report_id) OVER earlier IS NULL AS is_current
+FROM reports r LEFT JOIN {sql.LEDGER_ENTRIES} e ON e.bucket = r.bucket AND e.run_key = r.run_key
+WINDOW earlier AS (PARTITION BY r.bucket, r.run_key ORDER BY finished_at, report_id)
+"""
+
+TRACE_KNOCK_ON_DELAYS = """
+WITH RECURSIVE delayed AS (FROM flights WHERE isfinite(LateAircraftDelay) AND LateAircraftDelay > 0),
+links AS MATERIALIZED (
+    SELECT f.flight_id, i.flight_id AS parent
+    FROM delayed f JOIN flights i ON i.Tail_Number = f.Tail_Number AND i.FlightDate = f.FlightDate
+        AND i.Dest = f.Origin AND i.Cancelled = 0 AND i.CRSDepTime < f.CRSDepTime
+    QUALIFY row_number() OVER (PARTITION BY f.flight_id ORDER BY i.CRSDepTime DESC, i.flight_id DESC) = 1),
+ancestors(flight_id, ancestor, n_hops) AS (
+    SELECT flight_id, parent, 1 FROM links
+    UNION ALL SELECT a.flight_id, l.parent, a.n_hops + 1 FROM ancestors a JOIN links l ON l.flight_id = a.ancestor),
+traced AS (SELECT flight_id, max(n_hops) AS n_hops, arg_max(ancestor, n_hops) AS root FROM ancestors GROUP BY 1)
+SELECT f.flight_id, f.LateAircraftDelay, coalesce(n_hops, 0) AS n_hops,
+    root AS root_flight_id, r.Origin AS root_origin, r.DepDelayMinutes AS root_delay,
+    CASE WHEN root IS NOT NULL THEN sum(f.LateAircraftDelay) OVER (PARTITION BY root) END AS root_knock_on_minutes
+FROM delayed f LEFT JOIN traced USING (flight_id) LEFT JOIN flights r ON r.flight_id = root
+"""
