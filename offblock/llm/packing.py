@@ -1,14 +1,18 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing.
 
-Documents are tokenized, and cut only if they exceed a sequence. The pieces are dealt by hash into
-groups of a few thousand. Within a group, differencing divides them among a number of windows so
-that all come out nearly equally full, and that number rises until none is over capacity.
+Documents are tokenized, and at first cut only if they exceed a sequence. The pieces are dealt by hash
+into groups of a few thousand. Within a group, differencing divides them among a number of windows so
+that all come out nearly equally full, and that number rises until none is over capacity. Where the
+lengths fit so badly that this would leave much padding, the number stops short, and the ends that
+stick out of the fuller windows are cut off and fill the emptier ones.
 """
 
 import heapq
 import math
 from bisect import insort
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,14 @@ from offblock.llm.workers import binary_array, chunk_function, offsets_of, read_
 PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
 
 
+class Part(NamedTuple):
+    """Of an item, `length` tokens after the first `skipped`."""
+
+    item: int
+    skipped: int
+    length: int
+
+
 def cut_into_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -60,7 +72,7 @@ def cut_into_pieces(
 
 
 def piece_starts(n_tokens: int, capacity: int, smallest_filler: int) -> list[int]:
-    """Where a document's pieces begin. One that fits a sequence is never cut.
+    """Where a document's pieces begin. One that fits a sequence stays whole.
 
     A longer one fills whole sequences, and its tail is halved again and again, down to
     `smallest_filler`. Differencing needs such small items to level its windows.
@@ -72,14 +84,21 @@ def piece_starts(n_tokens: int, capacity: int, smallest_filler: int) -> list[int
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = ("doc_id", "start"), group_size: int = 4096
+    pieces: DataFrame,
+    capacity: int = 2048,
+    keys: Sequence[str] = ("doc_id", "start"),
+    group_size: int = 4096,
+    max_padding: float = 0.015,
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, gapless from 0.
 
-    The result depends on `keys` and `length` alone, not on partitioning or the order of rows. A
-    task holds one group of about `group_size` pieces at a time; larger groups pad less. Other
-    columns are carried along, but those two are replaced. A piece over capacity is an error, and no
-    rows give no rows.
+    At most `max_padding` of a group's sequences, or less than one of them, is left empty. Pieces are
+    cut further only as far as that takes; a part gets its own `start`, `length` and, if there are any,
+    `ids`. With a `max_padding` of 1 nothing is cut.
+
+    The result depends on `keys` and `length` alone, not on partitioning or the order of rows. A task
+    holds one group of about `group_size` pieces at a time. Other columns are carried along, but the
+    two new ones are replaced. A piece over capacity is an error, and no rows give no rows.
     """
     ship_library(pieces.sparkSession)
     pieces = store(pieces.drop("sequence_id", "offset"))
@@ -88,10 +107,10 @@ def pack_pieces(
     def place(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.drop_columns(group).sort_by([(name, "ascending") for name in (*keys, "length")])
         lengths = rows["length"].to_pylist()
-        sequence, offset = np.zeros((2, len(rows)), np.int64)
-        for number, members in enumerate(fill_windows(lengths, capacity)):
-            sequence[members] = number * n_groups + key[0].as_py()
-            offset[members] = offsets_of([lengths[member] for member in members])[:-1]
+        windows = shed_overflow(fill_windows(lengths, capacity, max_padding), lengths, capacity)
+        sequence = np.repeat(np.arange(len(windows)) * n_groups + key[0].as_py(), list(map(len, windows)))
+        offset = [at for parts in windows for at in accumulate((part.length for part in parts[:-1]), initial=0)]
+        rows = _rows_of_parts(rows, [part for parts in windows for part in parts])
         return rows.append_column("sequence_id", [sequence]).append_column("offset", [offset])
 
     schema = pieces.withColumns({name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}).schema
@@ -114,11 +133,12 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Divide items, by their indices, among few windows, none of which exceeds the capacity.
+def fill_windows(lengths: Sequence[int], capacity: int, max_padding: float = 1) -> list[list[int]]:
+    """Divide items, by their indices, among few windows.
 
     The count starts at the least that the total allows and rises, in growing steps, while the
-    fullest window overflows. Bisection then takes back what the last step overshot.
+    fullest window overflows. Bisection then takes back what the last step overshot. The count does
+    not rise so far that more than `max_padding` would be empty; only then may windows overflow.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"A piece of {max(lengths)} tokens does not fit a sequence of {capacity}")
@@ -126,11 +146,12 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     items = [(length, item) for item, length in enumerate(lengths) if length < capacity]
     if not items:
         return full
-    too_few, step = max(math.ceil(sum(length for length, _ in items) / capacity), 1) - 1, 1
-    while (windows := largest_differencing(items, too_few + step))[-1][0] > capacity:
-        too_few, step = too_few + step, 2 * step
-    enough = too_few + step
-    while enough - too_few > 1:
+    least = max(math.ceil(sum(lengths) / capacity) - len(full), 1)
+    most = int(sum(lengths) / capacity / (1 - max_padding)) - len(full) if max_padding < 1 else len(items)
+    too_few, enough = least - 1, least
+    while (windows := largest_differencing(items, enough))[-1][0] > capacity and enough < most:
+        too_few, enough = enough, min(enough + 2 * (enough - too_few), most)
+    while windows[-1][0] <= capacity and enough - too_few > 1:
         middle = (too_few + enough) // 2
         if (attempt := largest_differencing(items, middle))[-1][0] > capacity:
             too_few = middle
@@ -139,6 +160,27 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return full + [sorted(members) for _, *members in windows]
 
 
+def shed_overflow(windows: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int) -> list[list[Part]]:
+    """Bring every window within capacity, by moving the end of its longest item to the emptiest one.
+
+    Each cut leaves one of the two windows exactly full, so there are fewer cuts than windows.
+    """
+    parts = [[Part(item, 0, lengths[item]) for item in window] for window in windows]
+    loads = [sum(part.length for part in window) for window in parts]
+    emptiest = sorted((load, number) for number, load in enumerate(loads) if load < capacity)
+    for window, load in zip(parts, loads):
+        while load > capacity:
+            window.sort(key=lambda part: part.length)
+            (item, skipped, length), (other_load, other) = window.pop(), emptiest[0]
+            moved = min(load - capacity, capacity - other_load, length)
+            if moved < length:
+                window.append(Part(item, skipped, length - moved))
+            parts[other].append(Part(item, skipped + length - moved, moved))
+            heapq.heapreplace(emptiest, (other_load + moved, other))
+            load -= moved
+    return parts
+
+
 def largest_differencing(items: Sequence[tuple[int, int]], n_windows: int) -> list[tuple[int, ...]]:
     """The windows that hold something, as `(load, *items)`, from the lightest to the heaviest.
 
@@ -160,6 +202,17 @@ def largest_differencing(items: Sequence[tuple[int, int]], n_windows: int) -> li
     return partitions[0][2]
 
 
+def _rows_of_parts(pieces: pa.Table, parts: Sequence[Part]) -> pa.Table:
+    items, skipped, lengths = np.array(parts).T
+    rows = pieces.take(items)
+    if len(rows) == len(pieces):
+        return rows
+    changed = {"start": rows["start"].to_numpy() + skipped, "length": lengths}
+    if "ids" in rows.column_names:
+        changed["ids"] = [ids.as_py()[4 * part.skipped :][: 4 * part.length] for ids, part in zip(rows["ids"], parts)]
+    return pa.table({name: changed.get(name, rows[name]) for name in rows.column_names}, schema=rows.schema)
+
+
 def _oppose(first: Sequence[tuple], second: Sequence[tuple]) -> Iterator[tuple]:
     """Two equally long rows of windows joined, the lightest of one with the heaviest of the other."""
     return ((a[0] + b[0], *a[1:], *b[1:]) for a, b in zip(first, reversed(second)))

@@ -61,7 +61,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_into_pieces(_texts(spark, data_dir), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,10 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's tokens, as it is and once its secrets are masked, and what the recount had to encode."""
+    """Each document's tokens, as it is and once its secrets are masked, and what the recount had to encode.
+
+    Rows that repeat an id are one document: that with the greatest text.
+    """
     ranks, docs = tokenizer_path(COUNTING_RANKS), one_row_per_id(_texts(spark, data_dir), "doc_id", "text")
     docs = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
     counted = store(count_tokens(docs, ranks).drop("text"))

@@ -1,5 +1,6 @@
 """Packing: every id lies in exactly one place, no sequence overflows, and little is padding."""
 
+import math
 import os
 import struct
 import zlib
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offblock.llm import word_encoder
-from offblock.llm.packing import assemble_sequences, cut_into_pieces, fill_windows, largest_differencing, pack_pieces
+from offblock.llm.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    fill_windows,
+    largest_differencing,
+    pack_pieces,
+    shed_overflow,
+)
 from offblock.llm.queries import PACKING_TOKENIZER, sequence_packing
 from offblock.llm.word_encoder import WordEncoder
 from tests.llm.samples import ODD_TEXTS, documents, in_order
@@ -60,6 +68,25 @@ def test_every_item_is_in_one_window_that_holds_it(lengths):
     assert all(0 < sum(lengths[item] for item in window) <= 20 for window in windows)
 
 
+@given(st.lists(st.integers(1, 20), max_size=60))
+def test_without_any_padding_allowed_the_least_number_of_windows_holds_every_token_once(lengths):
+    windows = shed_overflow(fill_windows(lengths, 20, max_padding=0), lengths, 20)
+    tokens = [(item, skipped + at) for window in windows for item, skipped, length in window for at in range(length)]
+    assert sorted(tokens) == [(item, at) for item, length in enumerate(lengths) for at in range(length)]
+    assert all(sum(part.length for part in window) <= 20 for window in windows)
+    assert len(windows) == math.ceil(sum(lengths) / 20) and sum(map(len, windows)) <= len(lengths) + len(windows)
+
+
+@pytest.mark.parametrize("lengths", [[700] * 200, [1100] * 200, range(1025, 2048, 5)], ids=["700", "1100", "over half"])
+def test_lengths_that_fit_badly_are_cut_to_leave_little_padding(spark, lengths):
+    texts = [" ".join(["so", "it", "is"][at % 3] for at in range(length - 1)) for length in lengths]
+    rows = pack_pieces(cut_into_pieces(documents(spark, texts), PATH, end_id=1)).collect()
+    by_document = grouped(rows, "doc_id", "start")
+    assert all(b"".join(piece["ids"] for piece in by_document[i]) == packed_ids(text) for i, text in enumerate(texts))
+    loads = [sum(piece["length"] for piece in pieces) for pieces in grouped(rows, "sequence_id", "offset").values()]
+    assert sum(loads) == sum(lengths) and max(loads) <= 2048 and sum(loads) > 0.98 * 2048 * len(loads)
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     encoder = WordEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_bytes())
