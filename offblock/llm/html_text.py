@@ -5,16 +5,18 @@ and hang by their indent, table cells are padded into columns, and preformatted
 spacing. Nothing visible is left out, navigation and footers included.
 """
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import zip_longest
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offblock.functions.values import named
-from offblock.llm.html_tree import BLOCKS, CELLS, PARAGRAPHS, ROW_GROUPS, Element, parse
+from offblock.llm.html_tree import BLOCKS, CELLS, PARAGRAPHS, ROW_GROUPS, SVG_TEXT, Element, parse
 from offblock.llm.workers import chunk_function
 
 PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
@@ -22,40 +24,103 @@ LISTS = frozenset({"menu", "ol", "ul"})
 INDENTED = frozenset({"blockquote", "dd"})
 COLUMN_GAP = "  "
 
-# Longer cell lines are written whole but widen no column, so padding cannot outgrow the text by much.
-WIDEST_COLUMN = 60
-WIDEST_SPAN = 50
+# The HTML standard's limits on a cell's spans.
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
 
-_INTEGER = re.compile(r"\s*(-?[0-9]{1,9})\s*")
+MAX_GROWTH = 64
+SMALLEST_PAGE = 2**16
+
+_INTEGER = re.compile(r"\s*+([-+]?)0*([0-9]{1,18})")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
+_VISIBILITIES = {"visible": True, "initial": True, "hidden": False, "collapse": False}
+_RESTYLING = PREFORMATTED | SVG_TEXT | INDENTED | CELLS | {"li", "svg"}
+
+# Laying an element out is a generator, which yields the like work for what is inside it.
+_Work = Iterator["_Work"]
 
 
-def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
-    """Add each whole page's visible text, in one pass without a shuffle.
+def extract_text(
+    pages: DataFrame, html_column: str = "html", text_column: str = "text", max_growth: float = MAX_GROWTH
+) -> DataFrame:
+    """Add each whole page's visible text, in one pass without a shuffle. `max_growth` is that of `render`.
 
     Null, empty and wholly invisible pages give empty text, and broken markup is repaired rather than
-    refused. Style sheets are not applied, only `style` attributes. Every row is kept, and a column
-    called `text_column` is replaced.
+    refused. Style sheets are not applied, only `style` attributes. Every row is kept, repeated or not,
+    a column called `text_column` is replaced, and no rows give no rows.
     """
 
     def render_all(chunk: pa.Array) -> pa.Array:
-        return pa.array((render(page or "") for page in chunk.to_pylist()), pa.string())
+        return pa.array((render(page or "", max_growth) for page in chunk.to_pylist()), pa.string())
+
+    rendered = chunk_function(pages.sparkSession, render_all, "string", 2**18)
+    return pages.withColumn(text_column, rendered(named(html_column)))
+
+
+def render(page: str, max_growth: float = MAX_GROWTH) -> str:
+    """One page's visible text, at any depth of nesting and width of columns.
+
+    Padding can grow with the square of a page. So its tables and indents together may take up
+    `max_growth` times its length, or that of `SMALLEST_PAGE`. A table that would exceed this is written
+    cell below cell, and a line goes without its indent; no text is lost. Infinity turns the limit off.
+    """
+    box = _Box(_Room(max_growth * max(len(page), SMALLEST_PAGE)))
+    unfinished = [_flow(parse(page), box, _Style())]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(box.finish()).strip("\n")
+
+
+@dataclass
+class _Room:
+    """The characters that a page's layout may still take up."""
+
+    left: float
+
+    def take(self, size: int) -> bool:
+        if fits := size <= self.left:
+            self.left -= size
+        return fits
+
+
+class _Style(NamedTuple):
+    """What an element hands down to its content. A drawing shows no text but that of its text elements."""
 
-    return pages.withColumn(text_column, chunk_function(pages.sparkSession, render_all, "string")(named(html_column)))
+    preformatted: bool = False
+    in_item: bool = False
+    visible: bool = True
+    in_drawing: bool = False
 
+    def inside(self, element: Element) -> "_Style":
+        name = element.name
+        if name not in _RESTYLING and "style" not in element.attributes:
+            return self
+        return _Style(
+            self.preformatted or name in PREFORMATTED,
+            name == "li" or (self.in_item and name not in INDENTED and name not in CELLS),
+            _VISIBILITIES.get(element.style("visibility"), self.visible),
+            name == "svg" or (self.in_drawing and name not in SVG_TEXT),
+        )
 
-def render(page: str) -> str:
-    """One page's visible text."""
-    return "\n".join(_lines(parse(page))).strip("\n")
+
+class _Cell(NamedTuple):
+    first_column: int
+    end_column: int
+    lines: list[str]
 
 
 class _Box:
-    """Lines being filled from the top, with the breaks that are owed before the next text."""
+    """Lines being filled from the top, with the breaks and markers that are owed before the next text."""
 
-    def __init__(self):
+    def __init__(self, room: _Room):
+        self.room = room
         self.lines: list[str] = []
         self.parts: list[str] = []
+        self.markers: list[str] = []
         self.owes_blank = False
+        self.indent = self.item_top = 0
 
     def write(self, text: str, preformatted: bool) -> None:
         if preformatted:
@@ -72,103 +137,152 @@ class _Box:
 
     def end_line(self, even_if_empty: bool = False, then_blank: bool = False) -> None:
         line, self.parts = "".join(self.parts).replace("\xa0", " ").rstrip(" "), []
-        if line or (even_if_empty and self.lines and not self.owes_blank):
+        if line or (even_if_empty and len(self.lines) > self.item_top and not self.owes_blank):
             self.add([line])
-        self.owes_blank |= then_blank
+        self.owes_blank |= then_blank and len(self.lines) > self.item_top
 
     def add(self, lines: list[str]) -> None:
-        if lines:
-            if self.owes_blank and self.lines and self.lines[-1]:
+        for line in lines:
+            if self.owes_blank and self.lines[-1]:
                 self.lines.append("")
-            self.lines += lines
+            if line and self.indent:
+                markers, self.markers = "".join(self.markers), []
+                line = (markers.rjust(self.indent) if self.room.take(self.indent) else markers) + line
+            self.lines.append(line)
             self.owes_blank = False
 
-
-def _lines(element: Element, preformatted: bool = False) -> list[str]:
-    """An element's content in a box of its own."""
-    box = _Box()
-    _flow(element, box, preformatted, in_item=element.name == "li")
-    box.end_line()
-    while box.lines and not box.lines[-1]:
-        box.lines.pop()
-    return box.lines
-
-
-def _flow(parent: Element, box: _Box, preformatted: bool, in_item: bool) -> None:
-    number = _integer(parent, "start", 1)
-    for child in parent.children:
+    def hang(self, marker: str, content: _Work) -> _Work:
+        """Indent the content by the width of a marker, which its first line gets."""
+        outer_top, self.item_top = self.item_top, len(self.lines)
+        self.markers.append(marker)
+        self.indent += len(marker)
+        yield content
+        self.finish()
+        del self.markers[-1:]
+        self.indent, self.item_top = self.indent - len(marker), outer_top
+
+    def finish(self) -> list[str]:
+        """End the innermost item, or the whole box, without blank lines after it."""
+        self.end_line()
+        self.owes_blank &= len(self.lines) == self.item_top
+        while len(self.lines) > self.item_top and not self.lines[-1]:
+            self.lines.pop()
+        return self.lines
+
+
+def _flow(parent: Element, box: _Box, outer: _Style) -> _Work:
+    style, children = outer.inside(parent), parent.displayed_children()
+    number, step = _numbering(parent, children) if parent.name == "ol" else (0, 0)
+    for child in children:
         if isinstance(child, str):
-            box.write(child, preformatted)
+            if style.visible and not style.in_drawing:
+                box.write(child, style.preformatted)
         elif child.name == "br":
             box.end_line(even_if_empty=True)
-        elif child.name not in BLOCKS:
-            _flow(child, box, preformatted or child.name in PREFORMATTED, in_item)
-        else:
-            is_paragraph = child.name in PARAGRAPHS and not (in_item and child.name in LISTS)
+        elif child.name in BLOCKS or (style.in_drawing and child.name in SVG_TEXT):
+            is_paragraph = child.name in PARAGRAPHS and not (style.in_item and child.name in LISTS)
             box.end_line(then_blank=is_paragraph)
             if child.name == "li":
                 number = _integer(child, "value", number)
-                box.add(_hang(f"{number}. " if parent.name == "ol" else "* ", _lines(child, preformatted)))
-                number += 1
+                yield box.hang(f"{number}. " if step else "* ", _flow(child, box, style))
+                number += step
             elif child.name in INDENTED:
-                box.add(_hang("  ", _lines(child, preformatted)))
-            elif child.name == "table":
-                box.add(_table(child))
+                yield box.hang("  ", _flow(child, box, style))
+            elif child.name == "table" and box.room.take(child.end - child.start):
+                yield _table(child, box, style.inside(child))
             else:
-                _flow(child, box, preformatted or child.name in PREFORMATTED, in_item)
+                yield _flow(child, box, style)
             box.end_line(then_blank=is_paragraph)
+        else:
+            yield _flow(child, box, style)
 
 
-def _hang(marker: str, lines: list[str]) -> list[str]:
-    return [(" " * len(marker) if index else marker) + line if line else "" for index, line in enumerate(lines)]
+def _numbering(ordered_list: Element, children: list[Element | str]) -> tuple[int, int]:
+    """The first item's number, and the step to the next."""
+    if "reversed" not in ordered_list.attributes:
+        return _integer(ordered_list, "start", 1), 1
+    n_items = sum(not isinstance(child, str) and child.name == "li" for child in children)
+    return _integer(ordered_list, "start", n_items), -1
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element, box: _Box, style: _Style) -> _Work:
     """The caption and any stray content, then the rows, with every cell starting at its column."""
-    outside, grid, occupied_until = Element("div"), [], {}
-    for row_number, row in enumerate(filter(None, _rows(table, outside))):
-        grid.append(cells := [])
-        column = 0
-        for cell in row:
-            while occupied_until.get(column, 0) > row_number:
-                column += 1
-            n_columns, n_rows = (min(max(_integer(cell, key, 1), 1), WIDEST_SPAN) for key in ("colspan", "rowspan"))
-            cells.append((column, column + n_columns, _lines(cell)))
-            occupied_until.update(dict.fromkeys(range(column, column + n_columns), row_number + n_rows))
-            column += n_columns
-
-    edges, reached = [0], 0
-    for first, end, lines in sorted((cell for cells in grid for cell in cells), key=lambda cell: cell[1]):
-        edges += [reached] * (end + 1 - len(edges))
-        needed = min(max(map(_width, lines), default=0), WIDEST_COLUMN) + len(COLUMN_GAP)
-        edges[end] = reached = max(reached, edges[first] + needed)
-
-    laid_out = _lines(outside)
-    for cells in grid:
-        for texts in zip_longest(*(lines for _, _, lines in cells), fillvalue=""):
-            parts, used = [], 0
-            for (first, _, _), text in zip(cells, texts):
-                if text:
-                    parts.append(" " * max(edges[first] - used, len(COLUMN_GAP) if used else 0) + text)
-                    used += _width(parts[-1])
-            laid_out.append("".join(parts))
-    return laid_out
-
-
-def _rows(parent: Element, outside: Element) -> Iterator[list[Element]]:
-    """The rows of cells, with rows implied around bare cells. Whatever is in no cell goes `outside`."""
+    outside, rows = Element("div"), []
+    for group, row_style, cells in _rows(table, table, style, outside):
+        boxes = [_Box(box.room) for _ in cells]
+        for cell, cell_box in zip(cells, boxes):
+            yield _flow(cell, cell_box, row_style)
+        rows.append((group, [(cell, cell_box.finish()) for cell, cell_box in zip(cells, boxes)]))
+    yield box.hang("", _flow(outside, box, style))
+    aligned = _aligned(_grid(rows, box.room), box.room)
+    box.add(aligned or [line for _, cells in rows for _, lines in cells for line in lines])
+
+
+def _rows(
+    parent: Element, group: Element, style: _Style, outside: Element
+) -> Iterator[tuple[Element, _Style, list[Element]]]:
+    """Each row's group, style and cells, with rows implied around bare cells. All else goes `outside`."""
     cells = []
-    for child in parent.children:
+    for child in parent.displayed_children():
         name = None if isinstance(child, str) else child.name
         if name in CELLS:
             cells.append(child)
         elif name == "tr" or name in ROW_GROUPS:
-            yield cells
-            yield from _rows(child, outside)
+            if cells:
+                yield group, style, cells
+            yield from _rows(child, group if name == "tr" else child, style.inside(child), outside)
             cells = []
         else:
             outside.children.append(child)
-    yield cells
+    if cells or parent.name == "tr":
+        yield group, style, cells
+
+
+def _grid(rows: list[tuple[Element, list[tuple[Element, list[str]]]]], room: _Room) -> list[list[_Cell]]:
+    """Give each cell its columns, past those that cells from rows above still span; nothing if room runs out."""
+    grid, spans = [], []
+    for row_number, (group, cells) in enumerate(rows):
+        spans = [span for span in spans if span[2] >= row_number] if group is rows[row_number - 1][0] else []
+        if not room.take(len(spans)):
+            return []
+        ahead, column = sorted(spans, reverse=True), 0
+        grid.append([])
+        for cell, lines in cells:
+            while ahead and ahead[-1][0] <= column:
+                column = max(column, ahead.pop()[1])
+            end = column + min(max(_integer(cell, "colspan", 1), 1), MAX_COLSPAN)
+            if (n_rows := min(_integer(cell, "rowspan", 1), MAX_ROWSPAN) or math.inf) > 1:
+                spans.append((column, end, row_number + n_rows - 1))
+            grid[-1].append(_Cell(column, end, lines))
+            column = end
+    return grid
+
+
+def _aligned(grid: list[list[_Cell]], room: _Room) -> list[str]:
+    """The lines of a grid with its columns padded; nothing if they would take more room than is left."""
+    edges, reached = {0: 0}, 0
+    for first, end, lines in sorted((cell for cells in grid for cell in cells), key=lambda cell: cell.end_column):
+        edges[end] = reached = max(reached, edges[first] + max(map(_width, lines), default=0) + len(COLUMN_GAP))
+
+    placed: list[list[tuple[int, str]]] = []
+    for cells in grid:
+        row = [[] for _ in range(max((len(cell.lines) for cell in cells), default=0))]
+        for first, _, lines in cells:
+            for texts, text in zip(row, lines):
+                if text:
+                    texts.append((edges[first], text))
+        placed += row
+    if not room.take(sum(texts[-1][0] + len(texts[-1][1]) for texts in placed if texts)):
+        return []
+    return list(map(_padded, placed))
+
+
+def _padded(texts: list[tuple[int, str]]) -> str:
+    parts, used = [], 0
+    for edge, text in texts:
+        parts += " " * (edge - used), text
+        used = edge + _width(text)
+    return "".join(parts)
 
 
 def _width(text: str) -> int:
@@ -179,5 +293,5 @@ def _width(text: str) -> int:
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
-    value = _INTEGER.fullmatch(element.attributes.get(attribute, ""))
-    return int(value[1]) if value else default
+    value = _INTEGER.match(element.attributes.get(attribute, ""))
+    return int(value[1] + value[2]) if value else default

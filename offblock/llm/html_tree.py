@@ -1,17 +1,20 @@
 """A forgiving HTML tree builder: implied end tags, raw text, and the rules of what is visible."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# Element categories of the HTML standard.
+# Element categories of the HTML and SVG standards.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 NEVER_RENDERED = frozenset(
-    "audio canvas datalist iframe noembed noframes noscript rp script style svg template title video".split()
+    "audio canvas datalist defs iframe noembed noframes noscript rp script style symbol template title video".split()
 )
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+FOREIGN = frozenset({"math", "svg"})
+SVG_TEXT = frozenset({"foreignobject", "text"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote dl figure hr ol p pre table ul".split())
 BLOCKS = PARAGRAPHS | frozenset(
@@ -21,21 +24,26 @@ BLOCKS = PARAGRAPHS | frozenset(
 CELLS, ROW_GROUPS = frozenset({"td", "th"}), frozenset({"tbody", "tfoot", "thead"})
 SCOPES = CELLS | {"caption", "table", "template"}
 
-# A start tag ends the outermost open element of the first set, unless one of the second lies nearer.
+# In the rules below, this stands for every name in BLOCKS.
+ANY_BLOCK = "*"
+
+# A start tag ends the nearest open element of the first set, unless one of the second lies nearer.
 IMPLIED_ENDS = {
-    "a": ({"a"}, BLOCKS),
+    "a": ({"a"}, {ANY_BLOCK}),
     "li": ({"li"}, SCOPES | {"menu", "ol", "ul"}),
     "option": ({"option"}, {"select"}),
-    "tr": (CELLS | {"caption", "tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, SCOPES | {"dl"})),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, {"ruby"})),
-    **dict.fromkeys(CELLS, (CELLS | {"caption"}, {"table", "tr"})),
-    **dict.fromkeys(ROW_GROUPS, (CELLS | ROW_GROUPS | {"caption", "tr"}, {"table"})),
-    **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, {ANY_BLOCK})),
 }
-
-# Deeper elements become siblings, as in browsers. Their text is kept, and hidden text stays hidden.
-MAX_DEPTH = 150
+# A part of a table ends whatever is open inside the nearest element that may hold it.
+HOLDERS = {
+    "tr": ROW_GROUPS | {"table", "template"},
+    **dict.fromkeys(CELLS, ROW_GROUPS | {"table", "template", "tr"}),
+    **dict.fromkeys(ROW_GROUPS | {"caption"}, {"table", "template"}),
+}
+# The end tags that close the blocks inside their element. Any other is ignored while one is open.
+ENDS_BLOCKS = BLOCKS | NEVER_RENDERED | FOREIGN | SVG_TEXT | {"button", "object", "optgroup", "select"}
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?"""
@@ -43,90 +51,139 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*+(?:display\s*+:\s*+none|visibility\s*+:\s*+(?:hidden|collapse))", re.IGNORECASE)
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)\s*+(!\s*+important)?")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{64,}+;?")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,}+)")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """A tag with its attributes, and its visible children, which are elements and text."""
+    """A tag with its attributes, its children, which are elements and text, and its place in the page."""
 
     name: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
-    visible: bool = True
+    start: int = 0
+    end: int = 0
+
+    def style(self, name: str) -> str | None:
+        """The `display` or `visibility` that the style attribute gives: the last, or the last important one."""
+        declared = _DECLARATION.findall(self.attributes.get("style", "").lower())
+        return {key: value for key, value, _ in sorted(declared, key=lambda entry: bool(entry[2]))}.get(name)
+
+    def is_displayed(self) -> bool:
+        """Whether the element takes part in the layout. If not, nothing inside it does."""
+        if self.name in NEVER_RENDERED:
+            return False
+        if "style" in self.attributes and (display := self.style("display")):
+            return display != "none"
+        return "hidden" not in self.attributes and (self.name != "dialog" or "open" in self.attributes)
+
+    def displayed_children(self) -> list["Element | str"]:
+        """The text and the displayed elements inside. Closed details have their summary alone."""
+        children = self.children
+        if self.name == "details" and "open" not in self.attributes:
+            children = [child for child in children if not isinstance(child, str) and child.name == "summary"][:1]
+        return [child for child in children if isinstance(child, str) or child.is_displayed()]
+
+
+class _OpenElements:
+    """The path from the root to the current element. No step searches it, however deep it gets."""
+
+    def __init__(self, root: Element):
+        self.path, self.position = [root], 0
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._ended_early: set[Element] = set()
+
+    def nearest(self, names: Iterable[str]) -> int:
+        """The depth of the innermost open element of these names; 0 if there is none."""
+        return max([depths[-1] for name in names if (depths := self._depths.get(name))], default=0)
+
+    def open(self, element: Element) -> None:
+        self._depths[element.name].append(len(self.path))
+        if element.name in BLOCKS:
+            self._depths[ANY_BLOCK].append(len(self.path))
+        self.path.append(element)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.path) > depth or self.path[-1] in self._ended_early:
+            element = self.path.pop()
+            element.end = self.position
+            self._depths[element.name].pop()
+            if element.name in BLOCKS:
+                self._depths[ANY_BLOCK].pop()
+
+    def close(self, names: Iterable[str], barriers: Iterable[str]) -> None:
+        if (depth := self.nearest(names)) and (depth == len(self.path) - 1 or depth >= self.nearest(barriers)):
+            self.close_from(depth)
+
+    def end_tag(self, name: str) -> None:
+        if name == self.path[-1].name:
+            self.close_from(len(self.path) - 1)
+        elif name in HOLDERS or name in ("table", "template"):
+            self.close([name], ["template"] if name == "template" else ["table", "template"])
+        elif name in ENDS_BLOCKS:
+            self.close(HEADINGS if name in HEADINGS else [name], SCOPES)
+        elif (depth := self.nearest([name])) > self.nearest([ANY_BLOCK, "template"]):
+            self.close_from(depth)
+        elif name in FORMATTING and depth > self.nearest(SCOPES):
+            # It was misnested around a block, and ends with that block.
+            self._ended_early.add(self.path[depth])
 
 
 def parse(page: str) -> Element:
-    """The tree of a page's visible content. Any text can be parsed, in time linear in its length."""
-    root = Element("body")
-    path, open_names = [root], Counter()
-
-    def close(names, barriers, outermost: bool = False) -> None:
-        if not any(open_names[name] for name in names):
-            return
-        for depth in range(len(path) - 1, 0, -1):
-            if path[depth].name in names:
-                open_names.subtract(element.name for element in path[depth:])
-                del path[depth:]
-                if not outermost:
-                    return
-            elif path[depth].name in barriers:
-                return
-
-    for kind, value, attributes in _tokens(page):
+    """The tree of a page, to any depth. Any text can be parsed, in time linear in its length."""
+    body = Element("body")
+    outermost = {"html": Element("html", children=[body]), "head": Element("head"), "body": body}
+    opened = _OpenElements(body)
+    for kind, value, attributes, opened.position in _tokens(page):
         if kind == "text":
-            path[-1].children.append(value)
-        elif value in ("html", "head", "body"):
-            continue
+            opened.path[-1].children.append(value)
+        elif value in outermost:
+            for name, setting in attributes.items():
+                outermost[value].attributes.setdefault(name, setting)
         elif kind == "end" and value != "br":
-            in_table = value in CELLS | ROW_GROUPS | {"caption", "table", "tr"}
-            close(HEADINGS if value in HEADINGS else {value}, {"table"} if in_table else SCOPES)
+            opened.end_tag(value)
         else:
-            if value in BLOCKS:
-                close({"p"}, SCOPES)
+            if value in HOLDERS and (holder := opened.nearest(HOLDERS[value])):
+                opened.close_from(holder + 1)
+            elif value in BLOCKS:
+                opened.close(["p"], SCOPES)
             if value in IMPLIED_ENDS:
-                close(*IMPLIED_ENDS[value], outermost=True)
-            element = Element(value, attributes, visible=path[-1].visible and _is_shown(value, attributes))
-            if len(path) > MAX_DEPTH and kind == "start":
-                open_names[path.pop().name] -= 1
-            if element.visible:
-                path[-1].children.append(element)
-            if kind == "start":
-                path.append(element)
-                open_names[value] += 1
-    return root
-
-
-def _is_shown(name: str, attributes: dict[str, str]) -> bool:
-    return not (
-        name in NEVER_RENDERED
-        or "hidden" in attributes
-        or (name == "dialog" and "open" not in attributes)
-        or _HIDING_STYLE.search(attributes.get("style", ""))
-    )
-
-
-def _tokens(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
-    """Text with its character references resolved, and `start`, `empty` and `end` tags."""
-    page, position = _ENDLESS_NUMBER.sub("�", page.replace("\r\n", "\n").replace("\x00", "")), 0
+                opened.close(*IMPLIED_ENDS[value])
+            opened.path[-1].children.append(element := Element(value, attributes, start=opened.position))
+            if not (value in VOID or (kind == "self-closing" and (value in FOREIGN or opened.nearest(FOREIGN)))):
+                opened.open(element)
+    opened.close_from(1)
+    return Element("", children=[outermost["html"]])
+
+
+def _tokens(page: str) -> Iterator[tuple[str, str, dict[str, str], int]]:
+    """Text with its character references resolved, and `start`, `self-closing` and `end` tags; and where each ends."""
+    page, position = page.replace("\r\n", "\n").replace("\x00", ""), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
-            yield "text", unescape(page[position : markup.start()]), {}
+            yield "text", _resolved(page[position : markup.start()]), {}, markup.start()
         position, (slash, name, rest) = markup.end(), markup.groups()
         if not name:
             continue
         name = name.lower()
         if slash:
-            yield "end", name, {}
+            yield "end", name, {}, position
             continue
         attributes = {key.lower(): "".join(values) for key, *values in reversed(_ATTRIBUTE.findall(rest))}
-        is_empty = name in VOID or (name in ("svg", "math") and rest.endswith("/"))
-        yield "empty" if is_empty else "start", name, attributes
+        is_self_closing = rest.endswith("/") and name not in RAW_TEXT
+        yield "self-closing" if is_self_closing else "start", name, attributes, position
         if name in RAW_TEXT:
             end = _RAW_TEXT_END[name].search(page, position)
             content, position = page[position : end.start()], end.end()
-            yield "text", unescape(content) if name == "textarea" else content, {}
-            yield "end", name, {}
-    yield "text", unescape(page[position:]), {}
+            yield "text", _resolved(content) if name == "textarea" else content, {}, position
+            yield "end", name, {}, position
+    yield "text", _resolved(page[position:]), {}, len(page)
+
+
+def _resolved(text: str) -> str:
+    if "&" not in text:
+        return text
+    # Python refuses to convert endless numbers, and eight significant digits already exceed all code points.
+    return unescape(_LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))

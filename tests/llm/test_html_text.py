@@ -1,5 +1,6 @@
 """Rendering pages as text. The broken markup is made up for the test."""
 
+import math
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offblock.llm.html_text import extract_text, render
+from offblock.llm.html_text import MAX_GROWTH, extract_text, render
 from offblock.llm.queries import html_extraction
 
 
@@ -32,6 +33,20 @@ from offblock.llm.queries import html_extraction
         ('<p hidden>a<p style="color:red; DISPLAY: none">b<p>c<template><p>d</template><svg/>e', "ce"),
         ("<a href='x>y'>1 < 2 &amp; 3&nbsp;&copy;&#65;</a></div></p>", "1 < 2 & 3 ©A"),
         ("text<script>never closed", "text"),
+        ('<p style="visibility:hidden">a<b style="visibility:visible">b</b><i>c</i>', "b"),
+        ('<p style="display:none;display:block">a<p style="display:none !important;display:block">b', "a"),
+        ('<p hidden style="display:block">a', "a"),
+        ("<svg><desc>d</desc><path/><text>a<tspan>b</tspan></text>c<defs><text>e</text></defs></svg>f", "ab\nf"),
+        ("<html><body hidden><p>a", ""),
+        ("<details><summary>a</summary>b<p>c</details><details open><summary>d</summary>e</details>", "a\nd\ne"),
+        ("<span><div hidden>a</span>b</div>c", "c"),
+        ("<a hidden><div>a</a></div>b", "b"),
+        ("<table><form><tr><td>a<td>b</tr></form><font><tr><td>ccc<td>d</table>", "a    b\nccc  d"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d</table>", "a  b\n   c\nd"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><tr><td>c</table>", "a  b\nc"),
+        ("<ol reversed><li>a<li hidden>b<li>c</ol><ol reversed start=10><li>d<li>e</ol>", "2. a\n1. c\n\n10. d\n9. e"),
+        ("<ul><li><p>a</p><li><li><ul><li>b<br><br></ul></ul>c", "* a\n* * b\n\nc"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     ],
 )
 def test_layout(page, text):
@@ -44,6 +59,32 @@ def test_deep_nesting_loses_no_text(tag):
     assert render(f"<div hidden>{tag * 3000}x") == ""
 
 
+@pytest.mark.parametrize("tag", ["<div>", "<font>", "<table><td>"])
+def test_depth_changes_neither_layout_nor_visibility(tag):
+    inner = "<div hidden><b>x</b>y</div><ol><li>a<li>b</ol><table><tr><td>c<td>d<tr><td>eee<td>f</table>"
+    assert render(tag * 500 + inner) == render(inner) == "1. a\n2. b\n\nc    d\neee  f"
+
+
+def test_wide_cells_and_long_spans_stay_aligned():
+    lines = render(f"<table><tr><td rowspan=60>{'w' * 70}<td>x{'<tr><td>x' * 60}</table>").split("\n")
+    assert [line.index("x") for line in lines] == [72] * 60 + [0]
+
+
+def test_a_table_whose_padding_would_explode_is_stacked_and_loses_nothing():
+    def page(size: int) -> str:
+        return f"<table><tr>{('<td>' + 'w' * 60) * size}<td>{'x<br>' * size}</table><table><td>a<td>b"
+
+    assert render(page(6200)).split("\n") == [*["w" * 60] * 6200, *["x"] * 6200, "", "a  b"]
+    assert render(page(400), max_growth=math.inf).split("\n")[1] == " " * 62 * 400 + "x"
+
+
+@pytest.mark.parametrize("part", ["<ul><li>x", "<table><td>x", "<tr><td rowspan=0 colspan=1000>x", "<p><b>x"])
+def test_no_page_takes_quadratic_room(part):
+    page = "<table>" + part * 20_000
+    text = render(page)
+    assert text.count("x") == 20_000 and len(text) <= (MAX_GROWTH + 1) * len(page)
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "</i>", "&#" + "9" * 5000, "<td>x"])
 def test_long_runs_of_broken_markup_end(junk):
     assert render("first " + junk * (200_000 // len(junk))).startswith("first")
