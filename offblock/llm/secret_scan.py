@@ -4,6 +4,9 @@ A credential is random, so nothing that a compressor has seen helps to encode it
 placeholders repeat the text around them or consist of common words. Each token in a sensitive
 context is therefore compressed after that context, with a dictionary of identifiers, and reported
 if it costs nearly a byte per character.
+
+A context is sensitive if a value is given to an identifier that names a credential, follows a word
+for one, is the password of a URL or the body of a private key, or has the prefix of a known issuer.
 """
 
 import re
@@ -32,15 +35,11 @@ KNOWN_PATTERNS = (
 )
 KINDS = (*(kind for kind, _, _ in KNOWN_PATTERNS), "novel")
 
-# What makes a context sensitive: a word for a credential before an assignment or a token, the
-# schemes of an Authorization header, the password of a URL, and prefixes of well-known issuers.
-SENSITIVE_CONTEXT = (
-    r"(?i)(?:key|secret|token|passw(?:or)?d|passphrase|pwd|credential|auth|signature|session|private)"
-    r"""[a-z0-9_]{0,24}["']?\x20{0,8}(?:[:=]|\x20is\x20|\(["'])"""
-    r"|\b(?:bearer|basic|password|token|secret)\x20"
-    r"|://[^\s:/@]{1,64}:"
-    r"|\b(?:gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_(?:live|test)_|sk-)"
-)
+# Words that make an identifier sensitive: the first as the end of one of its parts, the second as a whole part.
+CREDENTIAL_ENDINGS = ("apikey", "credential", "passphrase", "passwd", "password", "privatekey", "secret", "token")
+CREDENTIAL_WORDS = ("auth", "authorization", "key", "pass", "private", "pwd", "session", "signature")
+# How the tokens of some well-known issuers begin.
+ISSUER_PREFIXES = r"gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_(?:live|test)_|sk-"
 
 # Words that identifiers and placeholders are commonly made of.
 IDENTIFIER_WORDS = """
@@ -56,11 +55,33 @@ IDENTIFIER_WORDS = """
     variable version your
 """.split()
 
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=!#$%&*~-]+")
-_GAP = re.compile(r"""[\x20"'`>=]{0,8}(?:(?:bearer|basic)\x20)?""", re.IGNORECASE)
+_OPERATOR = r"""["']?[\x20\t]*(?:=>|:=|[:=]|\()|\x20is\x20"""
+_SPOKEN = r"\b(?:bearer|password|secret|token)\x20"
+_KEY_HEADER = r"-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+
+# A quick test that every text with a sensitive context passes.
+_MAYBE_SENSITIVE = (
+    rf"(?i)(?:{'|'.join(CREDENTIAL_ENDINGS + CREDENTIAL_WORDS)})\w*(?:{_OPERATOR})"
+    rf"|{_SPOKEN}|://[^\s/@]*@|\b(?:{ISSUER_PREFIXES})|{_KEY_HEADER}"
+)
+# The contexts. Each branch starts only where a word or marker does, so the search is linear.
+_CONTEXT = re.compile(
+    rf"\b(?P<issuer>{ISSUER_PREFIXES})"
+    r"|://[^\s:/@]*+:(?P<url_password>[^\s/@]++)@"
+    rf"|\b(?P<name>\w++)(?!://)(?:{_OPERATOR})"
+    rf"|(?i:{_SPOKEN})"
+    rf"|{_KEY_HEADER}\s*+(?P<key>(?:[^-]++|-(?!----))++(?=-----END)|(?:[A-Za-z0-9+/=]{{16,}}+\s*+)++)",
+    re.ASCII,
+)
+# What follows a context: perhaps a scheme of HTTP authorization, and a token, or anything unbroken in quotes.
+_SCHEME = r"(?:(?i:basic|bearer|token)\x20++)?+"
+_VALUE = re.compile(
+    rf"""[\x20\t]*+(?:(["'`]){_SCHEME}((?:(?!\1)\S)++)\1|["'`]?{_SCHEME}([A-Za-z0-9+/_.=!#$%&*~@^-]++))"""
+)
 _WORD = re.compile(r"[A-Z]?[a-z]{4,16}(?![a-z])")
-_PLAIN_WORDS = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[_.-])++")
-_PREFIX_END = ("_", "-")
+_PART = re.compile(r"[A-Z]?[a-z]++|[A-Z]+(?![a-z])|[0-9]++")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+_ALPHANUMERIC = re.compile(r"[A-Za-z0-9]++")
 
 
 class Span(NamedTuple):
@@ -76,11 +97,12 @@ class Novelty:
     """When a token in a sensitive context counts as a secret.
 
     It has `min_length` characters, is not just words, and costs `min_bytes_per_char` when compressed
-    after `context_chars` of the text on either side.
+    after `context_chars` of the text on either side. The default is the lowest cost that gives the best
+    precision on planted credentials among names and placeholders.
     """
 
     min_length: int = 12
-    min_bytes_per_char: float = 0.88
+    min_bytes_per_char: float = 0.8
     context_chars: int = 400
 
 
@@ -95,7 +117,7 @@ def learn_identifiers(
 
     def words_near_candidates(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for row, text in _matching(texts, SENSITIVE_CONTEXT):
+        for row, text in _matching(texts, _MAYBE_SENSITIVE):
             contexts = (_context(text, span, novelty) for span in _candidates(text, novelty))
             found[row] = list({word.lower() for context in contexts for word in _WORD.findall(context)})
         return pa.array(found, pa.list_(pa.string()))
@@ -118,7 +140,7 @@ def find_secrets(
     Known patterns match leftmost and without overlap within their kind; the span of an assignment is
     its value. A `novel` span is added where no other covers it. `identifiers` prime the compressor
     and are by default learned from `docs`. Null and empty texts have no spans. Every row is kept,
-    and a column called `spans_column` is replaced.
+    repeated or not, a column called `spans_column` is replaced, and no rows give no rows.
     """
     if identifiers is None:
         identifiers = learn_identifiers(docs, text_column, novelty=novelty)
@@ -168,7 +190,7 @@ def scan_texts(texts: pa.Array, dictionary: bytes, novelty: Novelty) -> list[lis
     primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(12, dict_size=len(dictionary), min_match=4)
     compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=settings)
-    for row, text in _matching(texts, SENSITIVE_CONTEXT):
+    for row, text in _matching(texts, _MAYBE_SENSITIVE):
         covered = bytearray(len(text))
         for _, start, end in found[row]:
             covered[start:end] = b"\x01" * (end - start)
@@ -185,21 +207,37 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 
 
 def _candidates(text: str, novelty: Novelty) -> Iterator[Span]:
-    """The tokens that follow a sensitive context and are long and mixed enough to be credentials."""
-    context, position = re.compile(SENSITIVE_CONTEXT, re.ASCII), 0
-    while cue := context.search(text, position):
-        start = cue.start() if cue[0].endswith(_PREFIX_END) else _GAP.match(text, cue.end()).end()
-        token = _TOKEN.match(text, start)
-        value = token[0].rstrip(".!") if token else ""
-        position = cue.end()
+    """The values in a sensitive context that are long and mixed enough to be credentials."""
+    position = 0
+    while context := _CONTEXT.search(text, position):
+        start, end = _value_in(context)
+        value, position = text[start:end].rstrip(".\r\n\t "), context.end()
         if len(value) >= novelty.min_length:
-            position = max(position, token.end())
-            has_digit_and_letter = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-            has_both_cases = value[1:] not in (value[1:].lower(), value[1:].upper())
-            if has_digit_and_letter or (has_both_cases and not _PLAIN_WORDS.fullmatch(value)):
+            position = max(position, end)
+            if _is_mixed(value) and not _DATE.match(value):
                 yield Span("novel", start, start + len(value))
 
 
+def _value_in(context: re.Match) -> tuple[int, int]:
+    """Where the value of a context lies; nowhere if it follows a name that is not sensitive."""
+    if context.lastgroup in ("url_password", "key"):
+        return context.span(context.lastgroup)
+    if context["name"]:
+        parts = [part.lower() for part in _PART.findall(context["name"])]
+        parts += [part.removesuffix("s") for part in parts]
+        if not any(part in CREDENTIAL_WORDS or part.endswith(CREDENTIAL_ENDINGS) for part in parts):
+            return 0, 0
+    value = _VALUE.match(context.string, context.start() if context["issuer"] else context.end())
+    return value.span(value.lastindex) if value else (0, 0)
+
+
+def _is_mixed(value: str) -> bool:
+    """Whether letters of either case and digits alternate more often than in words, names and paths."""
+    runs, n_parts = _ALPHANUMERIC.findall(value), len(_PART.findall(value))
+    n_changes, n_characters = n_parts - len(runs), sum(map(len, runs))
+    return n_changes >= (max(2, n_characters / 10) if any(map(str.isdigit, value)) else max(3, n_characters / 4))
+
+
 def _context(text: str, span: Span, novelty: Novelty) -> str:
     """The text around a candidate, without the candidate and any copies of it."""
     around = text[max(span.start - novelty.context_chars, 0) : span.end + novelty.context_chars]
@@ -210,14 +248,16 @@ def _is_novel(compressor: zstandard.ZstdCompressor, text: str, span: Span, novel
     """Whether the candidate's marginal compressed bytes reach the threshold.
 
     Entropy coding would shrink a long random string by the mere size of its alphabet, so the
-    candidate is fed in blocks too short for that, and only matches can make it cheaper.
+    candidate is fed in blocks too short for that, and only matches can make it cheaper. Each block
+    ends in padding, without which the compressor would not search so little text at all.
     """
-    block, block_header, padding = 48, 3, b"\x00" * 12
+    block, padding = 30, bytes(range(1, 9)) * 3
     stream, value = compressor.compressobj(), text[span.start : span.end].encode()
 
     def cost(content: bytes) -> int:
-        return len(stream.compress(content) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)) - block_header
+        return len(stream.compress(content + padding) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
 
-    cost(_context(text, span, novelty).encode() + padding)
-    marginal = sum(cost(value[at : at + block]) for at in range(0, len(value), block))
+    cost(_context(text, span, novelty).encode())
+    overhead = cost(b"\xff") - 1
+    marginal = sum(cost(value[at : at + block]) - overhead for at in range(0, len(value), block))
     return marginal >= novelty.min_bytes_per_char * len(value)
