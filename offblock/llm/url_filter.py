@@ -3,9 +3,11 @@
 Parsing, rules and features are column expressions and the trees are MLlib's, so no row leaves the JVM.
 """
 
+import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from offblock.functions.values import named
 from offblock.llm.rows import store, unused_name, with_fields
 
+log = logging.getLogger(__name__)
+
 ALLOW, BLOCK = "allow", "block"
 SUFFIX_KINDS = ("top_level", "site", "extension")
 
 # How many URLs of the overall block rate each suffix's own rate is blended with.
 PRIOR_WEIGHT = 20
-STATISTIC_FOLDS = 4
+# The fold of the held-out hosts. Training rows are dealt into the folds before it.
+HELD_OUT = 4
 TRAINING_ROWS_PER_TASK = 25_000
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -36,13 +41,26 @@ class Rule(NamedTuple):
     path: str
 
 
+class Threshold(NamedTuple):
+    """The probability from which a model blocks, and its precision and recall on held-out hosts from there."""
+
+    block_from: float
+    precision: float
+    recall: float
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Trained trees with their suffix statistics. Without both verdicts to learn from there are no trees."""
+    """Trained trees with their suffix statistics.
+
+    Without both verdicts to learn from there are no trees, and without proof of their precision
+    there is no threshold. Such a model blocks nothing.
+    """
 
     block_rate: float
     suffixes: DataFrame
-    trees: GBTClassificationModel | None
+    trees: GBTClassificationModel | None = None
+    threshold: Threshold | None = None
 
 
 def url_host(url: Column) -> Column:
@@ -95,32 +113,40 @@ def train_url_model(
     max_training_rows: int = 200_000,
     n_trees: int = 20,
     max_depth: int = 4,
+    min_precision: float = 0.9,
 ) -> UrlModel:
-    """Learn to tell `block` from `allow`. Rows with any other label, null included, teach nothing.
+    """Learn to tell `block` from `allow`, and from which probability a block can be trusted.
+
+    Suffix statistics cover all labelled rows. A training row sees them without its own fold, or a
+    rare site would give its label away. A quarter of the hosts are held out, and the trees are fitted
+    on at most `max_training_rows` of the other rows, drawn by a hash of the URL. All held-out rows are
+    then scored, and set the threshold as `choose_threshold` says.
 
-    Suffix statistics cover all labelled rows. The trees are fitted on at most `max_training_rows`,
-    drawn by a hash of the URL. A training row sees the statistics without its own fold, or a rare
-    site would give its label away.
+    Rows with any other label, null included, teach nothing, and a repeated row counts again.
     """
     label = named(label_column)
     rows = labelled.where(label.isin(ALLOW, BLOCK))
-    rows = store(rows.select(named(url_column).alias("url"), (label == BLOCK).cast("double").alias("label")))
-    n_rows, block_rate = rows.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    fold = F.pmod(F.hash("url"), F.lit(STATISTIC_FOLDS))
+    rows = rows.select(named(url_column).alias("url"), (label == BLOCK).cast("double").alias("label"))
+    is_held_out = F.pmod(F.xxhash64(url_host(F.col("url"))), F.lit(4)) == 0
+    rows = store(rows.withColumn("fold", F.when(is_held_out, HELD_OUT).otherwise(F.pmod(F.hash("url"), HELD_OUT))))
+    fold = F.col("fold")
+    counts = rows.groupBy((fold != HELD_OUT).alias("trains"), "label").count().collect()
+    block_rate = sum(label * n for _, label, n in counts) / max(sum(n for *_, n in counts), 1)
     by_fold = (
-        F.array(*(F.count_if(counted & (fold == number)) for number in range(STATISTIC_FOLDS))).alias(name)
+        F.array(*(F.count_if(counted & (fold == number)) for number in range(HELD_OUT + 1))).alias(name)
         for name, counted in (("n", F.lit(True)), ("n_blocked", F.col("label") == 1))
     )
     by_suffix = rows.withColumn("suffix", F.explode(F.array(*_suffixes(F.col("url"))))).groupBy("suffix")
-    suffixes = store(by_suffix.agg(*by_fold))
-    if block_rate in (0, 1):
-        return UrlModel(block_rate, suffixes, None)
-
-    if n_rows > max_training_rows:
-        rows = rows.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows)
-    n_tasks = math.ceil(min(n_rows, max_training_rows) / TRAINING_ROWS_PER_TASK)
+    model = UrlModel(block_rate, store(by_suffix.agg(*by_fold)))
+    if len(n_by_label := [n for trains, _, n in counts if trains]) < 2:
+        return model
+
+    training = rows.where(fold != HELD_OUT)
+    if sum(n_by_label) > max_training_rows:
+        training = training.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows)
+    n_tasks = math.ceil(min(sum(n_by_label), max_training_rows) / TRAINING_ROWS_PER_TASK)
     examples = (
-        store(_with_features(rows, UrlModel(block_rate, suffixes, None), without_fold=fold))
+        store(_with_features(training, model, without_fold=fold))
         .repartition(n_tasks, "url")
         .sortWithinPartitions("url", "label")
         .select("label", array_to_vector("features").alias("features"))
@@ -128,41 +154,64 @@ def train_url_model(
     trees = GBTClassifier(
         maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, minInstancesPerNode=5, checkpointInterval=-1, seed=42
     )
-    return UrlModel(block_rate, suffixes, trees.fit(examples))
+    model = replace(model, trees=trees.fit(examples))
+
+    held_out = _with_probability(rows.where(fold == HELD_OUT), model, without_fold=fold)
+    bands = held_out.groupBy(F.floor(F.col("block_probability") * 100) / 100).agg(F.count("*"), F.sum("label"))
+    threshold = choose_threshold(bands.collect(), min_precision)
+    log.info("On held-out hosts the URL model reached %s", threshold or "no threshold that can be trusted")
+    return replace(model, threshold=threshold)
 
 
-def filter_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), url_column: str = "url", block_from: float = 0.8
-) -> DataFrame:
+def choose_threshold(bands: Sequence[tuple[float, int, float]], min_precision: float) -> Threshold | None:
+    """The lowest probability of a half or more from which blocking has `min_precision` with 99% confidence.
+
+    A band is a probability, the number of held-out URLs that have it, and how many of those are labelled
+    `block`. The confidence is that of Wilson's lower bound, so a few lucky URLs prove nothing.
+    """
+    chosen, n_blocked, n_right, z = None, 0, 0, NormalDist().inv_cdf(0.99)
+    for probability, n, n_positive in sorted(bands, reverse=True):
+        n_blocked, n_right = n_blocked + n, n_right + n_positive
+        spread = z * math.sqrt(n_right * (1 - n_right / n_blocked) + z * z / 4)
+        if probability >= 0.5 and (n_right + z * z / 2 - spread) / (n_blocked + z * z) >= min_precision:
+            chosen = Threshold(probability, n_right / n_blocked, n_right / sum(band[2] for band in bands))
+    return chosen
+
+
+def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), url_column: str = "url") -> DataFrame:
     """Add `host`, `path`, `rule`, `block_probability` and `verdict`.
 
-    The verdict is that of the longest fitting rule; without one it is `block` from a probability of
-    `block_from`, so that the model removes only what it is sure of. A null URL counts as empty.
-    Every row is kept, and columns of these five names are replaced.
+    The verdict is that of the longest fitting rule. Without one the model removes only what it is sure
+    of: it blocks from its measured threshold, and only under a top-level domain that it has labelled
+    URLs of. A null URL counts as empty, and a long one is read whole. Every row is kept, repeated or
+    not, columns of these five names are replaced, and no rows give no rows.
     """
     url, row = F.col("url"), unused_name(pages, "_row")
-    scored = pages.select(F.struct(*map(named, pages.columns)).alias(row), named(url_column).alias("url"))
-    if model.trees is None:
-        probability = F.lit(float(model.block_rate))
-    else:
-        described = _with_features(scored, model, without_fold=F.lit(-1))
-        scored = model.trees.transform(described.withColumn("features", array_to_vector("features")))
-        probability = vector_to_array("probability")[1]
+    packed = pages.select(F.struct(*map(named, pages.columns)).alias(row), named(url_column).alias("url"))
+    scored, probability = _with_probability(packed, model, without_fold=F.lit(-1)), F.col("block_probability")
+    is_sure = F.col("is_familiar") & (probability >= model.threshold.block_from) if model.threshold else F.lit(False)
     fitting = fitting_rule(url, rules)
     fields = {
         "host": url_host(url),
         "path": url_path(url),
         "rule": fitting["rule"],
         "block_probability": probability,
-        "verdict": F.coalesce(fitting["verdict"], F.when(probability >= block_from, BLOCK).otherwise(ALLOW)),
+        "verdict": F.coalesce(fitting["verdict"], F.when(is_sure, BLOCK).otherwise(ALLOW)),
     }
     record = unused_name(pages, "_judgement")
     judged = scored.select(f"{row}.*", F.struct(*(value.alias(name) for name, value in fields.items())).alias(record))
     return with_fields(judged, F.col(record), list(fields)).drop(record)
 
 
+def _with_probability(rows: DataFrame, model: UrlModel, without_fold: Column) -> DataFrame:
+    if model.trees is None:
+        return rows.withColumn("block_probability", F.lit(float(model.block_rate)))
+    described = _with_features(rows, model, without_fold).withColumn("features", array_to_vector("features"))
+    return model.trees.transform(described).withColumn("block_probability", vector_to_array("probability")[1])
+
+
 def _with_features(rows: DataFrame, model: UrlModel, without_fold: Column) -> DataFrame:
-    """Add `features`: the lexical ones, and each suffix's frequency and smoothed block rate.
+    """Add `features`, the lexical ones and each suffix's frequency and smoothed block rate, and `is_familiar`.
 
     The statistics are joined, since there are as many as sites; adaptive execution broadcasts them
     while they are small and otherwise splits the partition of a hot site.
@@ -170,7 +219,7 @@ def _with_features(rows: DataFrame, model: UrlModel, without_fold: Column) -> Da
 
     def total(by_fold: str) -> Column:
         return sum(
-            F.coalesce(F.when(without_fold != fold, F.col(by_fold)[fold]), F.lit(0)) for fold in range(STATISTIC_FOLDS)
+            F.coalesce(F.when(without_fold != fold, F.col(by_fold)[fold]), F.lit(0)) for fold in range(HELD_OUT + 1)
         )
 
     columns, features = rows.columns, list(lexical_features(F.col("url")).values())
@@ -179,7 +228,8 @@ def _with_features(rows: DataFrame, model: UrlModel, without_fold: Column) -> Da
         rows = rows.join(known, suffix == F.col(kind), "left")
         n, blocked = total(f"{kind}_n"), total(f"{kind}_blocked")
         features += [F.log1p(n), (blocked + PRIOR_WEIGHT * model.block_rate) / (n + PRIOR_WEIGHT)]
-    return rows.select(*columns, F.array(*(feature.cast("double") for feature in features)).alias("features"))
+    vector = F.array(*(feature.cast("double") for feature in features))
+    return rows.select(*columns, vector.alias("features"), (total("top_level_n") > 0).alias("is_familiar"))
 
 
 def _suffixes(url: Column) -> list[Column]:
