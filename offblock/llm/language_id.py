@@ -26,6 +26,8 @@ from offblock.llm.workers import chunk_function, chunks, offsets_of, releasing_m
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 TEXT_BYTES_PER_CHUNK = 2**18
+WINDOW_CHARS = 2**19
+HELD_GRAMS = 2**21
 
 # Odd multipliers: one extends an n-gram's hash by a character, the others choose its three slots.
 _EXTEND = np.uint64(0x9E3779B97F4A7C15)
@@ -43,16 +45,17 @@ class LanguageFilters:
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language and score."""
-        codes, offsets, has_letter = _letters(texts)
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        mask_counts = np.zeros((len(self.slots), len(texts) * 256))
-        for grams, valid in _grams(codes):
-            places, cells = _places(grams[valid], self.slots.shape[1]), rows[: len(valid)][valid] * 256
-            for plane, counts in zip(self.slots, mask_counts):
-                masks = plane[places[0]] & plane[places[1]] & plane[places[2]]
-                counts += np.bincount(cells + masks, minlength=len(counts))
+        has_letter, mask_counts = np.zeros(len(texts), bool), np.zeros((len(self.slots), len(texts) * 256))
+        for rows, points in _windows(texts):
+            firsts = np.searchsorted(rows, np.arange(rows[0], rows[-1] + 1))
+            has_letter[rows[firsts]] |= np.logical_or.reduceat(_character_tables()[1][points[: len(rows)]], firsts)
+            for grams, valid in _grams(points):
+                places, cells = _places(grams[valid], self.slots.shape[1]), rows[: len(valid)][valid] * 256
+                for plane, counts in zip(self.slots, mask_counts):
+                    masks = plane[places[0]] & plane[places[1]] & plane[places[2]]
+                    counts += np.bincount(cells + masks, minlength=len(counts))
         mask_counts = mask_counts.reshape(len(self.slots), len(texts), 256)
         hits = np.hstack(mask_counts @ _BITS_OF_BYTE)[:, : len(self.languages)]
         shares = hits / np.maximum(mask_counts[0].sum(axis=1, keepdims=True), 1)
@@ -75,7 +78,8 @@ def train_language_filters(
     An n-gram is typical of a language if it makes up `min_share` of that language's n-grams, and at
     least `min_ratio` of its share in any other. So a filter holds at most 1 / `min_share` entries,
     and quotations or wrong labels do not fill it as the corpus grows. The model takes no more than
-    `filter_bytes`. Rows with a null text or label teach nothing.
+    `filter_bytes`. Rows with a null text or label teach nothing, a repeated row counts again, and no
+    rows give a model without languages.
     """
     ship_library(docs.sparkSession)
     labelled = docs.select(named(label_column).cast("string").alias("lang"), named(text_column).alias("text")).dropna()
@@ -109,8 +113,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_column: st
     """Add `lang_pred` and `score`, the corrected share of the whole text's n-grams that it contains.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model
-    learned no language. A tie goes to the language with the most training text. Every row is kept,
-    and columns of these two names are replaced.
+    learned no language. A tie goes to the language with the most training text. A long text is counted
+    window by window, to the same result. Every row is kept, repeated or not, columns of these two
+    names are replaced, and no rows give no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -149,27 +154,33 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return folded, is_letter
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The folded code points of all texts, each between two gaps; their offsets; which have a letter."""
-    folded, is_letter = _character_tables()
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
-    offsets = offsets_of(list(map(len, padded)))
-    return folded[points], offsets, np.logical_or.reduceat(is_letter[points], offsets[:-1])
+def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts end to end, each between two gaps, as windows of row numbers and code points.
+
+    The code points run on past the window's end, far enough to complete the n-grams that begin in it.
+    """
+    parts = texts.fill_null("").to_pylist()
+    offsets = offsets_of([len(text) + 2 for text in parts])
+    joined = "".join(piece for text in parts for piece in (" ", text, " "))
+    for start in range(0, len(joined), WINDOW_CHARS):
+        rows = np.repeat(np.arange(len(parts)), np.diff(offsets.clip(start, start + WINDOW_CHARS)))
+        window = joined[start : start + WINDOW_CHARS + LONGEST_GRAM - 1]
+        yield rows, np.frombuffer(window.encode("utf-32-le"), np.uint32).astype(np.intp)
 
 
-def _grams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hash of the n-gram at every place, and whether it lies within one word.
+def _grams(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hash of the n-gram at every place of a window, and whether it lies within one word.
 
     A gap may be the first or last character, which tells the beginnings and ends of words apart.
     """
+    codes = _character_tables()[0][points]
     in_word, codes = codes != 0, codes.astype(np.uint64)
     hashes = (codes + np.uint64(1)) * _EXTEND
-    yield hashes, in_word
+    yield hashes[:WINDOW_CHARS], in_word[:WINDOW_CHARS]
     inside = np.ones(len(codes), bool)
     for extra in range(1, LONGEST_GRAM):
         hashes = ((hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) + codes[extra:]) * _EXTEND
-        yield hashes, inside[:-1] if extra > 1 else in_word[:-1] | in_word[1:]
+        yield hashes[:WINDOW_CHARS], (inside[:-1] if extra > 1 else in_word[:-1] | in_word[1:])[:WINDOW_CHARS]
         inside = inside[:-1] & in_word[extra:]
 
 
@@ -184,9 +195,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in pc.unique(batch["lang"]).to_pylist():
             found = []
             for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language)), TEXT_BYTES_PER_CHUNK):
-                for grams, valid in _grams(_letters(texts)[0]):
-                    counted = pc.value_counts(grams[valid].view(np.int64))
-                    found.append(pa.table([counted.field("values"), counted.field("counts")], ["gram", "n"]))
-            summed = pa.concat_tables(found).group_by("gram", use_threads=False).aggregate([("n", "sum")])
-            columns = [pa.repeat(language, len(summed)), summed["gram"], summed["n_sum"]]
-            yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
+                for grams, valid in (each for _, points in _windows(texts) for each in _grams(points)):
+                    found.append(pa.table(pc.value_counts(grams[valid].view(np.int64)).flatten(), ["gram", "n"]))
+                    if sum(map(len, found)) > HELD_GRAMS:
+                        yield from _summed(language, found)
+                        found = []
+            if found:
+                yield from _summed(language, found)
+
+
+def _summed(language: str, counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    summed = pa.concat_tables(counts).group_by("gram", use_threads=False).aggregate([("n", "sum")])
+    columns = [pa.repeat(language, len(summed)), summed["gram"], summed["n_sum"]]
+    return pa.table(columns, ["lang", "gram", "n"]).to_batches()

@@ -1,13 +1,17 @@
 """Language identification: held-out accuracy, the false-positive correction and odd rows."""
 
 import random
+import re
+import tracemalloc
 import zlib
+from statistics import fmean
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from offblock.llm.language_id import identify_language, keep_known_languages, train_language_filters
+from offblock.llm.language_id import LanguageFilters, identify_language, keep_known_languages, train_language_filters
 from offblock.llm.queries import language_id
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -39,6 +43,39 @@ def test_many_languages_in_crowded_filters(spark):
     assert scores[:11].min() > 0.9 and scores[11] < 0.4
 
 
+def grams_of(text: str) -> list[str]:
+    """The n-grams of up to four characters within each word, with the gaps before and after it."""
+    framed = [f" {word} " for word in re.findall("[a-z]+", text.lower())]
+    grams = (word[at : at + n] for word in framed for n in range(1, 5) for at in range(len(word) - n + 1))
+    return [gram for gram in grams if gram != " "]
+
+
+@pytest.fixture(scope="module")
+def two_languages(spark) -> tuple[dict[str, str], LanguageFilters]:
+    texts = {"first": "A bad cab faced a deaf bee.", "second": "Our rotor spun, not us: 12 turns!"}
+    labelled = spark.createDataFrame(texts.items(), "lang string, text string").coalesce(1)
+    return texts, train_language_filters(labelled)
+
+
+@pytest.mark.parametrize("window", [1, 5, 2**19])
+def test_scores_equal_shares_of_exact_gram_sets_in_windows_of_any_size(two_languages, monkeypatch, window):
+    monkeypatch.setattr("offblock.llm.language_id.WINDOW_CHARS", window)
+    (known, filters), texts = two_languages, ["a faded cabbage", "b", "spurs on a bed, torn up", "ace 42 sorts of runs"]
+    shares = [[fmean(gram in grams_of(own) for gram in grams_of(text)) for own in known.values()] for text in texts]
+    names, scores = filters.classify(pa.array([*texts, "", "42"]))
+    assert list(scores) == pytest.approx([*map(max, shares), 0, 0])
+    assert list(names) == ["first", "first", "second", "second", "und", "und"]
+
+
+def test_a_very_long_text_takes_little_memory(two_languages):
+    filters, sentence = two_languages[1], "a faded cabbage "
+    expected, long_text = filters.classify(pa.array([sentence]))[1], pa.array([sentence * 1_000_000])
+    tracemalloc.start()
+    scores, peak = filters.classify(long_text)[1], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores == pytest.approx(expected) and peak < 150e6
+
+
 def test_odd_rows_and_clashing_columns(spark):
     labelled = [("the cat and the hat", "en"), ("the cat and the hat", "de"), (None, "fr"), ("12", "es"), ("zzz", None)]
     filters = train_language_filters(spark.createDataFrame(labelled, "text string, lang string").coalesce(1))
@@ -54,3 +91,4 @@ def test_without_labelled_rows_nothing_is_known(spark):
     docs = documents(spark, ["text", "12"])
     assert identify_language(docs, filters).select("lang_pred", "score").distinct().collect() == [("und", 0.0)]
     assert keep_known_languages(docs, filters).collect() == [(0, "text")]
+    assert identify_language(docs.limit(0), filters).collect() == []
