@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.values import is_finite, named
 from offblock.llm.components import link_totals, summarize_links
-from offblock.llm.rows import one_row_per_id, store
+from offblock.llm.rows import integer_id, one_row_per_id, store
 from offblock.llm.workers import chunk_function, chunks, ship_library
 
 AXIS_BINS = 1024
@@ -42,11 +42,11 @@ def embedding_duplicates(
     Returns per vector its id, `n_links`, `component_id` (the smallest id reachable by links) and
     `kept`. Vectors that are null, empty or zero, or hold null or non-finite components, link with
     nothing, nor do vectors of different lengths. Rows that repeat an id are one vector; a row
-    without id is kept unlinked. Other columns are ignored, and no rows give no rows.
+    without id is kept unlinked. Ids must be integers. Other columns are ignored, and no rows give no rows.
     """
     ship_library(vectors.sparkSession)
     rows = one_row_per_id(
-        vectors.select(named(id_column).alias("id"), named(vector_column).alias("vector")), "id", "vector"
+        vectors.select(integer_id(vectors, id_column), named(vector_column).alias("vector")), "id", "vector"
     )
     is_usable = F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()
     usable = rows.where(is_usable)

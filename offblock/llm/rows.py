@@ -1,22 +1,45 @@
 """What the operators share in handling rows: identity, intermediate tables and joins by id."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from offblock.functions.values import named
 from offblock.operators.joins import broadcast_if_small
 from offblock.sources import files
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
-def store(df: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where losing an executor cannot alter them."""
-    path = files.new_folder(df.sparkSession, "corpus")
+
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once into a new folder of the shared one, where losing an executor cannot alter them."""
+    path = path or files.new_folder(df.sparkSession, "corpus", _temporary_folder.get())
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that `store` wrote during it without being given a path."""
+    with files.scratch_folder(spark, "tables") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def integer_id(df: DataFrame, id_column: str) -> Column:
+    """The id as a long called `id`. Ids that are no integers are refused."""
+    if not isinstance(kind := df.select(named(id_column)).schema[0].dataType, IntegralType):
+        raise TypeError(f"The ids in {id_column} must be integers, not {kind.simpleString()}")
+    return named(id_column).cast("long").alias("id")
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a helper column that no column of the table has, in any letter case."""
     taken = {name.lower() for name in df.columns}

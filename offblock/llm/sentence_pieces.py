@@ -30,7 +30,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Add each whole text's ids as an array, between the begin and end ids if `with_ends`.
 
-    Null counts as empty. Every row is kept, and a column called `ids_column` is replaced.
+    Null counts as empty. Every row is kept, repeated or not, a column called `ids_column` is replaced,
+    and no rows give no rows.
     """
     model = _broadcast_model(docs, model_path)
 

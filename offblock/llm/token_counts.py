@@ -80,7 +80,8 @@ def count_tokens(docs: DataFrame, ranks_path: str, text_column: str = "text") ->
     """Add each whole text's `n_tokens` and its `token_tree`, to be stored for `apply_edits`.
 
     `ranks_path` is a rank file of a byte-level BPE vocabulary. Null counts as empty and has no
-    tokens. Every row is kept, and columns of these two names are replaced.
+    tokens. Every row is kept, repeated or not, columns of these two names are replaced, and no rows
+    give no rows.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_model_file(spark, ranks_path))
@@ -97,8 +98,8 @@ def apply_edits(docs: DataFrame, ranks_path: str, text_column: str = "text", edi
     """Edit the texts of rows from `count_tokens`, and bring `token_tree` and `n_tokens` up to date.
 
     The edits are an array of `start`, `end` and `replacement`, taken as `edit_text` says; null is no
-    edit. Also adds `reencoded_chars`, the work that was needed. Every row is kept, and a null text
-    comes out as if it had been empty.
+    edit. Also adds `reencoded_chars`, the work that was needed, in place of any column of that name.
+    Every row is kept, a null text comes out as if it had been empty, and no rows give no rows.
     """
     spark = docs.sparkSession
     ship_library(spark)
