@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns they were given. Rows that repeat an id count once from the second stage
-on, rows without an id are never taken for copies, and no rows give no rows.
+the last return the columns they were given. Null and empty texts go in the first stage, and a text
+of any length is processed whole. Rows that repeat an id count once from the second stage on, rows
+without an id are never taken for copies, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from offblock.llm.jaccard_join import drop_near_duplicates
 from offblock.llm.language_id import keep_known_languages, train_language_filters
 from offblock.llm.packing import cut_into_pieces, pack_pieces
 from offblock.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
-from offblock.llm.rows import store
+from offblock.llm.rows import store, temporary_tables
 from offblock.llm.secret_scan import redact_secrets
 from offblock.llm.workers import tokenizer_path
+from offblock.sources import files
 from offblock.sources.tables import read_table
 
 
@@ -55,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written as Parquet to the shared folder and read again."""
+    """Apply the stages to `documents`. Each is written as Parquet to the shared folder and read again.
+
+    Only the last stage's table stays. A stage's own intermediate tables go when it is written, and the
+    earlier stages' tables, which still hold the secrets, when the run ends or fails.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir))
+    with files.scratch_folder(spark, "pipeline") as between_stages:
+        for name, stage in STAGES:
+            path = files.new_folder(spark, name, None if stage is STAGES[-1][1] else between_stages)
+            with temporary_tables(spark):
+                docs = store(stage(spark, docs, data_dir), path)
     return docs
