@@ -1,12 +1,15 @@
 """The corpus pipeline, stage by stage. The credential is made up for the test."""
 
 import random
+from itertools import groupby
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offblock.llm.rows import store
 from tests.llm.samples import words
+from tests.llm.test_packing import packed_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,6 +44,25 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     assert {row["doc_id"] for row in pieces.collect()} == {None, 4, 5, 7, 8}
 
 
+def test_a_run_packs_the_clean_texts_whole_and_leaves_no_other_table(spark, tmp_path):
+    prose = "a basic 3-dimensional model at http://example.com:8080/api/v2/items, author: McDonaldSmith"
+    long_text = " ".join(words(random.Random(2), 40_000))
+    texts = ["", prose, prose, long_text, 'db_pwd = "Xk9@mQ2^vL7(pR4zW" opens it']
+    rows = [(number, text, "xx", "s", len(text)) for number, text in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    by_document = groupby(pieces, key=lambda piece: piece["doc_id"])
+    assert {doc_id: b"".join(piece["ids"] for piece in own) for doc_id, own in by_document} == {
+        1: packed_ids(prose),
+        3: packed_ids(long_text),
+        4: packed_ids('db_pwd = "<secret>" opens it'),
+    }
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) - before if path.is_dir()] == ["packing"]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
