@@ -9,23 +9,25 @@ repeated until the recall at the threshold reaches its target. Spark splits the
 task, and the recursion goes on inside the task for the others.
 
 The candidates form clusters, whose members are compared exactly, in tiles. So no link is false, no
-pair is counted twice, and a task reports a row per document however many links it finds.
+pair is counted twice, and a task reports a row per document however many links it finds. Sketches
+cannot tell pages that merely share a template from near copies, and would chain them into one huge
+cluster. So a large cluster is first taken apart wherever an exact test proves that no link crosses.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.values import named
 from offblock.llm.components import connected_components, link_totals, smallest_linked, summarize_links
-from offblock.llm.rows import one_row_per_id, rows_with_ids, store
+from offblock.llm.rows import integer_id, one_row_per_id, rows_with_ids, store
 from offblock.llm.shingles import minhash_sketches, overlaps, shingle_sets
 from offblock.llm.workers import binary_array, chunk_function, flat_bytes, offsets_of, releasing_memory, scramble
 
@@ -35,6 +37,8 @@ TILE_SHINGLES = 2**20
 
 # A bucket is dense if random pairs of its members reach this share of the threshold.
 DENSE_FROM = 0.85
+# A cluster is cut into tiles as small as a bucket until it has this many, to spread it over more tasks.
+SMALL_TILES = 16
 SKETCHES = "fingerprint binary, size long, sketch array<int>, signature long"
 
 
@@ -106,9 +110,9 @@ def jaccard_join(
     Returns per document its id, `class_id` (the smallest id reachable by links), `n_links` (other
     documents linked directly, copies included) and `kept`. A text shorter than a shingle is one
     shingle; null and blank texts link with nothing. Rows that repeat an id are one document; a row
-    without id is kept unlinked. Other columns are ignored, and no rows give no rows.
+    without id is kept unlinked. Ids must be integers. Other columns are ignored, and no rows give no rows.
     """
-    texts = one_row_per_id(docs.select(named(id_column).alias("id"), named(text_column).alias("text")), "id", "text")
+    texts = one_row_per_id(docs.select(integer_id(docs, id_column), named(text_column).alias("text")), "id", "text")
     sketched = store(_sketch(texts, search))
     usable = sketched.where(F.col("id").isNotNull() & (F.col("size") > 0))
     copies = store(usable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
@@ -297,33 +301,86 @@ def _plausible_pairs(buckets: list[np.ndarray], sizes: np.ndarray, search: Chose
 
 
 def _verify(clusters: DataFrame, copies: DataFrame, texts: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Compare the members of each cluster exactly, and report the links as `summarize_links` does.
-
-    A set travels as its symmetric difference from the cluster's first set. That leaves every distance
-    as it is, and is a few shingles for a near copy, however long the text.
-    """
+    """Compare the members of each cluster exactly, and report the links as `summarize_links` does."""
 
     def packed_sets(chunk: pa.Array) -> pa.Array:
         sets = shingle_sets(chunk, search.shingle_words)
         return binary_array(np.concatenate(sets), offsets_of(list(map(len, sets))))
 
-    def difference(own: pa.Array, first: pa.Array) -> pa.Array:
-        pairs = ([np.frombuffer(side.as_buffer(), np.uint64) for side in pair] for pair in zip(own, first))
-        return pa.array((np.setxor1d(*pair, assume_unique=True).tobytes() for pair in pairs), pa.binary())
-
-    members = clusters.toDF("id", "cluster").union(clusters.select("root", "root").distinct())
-    members = store(members.join(copies.select("id", "weight"), "id"))
+    members = _members(clusters)
+    sizes = members.groupBy("cluster").agg((F.count("*") > search.bucket_limit).alias("is_large"))
+    members = store(members.join(store(sizes), "cluster").join(copies.select("id", "weight"), "id"))
     shingled = chunk_function(texts.sparkSession, packed_sets, "binary")(F.col("text")).alias("shingles")
     sets = store(rows_with_ids(texts, "id", members.select("id")).select("id", shingled).join(members, "id"))
-    firsts = sets.where(F.col("id") == F.col("cluster")).select("cluster", F.col("shingles").alias("first"))
-    deltas = store(
-        sets.join(firsts, "cluster").select(
-            "cluster", "id", "weight",
-            (F.length("shingles") / 8).cast("long").alias("size"),
-            F.arrow_udf(difference, "binary")("shingles", "first").alias("delta"),
-        )
+    if not (large := sets.where("is_large")).isEmpty():
+        parts = _members(connected_components(store(_prefix_edges(large, search))))
+        sets = sets.where(~F.col("is_large")).unionByName(store(large.drop("cluster").join(parts, "id")))
+    return _compare_in_tiles(sets, search)
+
+
+def _members(components: DataFrame) -> DataFrame:
+    return components.toDF("id", "cluster").union(components.select("root", "root").distinct())
+
+
+def _set_function(operation: Callable, as_array: bool = False) -> Callable[..., Column]:
+    """A set operation of NumPy as a function of two columns of packed sets. It gives a packed set or an array."""
+
+    def apply(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = ([np.frombuffer(side.as_buffer(), np.int64) for side in pair] for pair in zip(left, right))
+        results = [operation(*pair, assume_unique=True) for pair in pairs]
+        if as_array:
+            return pa.array(results, pa.list_(pa.int64()))
+        return pa.array((result.tobytes() for result in results), pa.binary())
+
+    return F.arrow_udf(apply, "array<long>" if as_array else "binary")
+
+
+def _deltas(sets: DataFrame, bases: DataFrame, against: Callable[..., Column]) -> DataFrame:
+    """Each set's `cluster`, `id`, `weight` and `size`, and its `delta` against the cluster's `base`."""
+    size, delta = (F.length("shingles") / 8).cast("long").alias("size"), against("shingles", "base").alias("delta")
+    return store(sets.join(bases, "cluster").select("cluster", "id", "weight", size, delta))
+
+
+def _prefix_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
+    """Edges that keep together every two sets of a cluster that can reach the threshold, by prefix filtering.
+
+    A cluster's shingles are ordered from the rarest. Those that two random members share need no
+    counting: they come last, and are taken as one. The first shingle that a linked pair shares is
+    preceded by at most 1 - t of either set, and by at most (1 - t) / (1 + t) of the smaller one. So
+    pages that each have more than that to themselves get no edge.
+    """
+    drawn = (pick("shingles", F.xxhash64("id")) for pick in (F.min_by, F.max_by))
+    cores = store(sets.groupBy("cluster").agg(_set_function(np.intersect1d)(*drawn).alias("base")))
+    extras = _deltas(sets, cores, _set_function(np.setdiff1d, as_array=True))
+    uses = extras.select("cluster", "id", "size", F.size("delta").alias("n_extra"), F.explode("delta").alias("shingle"))
+    counts = store(uses.groupBy("cluster", "shingle").count().where(F.col("count") > 1))
+    from_commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), F.desc("shingle")))
+    shared = uses.join(counts, ["cluster", "shingle"]).select(
+        "id", "size", F.xxhash64("cluster", "shingle"), F.col("n_extra") - from_commonest
+    )
+    places = extras.select("id", "size", F.xxhash64("cluster").alias("token"), F.size("delta").alias("n_before"))
+
+    def within(share: float) -> Column:
+        return F.col("n_before") <= (share + 1e-9) * F.col("size")
+
+    prefixes = store(places.union(shared).where(within(1 - search.threshold)))
+    leads = prefixes.where(within((1 - search.threshold) / (1 + search.threshold))).groupBy("token")
+    return prefixes.join(store(leads.agg(F.min("id").alias("lead"))), "token").select("id", "lead")
+
+
+def _compare_in_tiles(sets: DataFrame, search: ChosenPaths) -> DataFrame:
+    """Compare all sets of each cluster, two tiles at a time.
+
+    A set travels as its symmetric difference from the cluster's first set. That leaves every distance
+    as it is, and is a few shingles for a near copy, however long the text.
+    """
+    firsts = sets.where(F.col("id") == F.col("cluster")).select("cluster", F.col("shingles").alias("base"))
+    deltas = _deltas(sets, firsts, _set_function(np.setxor1d))
+    load = F.greatest(
+        F.count("*") / search.tile_rows,
+        F.least(F.count("*") / search.bucket_limit, F.lit(SMALL_TILES)),
+        F.sum(F.length("delta")) / (8 * TILE_SHINGLES),
     )
-    load = F.greatest(F.count("*") / search.tile_rows, F.sum(F.length("delta")) / (8 * TILE_SHINGLES))
     tiled = deltas.join(store(deltas.groupBy("cluster").agg(F.ceil(load).alias("n_tiles"))), "cluster")
     meetings = tiled.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("n_tiles"))).select(
         "cluster", "id", "weight", "size", "delta", "tile",

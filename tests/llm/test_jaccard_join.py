@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from offblock.llm import jaccard_join as join_module
 from offblock.llm.jaccard_join import ChosenPaths, jaccard_join
 from offblock.llm.queries import ngram_jaccard_join
 from offblock.llm.shingles import minhash_sketches, overlaps, shingle_sets
@@ -68,6 +69,28 @@ def test_boilerplate_hot_groups_and_pairs_at_the_threshold(spark):
     assert in_order(found) == all_pairs(texts)
 
 
+def test_pages_that_only_share_a_template_are_not_compared(spark, monkeypatch):
+    rng, compared = random.Random(4), []
+    template = words(rng, 79)
+    texts = [template + words(rng, rng.randrange(14, 26)) for _ in range(600)]
+    texts += [text[:-2] for text in texts[:10]]
+    texts, compare_in_tiles = list(map(" ".join, texts)), join_module._compare_in_tiles
+
+    def count_and_compare(sets, search):
+        compared.extend(size for _, size in sets.groupBy("cluster").count().collect())
+        return compare_in_tiles(sets, search)
+
+    monkeypatch.setattr(join_module, "_compare_in_tiles", count_and_compare)
+    assert in_order(jaccard_join(documents(spark, texts))) == all_pairs(texts)
+    assert compared == [2] * 10
+
+
+def test_no_rows_give_no_rows_and_ids_must_be_integers(spark):
+    assert jaccard_join(documents(spark, [])).collect() == []
+    with pytest.raises(TypeError, match="must be integers"):
+        jaccard_join(spark.createDataFrame([("a", "b")], "doc_id string, text string"))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b", 0), (1, "a b", 0), (2, "A  b", 0), (None, "a b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id long").coalesce(1)
