@@ -82,7 +82,14 @@ class FitQueue:
 
 
 def _bound(spark: SparkSession, task: Callable[[Item], Result], item: Item) -> Callable[[], Result]:
-    return inheritable_thread_target(spark)(lambda: task(item))
+    def work() -> Result:
+        try:
+            return task(item)
+        finally:
+            # The thread goes on to serve other callers.
+            spark.clearTags()
+
+    return inheritable_thread_target(spark)(work)
 
 
 FITS = FitQueue()
