@@ -23,6 +23,7 @@ from offblock.functions.values import named
 from offblock.llm.rows import rows_with_ids, store
 from offblock.operators.ranking import with_positions
 from offblock.sources import files
+from offblock.sources.tables import small_table
 
 PROOF = "array<struct<position: int, siblings: array<string>>>"
 
@@ -208,31 +209,29 @@ def _grow(ranked: DataFrame, fan_out: int) -> tuple[DataFrame, int]:
 
 def _with_proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     """Add `leaf`, `subroot`, `root` and `proof` to requests for the leaf of a `tree` and `rank`."""
-    root, top = F.lit(manifest.root).cast("string"), F.lit("").alias("tree")
-    start = requests.sparkSession.range(1, numPartitions=1).select(
-        top, root.alias("digest"), F.lit(manifest.top_height).alias("height"), F.array().cast(PROOF).alias("path")
-    )
+    types = {"tree": "string", "rank": "bigint", "digest": "string", "height": "int"}
+    root = small_table(requests.sparkSession, [("", 0, manifest.root, manifest.top_height)], types)
     groups = manifest.groups.join(requests.select("tree").distinct(), "tree")
-    wanted = groups.select(top, "rank", F.struct("tree", "height").alias("group"))
-    subroots = _descend(manifest, start, wanted, manifest.top_height)
-    starts = subroots.select("group.*", "digest", "path", F.col("digest").alias("subroot"))
+    wanted = groups.select(F.lit("").alias("tree"), "rank", F.struct("tree", "height").alias("group"))
+    subroots = _descend(manifest, root.withColumn("path", F.array().cast(PROOF)), wanted, manifest.top_height)
+    starts = subroots.select("group.*", F.lit(0).alias("rank"), "digest", "path", F.col("digest").alias("subroot"))
     return _descend(manifest, starts, requests, manifest.group_height).withColumns(
-        {"leaf": F.col("digest"), "root": root, "proof": F.reverse("path")}
+        {"leaf": F.col("digest"), "root": F.lit(manifest.root).cast("string"), "proof": F.reverse("path")}
     )
 
 
 def _descend(manifest: Manifest, starts: DataFrame, requests: DataFrame, height: int) -> DataFrame:
     """Add to each request the `digest` at its `rank` in its `tree`, and the `path` that leads there.
 
-    `starts` has each tree's top `digest`, its `height` and the `path` so far. A tree that is lower
-    than the highest waits at its top until the descent comes down to its level.
+    `starts` has each tree's top `digest`, at `rank` 0, its `height` and the `path` so far. A tree that
+    is lower than the highest waits at its top until the descent comes down to its level.
     """
     fan_out, children = manifest.layout.fan_out, F.col("children")
     digit = (F.col("rank") % fan_out).cast("int")
     others = F.concat(F.slice(children, 1, digit), F.slice(children, digit + 2, fan_out))
     segment = F.struct(digit.alias("position"), others.alias("siblings"))
 
-    reached = starts.withColumn("rank", F.lit(0).cast("long"))
+    reached = starts
     for level in range(max(height, 1), 0, -1):
         records = manifest.nodes.where(F.col("level") == level).drop("level")
         opened = reached.withColumnRenamed("rank", "parent").join(records, "digest", "left")
