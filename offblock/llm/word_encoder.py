@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from offblock.llm.workers import binary_array, flat_bytes, offsets_of
 
 REMEMBERED_BYTES = 40 * 2**20
-WORDS_PER_CALL = 500
+WORDS_PER_CALL = 20_000
 
 # Marks that are taken off the end of a word, if the tokenizer does so too: else every word comes in
 # several spellings.
@@ -39,6 +39,7 @@ class WordEncoder:
         self.detaches_marks = not set(added) & set(MARKS) and all(
             self._encode_text(f"so{mark}it{mark}") == self._encode_text(f"so {mark}it {mark}") for mark in MARKS
         )
+        self.spellings = _letter_spellings(self.tokenizer)
         self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +71,30 @@ class WordEncoder:
         return self.known_ids.take(places)
 
     def _encode_new(self, words: list[str]) -> pa.Array:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return binary_array(np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, np.arange(len(words) + 1)))
+        """A word of plain letters goes straight to the model, which is a quarter of the whole tokenizer's work."""
+        tokenize, is_plain = self.tokenizer.model.tokenize, frozenset(map(chr, self.spellings)).issuperset
+        ids, ends = [], [0]
+        for word in words:
+            if word and is_plain(word):
+                ids += [token.id for token in tokenize(word.translate(self.spellings))]
+            else:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return binary_array(np.array(ids, "<u4"), np.array(ends))
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each Latin letter at which the tokenizer never divides a word."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)):
+        return {}
+
+    def pre_tokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    alone = {letter: "".join(pre_tokens(letter)) for letter in filter(str.isalpha, map(chr, range(0x250)))}
+    return {ord(letter): spelled for letter, spelled in alone.items() if pre_tokens(f"a{letter}a") == [f"a{spelled}a"]}
 
 
 def _detach_marks(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import struct
 import zlib
 from collections import defaultdict
@@ -91,6 +92,8 @@ def test_lengths_that_fit_badly_are_cut_to_leave_little_padding(spark, lengths):
 def test_remembering_words_changes_no_id(name):
     encoder = WordEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_bytes())
     texts = [*ODD_TEXTS[:-1], "so", ", it.s?! (a,) it's, é.", "a\xa0b\x1cc  \xa0 ́x"]
+    rng, latin = random.Random(1), [letter for letter in map(chr, range(0x260)) if letter.isalpha()]
+    texts.append(" ".join("".join(rng.choices(latin + list("aeNst") * 99, k=rng.randrange(1, 9))) for _ in range(9000)))
     for _ in range(2):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
