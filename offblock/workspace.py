@@ -74,7 +74,7 @@ class Stage:
     def finished_report(self) -> dict | None:
         """The report of an earlier run, if its settings, inputs and outputs are still the same."""
         record = self._load()
-        current = self._began_alike(record) and record.get("outputs") == self._fingerprints(self.outputs)
+        current = self.began_alike() and record.get("outputs") == self._fingerprints(self.outputs)
         return record["report"] if current else None
 
     def run(self, work: Callable[[], dict], resume: bool = False) -> dict:
@@ -96,8 +96,9 @@ class Stage:
                 record[side] = [new if path in paths else old for path, old, new in zip(own, record[side], now)]
             self._store(record)
 
-    def _began_alike(self, record: dict) -> bool:
-        settings = json.loads(json.dumps(self.settings))
+    def began_alike(self) -> bool:
+        """Whether the last run, finished or not, began with the present settings and inputs."""
+        record, settings = self._load(), json.loads(json.dumps(self.settings))
         return record.get("settings") == settings and record.get("inputs") == self._fingerprints(self.inputs)
 
     def _load(self) -> dict:
@@ -137,8 +138,8 @@ class SwitchedStage(Stage):
         if (report := self.finished_report()) is not None and resume:
             log.info("The stage '%s' is up to date", self.name)
             return report
-        earlier, owner = self._load(), uuid.uuid4().hex
-        attempt = earlier.get("attempt", owner) if self._began_alike(earlier) else owner
+        owner = uuid.uuid4().hex
+        attempt = self._load().get("attempt", owner) if self.began_alike() else owner
         record = {"settings": self.settings, "inputs": self._fingerprints(self.inputs), "attempt": attempt}
         self._store(record | {"owner": owner})
         record["switching_to"] = work(Workspace(self.workspace.spark, self._in_attempt(record, "new")))
