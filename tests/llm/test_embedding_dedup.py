@@ -57,6 +57,13 @@ def test_odd_vectors_link_with_nothing(spark):
     assert embedding_duplicates(vectors.limit(0)).collect() == []
 
 
+def test_a_cosine_exactly_at_the_threshold_is_a_link(spark):
+    rows = [(1, [2.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0]), (3, [1.0, -1.0, -1.0, -1.000001])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = in_order(embedding_duplicates(vectors, threshold=0.5))
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_a_table_equals_sql(spark, small_dir):
     assert_same_table(embedding_near_dedup(spark, small_dir), run_sql(small_dir, EMBEDDING_COMPONENTS))
 

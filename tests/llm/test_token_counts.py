@@ -63,6 +63,12 @@ def test_odd_texts_odd_edits_and_clashing_columns(spark):
     assert count_tokens(docs.limit(0), PATH).collect() == []
 
 
+def test_rows_that_repeat_an_id_are_counted_once(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "b c"), (1, "b c"), (2, None)], "doc_id long, text string")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(token_counts(spark, str(tmp_path)).select("doc_id", "n_tokens").collect()) == [(1, 2), (2, 0)]
+
+
 def test_a_corpus_before_and_after_masking(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     texts = redact_secrets(docs.withColumn("original", F.col("text"))).select("doc_id", "original", "text").collect()
