@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def isolated_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -10,12 +10,20 @@ def isolated_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
 
     Both share the cluster and its cached tables. A query runs under the session that read its first table.
     """
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    # `newSession` would start from the application's settings, and not all of the caller's can be set again.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in an `isolated_session`, so that all that is derived from them runs under these settings."""
+    session = isolated_session(df.sparkSession, settings)
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, df._jdf.logicalPlan()), session)
+
+
 def parsing_session(spark: SparkSession) -> SparkSession:
     """A session without whole-stage code generation, for jobs that parse dozens of text columns.
 

@@ -1,7 +1,9 @@
 """Jobs with settings of their own leave the caller's session alone."""
 
+from pyspark.sql import SparkSession
+
 from offblock.plans import cleaning
-from offblock.sessions import parsing_session
+from offblock.sessions import parsing_session, with_settings
 from tests.tables import delivery, executed_plan, record, write_deliveries
 
 CODE_GENERATION = "spark.sql.codegen.wholeStage"
@@ -15,6 +17,18 @@ def test_a_parsing_session_has_the_callers_settings_but_for_its_own(spark, setti
     assert "*(1)" in executed_plan(spark.range(3)) and "*(1)" not in executed_plan(parser.range(3))
 
 
+def test_settings_that_only_a_builder_can_change_are_kept_too(spark):
+    options = {"spark.checkpoint.dir": "other"}
+    reconfigured = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    assert parsing_session(reconfigured).conf.get("spark.checkpoint.dir") == "other"
+
+
+def test_a_query_can_be_moved_under_other_settings(spark):
+    rows = spark.range(3)
+    moved = with_settings(rows, {CODE_GENERATION: "false"}).where("id > 0")
+    assert moved.collect() == [(1,), (2,)] and "*(1)" not in executed_plan(moved) and "*(1)" in executed_plan(rows)
+
+
 def test_other_jobs_keep_code_generation_while_files_are_cleaned(spark, tmp_path, root, monkeypatch):
     write_parquet, seen = cleaning.write_parquet, []
 
