@@ -5,7 +5,7 @@ is gathered while the rows pass on their way to the cleaned table.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from posixpath import join
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +37,7 @@ from offblock.sources.deliveries import (
     read_deliveries,
 )
 from offblock.sources.inference import column_presence, count_value_kinds, file_types, reconcile_types
-from offblock.sources.tables import materialized, read_parquet, read_table, table_path, write_parquet
+from offblock.sources.tables import materialized, read_parquet, table_path, write_parquet
 from offblock.workspace import Stage, Workspace
 
 log = logging.getLogger(__name__)
