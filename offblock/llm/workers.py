@@ -12,9 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.sessions import with_settings
 from offblock.sources import files
 
 CHUNK_BYTES = 2**21
@@ -52,6 +53,11 @@ def read_model_file(spark: SparkSession, path: str, limit_bytes: int = 2**27) ->
         return bytes(stream.readAllBytes())
 
 
+def in_small_batches(df: DataFrame, limit_bytes: int = 2**23) -> DataFrame:
+    """The same rows, which travel to Python in small batches. Executor and worker each hold several copies of one."""
+    return with_settings(df, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit_bytes)})
+
+
 def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `limit` bytes. A value is never divided, however long it is."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
