@@ -16,13 +16,14 @@ from offblock.llm.packing import cut_into_pieces, pack_pieces
 from offblock.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from offblock.llm.rows import store, temporary_tables
 from offblock.llm.secret_scan import redact_secrets
-from offblock.llm.workers import tokenizer_path
+from offblock.llm.workers import in_small_batches, tokenizer_path
 from offblock.sources import files
 from offblock.sources.tables import read_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or resemble none of the labelled languages."""
+    docs = in_small_batches(docs)
     return keep_known_languages(docs, train_language_filters(docs))
 
 
@@ -33,18 +34,18 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, with its credentials masked and `n_chars` counted again. Null stays null."""
-    masked = redact_secrets(docs)
+    masked = redact_secrets(in_small_batches(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence of 2,048 tokens."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT))
+    return pack_pieces(cut_into_pieces(in_small_batches(docs), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT))
 
 
 STAGES = [
