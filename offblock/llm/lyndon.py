@@ -3,9 +3,10 @@
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 
-# Names are kept for blocks of 1, 8, 64, ... symbols, so an extension takes at most 7 steps per width.
-_DOUBLINGS_PER_LEVEL = 3
+# Names are kept for blocks of 1, 16, 256, ... symbols, so an extension takes at most 15 steps per width.
+_DOUBLINGS_PER_LEVEL = 4
 
 
 def lyndon_lengths(symbols: np.ndarray) -> np.ndarray:
@@ -17,20 +18,8 @@ def lyndon_lengths(symbols: np.ndarray) -> np.ndarray:
     positions form new groups just above their old ones, and the higher the more copies they got.
     """
     n = len(symbols)
-    by_symbol = np.argsort(symbols, kind="stable")
-    first_slots = np.searchsorted(symbols[by_symbol], symbols)
-    # `members` lists the groups from the lowest. A group is known by its first slot there.
-    members, slot_of, group_of, size_of, length, open_before = (
-        memoryview(values.astype(np.int32))
-        for values in (
-            by_symbol,
-            np.argsort(by_symbol),
-            first_slots,
-            np.bincount(first_slots, minlength=n),
-            np.ones(n),
-            np.arange(-1, n),
-        )
-    )
+    members, slot_of, group_of, size_of = map(memoryview, _groups_by_symbol(symbols))
+    length, open_before = memoryview(np.ones(n, np.int32)), memoryview(np.arange(-1, n, dtype=np.int32))
 
     def split_off(positions: list[int]) -> None:
         for position in positions:
@@ -59,6 +48,14 @@ def lyndon_lengths(symbols: np.ndarray) -> np.ndarray:
     return np.asarray(length)
 
 
+def _groups_by_symbol(symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positions from the lowest symbol; each one's slot there and its group's first; and sizes by first slot."""
+    members = np.argsort(symbols, kind="stable").astype(np.int32)
+    group_of = np.searchsorted(symbols[members], symbols).astype(np.int32)
+    size_of = np.bincount(group_of, minlength=len(symbols)).astype(np.int32)
+    return members, np.argsort(members).astype(np.int32), group_of, size_of
+
+
 class CommonExtensions:
     """How far two places of a sequence agree, for many pairs at once.
 
@@ -69,13 +66,13 @@ class CommonExtensions:
         self._names_by_width: dict[int, np.ndarray] = {}
         blocks, doublings = symbols, 0
         while len(blocks):
-            distinct, names = np.unique(blocks, return_inverse=True)
-            if len(distinct) == len(names):
+            coded = pa.array(blocks).dictionary_encode()
+            if len(coded.dictionary) == len(blocks):
                 break
-            width = 2**doublings
+            names, width = coded.indices.to_numpy(), 2**doublings
             if doublings % _DOUBLINGS_PER_LEVEL == 0:
-                self._names_by_width[width] = names.astype(np.int32)
-            blocks, doublings = names[:-width] * len(distinct) + names[width:], doublings + 1
+                self._names_by_width[width] = names
+            blocks, doublings = names[:-width] * np.int64(len(coded.dictionary)) + names[width:], doublings + 1
 
     def after(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The number of equal symbols from both places on, where `first` is less than `second`."""

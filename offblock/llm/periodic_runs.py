@@ -8,6 +8,7 @@ candidate roots, and the common extensions to either side tell which of them lie
 
 import math
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from offblock.llm.words import split_words
 from offblock.llm.workers import chunk_function, offsets_of, scramble
 
 RUNS = "array<struct<start: long, length: long, period: long>>"
+ROOTS_PER_PORTION = 2**16
 
 
 def find_runs(docs: DataFrame, text_column: str = "text", min_length: int = 12) -> DataFrame:
@@ -32,7 +34,7 @@ def find_runs(docs: DataFrame, text_column: str = "text", min_length: int = 12)
     first period. A null or blank text has no runs and collapses to the empty text. Every row is kept,
     repeated or not, columns of these three names are replaced, and no rows give no rows.
 
-    Nothing is shuffled. A task needs about 200 bytes for each word of its longest text.
+    Nothing is shuffled. A task needs about 120 bytes for each word of its longest text.
     """
     fields = f"n_words long, runs {RUNS}, collapsed string"
     detect = chunk_function(docs.sparkSession, partial(_detect, min_length), fields)
@@ -47,9 +49,11 @@ def longest_run(runs: Column) -> Column:
 
 def runs_of(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """The runs of a sequence of integers as rows of start, period and length, in that order."""
-    extensions, found = CommonExtensions(symbols), []
-    for ordered in (symbols, -symbols):
-        roots, periods = np.arange(len(symbols), dtype=np.int32), lyndon_lengths(ordered)
+    lyndon_arrays = lyndon_lengths(symbols), lyndon_lengths(-symbols)
+    extensions, found = CommonExtensions(symbols), [np.empty((0, 3), np.int32)]
+    for lyndon_array, first in product(lyndon_arrays, range(0, len(symbols), ROOTS_PER_PORTION)):
+        periods = lyndon_array[first : first + ROOTS_PER_PORTION]
+        roots = np.arange(first, first + len(periods), dtype=np.int32)
         before = extensions.before(roots, roots + periods)
         is_leftmost = before < periods
         roots, periods, before = roots[is_leftmost], periods[is_leftmost], before[is_leftmost]
@@ -61,21 +65,15 @@ def runs_of(symbols: np.ndarray, min_length: int) -> np.ndarray:
 
 def _detect(min_length: int, texts: pa.Array) -> pa.Array:
     words, offsets = split_words(texts)
-    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    codes = words.dictionary_encode().indices.to_numpy()
-
-    # All stretches that can hold a run are searched as one sequence, with a unique symbol between them.
-    places = np.flatnonzero(_in_repeated_block(codes + (rows << 32), math.ceil(max(min_length, 1) / 2)))
-    breaks = np.flatnonzero((np.diff(places) > 1) | (np.diff(rows[places]) > 0)) + 1
-    starts, periods, lengths = runs_of(np.insert(codes[places], breaks, -1 - np.arange(len(breaks))), min_length).T
-    starts = np.insert(places, breaks, -1)[starts]
+    starts, periods, lengths = _runs_within_texts(words.dictionary_encode().indices.to_numpy(), offsets, min_length)
 
     n_covering = np.zeros(len(words) + 1, np.int32)
     np.add.at(n_covering, starts + periods, 1)
     np.add.at(n_covering, starts + lengths, -1)
     is_kept = np.cumsum(n_covering[:-1]) == 0
     kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept).cast(pa.string()))
-    runs = pa.StructArray.from_arrays([starts - offsets[rows[starts]], lengths, periods], ["start", "length", "period"])
+    text_starts = offsets[np.searchsorted(offsets, starts, side="right") - 1]
+    runs = pa.StructArray.from_arrays([starts - text_starts, lengths, periods], ["start", "length", "period"])
     fields = {
         "n_words": pa.array(np.diff(offsets)),
         "runs": pa.ListArray.from_arrays(np.searchsorted(starts, offsets), runs),
@@ -84,6 +82,19 @@ def _detect(min_length: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _runs_within_texts(codes: np.ndarray, offsets: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
+    """The starts, periods and lengths of the runs in texts that lie end to end.
+
+    All stretches that can hold a run are searched as one sequence, with a unique symbol between them.
+    """
+    rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    width = math.ceil(max(min_length, 1) / 2)
+    places = np.flatnonzero(_in_repeated_block(rows * np.int64(2**32) + codes, width)).astype(np.int32)
+    breaks = np.flatnonzero((np.diff(places) > 1) | (np.diff(rows[places]) > 0)) + 1
+    starts, periods, lengths = runs_of(np.insert(codes[places], breaks, -1 - np.arange(len(breaks))), min_length).T
+    return np.insert(places, breaks, -1)[starts], periods, lengths
+
+
 def _in_repeated_block(symbols: np.ndarray, width: int) -> np.ndarray:
     """Whether each symbol lies in a block of `width` symbols that occurs twice.
 
