@@ -113,7 +113,9 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder another path on the same file system, in one step. Nothing may be there yet."""
     (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
     system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(origin, destination):
+    if system.exists(destination):
+        raise FileExistsError(f"Cannot move {source} to {target}, which exists")
+    if not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
 
 

@@ -116,20 +116,28 @@ class Stage:
 class SwitchedStage(Stage):
     """A stage whose outputs, all under the root, stay as they are until their successors are complete.
 
-    The work writes into the folder of an attempt. When it is done, that is noted in the stage's
-    record, each old output is moved to the attempt's `replaced` folder and the new one to its place,
-    and `announce` is given the report. A stop before the note leaves the old outputs whole, and the
-    next run with the same settings and inputs finds the attempt as it was left. A stop after the note
-    is made good by the next run, before anything else. Nothing is deleted.
+    Each run writes into the folder of an attempt of its own. An attempt ends with its outcome, a file
+    that only one party can create: the run itself when its work is done, or a later run that takes over.
+
+    After the first, each old output is moved to the attempt's `replaced` folder and the new one to its
+    place, and `announce` is given the report. A stop on the way is made good by the next run, before
+    anything else. After the second, a later run with the same settings and inputs moves what was
+    written into its own attempt, where the earlier one cannot reach it even if it is still alive.
+    Nothing is deleted.
     """
 
     announce: Callable[[dict], None] | None = None
 
     def finished_report(self) -> dict | None:
         """The report of an earlier run that is still current, once its switch is complete."""
-        self._switch(self._load())
+        self._switch(self._outcome())
         return super().finished_report()
 
+    def standing_report(self) -> dict | None:
+        """The report of the run whose outputs are in place, current or not. None before the first."""
+        self._switch(self._outcome())
+        return _standing(self._load()).get("report")
+
     def run(self, work: Callable[[Workspace], dict], resume: bool = False) -> dict:
         """Do the work, which gets a workspace that stands in for the root, and return its report.
 
@@ -138,37 +146,103 @@ class SwitchedStage(Stage):
         if (report := self.finished_report()) is not None and resume:
             log.info("The stage '%s' is up to date", self.name)
             return report
-        owner = uuid.uuid4().hex
-        attempt = self._load().get("attempt", owner) if self.began_alike() else owner
-        record = {"settings": self.settings, "inputs": self._fingerprints(self.inputs), "attempt": attempt}
-        self._store(record | {"owner": owner})
-        record["switching_to"] = work(Workspace(self.workspace.spark, self._in_attempt(record, "new")))
-        if self._load().get("owner") != owner:
-            raise RuntimeError(f"Another run has taken over the stage '{self.name}' in {self.workspace.root}")
-        self._store(record)
-        self._switch(record)
-        return record["switching_to"]
+        spark, last = self.workspace.spark, self._close_attempt()
+        left = "attempt" in last and self.began_alike() and self._in_attempts(join(last["attempt"], "new"))
+        record = self._open_attempt(last, self.settings, self._fingerprints(self.inputs))
+        successors = join(record["attempt"], "new")
+        if left and files.exists(spark, left):
+            files.move_folder(spark, left, self._in_attempts(successors))
+        return self._complete(record, successors, work(Workspace(spark, self._in_attempts(successors))))
+
+    def roll_back(self) -> dict:
+        """Switch to the outputs that the last switch replaced, and return their report.
+
+        This is a switch like any other, so doing it twice undoes it. A run in progress fails.
+        """
+        self._switch(self._outcome())
+        if not all(map(self.replaced, self.outputs)):
+            raise FileNotFoundError(f"The stage '{self.name}' in {self.workspace.root} has no whole earlier outputs")
+        last = self._close_attempt()
+        earlier = _standing(last)["earlier"]
+        record = self._open_attempt(last, earlier["settings"], earlier["inputs"])
+        return self._complete(record, earlier["folder"], earlier["report"])
 
     def current(self, output: str) -> str:
         """Where to read an output. That is its own place, unless a switch stopped before reaching it."""
-        record = self._load()
-        waiting = "switching_to" in record and self._in_attempt(record, "new", output)
+        outcome = self._outcome()
+        waiting = outcome and self._in_attempts(outcome["successors"], output)
         return waiting if waiting and files.exists(self.workspace.spark, waiting) else output
 
-    def _switch(self, record: dict) -> None:
-        if "switching_to" not in record:
+    def replaced(self, output: str) -> str | None:
+        """Where the version of an output from before the last switch lies. None if it is gone or altered."""
+        if not (earlier := _standing(self._load()).get("earlier")):
+            return None
+        path, fingerprints = self._in_attempts(earlier["folder"], output), dict(zip(self.outputs, earlier["outputs"]))
+        return path if files.fingerprint(self.workspace.spark, path) == fingerprints[output] else None
+
+    def _open_attempt(self, last: dict, settings: Mapping, inputs: list) -> dict:
+        record = {"settings": settings, "inputs": inputs, "attempt": uuid.uuid4().hex, "standing": _standing(last)}
+        self._store(record)
+        return record
+
+    def _close_attempt(self) -> dict:
+        """See to it that no earlier attempt can still switch, and return the stage's record."""
+        if "attempt" in (record := self._load()):
+            files.create_text(self.workspace.spark, self._outcome_path(record), "null")
+            self._switch(self._outcome())
+        return self._load()
+
+    def _complete(self, record: dict, successors: str, report: dict) -> dict:
+        spark = self.workspace.spark
+        occupied = [self._below_root(output) for output in self.outputs if files.exists(spark, output)]
+        outcome = record | {"successors": successors, "occupied": occupied, "report": report}
+        if not (self._is_open(record) and files.create_text(spark, self._outcome_path(record), json.dumps(outcome))):
+            raise RuntimeError(f"Another run has taken over the stage '{self.name}' in {self.workspace.root}")
+        self._switch(outcome)
+        return report
+
+    def _switch(self, outcome: dict | None) -> None:
+        if outcome is None:
             return
-        spark, report = self.workspace.spark, record["switching_to"]
+        spark, aside = self.workspace.spark, join(outcome["attempt"], "replaced")
         for output in self.outputs:
-            if files.exists(spark, successor := self._in_attempt(record, "new", output)):
-                if files.exists(spark, output):
-                    files.move_folder(spark, output, self._in_attempt(record, "replaced", output))
+            if not files.exists(spark, successor := self._in_attempts(outcome["successors"], output)):
+                continue
+            try:
+                if self._below_root(output) in outcome["occupied"] and files.exists(spark, output):
+                    files.move_folder(spark, output, self._in_attempts(aside, output))
                 files.move_folder(spark, successor, output)
+            except FileExistsError:
+                # Another application may be completing the same switch.
+                if files.exists(spark, successor):
+                    raise
+        if not self._is_open(outcome):
+            return
         if self.announce:
-            self.announce(report)
-        began = {name: record[name] for name in ("settings", "inputs")}
-        self._store(began | {"outputs": self._fingerprints(self.outputs), "report": report})
+            self.announce(outcome["report"])
+        finished = {name: outcome[name] for name in ("settings", "inputs", "report")}
+        earlier = outcome["standing"] | {"folder": aside, "earlier": None} if outcome["standing"] else None
+        self._store(finished | {"outputs": self._fingerprints(self.outputs), "earlier": earlier})
+
+    def _is_open(self, record: dict) -> bool:
+        return self._load().get("attempt") == record["attempt"]
+
+    def _outcome(self) -> dict | None:
+        """What the open attempt is to switch to, if there is one and its work is done."""
+        record = self._load()
+        text = "attempt" in record and files.read_text(self.workspace.spark, self._outcome_path(record))
+        return json.loads(text or "null")
+
+    def _outcome_path(self, record: dict) -> str:
+        return self._in_attempts(join(record["attempt"], "outcome.json"))
+
+    def _in_attempts(self, folder: str, output: str | None = None) -> str:
+        return self.workspace.path("attempts", self.name, folder, *([self._below_root(output)] if output else []))
+
+    def _below_root(self, output: str) -> str:
+        return output.removeprefix(self.workspace.root).lstrip("/")
+
 
-    def _in_attempt(self, record: dict, side: str, output: str | None = None) -> str:
-        below = [output.removeprefix(self.workspace.root).lstrip("/")] if output else []
-        return self.workspace.path("attempts", self.name, record["attempt"], side, *below)
+def _standing(record: dict) -> dict:
+    """The record of the last finished run, which an open attempt carries along. Empty before the first."""
+    return record if "report" in record else record.get("standing", {})

@@ -1,5 +1,7 @@
 """Replacing a stage's outputs together, whenever it is stopped."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -92,3 +94,97 @@ def test_of_two_runs_at_once_only_the_later_switches(stage):
     with pytest.raises(RuntimeError, match="taken over"):
         stage.run(overtaken)
     assert contents(stage.outputs) == [{"x": "later"}] * 2 and stage.finished_report() == {"version": "later"}
+
+
+def test_an_overtaken_run_that_goes_on_writing_cannot_reach_the_later_runs_outputs(stage):
+    began, overtaken = threading.Event(), threading.Event()
+
+    def slow(attempt: Workspace) -> dict:
+        writing("saved in time", "s")(attempt)
+        began.set()
+        assert overtaken.wait(120)
+        return writing("too late", "xz")(attempt)
+
+    def quick(attempt: Workspace) -> dict:
+        report = writing("later")(attempt)
+        overtaken.set()
+        assert "taken over" in str(earlier.exception(120))
+        return report
+
+    with ThreadPoolExecutor(1) as pool:
+        earlier = pool.submit(stage.run, slow)
+        assert began.wait(120)
+        stage.run(quick)
+    assert contents(stage.outputs) == [{"s": "saved in time", "x": "later"}] * 2
+
+
+def test_a_run_that_is_overtaken_just_before_its_outcome_switches_nothing(stage, announced, monkeypatch):
+    create_text = files.create_text
+
+    def pause_while_another_begins(*arguments) -> bool:
+        monkeypatch.undo()
+        with pytest.raises(InterruptedError):
+            stage.run(stopping(writing("later")))
+        return create_text(*arguments)
+
+    monkeypatch.setattr(files, "create_text", pause_while_another_begins)
+    with pytest.raises(RuntimeError, match="taken over"):
+        stage.run(writing("earlier"))
+    assert contents(stage.outputs) == [{"x": "old", "y": "old"}] * 2 and announced == [stage.standing_report()]
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 2, 3])
+def test_a_switch_that_another_application_completes_meanwhile_takes_effect_once(
+    stage, announced, monkeypatch, n_moves
+):
+    move_folder, moves = files.move_folder, []
+
+    def pause_while_another_completes(*arguments) -> None:
+        if len(moves) == n_moves:
+            monkeypatch.undo()
+            assert stage.finished_report() == {"version": "new"}
+        moves.append(move_folder(*arguments))
+
+    monkeypatch.setattr(files, "move_folder", pause_while_another_completes)
+    assert stage.run(writing("new")) == stage.finished_report()
+    assert contents(stage.outputs) == [{"x": "new"}] * 2 and len(announced) == 2
+    assert contents(map(stage.replaced, stage.outputs)) == [{"x": "old", "y": "old"}] * 2
+
+
+def test_rolling_back_restores_outputs_and_report_and_doing_it_again_undoes_that(stage, announced):
+    Path(stage.inputs[0]).write_text("other rows")
+    stage.run(writing("new"))
+    with pytest.raises(InterruptedError):
+        stage.run(stopping(writing("half", "h")))
+    assert stage.roll_back() == stage.standing_report() == announced[-1] == {"version": "old"}
+    assert contents(stage.outputs) == [{"x": "old", "y": "old"}] * 2 and stage.finished_report() is None
+    assert stage.roll_back() == stage.finished_report() == announced[-1] == {"version": "new"}
+    assert contents(stage.outputs) == [{"x": "new"}] * 2
+
+
+@pytest.mark.parametrize("n_moves", [1, 2, 3, 4])
+def test_a_stopped_rollback_is_made_good(stage, announced, n_moves):
+    stage.run(writing("new"))
+    move_folder, moves = files.move_folder, []
+
+    def move_then_stop(*arguments) -> None:
+        moves.append(move_folder(*arguments))
+        if len(moves) == n_moves:
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_folder", move_then_stop)
+        stage.roll_back()
+    assert contents(map(stage.current, stage.outputs)) == [{"x": "old", "y": "old"}] * 2
+    assert stage.finished_report() == announced[-1] == {"version": "old"}
+    assert contents(stage.outputs) == [{"x": "old", "y": "old"}] * 2
+
+
+def test_there_is_no_rolling_back_to_missing_or_altered_outputs(stage):
+    with pytest.raises(FileNotFoundError, match="no whole earlier outputs"):
+        stage.roll_back()
+    stage.run(writing("new"))
+    Path(stage.replaced(stage.outputs[1]), "y").write_text("damaged")
+    with pytest.raises(FileNotFoundError, match="no whole earlier outputs"):
+        stage.roll_back()
+    assert contents(stage.outputs) == [{"x": "new"}] * 2 and stage.finished_report() == {"version": "new"}
