@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock import plans, reports, streaming
 from offblock.functions.draws import SAMPLE_PCTS
@@ -16,6 +17,7 @@ from offblock.models.families import FAMILIES, Family
 from offblock.plans import cleaning, preparation, studies, training
 from offblock.sources import files
 from offblock.sources.deliveries import YEARS
+from offblock.sources.ledger import Ledger
 from offblock.sources.tables import table_path
 from offblock.workspace import Workspace
 
@@ -75,6 +77,15 @@ def _study(workspace: Workspace, args: argparse.Namespace) -> list[dict]:
     return studies.train_all_sizes(workspace, args.executors, _families(args), **options)
 
 
+def _roll_back(workspace: Workspace, args: argparse.Namespace) -> dict:
+    (family,) = _families(args)
+    return training.roll_back(training.Run(workspace, family, args.pct, args.executors))
+
+
+def _history(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    return Ledger(workspace.spark, workspace.root).history().orderBy(F.desc("commit"), "run_key")
+
+
 def _all(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     data_dir = _data_dir(workspace, args)
     return studies.monthly_files_to_results(workspace.spark, data_dir, workspace.root, _families(args))
@@ -140,6 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     command("study", _study, "stage three on all sample sizes, skipping finished runs", root, models, runs)
     command("all", _all, "all three stages from monthly CSV files, skipping finished ones", root, data, models, table)
 
+    back = command("rollback", _roll_back, "bring back the models and results that a run's last rerun replaced", root)
+    back.add_argument("--model", dest="models", nargs=1, choices=names, required=True, help="the run's model family")
+    back.add_argument("--pct", type=int, choices=SAMPLE_PCTS, default=100, help="the run's sample size")
+    back.add_argument("--executors", type=int, default=training.DEFAULT_EXECUTORS, help="the label in the run's key")
+    command("history", _history, "every record that was committed to the ledger, the latest first", root, table)
+
     run = command("run", _run, "run a job or report that `list` names", table)
     run.add_argument("name", choices=catalog(), metavar="NAME")
     run.add_argument("--data", required=True, help="folder with the input")

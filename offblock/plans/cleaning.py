@@ -59,7 +59,17 @@ def clean(raw: DataFrame, airlines: DataFrame) -> DataFrame:
 
     The order matters: were rows dropped first, the sparse columns would take nearly all of them.
     """
-    return _complete_rows(drop_sparse_columns(_named_flights(normalize_names(raw, FLIGHT_TYPES), airlines)))
+    return cleaning_steps(raw, airlines)["cleaned"]
+
+
+def cleaning_steps(raw: DataFrame, airlines: DataFrame) -> dict[str, DataFrame]:
+    """The tables that `clean` goes through, in order.
+
+    `named` has the airlines and no redundant columns, and `dense` no sparse ones either.
+    """
+    with_names = _named_flights(normalize_names(raw, FLIGHT_TYPES), airlines)
+    dense = drop_sparse_columns(with_names)
+    return {"raw": raw, "named": with_names, "dense": dense, "cleaned": _complete_rows(dense)}
 
 
 def null_profile(raw: DataFrame, airlines: DataFrame) -> NullProfile:

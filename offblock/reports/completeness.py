@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from offblock.flights import MAX_DELAY_MINUTES, is_cancelled, missing_core_columns, with_airline
 from offblock.operators import nulls
-from offblock.operators.columns import drop_columns
+from offblock.operators.columns import drop_columns, union_by_name
+from offblock.plans.cleaning import cleaning_steps
 from offblock.schema import FLIGHT_ID, LABEL, REDUNDANT_COLUMNS
 from offblock.sources.tables import read_table
 
@@ -94,5 +95,16 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns that each step of cleaning would leave: a trial run that writes nothing."""
+    steps = cleaning_steps(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airlines"))
+    return union_by_name(
+        [
+            nulls.table_shape(table).select(F.lit(place).alias("place"), F.lit(step).alias("step"), "*")
+            for place, (step, table) in enumerate(steps.items(), 1)
+        ]
+    )
+
+
 def _named_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_airline(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airlines"))

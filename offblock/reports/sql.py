@@ -62,6 +62,16 @@ FROM (
 GROUP BY ALL
 """
 
+CLEANING_SHAPES = f"""
+WITH assessed AS MATERIALIZED (
+    FROM ({SPARSE_COLUMN_PROFILE}) WHERE column_name NOT IN ({each("'{0}'", REDUNDANT_COLUMNS)}))
+SELECT 1 AS place, 'raw' AS step, count(*) AS n_rows, {len(FLIGHT_TYPES)} AS n_columns FROM flights
+UNION ALL SELECT 2, 'named', max(n_rows), count(*)::INT FROM assessed
+UNION ALL SELECT 3, 'dense', max(n_rows), count(*)::INT FROM assessed WHERE NOT dropped
+UNION ALL SELECT 4, 'cleaned', (SELECT count(*) FROM {sql.cleaned("flights")}), count(*)::INT + 1
+    FROM assessed WHERE NOT dropped AND column_name NOT IN ({each("'{0}'", CAUSE_COLUMNS)})
+"""
+
 # Records
 
 JOIN_AIRLINE_NAMES = f"SELECT flight_id, FlightDate, Operating_Airline, Airline FROM {sql.named('flights')}"
