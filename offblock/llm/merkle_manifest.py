@@ -159,6 +159,29 @@ def verify_rows(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(old: Manifest, new: Manifest) -> DataFrame:
+    """The ids whose rows differ between two manifests: the id, `change`, `n_removed` and `n_added`.
+
+    Unlike `verify_rows`, this shows rows that went missing or came once too often. `change` is `added`
+    or `removed` if the id only gained or only lost rows, and else `changed`. Rows without id count as
+    one id. No text is read, and a group whose subroot is the same in both is left out before any grouping.
+    """
+    if (*old.layout.fields, old.layout.id_column) != (*new.layout.fields, new.layout.id_column):
+        raise ValueError("The manifests cover different columns, so their leaves cannot be compared")
+    unchanged = store(_subroots(old).intersect(_subroots(new)).select("tree"))
+    before, after = (
+        rows_with_ids(manifest.leaves, "tree", unchanged, keep=False).select("id", "leaf", F.lit(sign).alias("gain"))
+        for manifest, sign in ((old, -1), (new, 1))
+    )
+    gain = F.col("gain")
+    differing = before.union(after).groupBy("id", "leaf").agg(F.sum(gain).alias("gain")).where(gain != 0)
+    totals = differing.groupBy("id").agg(
+        F.sum(F.greatest(-gain, F.lit(0))).alias("n_removed"), F.sum(F.greatest(gain, F.lit(0))).alias("n_added")
+    )
+    change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed").otherwise("changed")
+    return totals.select(F.col("id").alias(old.layout.id_column), change.alias("change"), "n_removed", "n_added")
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf's digest and a proof lead to. It needs no manifest."""
 
@@ -207,6 +230,12 @@ def _grow(ranked: DataFrame, fan_out: int) -> tuple[DataFrame, int]:
     return reduce(DataFrame.union, numbered), len(levels) - 1
 
 
+def _subroots(manifest: Manifest) -> DataFrame:
+    """Each `tree` and its `subroot`, as the descent to its first leaf meets it."""
+    first_leaves = manifest.leaves.where(F.col("rank") == 0).select("tree", "rank")
+    return _with_proofs(manifest, first_leaves).select("tree", "subroot")
+
+
 def _with_proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     """Add `leaf`, `subroot`, `root` and `proof` to requests for the leaf of a `tree` and `rank`."""
     types = {"tree": "string", "rank": "bigint", "digest": "string", "height": "int"}

@@ -1,9 +1,11 @@
 """The manifest's digests and proofs, against trees built in memory."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from offblock.llm.merkle_manifest import Layout, Manifest, build_manifest, prove, verify_rows
+from offblock.llm.merkle_manifest import Layout, Manifest, build_manifest, changed_rows, prove, verify_rows
 from tests.llm.brute_force import folded_root, leaf_digest, manifest_rows
 from tests.llm.samples import ODD_TEXTS
 
@@ -63,3 +65,26 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark, rows):
     manifest = build_manifest(docs)
     assert manifest.root == (leaf_digest(rows[0]) if rows else None)
     assert verify_rows(manifest, docs).select("proof", "verified").collect() == [([], True)] * len(rows)
+
+
+def test_two_manifests_tell_missing_surplus_and_altered_rows(spark, manifest):
+    missing, altered, moved, copy, nameless = ROWS[3], ROWS[20], ROWS[21], ROWS[-3], ROWS[-1]
+    received = [row for row in ROWS if row not in (missing, altered, moved, nameless)]
+    received += [(*altered[:4], "other"), (moved[0], None, *moved[2:]), copy, copy, (999, "new", "en", 1, "x")]
+    later = build_manifest(spark.createDataFrame(received, SCHEMA).coalesce(2), manifest.layout)
+    assert {row[0]: row[1:] for row in changed_rows(manifest, later).collect()} == {
+        missing[0]: ("removed", 1, 0),
+        altered[0]: ("changed", 1, 1),
+        moved[0]: ("changed", 1, 1),
+        copy[0]: ("added", 0, 2),
+        None: ("removed", 1, 0),
+        999: ("added", 0, 1),
+    }
+
+
+def test_a_manifest_against_itself_no_rows_and_other_columns(spark, manifest):
+    nothing = spark.createDataFrame([], SCHEMA)
+    assert changed_rows(manifest, manifest).collect() == []
+    assert sum(row["n_added"] for row in changed_rows(build_manifest(nothing), manifest).collect()) == len(ROWS)
+    with pytest.raises(ValueError, match="different columns"):
+        changed_rows(manifest, replace(manifest, layout=Layout(fields=["text"])))
