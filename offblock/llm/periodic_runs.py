@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from offblock.functions.values import named
 from offblock.llm.lyndon import CommonExtensions, lyndon_lengths
-from offblock.llm.rows import with_fields
-from offblock.llm.words import split_words
-from offblock.llm.workers import chunk_function, offsets_of, scramble
+from offblock.llm.rows import unused_name, with_fields
+from offblock.llm.words import split_words, word_ends
+from offblock.llm.workers import binary_array, chunk_function, flat_bytes, offsets_of, scramble
 
 RUNS = "array<struct<start: long, length: long, period: long>>"
+CUTS = "array<struct<start: long, end: long>>"
 ROOTS_PER_PORTION = 2**16
 
 
@@ -41,6 +42,19 @@ def find_runs(docs: DataFrame, text_column: str = "text", min_length: int = 12)
     return with_fields(docs, detect(named(text_column)), ["n_words", "runs", "collapsed"])
 
 
+def cut_runs(docs: DataFrame, text_column: str = "text", min_length: int = 12) -> DataFrame:
+    """Take out of each text the words that `find_runs` collapses, and leave its lines and spacing as they are.
+
+    A word goes with the white space before it. `cuts` lists what was taken out, in code points of the
+    original text, with exclusive ends; a column of that name is replaced. A text without runs, also a null
+    or blank one, is unchanged and has no cuts. Every row is kept, and no rows give no rows.
+    """
+    cut = chunk_function(docs.sparkSession, partial(_cut, min_length), f"text string, cuts {CUTS}")
+    result = unused_name(docs, "_cut")
+    columns = {text_column: F.col(result)["text"], "cuts": F.col(result)["cuts"]}
+    return docs.withColumn(result, cut(named(text_column))).withColumns(columns).drop(result)
+
+
 def longest_run(runs: Column) -> Column:
     """The run of the greatest length, then the smallest start, then the smallest period; null without runs."""
     ranked = F.transform(runs, lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run")))
@@ -67,10 +81,7 @@ def _detect(min_length: int, texts: pa.Array) -> pa.Array:
     words, offsets = split_words(texts)
     starts, periods, lengths = _runs_within_texts(words.dictionary_encode().indices.to_numpy(), offsets, min_length)
 
-    n_covering = np.zeros(len(words) + 1, np.int32)
-    np.add.at(n_covering, starts + periods, 1)
-    np.add.at(n_covering, starts + lengths, -1)
-    is_kept = np.cumsum(n_covering[:-1]) == 0
+    is_kept = _is_kept(len(words), starts, periods, lengths)
     kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept).cast(pa.string()))
     text_starts = offsets[np.searchsorted(offsets, starts, side="right") - 1]
     runs = pa.StructArray.from_arrays([starts - text_starts, lengths, periods], ["start", "length", "period"])
@@ -82,6 +93,36 @@ def _detect(min_length: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _cut(min_length: int, texts: pa.Array) -> pa.Array:
+    words, word_offsets = split_words(texts)
+    runs = _runs_within_texts(words.dictionary_encode().indices.to_numpy(), word_offsets, min_length)
+    # A text's first word is always kept, so every cut goes from the end of a word to the end of a later one.
+    edges = word_ends(texts)[np.flatnonzero(np.diff(_is_kept(len(words), *runs), append=True))]
+
+    data, offsets = flat_bytes(texts)
+    stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+    first_cuts = np.searchsorted(edges[::2], offsets)
+    shortened = binary_array(data[stays], offsets - offsets_of(edges[1::2] - edges[::2])[first_cuts])
+
+    continuation_bytes = np.flatnonzero(data >> 6 == 0b10)
+    points, text_starts = (places - np.searchsorted(continuation_bytes, places) for places in (edges, offsets[:-1]))
+    points -= np.repeat(text_starts, 2 * np.diff(first_cuts))
+    cuts = pa.StructArray.from_arrays([points[::2], points[1::2]], ["start", "end"])
+    fields = {
+        "text": pc.if_else(texts.is_valid(), shortened.cast(pa.string()), None),
+        "cuts": pa.ListArray.from_arrays(first_cuts, cuts),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _is_kept(n_words: int, starts: np.ndarray, periods: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word, whether no run holds it beyond its first period."""
+    n_covering = np.zeros(n_words + 1, np.int32)
+    np.add.at(n_covering, starts + periods, 1)
+    np.add.at(n_covering, starts + lengths, -1)
+    return np.cumsum(n_covering[:-1]) == 0
+
+
 def _runs_within_texts(codes: np.ndarray, offsets: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
     """The starts, periods and lengths of the runs in texts that lie end to end.
 

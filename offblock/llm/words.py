@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offblock.llm.workers import offsets_of
+from offblock.llm.workers import flat_bytes, offsets_of
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -16,3 +16,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts = split.flatten()
     is_word = pc.binary_length(parts).to_numpy() > 0
     return parts.filter(is_word), offsets_of(is_word)[offsets_of(pc.list_value_length(split).to_numpy())]
+
+
+def word_ends(texts: pa.Array) -> np.ndarray:
+    """Where each word of `split_words` ends among the `flat_bytes` of the texts."""
+    data, offsets = flat_bytes(texts)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues_word = np.append(in_word, False)
+    continues_word[offsets] = False
+    return np.flatnonzero(in_word & ~continues_word[1:]) + 1

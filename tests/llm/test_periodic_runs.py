@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offblock.llm.lyndon import CommonExtensions, lyndon_lengths
-from offblock.llm.periodic_runs import find_runs, longest_run, runs_of
+from offblock.llm.periodic_runs import cut_runs, find_runs, longest_run, runs_of
 from tests.llm.brute_force import collapsed, runs_by_definition, words_of
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -83,3 +83,22 @@ def test_clashing_columns_are_replaced_and_no_rows_give_no_rows(spark):
     assert (row["runs"], row["_record"], row["collapsed"]) == ([(0, 3, 1)], 2, "ha no")
     assert find_runs(documents(spark, [])).collect() == []
     assert find_runs(documents(spark, [None])).first()[2:] == (0, [], "")
+
+
+def test_cutting_keeps_lines_spacing_and_other_columns(spark):
+    text = "Menü:\n\n  " + "buy now\n" * 7 + "\n\tThe end 😀\n"
+    docs = spark.createDataFrame([(text, 1, 2)] * 2, "body string, cuts int, _cut int")
+    assert cut_runs(docs, "body").collect() == [("Menü:\n\n  buy now\n\n\tThe end 😀\n", [(16, 64)], 2)] * 2
+    assert cut_runs(docs.limit(0), "body").collect() == []
+    assert cut_runs(documents(spark, [None])).collect() == [(0, None, [])]
+
+
+def test_cuts_take_out_exactly_the_words_that_collapse(spark):
+    rng = random.Random(5)
+    texts = [*ODD_TEXTS[:-1], *(rng.choice([str, str.strip])(stuttering_text(rng)) for _ in range(300)), None, ""]
+    rows = sorted(cut_runs(documents(spark, [*texts, ODD_TEXTS[-1]])).collect())
+    assert rows.pop()[1:] == ("a very long text. ", [(17, len(ODD_TEXTS[-1]) - 1)])
+    for text, row in zip(texts, rows, strict=True):
+        edges, words = [0, *(edge for cut in row["cuts"] for edge in cut), None], words_of(text)
+        assert row["text"] == (text and "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+        assert " ".join(words_of(row["text"])) == collapsed(words, runs_by_definition(words))
