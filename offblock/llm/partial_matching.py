@@ -10,19 +10,22 @@ The trie is a table per depth, and the way through it is a chain of joins. It ha
 once for each distinct gram, that is, a byte with the `order` bytes before it, packed into a long.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from posixpath import join
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm.rows import store
 from offblock.llm.text_scores import Keys, count_keys
 from offblock.llm.workers import flat_bytes
+from offblock.sources import files
 
 SYMBOLS = 256
 # No UTF-8 text holds this byte. It fills the context before a text, and marks the text's end.
@@ -38,9 +41,37 @@ _DISCOUNT = 0.5
 class PartialMatchModel:
     """The counts of the training grams, and by depth the trie's nodes: `context`, `total` and `followers`."""
 
-    keys: Keys
     counts: DataFrame
     trie: tuple[DataFrame, ...]
+    fold_case: bool
+
+    @property
+    def keys(self) -> Keys:
+        """How texts divide into this model's grams."""
+        return _grams(len(self.trie) - 1, self.fold_case)
+
+    def extended(self, docs: DataFrame, text_column: str = "text") -> "PartialMatchModel":
+        """The model that this one's texts and the given ones would have taught together. Only the latter are read."""
+        counts = self.counts.unionByName(count_keys(docs, self.keys, text_column))
+        counts = store(counts.groupBy("key").agg(F.sum("n").alias("n")))
+        return PartialMatchModel(counts, _trie(counts, len(self.trie) - 1), self.fold_case)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. Its header comes last, so a stopped save cannot be loaded."""
+        self.counts.write.parquet(join(path, "counts"))
+        for depth, nodes in enumerate(self.trie):
+            nodes.write.parquet(join(path, "trie", str(depth)))
+        header = {"order": len(self.trie) - 1, "fold_case": self.fold_case}
+        files.write_text(self.counts.sparkSession, join(path, "model.json"), json.dumps(header))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PartialMatchModel":
+        """A saved model."""
+        if (text := files.read_text(spark, join(path, "model.json"))) is None:
+            raise FileNotFoundError(f"{path} holds no complete model")
+        header = json.loads(text)
+        trie = (spark.read.parquet(join(path, "trie", str(depth))) for depth in range(header["order"] + 1))
+        return cls(spark.read.parquet(join(path, "counts")), tuple(trie), header["fold_case"])
 
     def probabilities(self, keys: DataFrame) -> DataFrame:
         """For each gram, the `probability` of its last byte, and whether it is `known` without an escape."""
@@ -70,14 +101,21 @@ def train_partial_matching(
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"The order must lie between 0 and {LONGEST_ORDER}")
-    keys = Keys("long", partial(_read_grams, order, fold_case))
-    counts = count_keys(docs, keys, text_column)
+    counts = count_keys(docs, _grams(order, fold_case), text_column)
+    return PartialMatchModel(counts, _trie(counts, order), fold_case)
+
+
+def _grams(order: int, fold_case: bool) -> Keys:
+    return Keys("long", partial(_read_grams, order, fold_case))
+
+
+def _trie(counts: DataFrame, order: int) -> tuple[DataFrame, ...]:
     trie = [_nodes(counts.select(_context(order).alias("context"), _symbol().alias("symbol"), "n"))]
     for depth in reversed(range(order)):
         shortened = (F.col("context") % SYMBOLS**depth).alias("context")
         edges = trie[0].select(shortened, F.explode(F.map_keys("followers")).alias("symbol"))
         trie.insert(0, _nodes(edges.groupBy("context", "symbol").agg(F.count("*").alias("n"))))
-    return PartialMatchModel(keys, counts, tuple(trie))
+    return tuple(trie)
 
 
 def _context(depth: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm import partial_matching, text_scores
 from offblock.llm.key_index import KeyIndex
-from offblock.llm.partial_matching import train_partial_matching
+from offblock.llm.partial_matching import PartialMatchModel, train_partial_matching
 from offblock.llm.queries import lm_scoring
 from offblock.llm.sql import UNIGRAM_SCORES
 from offblock.llm.text_scores import score_texts
@@ -40,6 +40,23 @@ def test_scores_equal_a_sequential_model_however_much_is_broadcast(spark, model)
     assert scores[0][:-1] == scores[1][:-1]
 
 
+def test_a_saved_model_that_learns_more_equals_one_taught_all_at_once(spark, root):
+    with pytest.raises(FileNotFoundError):
+        PartialMatchModel.load(spark, root)
+    first, later = TRAINING[::2], [*TRAINING[1::2], TRAINING[-2]]
+    train_partial_matching(documents(spark, first), order=ORDER).save(root)
+    extended = PartialMatchModel.load(spark, root).extended(documents(spark, later))
+    texts, plain = TRAINING + UNSEEN[:-1], SequentialMatcher(first + later, ORDER)
+    scores = sorted(score_texts(documents(spark, texts), {"ppm": extended}).collect())
+    assert [row["ppm"]["log10_p"] for row in scores] == pytest.approx(list(map(plain.log10_p, texts)), rel=1e-6)
+
+
+def test_a_saved_model_without_rows_keeps_its_order_and_letter_case(spark, root):
+    train_partial_matching(documents(spark, []), order=1, fold_case=False).save(root)
+    counts = PartialMatchModel.load(spark, root).extended(documents(spark, ["A"])).counts
+    assert dict(counts.collect()) == {int.from_bytes(b"\xffA"): 1, int.from_bytes(b"A\xff"): 1}
+
+
 def test_the_probabilities_of_all_bytes_add_up_to_one_in_any_context(spark, model):
     contexts = list(map(int.from_bytes, (b"the", b" ca", b"qat", b"\x01\x02t", b"\x01\x02\x03", b"\xff" * 3)))
     keys = spark.createDataFrame([(context * 256 + byte,) for context in contexts for byte in range(256)], "key long")
