@@ -134,13 +134,15 @@ def find_secrets(
     spans_column: str = "secrets",
     identifiers: Sequence[str] | None = None,
     novelty: Novelty = Novelty(),
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add the spans of each whole text's secrets, ordered by start and then as in `KINDS`.
 
     Known patterns match leftmost and without overlap within their kind; the span of an assignment is
-    its value. A `novel` span is added where no other covers it. `identifiers` prime the compressor
-    and are by default learned from `docs`. Null and empty texts have no spans. Every row is kept,
-    repeated or not, a column called `spans_column` is replaced, and no rows give no rows.
+    its value, or with `whole_matches` all from its keyword to the end of the value. A `novel` span is
+    added where no other covers it. `identifiers` prime the compressor and are by default learned from
+    `docs`. Null and empty texts have no spans. Every row is kept, repeated or not, a column called
+    `spans_column` is replaced, and no rows give no rows.
     """
     if identifiers is None:
         identifiers = learn_identifiers(docs, text_column, novelty=novelty)
@@ -149,7 +151,7 @@ def find_secrets(
     span_type = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(scan_texts(texts, dictionary, novelty), pa.list_(span_type))
+        return pa.array(scan_texts(texts, dictionary, novelty, whole_matches), pa.list_(span_type))
 
     return docs.withColumn(spans_column, chunk_function(docs.sparkSession, scan, SPANS)(named(text_column)))
 
@@ -179,13 +181,13 @@ def merge_spans(spans: Column) -> Column:
     return F.transform(F.array(bounds), merged)[0]
 
 
-def scan_texts(texts: pa.Array, dictionary: bytes, novelty: Novelty) -> list[list[Span]]:
+def scan_texts(texts: pa.Array, dictionary: bytes, novelty: Novelty, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of each text, in order."""
-    found = [[] for _ in range(len(texts))]
+    found, group = [[] for _ in range(len(texts))], 0 if whole_matches else 1
     for kind, pattern, min_length in KNOWN_PATTERNS:
         for row, text in _matching(texts, pattern):
             matches = re.finditer(pattern, text, re.ASCII)
-            found[row] += [Span(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length]
+            found[row] += [Span(kind, *match.span(group)) for match in matches if len(match[1]) >= min_length]
 
     primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(12, dict_size=len(dictionary), min_match=4)
