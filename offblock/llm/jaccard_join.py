@@ -39,6 +39,8 @@ TILE_SHINGLES = 2**20
 DENSE_FROM = 0.85
 # A cluster is cut into tiles as small as a bucket until it has this many, to spread it over more tasks.
 SMALL_TILES = 16
+# So many members vote on a cluster's core, so that the edits of one or two do not take anything out of it.
+CORE_DRAWS = 7
 SKETCHES = "fingerprint binary, size long, sketch array<int>, signature long"
 
 
@@ -341,17 +343,49 @@ def _deltas(sets: DataFrame, bases: DataFrame, against: Callable[..., Column]) -
     return store(sets.join(bases, "cluster").select("cluster", "id", "weight", size, delta))
 
 
+def _cores(sets: DataFrame) -> DataFrame:
+    """By `cluster`, as `base`: the shingles that most of a few random members have."""
+
+    def majority(drawn: pa.Array) -> pa.Array:
+        tallies = (np.unique(np.frombuffer(packed.as_buffer(), np.int64), return_counts=True) for packed in drawn)
+        return pa.array((shingles[2 * counts > CORE_DRAWS].tobytes() for shingles, counts in tallies), pa.binary())
+
+    drawn = F.concat(*(F.min_by("shingles", F.xxhash64("id", F.lit(draw))) for draw in range(CORE_DRAWS)))
+    by_cluster = sets.groupBy("cluster").agg(drawn.alias("drawn"))
+    vote = chunk_function(sets.sparkSession, majority, "binary")
+    return store(by_cluster.select("cluster", vote(F.col("drawn")).alias("base")))
+
+
 def _prefix_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     """Edges that keep together every two sets of a cluster that can reach the threshold, by prefix filtering.
 
-    A cluster's shingles are ordered from the rarest. Those that two random members share need no
-    counting: they come last, and are taken as one. The first shingle that a linked pair shares is
-    preceded by at most 1 - t of either set, and by at most (1 - t) / (1 + t) of the smaller one. So
-    pages that each have more than that to themselves get no edge.
+    A cluster's shingles are ordered from the rarest. Those of its core need no counting: they come
+    last, and are taken as one. The first shingle that a linked pair shares is preceded by at most
+    1 - t of either set, and by at most (1 - t) / (1 + t) of the smaller one. So pages that each have
+    more than that to themselves get no edge.
+
+    If the core alone holds most of a cluster together, as it does near copies, parting could at best
+    quarter the pairs. Such a cluster stays whole, and its shingles are not listed.
     """
-    drawn = (pick("shingles", F.xxhash64("id")) for pick in (F.min_by, F.max_by))
-    cores = store(sets.groupBy("cluster").agg(_set_function(np.intersect1d)(*drawn).alias("base")))
-    extras = _deltas(sets, cores, _set_function(np.setdiff1d, as_array=True))
+
+    def within(n_before: Column, share: float) -> Column:
+        return n_before <= (share + 1e-9) * F.col("size")
+
+    follows = partial(within, share=1 - search.threshold)
+    leads = partial(within, share=(1 - search.threshold) / (1 + search.threshold))
+    extras = _deltas(sets, _cores(sets), _set_function(np.setdiff1d, as_array=True))
+    is_tight = F.bool_or(leads(F.size("delta"))) & (2 * F.count_if(follows(F.size("delta"))) > F.count("*"))
+    tight = store(extras.groupBy("cluster").agg(is_tight.alias("is_tight")).where("is_tight").select("cluster"))
+    edges = rows_with_ids(extras, "cluster", tight).select("id", F.col("cluster").alias("lead"))
+    if (loose := rows_with_ids(extras, "cluster", tight, keep=False)).isEmpty():
+        return edges
+    prefixes = store(_shared_shingles(loose).where(follows(F.col("n_before"))))
+    firsts = prefixes.where(leads(F.col("n_before"))).groupBy("token").agg(F.min("id").alias("lead"))
+    return edges.union(prefixes.join(store(firsts), "token").select("id", "lead"))
+
+
+def _shared_shingles(extras: DataFrame) -> DataFrame:
+    """For each set's core, and each further shingle that another set has too: a `token`, and its place `n_before`."""
     uses = extras.select("cluster", "id", "size", F.size("delta").alias("n_extra"), F.explode("delta").alias("shingle"))
     counts = store(uses.groupBy("cluster", "shingle").count().where(F.col("count") > 1))
     from_commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), F.desc("shingle")))
@@ -359,13 +393,7 @@ def _prefix_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         "id", "size", F.xxhash64("cluster", "shingle"), F.col("n_extra") - from_commonest
     )
     places = extras.select("id", "size", F.xxhash64("cluster").alias("token"), F.size("delta").alias("n_before"))
-
-    def within(share: float) -> Column:
-        return F.col("n_before") <= (share + 1e-9) * F.col("size")
-
-    prefixes = store(places.union(shared).where(within(1 - search.threshold)))
-    leads = prefixes.where(within((1 - search.threshold) / (1 + search.threshold))).groupBy("token")
-    return prefixes.join(store(leads.agg(F.min("id").alias("lead"))), "token").select("id", "lead")
+    return places.union(shared)
 
 
 def _compare_in_tiles(sets: DataFrame, search: ChosenPaths) -> DataFrame:

@@ -85,6 +85,21 @@ def test_pages_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     assert compared == [2] * 10
 
 
+def test_a_large_group_of_near_copies_is_not_listed_shingle_by_shingle(spark, monkeypatch):
+    rng, plans, store = random.Random(5), [], join_module.store
+    base = words(rng, 150)
+    edited = (set(rng.sample(range(150), rng.randrange(1, 5))) for _ in range(300))
+    texts = [" ".join(words(rng, 1)[0] if i in places else word for i, word in enumerate(base)) for places in edited]
+
+    def note_and_store(df):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return store(df)
+
+    monkeypatch.setattr(join_module, "store", note_and_store)
+    assert in_order(jaccard_join(documents(spark, texts))) == all_pairs(texts)
+    assert any("delta" in plan for plan in plans) and not any("explode(delta" in plan for plan in plans)
+
+
 def test_no_rows_give_no_rows_and_ids_must_be_integers(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
     with pytest.raises(TypeError, match="must be integers"):
