@@ -28,9 +28,10 @@ FOLD = "_fold"
 # Encoders and models hold every category, so a column with about this many deserves a warning.
 MANY_CATEGORIES = 100_000
 
-# Below the first, a task's histograms cost more than its rows. The second still fits an executor.
+# Below the first, a task's histograms cost more than its rows. At the second, the blocks that
+# boosting caches for a task, and reads in every pass, come to about 170 MB.
 MIN_ROWS_PER_TASK = 60_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,12 @@ def training_set(
 
 
 def tasks_per_fit(n_rows: int, cores: int) -> int:
-    """One partition per core, but for rows too few to be worth that or too many to fit."""
-    return max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    """One partition per core, but for rows too few to be worth that or too many to fit.
+
+    Too many rows get the same number of partitions on every core, since each pass waits for its last task.
+    """
+    waves = math.ceil(n_rows / (MAX_ROWS_PER_TASK * cores))
+    return max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), waves * cores), 1)
 
 
 @dataclass(frozen=True)

@@ -93,8 +93,13 @@ def test_a_column_of_very_many_categories_is_fitted(spark):
 
 def test_partitions_fill_the_cluster_and_stay_small():
     counts = [tasks_per_fit(10**power, cores=1000) for power in range(13)]
-    assert counts == sorted(counts) and counts[0] == 1 and counts[8] == counts[9] == 1000
-    assert all(10**power / count <= 2_000_000 for power, count in enumerate(counts))
+    assert counts == sorted(counts) and counts[0] == 1 and counts[8:10] == [1000, 2000]
+    assert all(10**power / count <= 500_000 for power, count in enumerate(counts))
+
+
+def test_more_rows_make_more_whole_waves_of_tasks_and_not_larger_ones():
+    sizes = (1_500_000, 6_000_000, 6_000_001, 15_000_000, 90_000_000)
+    assert [tasks_per_fit(n_rows, cores=12) for n_rows in sizes] == [12, 12, 24, 36, 180]
 
 
 def test_grid_scores_mark_one_winner_per_family(spark, awkward_dir):
