@@ -12,7 +12,9 @@ from offblock.models import block_trees
 from offblock.models.families import BOOSTING, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
-from offblock.models.training import fit_models, training_set
+from offblock.models.training import fit_models, tasks_per_tree_fit, training_set
+from offblock.plans.training import fit_profiles
+from offblock.reports.tree_models import boosting_round_errors
 
 ROLES = FeatureRoles("y", categorical=("kind", "place"), continuous=("x", "z"))
 
@@ -98,3 +100,23 @@ def test_checkpoints_and_cached_nodes_change_no_tree_and_leave_nothing_behind(sp
     plain, careful = fitted(rows, BOOSTING, *({"max_depth": 3, "num_trees": 4} | chosen for chosen in settings))
     assert list(predictions(plain, rows)) == list(predictions(careful, rows))
     assert set(shared.rglob("rdd-*")) <= written and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_searches_from_blocks_save_and_profile_every_fit(spark, from_blocks, small_dir, root):
+    from_blocks()
+    families = [family.searching(max_depth=[2], num_trees=[2], max_bins=[32]) for family in (FOREST, BOOSTING)]
+    steps = fit_profiles(spark, small_dir, root, families).collect()
+    assert len(steps) == 16 and all(row["task_seconds"] > 0 for row in steps)
+    assert sum(row["rmse"] is not None and row["rmse"] > 0 for row in steps) == 6
+    assert [len(list(Path(root, "models", family.name, "100/2").iterdir())) for family in families] == [4, 4]
+
+
+def test_training_error_falls_with_each_tree_from_blocks(spark, from_blocks, small_dir):
+    from_blocks()
+    trace = boosting_round_errors(spark, small_dir).toPandas().sort_values("n_rounds")
+    assert len(trace) == 20 and (trace["train_rmse"].diff().iloc[1:] < 0).all()
+
+
+def test_a_task_holds_a_bounded_number_of_packed_rows():
+    sizes = (100_000, 1_200_000, 12_000_000, 72_000_000, 720_000_000)
+    assert [tasks_per_tree_fit(n_rows, cores=12) for n_rows in sizes] == [2, 2, 12, 36, 360]
