@@ -23,6 +23,7 @@ from offblock.functions.draws import SEED
 from offblock.functions.values import named
 from offblock.models import histograms
 from offblock.models.encoding import FEATURES, category_counts, vector_width
+from offblock.models.shared_inputs import SharedInputs
 from offblock.sources import files
 
 # Up to about here MLlib's fits cost little more than their jobs, and its bins come from all rows.
@@ -58,6 +59,15 @@ class Bins:
         return int(self.starts[-1])
 
 
+@dataclass(frozen=True)
+class Packed:
+    """Rows as cached blocks, and the bins by which they were packed."""
+
+    spark: SparkSession
+    bins: Bins
+    blocks: RDD
+
+
 class Tree:
     """A tree that grows by levels. Siblings have neighbouring numbers, and a leaf is its own left child.
 
@@ -139,31 +149,32 @@ def suits(encoded: DataFrame, n_rows: int, max_depth: int, max_bins: int) -> boo
     return n_rows > MIN_ROWS and n_bins <= 2**16 and n_bins * 2**max_depth <= 2 * MAX_CELLS
 
 
-def grow_forest(encoded: DataFrame, label: str, bins: Bins, max_depth: int, num_trees: int) -> list[Tree]:
+def packed(inputs: SharedInputs, label: str, max_bins: int) -> Packed:
+    """The rows binned and packed, once for all fits with so many bins."""
+    return inputs.held(("blocks", label, max_bins), lambda: _pack(inputs.encoded, inputs.n_rows, label, max_bins))
+
+
+def grow_forest(rows: Packed, max_depth: int, num_trees: int) -> list[Tree]:
     """Trees that each learn from a Poisson bootstrap and, unless alone, from a third of the features per node."""
+    bins, bagged, seed = rows.bins, histograms.bagged, SEED
     features_per_node = math.ceil(len(bins.edges) / 3) if num_trees > 1 else None
     trees = [Tree(bins, number, features_per_node) for number in range(num_trees)]
     together = max(2 * MAX_CELLS // (bins.total * 2**max_depth), 1)
-    with _cached(encoded.sparkSession, _blocks(encoded, label, bins, num_trees)) as blocks:
+    with _changing(rows) as blocks:
+        blocks.replace(blocks.rdd.mapPartitionsWithIndex(lambda index, part: bagged(part, num_trees, seed, index)))
         for first in range(0, num_trees, together):
             _grow(blocks, trees[first : first + together], max_depth)
     return trees
 
 
 def grow_boosted(
-    encoded: DataFrame,
-    label: str,
-    bins: Bins,
-    max_depth: int,
-    weights: Sequence[float],
-    checkpoint_interval: int,
-    cache_node_ids: bool,
+    rows: Packed, max_depth: int, weights: Sequence[float], checkpoint_interval: int, cache_node_ids: bool
 ) -> list[Tree]:
     """A tree per weight. The first learns the label, and each other the negative gradient of the squared loss."""
-    spark, trees = encoded.sparkSession, []
-    with _cached(spark, _blocks(encoded, label, bins)) as blocks:
+    trees = []
+    with _changing(rows) as blocks:
         for number, weight in enumerate(weights, start=1):
-            trees.append(tree := Tree(bins))
+            trees.append(tree := Tree(rows.bins))
             steps = _grow(blocks, [tree], max_depth, cache_node_ids)
             if number < len(weights):
                 update = (tree.routes, steps, 2.0 if number == 1 else 1.0, 2 * weight * tree.predictions)
@@ -173,58 +184,73 @@ def grow_boosted(
 
 
 class _Blocks:
-    """Cached blocks that change from pass to pass. A version is kept until the next one has been computed."""
+    """Cached blocks that change from pass to pass. A version is kept until the next one has been computed.
+
+    The packed rows that they start from stay cached, since other fits use them too.
+    """
 
-    def __init__(self, spark: SparkSession, rdd: RDD):
-        self._spark, self.rdd = spark, rdd.persist(StorageLevel.MEMORY_AND_DISK)
-        self._superseded: list[RDD] = []
+    def __init__(self, rows: Packed):
+        self._spark, self.rdd = rows.spark, rows.blocks
+        self._versions: list[RDD] = []
         self._checkpoints: list[RDD] = []
 
+    def replace(self, rdd: RDD) -> None:
+        """Go on with these blocks, which the next job computes and caches."""
+        self.rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self._versions.append(self.rdd)
+
     def change(self, function, *arguments, checkpoint: bool = False) -> None:
         """Replace each partition's blocks by `function(blocks, *arguments)`, as part of the next job."""
-        self._superseded.append(self.rdd)
-        self.rdd = self.rdd.mapPartitions(lambda blocks: function(blocks, *arguments))
-        self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self.replace(self.rdd.mapPartitions(lambda blocks: function(blocks, *arguments)))
         if checkpoint:
             self.rdd.checkpoint()
             self._checkpoints.append(self.rdd)
 
     def release(self, everything: bool = False) -> None:
         """After a job, drop the versions and checkpoints that are no longer needed."""
-        for rdd in self._superseded + [self.rdd] * everything:
-            rdd.unpersist()
-        self._superseded = []
-        while len(self._checkpoints) > (0 if everything else 1):
+        n_kept = 0 if everything else 1
+        while len(self._versions) > n_kept:
+            self._versions.pop(0).unpersist()
+        while len(self._checkpoints) > n_kept:
             if written := self._checkpoints.pop(0).getCheckpointFile():
                 system, location = files.locate(self._spark, written)
                 system.delete(location, True)
 
 
 @contextmanager
-def _cached(spark: SparkSession, rdd: RDD) -> Iterator[_Blocks]:
-    blocks = _Blocks(spark, rdd)
+def _changing(rows: Packed) -> Iterator[_Blocks]:
+    blocks = _Blocks(rows)
     try:
         yield blocks
     finally:
         blocks.release(everything=True)
 
 
-def _blocks(encoded: DataFrame, label: str, bins: Bins, n_bags: int = 0) -> RDD:
-    edges, starts, binned, seed = bins.edges, bins.starts, histograms.binned, SEED
+@contextmanager
+def _pack(encoded: DataFrame, n_rows: int, label: str, max_bins: int) -> Iterator[Packed]:
+    bins = Bins.learn(encoded, n_rows, max_bins)
+    blocks = _blocks(encoded, label, bins).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Otherwise the tasks of several fits would hold cores while they wait for the same partition.
+        blocks.count()
+        yield Packed(encoded.sparkSession, bins, blocks)
+    finally:
+        blocks.unpersist()
+
+
+def _blocks(encoded: DataFrame, label: str, bins: Bins) -> RDD:
+    edges, starts, binned = bins.edges, bins.starts, histograms.binned
 
     def pack(batches):
         for numbers, labels in binned(batches, edges, starts):
             yield pa.record_batch({"bins": [numbers.tobytes()], "labels": [labels.tobytes()]})
 
-    def unpack(partition: int, rows):
-        random = np.random.default_rng([seed, partition, n_bags])
+    def unpack(rows):
         for numbers, labels in rows:
-            targets = np.frombuffer(labels)
-            weights = random.poisson(1.0, (n_bags, len(targets))).astype(np.uint8) if n_bags else None
-            yield np.frombuffer(numbers, np.uint16).reshape(-1, len(edges)), targets, weights, None
+            yield np.frombuffer(numbers, np.uint16).reshape(-1, len(edges)), np.frombuffer(labels), None, None
 
     rows = encoded.select(vector_to_array(F.col(FEATURES)).alias("values"), named(label).cast("double").alias("label"))
-    return rows.mapInArrow(pack, "bins binary, labels binary").rdd.mapPartitionsWithIndex(unpack)
+    return rows.mapInArrow(pack, "bins binary, labels binary").rdd.mapPartitions(unpack)
 
 
 def _grow(blocks: _Blocks, trees: Sequence[Tree], max_depth: int, cache_node_ids: bool = False) -> int:

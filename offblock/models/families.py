@@ -20,6 +20,7 @@ from offblock.functions.draws import SEED
 from offblock.models import block_trees
 from offblock.models.encoding import linear_features, most_categories, tree_features
 from offblock.models.roles import FeatureRoles
+from offblock.models.shared_inputs import inputs_of
 from offblock.models.tree_export import as_mllib_model
 from offblock.sources import files
 
@@ -69,11 +70,10 @@ def random_forest(
         maxBins=max(max_bins, most_categories(encoded)),
         seed=SEED,
     )
-    n_rows = encoded.count()
-    if not block_trees.suits(encoded, n_rows, max_depth, forest.getMaxBins()):
-        return forest.fit(_in_small_tasks(encoded, n_rows))
-    bins = block_trees.Bins.learn(encoded, n_rows, forest.getMaxBins())
-    trees = block_trees.grow_forest(encoded, label, bins, max_depth, num_trees)
+    with inputs_of(encoded) as inputs:
+        if not block_trees.suits(encoded, inputs.n_rows, max_depth, forest.getMaxBins()):
+            return forest.fit(_in_small_tasks(encoded, inputs.n_rows))
+        trees = block_trees.grow_forest(block_trees.packed(inputs, label, forest.getMaxBins()), max_depth, num_trees)
     return as_mllib_model(encoded.sparkSession, forest, RandomForestRegressionModel, trees, [1.0] * num_trees)
 
 
@@ -103,12 +103,12 @@ def gradient_boosting(
         cacheNodeIds=cache_node_ids,
         seed=SEED,
     )
-    n_rows = encoded.count()
-    if not block_trees.suits(encoded, n_rows, max_depth, boosting.getMaxBins()):
-        return boosting.fit(_in_small_tasks(encoded, n_rows))
-    bins = block_trees.Bins.learn(encoded, n_rows, boosting.getMaxBins())
     weights = [1.0] + [boosting.getStepSize()] * (num_trees - 1)
-    trees = block_trees.grow_boosted(encoded, label, bins, max_depth, weights, checkpoint_interval, cache_node_ids)
+    with inputs_of(encoded) as inputs:
+        if not block_trees.suits(encoded, inputs.n_rows, max_depth, boosting.getMaxBins()):
+            return boosting.fit(_in_small_tasks(encoded, inputs.n_rows))
+        rows = block_trees.packed(inputs, label, boosting.getMaxBins())
+        trees = block_trees.grow_boosted(rows, max_depth, weights, checkpoint_interval, cache_node_ids)
     return as_mllib_model(encoded.sparkSession, boosting, GBTRegressionModel, trees, weights)
 
 

@@ -59,6 +59,13 @@ def router(routes: Routes, steps: int):
     return route
 
 
+def bagged(blocks: Iterable[Block], n_bags: int, seed: int, partition: int) -> Iterator[Block]:
+    """A partition's blocks with a Poisson weight for each tree and row."""
+    random = np.random.default_rng([seed, partition, n_bags])
+    for bins, targets, _, _ in blocks:
+        yield bins, targets, random.poisson(1.0, (n_bags, len(targets))).astype(np.uint8), None
+
+
 def bag(block: Block, tree: int) -> tuple[np.ndarray, np.ndarray | None]:
     """The rows of a block from which a tree learns, and their weights unless all are 1."""
     _, targets, weights, _ = block

@@ -18,6 +18,7 @@ from offblock.models.encoding import FEATURES
 from offblock.models.families import MAX_ROWS_PER_TASK, Family
 from offblock.models.fit_queue import FITS
 from offblock.models.roles import FeatureRoles
+from offblock.models.shared_inputs import sharing
 from offblock.sources.event_log import step
 from offblock.sources.tables import materialized
 
@@ -122,7 +123,7 @@ class Encoded:
 
     encoder: PipelineModel
     rows: DataFrame
-    fitted_on: Column
+    fitted_on: DataFrame
     label: str
     step: dict
 
@@ -135,11 +136,11 @@ class Encoded:
             # The name keeps this cache entry apart from that of another family with the same encoder.
             rows = encoder.transform(training.rows).select(FEATURES, named(label), FOLD, F.lit(family.name)).persist()
             rows.count()
-        return cls(encoder, rows, _outside(without_fold), label, encoding)
+        return cls(encoder, rows, rows.where(_outside(without_fold)), label, encoding)
 
     def fit(self, family: Family, parameters: Mapping) -> PipelineModel:
         """The whole pipeline of encoder and regressor, fitted on the encoder's rows."""
-        regressor = family.fit(self.rows.where(self.fitted_on), self.label, **parameters)
+        regressor = family.fit(self.fitted_on, self.label, **parameters)
         return PipelineModel([*self.encoder.stages, regressor])
 
 
@@ -150,6 +151,7 @@ def encodings(
     """The rows as encoded without each of some folds, cached for the length of a block.
 
     They wait in the queue as long as a fit of that many passes would, and so are not cached early.
+    The fits of one encoding share what they derive from its rows.
     """
     encoded = {}
 
@@ -158,7 +160,10 @@ def encodings(
 
     try:
         training.in_turn(encode, without_folds, lambda fold: passes)
-        yield encoded
+        with ExitStack() as shared:
+            for encoding in encoded.values():
+                shared.enter_context(sharing(encoding.fitted_on))
+            yield encoded
     finally:
         for encoding in encoded.values():
             encoding.rows.unpersist()

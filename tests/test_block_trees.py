@@ -102,6 +102,19 @@ def test_checkpoints_and_cached_nodes_change_no_tree_and_leave_nothing_behind(sp
     assert set(shared.rglob("rdd-*")) <= written and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+@pytest.mark.parametrize("family", [FOREST, BOOSTING], ids=lambda family: family.name)
+def test_candidates_with_equal_bins_pack_their_rows_once(spark, from_blocks, monkeypatch, family):
+    from_blocks()
+    rows, packings, pack = noisy(spark, 0, 3000), [], block_trees._blocks
+    monkeypatch.setattr(block_trees, "_blocks", lambda *arguments: packings.append(1) or pack(*arguments))
+    sizes = ((1, 40), (2, 40), (1, 30))
+    candidates = [{"max_depth": depth, "num_trees": 2, "max_bins": bins} for depth, bins in sizes]
+    together = fitted(rows, family, *candidates)
+    assert len(packings) == 2
+    (alone,) = fitted(rows, family, candidates[1])
+    assert list(predictions(together[1], rows)) == list(predictions(alone, rows))
+
+
 def test_searches_from_blocks_save_and_profile_every_fit(spark, from_blocks, small_dir, root):
     from_blocks()
     families = [family.searching(max_depth=[2], num_trees=[2], max_bins=[32]) for family in (FOREST, BOOSTING)]
