@@ -18,7 +18,7 @@ from offblock.models.encoding import tree_features
 from offblock.models.families import BOOSTING, FAMILIES, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
-from offblock.models.training import fit_model, tasks_per_fit, training_set
+from offblock.models.training import FOLD, encodings, fit_model, tasks_per_fit, training_set
 from offblock.models.tuning import grid_search
 from offblock.plans.preparation import prepared_workspace, read_sample
 from offblock.plans.scoring import score_schedule
@@ -78,6 +78,16 @@ def test_grid_search_equals_mllibs_cross_validator(spark, parallel_fits):
     assert search.best_parameters["max_depth"] == 3
 
 
+def test_fitting_and_scoring_each_read_a_cache_of_their_own_rows(spark):
+    with training_set(planted(spark, 0, 600), ROLES, [FOREST], "id") as prepared:
+        with encodings(FOREST, prepared, [1], 1) as encoded:
+            parts = {(0, 2): encoded[1].rows, (1,): encoded[1].held_out}
+            for folds, part in parts.items():
+                assert part.storageLevel.useMemory
+                assert dict(part.groupBy(FOLD).count().collect()) == {fold: prepared.fold_sizes[fold] for fold in folds}
+        assert not any(part.storageLevel.useMemory for part in parts.values())
+
+
 def test_unusable_training_rows_fail_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         fit_model(FOREST, planted(spark, 0, 0), ROLES, "id")
