@@ -1,5 +1,6 @@
 """Trees grown from blocks of binned rows, against MLlib's on the same rows."""
 
+import gc
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from offblock.models import block_trees
+from offblock.models import block_trees, histograms
 from offblock.models.families import BOOSTING, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
@@ -133,3 +134,13 @@ def test_training_error_falls_with_each_tree_from_blocks(spark, from_blocks, sma
 def test_a_task_holds_a_bounded_number_of_packed_rows():
     sizes = (100_000, 1_200_000, 12_000_000, 72_000_000, 720_000_000)
     assert [tasks_per_tree_fit(n_rows, cores=12) for n_rows in sizes] == [2, 2, 12, 36, 360]
+
+
+def test_a_level_leaves_its_worker_few_objects_to_collect(spark):
+    node_histograms = histograms.node_histograms
+
+    def tracked(_):
+        list(node_histograms([], {}, 0, 1))
+        yield len(gc.get_objects())
+
+    assert max(spark.sparkContext.parallelize(range(2), 2).mapPartitions(tracked).collect()) <= 10_000
