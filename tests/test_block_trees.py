@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from offblock.models import block_trees, histograms
+from offblock.models import block_trees, histograms, tree_export
 from offblock.models.families import BOOSTING, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
@@ -144,3 +144,17 @@ def test_a_level_leaves_its_worker_few_objects_to_collect(spark):
         yield len(gc.get_objects())
 
     assert max(spark.sparkContext.parallelize(range(2), 2).mapPartitions(tracked).collect()) <= 10_000
+
+
+@pytest.mark.parametrize(
+    ("sums", "rule"),
+    [([9, 0, 9, 6, 6, 6], (0, [1.0], 3)), ([6, 6, 6, 0, 0, 18], (1, [1.5], -1))],
+    ids=["categories", "threshold"],
+)
+def test_a_tree_is_exported_as_whole_columns(sums, rule):
+    tree = block_trees.Tree(block_trees.Bins([None, np.array([0.5, 1.5])], np.array([0, 3, 6])))
+    tree.split(1 + 1j * np.array([sums]), goes_on=False)
+    tree.finish(np.array([[0, 0, 0, 0], [1, 0, 0, 1], [2, 18, 162, 2]], float))
+    nodes = tree_export._nodes(tree)
+    assert [tuple(split.values()) for split in nodes.field("split").to_pylist()] == [rule, (-1, [], -1), (-1, [], -1)]
+    assert nodes.field("rightChild").to_pylist() == [2, -1, -1] and nodes.field("impurity").to_pylist() == [18, 0, 0]
