@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -158,3 +159,18 @@ def test_a_tree_is_exported_as_whole_columns(sums, rule):
     nodes = tree_export._nodes(tree)
     assert [tuple(split.values()) for split in nodes.field("split").to_pylist()] == [rule, (-1, [], -1), (-1, [], -1)]
     assert nodes.field("rightChild").to_pylist() == [2, -1, -1] and nodes.field("impurity").to_pylist() == [18, 0, 0]
+
+
+@pytest.mark.parametrize("depth", [0, 3])
+def test_a_boosted_tree_takes_a_job_per_level_and_has_mllibs_impurities(spark, from_blocks, monkeypatch, depth):
+    rows, parameters = noisy(spark, 0, 3000), {"max_depth": depth, "num_trees": 4, "max_bins": 40}
+    (expected,) = fitted(rows, BOOSTING, parameters)
+    from_blocks()
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: jobs.append(1) or collect(self))
+    (actual,) = fitted(rows, BOOSTING, parameters)
+    # One job packs the rows, and one finishes the last tree, or each tree that has no levels.
+    assert len(jobs) == 1 + 4 * depth + (1 if depth else 4)
+    ours, theirs = ([tree._java_obj.rootNode() for tree in model.stages[-1].trees] for model in (actual, expected))
+    assert [root.impurity() for root in ours] == pytest.approx([root.impurity() for root in theirs])
+    assert predictions(actual, rows) == pytest.approx(predictions(expected, rows), abs=1e-9)
