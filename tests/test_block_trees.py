@@ -14,7 +14,7 @@ from offblock.models import block_trees, histograms, tree_export
 from offblock.models.families import BOOSTING, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
-from offblock.models.training import fit_models, tasks_per_tree_fit, training_set
+from offblock.models.training import encodings, fit_models, tasks_per_tree_fit, training_set
 from offblock.plans.training import fit_profiles
 from offblock.reports.tree_models import boosting_round_errors
 
@@ -174,3 +174,17 @@ def test_a_boosted_tree_takes_a_job_per_level_and_has_mllibs_impurities(spark, f
     ours, theirs = ([tree._java_obj.rootNode() for tree in model.stages[-1].trees] for model in (actual, expected))
     assert [root.impurity() for root in ours] == pytest.approx([root.impurity() for root in theirs])
     assert predictions(actual, rows) == pytest.approx(predictions(expected, rows), abs=1e-9)
+
+
+@pytest.mark.parametrize("family", [FOREST, BOOSTING], ids=lambda family: family.name)
+def test_a_fold_scored_from_blocks_has_the_error_of_the_model_itself(spark, from_blocks, monkeypatch, family):
+    from_blocks()
+    # Some places occur once, and so are unseen when their fold is held out.
+    rows = noisy(spark, 0, 3000).withColumn("place", F.expr("if(id < 30, concat('rare', id), place)"))
+    with training_set(rows, ROLES, [family], "id", partitions=3) as training:
+        with encodings(family, training, [1], 1) as encoded:
+            fold = encoded[1]
+            models = [fold.fit(family, {"max_depth": 4, "num_trees": 3, "max_bins": bins}) for bins in (60, 90)]
+            expected = [evaluate(model.stages[-1].transform(fold.held_out), "y")["rmse"] for model in models]
+            monkeypatch.setattr(type(models[0].stages[-1]), "_transform", lambda *_: pytest.fail("Scored row by row"))
+            assert [fold.rmse(model, fold.held_out) for model in models] == pytest.approx(expected, rel=1e-12)
