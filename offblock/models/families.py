@@ -1,5 +1,6 @@
 """The three kinds of regressor and a classifier, each with its encoding and the candidates that are tried."""
 
+import inspect
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -151,6 +152,15 @@ class Family:
         """Every combination of the grid's values; the last parameter changes fastest."""
         return [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
 
+    def packs_once(self, encoded: DataFrame, n_rows: int, candidates: Sequence[Mapping]) -> bool:
+        """Whether these fits would all grow trees from the same blocks, and so need the rows only to pack them."""
+        if self.fit not in (random_forest, gradient_boosting):
+            return False
+        defaults = {name: entry.default for name, entry in inspect.signature(self.fit).parameters.items()}
+        settings = [defaults | dict(parameters) for parameters in candidates]
+        bins = {max(chosen["max_bins"], most_categories(encoded)) for chosen in settings}
+        return len(bins) == 1 and all(block_trees.suits(encoded, n_rows, one["max_depth"], *bins) for one in settings)
+
     def searching(self, **grid: Sequence) -> "Family":
         """The same family with other values for some parameters, or with further parameters."""
         return replace(self, grid={**self.grid, **grid})

@@ -130,10 +130,13 @@ class Encoded:
     step: dict
 
     @classmethod
-    def learn(cls, family: Family, training: TrainingSet, without_fold: int | None = None) -> "Encoded":
+    def learn(
+        cls, family: Family, training: TrainingSet, without_fold: int | None = None, candidates: Sequence[Mapping] = ()
+    ) -> "Encoded":
         """Fit the family's encoder on all rows, or on those outside a fold; cache the encoded rows.
 
-        The fold is cached apart, so that neither a fit nor its scoring reads the other's rows.
+        The fold is cached apart, so that neither a fit nor its scoring reads the other's rows. The rows
+        are not cached if the `candidates` are given and all grow from one packing, a fifth of the vectors' size.
         """
         name = "encoding" if without_fold is None else f"fold{without_fold}_encoding"
         with step(training.rows.sparkSession, name) as encoding:
@@ -143,8 +146,9 @@ class Encoded:
                 # Spark moves no filter below an indexer, so the rows are chosen first.
                 part = encoder.transform(training.rows.where(chosen))
                 # The name keeps this cache entry apart from that of another family with the same encoder.
-                part = part.select(FEATURES, named(label), FOLD, F.lit(family.name)).persist()
-                part.count()
+                part = part.select(FEATURES, named(label), FOLD, F.lit(family.name))
+                if without_fold is not None or not family.packs_once(part, training.size, candidates):
+                    part.persist().count()
                 return part
 
             rows = cached(_outside(without_fold))
@@ -180,17 +184,21 @@ class Encoded:
 
 @contextmanager
 def encodings(
-    family: Family, training: TrainingSet, without_folds: Iterable[int | None], passes: float
+    family: Family,
+    training: TrainingSet,
+    without_folds: Iterable[int | None],
+    passes: float,
+    candidates: Sequence[Mapping] = (),
 ) -> Iterator[dict[int | None, Encoded]]:
     """The rows as encoded without each of some folds, cached for the length of a block.
 
     They wait in the queue as long as a fit of that many passes would, and so are not cached early.
-    The fits of one encoding share what they derive from its rows.
+    The fits of one encoding share what they derive from its rows. `candidates` are those of `Encoded.learn`.
     """
     encoded = {}
 
     def encode(fold: int | None) -> None:
-        encoded[fold] = Encoded.learn(family, training, fold)
+        encoded[fold] = Encoded.learn(family, training, fold, candidates)
 
     try:
         training.in_turn(encode, without_folds, lambda fold: passes)
@@ -212,7 +220,7 @@ def fit_models(
     def passes(parameters: Mapping) -> float:
         return family.passes(**parameters)
 
-    with encodings(family, training, [None], max(map(passes, candidates))) as encoded:
+    with encodings(family, training, [None], max(map(passes, candidates)), candidates) as encoded:
         return training.in_turn(lambda parameters: encoded[None].fit(family, parameters), candidates, passes)
 
 

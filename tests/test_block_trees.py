@@ -188,3 +188,13 @@ def test_a_fold_scored_from_blocks_has_the_error_of_the_model_itself(spark, from
             expected = [evaluate(model.stages[-1].transform(fold.held_out), "y")["rmse"] for model in models]
             monkeypatch.setattr(type(models[0].stages[-1]), "_transform", lambda *_: pytest.fail("Scored row by row"))
             assert [fold.rmse(model, fold.held_out) for model in models] == pytest.approx(expected, rel=1e-12)
+
+
+def test_vectors_are_not_cached_to_be_packed_once(spark, from_blocks, monkeypatch):
+    from_blocks()
+    rows, cached, pack = noisy(spark, 0, 3000), [], block_trees._blocks
+    monkeypatch.setattr(block_trees, "_blocks", lambda *given: cached.append(given[0].is_cached) or pack(*given))
+    candidates = [{"max_depth": 2, "num_trees": 2, "max_bins": bins} for bins in (40, 30)]
+    (alone,), together = fitted(rows, BOOSTING, candidates[0]), fitted(rows, BOOSTING, *candidates)
+    assert cached == [False, True, True]
+    assert list(predictions(alone, rows)) == list(predictions(together[0], rows))
