@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from offblock.models import block_trees, histograms, tree_export
@@ -16,7 +16,7 @@ from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
 from offblock.models.training import encodings, fit_models, tasks_per_tree_fit, training_set
 from offblock.plans.training import fit_profiles
-from offblock.reports.tree_models import boosting_round_errors
+from offblock.reports.tree_models import boosting_round_errors, profile_candidates
 
 ROLES = FeatureRoles("y", categorical=("kind", "place"), continuous=("x", "z"))
 
@@ -198,3 +198,16 @@ def test_vectors_are_not_cached_to_be_packed_once(spark, from_blocks, monkeypatc
     (alone,), together = fitted(rows, BOOSTING, candidates[0]), fitted(rows, BOOSTING, *candidates)
     assert cached == [False, True, True]
     assert list(predictions(alone, rows)) == list(predictions(together[0], rows))
+
+
+def test_profiled_settings_are_scored_from_the_blocks_that_they_share(spark, from_blocks, monkeypatch):
+    from_blocks()
+    rows, cached, pack = noisy(spark, 0, 3000), [], block_trees._blocks
+    (model,) = fitted(rows, BOOSTING, {"max_depth": 2, "num_trees": 3, "max_bins": 40})
+    expected = evaluate(predict(model, rows), "y")["rmse"]
+    monkeypatch.setattr(block_trees, "_blocks", lambda *given: cached.append(given[0].is_cached) or pack(*given))
+    monkeypatch.setattr(GBTRegressionModel, "_transform", lambda *_: pytest.fail("Scored row by row"))
+    family = BOOSTING.searching(max_depth=[2], num_trees=[3], max_bins=[40], cache_node_ids=(False, True))
+    with training_set(rows, ROLES, [family], "id", partitions=3) as training:
+        errors = [row["train_rmse"] for row in profile_candidates(family, training).collect()]
+    assert errors == pytest.approx([expected] * 2, rel=1e-12) and cached == [False]
