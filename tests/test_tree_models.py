@@ -18,7 +18,7 @@ from offblock.models.encoding import tree_features
 from offblock.models.families import BOOSTING, FAMILIES, FOREST
 from offblock.models.roles import FeatureRoles
 from offblock.models.scoring import evaluate, predict
-from offblock.models.training import FOLD, encodings, fit_model, tasks_per_fit, training_set
+from offblock.models.training import FOLD, encodings, fit_model, fit_models, tasks_per_fit, training_set
 from offblock.models.tuning import grid_search
 from offblock.plans.preparation import prepared_workspace, read_sample
 from offblock.plans.scoring import score_schedule
@@ -197,3 +197,17 @@ def test_every_family_beats_the_mean_by_a_tenth(spark, large_dir):
     roles = FeatureRoles.of(train, LABEL, exclude=["flight_id"])
     for family in FAMILIES:
         assert evaluate(predict(fit_model(family, train, roles, "flight_id"), test), LABEL)["mae"] < 0.9 * baseline
+
+
+def test_both_ablation_fits_share_one_copy_of_the_rows(spark, awkward_dir, monkeypatch):
+    used = []
+
+    def fit_one_tree(family, training, candidates):
+        used.append(training)
+        return fit_models(family, training, [{"num_trees": 1}])
+
+    monkeypatch.setattr(tree_models, "fit_models", fit_one_tree)
+    tree_models.leak_ablation(spark, awkward_dir)
+    assert len(used) == 2 and used[0].rows is used[1].rows
+    clocks = [[name for name in training.roles.features if name.endswith("time_of_day")] for training in used]
+    assert sorted(clocks) == [["actual_time_of_day"], ["scheduled_time_of_day"]]
